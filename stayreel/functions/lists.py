@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 
 def ordered_list(value: Column, order: Sequence[Column | str]) -> Column:
-    """Aggregate a group's values into a list that ascends by ``order``, nulls first.
+    """Aggregate a group's non-null values into a list that ascends by ``order``.
 
     The list is built in one task, so the group must be known to be small: a top five, an owner's countries.
     """
     entry = F.struct(F.struct(*order).alias("position"), value.alias("value"))
-    return F.sort_array(F.collect_list(entry))["value"]
+    return F.sort_array(F.collect_list(F.when(value.isNotNull(), entry)))["value"]

@@ -45,11 +45,9 @@ def tiled_pairs(members: DataFrame, group: Sequence[str], member: str, block_siz
         .withColumns({"_low": F.least("_block", "_other"), "_high": F.greatest("_block", "_other")})
     )
     tile = [*group, "_low", "_high"]
-    tiles = (
-        blocks.repartition(shuffle_partitions(members.sparkSession), *tile)
-        .groupBy(*tile)
-        .agg(F.min_by("_members", "_block").alias("a"), F.max_by("_members", "_block").alias("b"))
-    )
+    low, high = (F.max(F.when(F.col("_block") == F.col(side), F.col("_members"))) for side in ("_low", "_high"))
+    spread = blocks.repartition(shuffle_partitions(members.sparkSession), *tile)
+    tiles = spread.groupBy(*tile).agg(low.alias("a"), high.alias("b"))
     pairs = tiles.withColumn("a", F.explode("a")).withColumn("b", F.explode("b")).where("_low < _high OR a < b")
     return lesser_first(pairs.select(*group, "a", "b"))
 

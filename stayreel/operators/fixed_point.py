@@ -8,11 +8,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayreel.operators.joins import HotKeys
+from stayreel.operators.joins import HotKeys, spread_join
 from stayreel.session import shuffle_partitions, temporary_settings
 from stayreel.sources.workspace import checkpoint, materialize
 
-_LINKS_PER_TASK = 50_000
+_ROWS_PER_TASK = 50_000
 _STEPS_PER_CYCLE = 10
 
 
@@ -30,37 +30,40 @@ def solve_fixed_point(
     leave the cluster. It stops when the length of the error is within ``tolerance`` of the largest constant.
     """
     spark = links.sparkSession
-    constants = materialize(constants.select("node", "constant"))
-    # A link without a weight leads from each node to itself and carries its earlier columns through a shuffle.
-    carriers = constants.select("node", F.col("node").alias("target"))
-    weighted = links.select(F.col("source").alias("node"), "target", "weight")
-    matrix = materialize(weighted.unionByName(carriers, allowMissingColumns=True))
+    # Whatever the nodes are called, the passes join and group on plain numbers.
+    nodes = materialize(constants.select("node", "constant", F.monotonically_increasing_id().alias("id")))
+    for end, number in (("source", "id"), ("target", "target_id")):
+        links = spread_join(links, nodes.select("node", "id").toDF(end, number), end).drop(end)
+    links = materialize(links)
 
-    goal = tolerance * (constants.agg(F.max(F.abs("constant"))).first()[0] or 0.0)
-    tasks = min(shuffle_partitions(spark), matrix.count() // _LINKS_PER_TASK + 1)
-    hot = HotKeys(matrix, ["node"])
-    state = constants.select("node", F.lit(0.0).alias("value"), F.col("constant").cast("double").alias("error_0"))
+    goal = tolerance * (nodes.agg(F.max(F.abs("constant"))).first()[0] or 0.0)
+    tasks = min(shuffle_partitions(spark), (links.count() + nodes.count()) // _ROWS_PER_TASK + 1)
+    hot = HotKeys(links, ["id"])
+    state = nodes.select("id", F.lit(0.0).alias("value"), F.col("constant").cast("double").alias("error_0"))
 
     # With a fixed number of partitions each pass lands where the cached links lie.
-    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.enabled": "false"}):
-        matrix = hot.scatter(matrix).repartition(tasks, *hot.join_columns).persist()
+    fixed_layout = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.enabled": "false"}
+    with temporary_settings(spark, fixed_layout):
+        links = hot.scatter(links).repartition(tasks, *hot.join_columns).persist()
         try:
             for _ in range(max_cycles):
-                for step in range(_STEPS_PER_CYCLE):
-                    state = _pass_on(matrix, hot, state, step)
-                state, error = _best_mix(checkpoint(state))
+                state, error = _best_mix(_pass_on(links, hot, state))
                 if error <= goal:
-                    return state.select("node", (F.col("value") + F.col("error_0")).alias("value"))
+                    return nodes.join(state, "id").select("node", (F.col("value") + F.col("error_0")).alias("value"))
         finally:
-            matrix.unpersist()
+            links.unpersist()
     raise ArithmeticError(f"the values did not settle in {max_cycles} cycles")
 
 
-def _pass_on(matrix: DataFrame, hot: HotKeys, state: DataFrame, step: int) -> DataFrame:
-    carried = [F.expr(f"max(if(weight IS NULL, {name}, NULL)) AS {name}") for name in state.columns[1:]]
-    received = F.expr(f"coalesce(sum(weight * error_{step}), 0) AS error_{step + 1}")
-    joined = matrix.join(hot.replicate(state).hint("shuffle_hash"), hot.join_columns)
-    return joined.groupBy(F.col("target").alias("node")).agg(*carried, received)
+def _pass_on(links: DataFrame, hot: HotKeys, state: DataFrame) -> DataFrame:
+    """Add ``error_1``, ``error_2`` and so on: what each node receives when the one before is passed on."""
+    received = F.sum(F.col("weight") * F.col("error"))
+    error = state.select("id", F.col("error_0").alias("error"))
+    for step in range(1, _STEPS_PER_CYCLE + 1):
+        passed = links.join(hot.replicate(error).hint("shuffle_hash"), hot.join_columns).groupBy("target_id")
+        error = checkpoint(passed.agg(received).toDF("id", "error"), eager=False)
+        state = state.unionByName(error.toDF("id", f"error_{step}"), allowMissingColumns=True)
+    return checkpoint(state.groupBy("id").sum(*state.columns[1:]).toDF(*state.columns).fillna(0.0))
 
 
 def _best_mix(state: DataFrame) -> tuple[DataFrame, float]:
@@ -81,7 +84,7 @@ def _best_mix(state: DataFrame) -> tuple[DataFrame, float]:
 
     value = " + ".join(f"{mix[i]:.17e}D * error_{i}" for i in steps)
     effect = " + ".join(f"{mix[i]:.17e}D * {effects[i]}" for i in steps)
-    mixed = state.selectExpr("node", f"value + {value} AS value", f"error_0 - ({effect}) AS error_0")
+    mixed = state.selectExpr("id", f"value + {value} AS value", f"error_0 - ({effect}) AS error_0")
 
     # The new error follows from the same sums, up to what floating point loses when they cancel.
     weights = np.append(-mix, 1.0)

@@ -65,7 +65,7 @@ def _is_broadcast_size(rows: DataFrame) -> bool:
 def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` of any size that has few rows per key.
 
-    A lookup within the session's broadcast threshold is left to Spark, which broadcasts it. Beyond that, the
+    A lookup whose size is within the session's broadcast threshold is sent to every task. Beyond that, the
     rows of each hot key are dealt into shards and only that key's lookup rows are copied to them. Adaptive
     execution can't be relied on for this: it doesn't split a join whose lookup comes out of an aggregation.
 
@@ -75,7 +75,10 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the lookup rows that have no match")
     on = [on] if isinstance(on, str) else list(on)
-    if rows.isStreaming or _is_broadcast_size(lookup) or _is_broadcast_size(rows):
-        return rows.join(lookup, on, how)
+    if _is_broadcast_size(lookup):
+        return rows.join(F.broadcast(lookup), on, how)
+    if rows.isStreaming or _is_broadcast_size(rows):
+        # The hint keeps Spark from broadcasting the rows, whose estimate doesn't allow for exploded lists.
+        return rows.join(lookup.hint("merge"), on, how)
     hot = HotKeys(rows, on)
     return hot.scatter(rows).join(hot.replicate(lookup), hot.join_columns, how).drop(SHARD)

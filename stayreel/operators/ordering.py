@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stayreel.functions.lists import ordered_list
 from stayreel.session import shuffle_partitions
-from stayreel.sources.workspace import materialize
+from stayreel.sources.workspace import checkpoint
 
 SLICE = "_slice"
 
@@ -39,10 +39,18 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slic
     return rows.withColumn(SLICE, slice_by)
 
 
+def spread_by(rows: DataFrame, keys: Sequence[str], part: str) -> DataFrame:
+    """Shuffle rows by key and part for a window over the two.
+
+    Left to itself, Spark skips that shuffle when the rows already lie by key, and a hot key stays in one task.
+    """
+    return rows.repartition(*keys, part)
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each key, or all rows, from 1 without gaps, and return them sorted the same way."""
     placed = sort_evenly(rows, [*keys, *order])
-    placed = materialize(placed.withColumns({SLICE: F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    placed = checkpoint(placed.withColumns({SLICE: F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
 
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     sizes = placed.groupBy(SLICE, *keys).agg(F.count("*").alias("_rows"))
@@ -78,17 +86,17 @@ def _scan_slices(
     """Add ``_local``, the aggregate so far within the slice, and ``_carried``, that of all earlier slices."""
     in_slice = Window.partitionBy(*keys, SLICE)
     in_order = in_slice.orderBy(*order)
-    local = sliced.withColumns(
+    local = spread_by(sliced, keys, SLICE).withColumns(
         {
             "_local": aggregate(value).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
             "_closes": F.lead(SLICE).over(in_order).isNull(),
         }
-    ).where(keep | F.col("_closes"))
+    )
 
     # The last rows of a key's slices share a lane; all other rows stay in the lane of their slice.
-    lane = F.when(~F.col("_closes"), F.col(SLICE))
-    earlier = Window.partitionBy(*keys, lane).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    handed = local.withColumn("_carried", aggregate(F.when(F.col("_closes"), F.col("_local"))).over(earlier))
+    laned = local.where(keep | F.col("_closes")).withColumn("_lane", F.when(~F.col("_closes"), F.col(SLICE)))
+    earlier = Window.partitionBy(*keys, "_lane").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    handed = laned.withColumn("_carried", aggregate(F.when(F.col("_closes"), F.col("_local"))).over(earlier))
     return handed.withColumn("_carried", F.max("_carried").over(in_slice)).where(keep)
 
 

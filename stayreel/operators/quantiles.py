@@ -16,18 +16,19 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, bi
     Spark's own ``median`` gathers a group's different values in one task. Here a histogram finds the one or
     two bins that hold the middle, and only their values, at most ``bin_width`` each, are put in order.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_n"))
+    # Packed in a struct, a null key joins like any other.
+    counts = rows.dropna(subset=value).groupBy(F.struct(*keys).alias("_key"), value).agg(F.count("*").alias("_n"))
     counts = counts.withColumn("_bin", F.floor(F.col(value) / bin_width))
     lower, upper = F.floor((F.col("_total") + 1) / 2), F.floor(F.col("_total") / 2) + 1
     holds_middle = (F.col("_before") < upper) & (F.col("_before") + F.col("_n") >= lower)
 
-    per_key = Window.partitionBy(*keys)
-    histogram = counts.groupBy(*keys, "_bin").agg(F.sum("_n").alias("_n"))
+    per_key = Window.partitionBy("_key")
+    histogram = counts.groupBy("_key", "_bin").agg(F.sum("_n").alias("_n"))
     middle_bins = histogram.withColumns(
         {"_before": F.sum("_n").over(per_key.orderBy("_bin")) - F.col("_n"), "_total": F.sum("_n").over(per_key)}
     ).where(holds_middle)
 
-    before_in_bin = F.sum("_n").over(Window.partitionBy(*keys, "_bin").orderBy(value)) - F.col("_n")
-    candidates = spread_join(counts, middle_bins.drop("_n"), [*keys, "_bin"])
+    before_in_bin = F.sum("_n").over(Window.partitionBy("_key", "_bin").orderBy(value)) - F.col("_n")
+    candidates = spread_join(counts, middle_bins.drop("_n"), ["_key", "_bin"])
     middle = candidates.withColumn("_before", F.col("_before") + before_in_bin).where(holds_middle)
-    return middle.groupBy(*keys).agg(F.avg(value).alias(name))
+    return middle.groupBy("_key").agg(F.avg(value).alias(name)).select("_key.*", name)

@@ -32,9 +32,10 @@ def frequent_values(rows: DataFrame, column: str, min_share: float, name: str) -
     """
     tracked, most_returned = math.ceil(16 / min_share), math.ceil(2 / min_share)
     values = rows.select(F.col(column).alias("item"), (F.spark_partition_id() % _MERGE_GROUPS).alias("part")).dropna()
-    parts = values.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"), F.count("*"))
-    merged = parts.toDF("part", "sketch", "total").selectExpr(
-        f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_returned}) AS top", "sum(total) AS total"
-    )
+    sketch = F.expr(f"approx_top_k_accumulate(item, {tracked})")
+    parts = values.groupBy("part").agg(sketch.alias("sketch"), F.count("*").alias("total"))
+    # Spark fails on a merge of no sketches. Grouped by a constant, an empty input has nothing to merge.
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_returned})")
+    merged = parts.groupBy(F.lit(True)).agg(top.alias("top"), F.sum("total").alias("total"))
     frequent = merged.select(F.inline("top"), "total").where(F.col("count") >= 0.75 * min_share * F.col("total"))
     return frequent.select(F.col("item").alias(column), F.col("count").alias(name))

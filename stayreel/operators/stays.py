@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from stayreel.functions.times import epoch_micros
-from stayreel.operators.ordering import SLICE, with_slices
+from stayreel.operators.ordering import SLICE, spread_by, with_slices
 
 
 def observations(
@@ -41,7 +41,7 @@ def cut_pieces(observed: DataFrame, entity: Sequence[str]) -> DataFrame:
     in_order = Window.partitionBy(*entity, SLICE).orderBy("at", "state")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_slice = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    changes = observed.withColumns(
+    compared = spread_by(observed, entity, SLICE).withColumns(
         {
             "previous_state": F.lag("state").over(in_order),
             "_previous_at": F.lag("at").over(in_order),
@@ -49,7 +49,8 @@ def cut_pieces(observed: DataFrame, entity: Sequence[str]) -> DataFrame:
             "_slice_last_at": F.max("at").over(whole_slice),
             "_slice_events": F.sum("events").over(whole_slice),
         }
-    ).where(~F.col("state").eqNullSafe(F.col("previous_state")))
+    )
+    changes = compared.where(~F.col("state").eqNullSafe(F.col("previous_state")))
 
     events_before = F.col("_events_so_far") - F.col("events")
     return changes.select(
@@ -72,7 +73,7 @@ def join_pieces(pieces: DataFrame, entity: Sequence[str]) -> DataFrame:
     laned = pieces.withColumn("_lane", F.when(~is_first & ~is_last, F.col(SLICE)))
 
     in_order = Window.partitionBy(*entity, "_lane").orderBy(SLICE, "piece_no")
-    linked = laned.withColumns(
+    linked = spread_by(laned, entity, "_lane").withColumns(
         {
             "_continues": is_first & F.col("state").eqNullSafe(F.lag("state").over(in_order)),
             "ended_at": F.coalesce("next_at", F.lead("started_at").over(in_order), "last_seen_at"),

@@ -31,9 +31,21 @@ _ROWS_PER_BATCH = 10_000
 _MERGE_GROUPS = 64
 
 
+def _values(column: pa.Array) -> list:
+    """A column as Python values. NumPy gives the same ones many times faster for the types where it can."""
+    kind = column.type
+    is_zoneless_time = pa.types.is_timestamp(kind) and kind.tz is None
+    is_plain_number = (pa.types.is_integer(kind) or pa.types.is_floating(kind)) and column.null_count == 0
+    if pa.types.is_string(kind) or is_zoneless_time or is_plain_number:
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
 def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[Record]:
     for batch in batches:
-        yield from batch.to_pylist()
+        names = batch.schema.names
+        for values in zip(*map(_values, batch.columns)):
+            yield dict(zip(names, values))
 
 
 def _to_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -93,7 +105,7 @@ def map_rows(rows: DataFrame, function: Callable[[Record], tuple], columns: str,
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from typed([attempt(record) for record in batch.to_pylist()])
+            yield from typed([attempt(record) for record in _records([batch])])
 
     return rows.mapInArrow(run, schema)
 

@@ -19,7 +19,8 @@ _CROWD_IN_VISITS = 2
 
 def labelled_photos(photos: DataFrame, places: DataFrame) -> DataFrame:
     """The photos whose place lies in exactly one ``country``, with that country."""
-    spans = known_countries(places).groupBy("place_id").agg(F.min("country").alias("country"), F.max("country").alias("last"))
+    by_place = known_countries(places).groupBy("place_id")
+    spans = by_place.agg(F.min("country").alias("country"), F.max("country").alias("last"))
     return spread_join(photos, spans.where(F.col("country") == F.col("last")).drop("last"), "place_id")
 
 
@@ -31,16 +32,17 @@ class TagModel:
     fallback: str | None
 
     @classmethod
-    def fit(cls, labelled: DataFrame) -> TagModel:
+    def fit(cls, labelled: DataFrame, min_share: float = 0.1) -> TagModel:
         """Learn from photos with ``owner``, ``tags`` and ``country``.
 
-        A tag votes for a country with the square of that country's share among its users. So one tag that is tied
-        to a place outvotes many that are used everywhere, and a prolific owner counts like any other.
+        A tag votes for each country that has ``min_share`` of its users, with the square of that share. So one tag
+        that is tied to a place outvotes many that are used everywhere, and a prolific owner counts like any other.
         """
         uses = labelled.select("owner", "country", F.explode(distinct_words("tags")).alias("tag")).distinct()
         share = F.col("count") / (F.sum("count").over(Window.partitionBy("tag")) + 1)
-        weighted = uses.groupBy("tag", "country").count().withColumn("weight", (share * share).cast("decimal(8, 7)"))
-        votes = weighted.groupBy("tag").agg(F.collect_list(F.struct("country", "weight")).alias("votes"))
+        telling = uses.groupBy("tag", "country").count().withColumn("share", share).where(F.col("share") >= min_share)
+        vote = F.struct("country", (F.col("share") ** 2).cast("decimal(8, 7)").alias("weight"))
+        votes = telling.groupBy("tag").agg(F.collect_list(vote).alias("votes"))
         commonest = labelled.groupBy("country").count().orderBy(F.desc("count"), "country").first()
         return cls(materialize(votes), commonest.country if commonest else None)
 

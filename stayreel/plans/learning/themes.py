@@ -2,58 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayreel.functions.text import distinct_words, is_filled
 from stayreel.operators.joins import spread_join
+from stayreel.operators.ranking import ranked_lists, top_k
 from stayreel.plans.travel.locating import known_countries
 from stayreel.session import shuffle_partitions
 from stayreel.sources.workspace import materialize
 
 _COLUMNS = "country string, topic int, share double, visitors bigint, top_tags array<string>"
 
+# Training takes mini-batches of at least this many documents, which together pass over all of them twice or more.
+_UPDATES = 40
+_LEAST_BATCH = 2_000
+
 
 def country_themes(
-    photos: DataFrame, places: DataFrame, topics: int = 12, vocabulary_size: int = 5_000, passes: int = 20, seed: int = 1
+    photos: DataFrame, places: DataFrame, topics: int = 12, vocabulary_size: int = 2_000, seed: int = 1
 ) -> DataFrame:
     """Per country and ``topic``: its mean ``share`` over the country's ``visitors``, and its ten ``top_tags``.
 
-    The topics come from latent Dirichlet allocation. A document is the set of tags that one owner used in one
-    country, so every visitor weighs the same and no document is longer than the vocabulary. A country's shares
-    sum to 1.
+    The topics come from online latent Dirichlet allocation. A document is the set of tags that one owner used in
+    one country, so every visitor weighs the same and no document is longer than the vocabulary. A country's
+    shares sum to 1.
     """
     owned = photos.where(is_filled("owner")).select("owner", "place_id", F.lower("tags").alias("tags"))
     placed = spread_join(owned, known_countries(places), "place_id")
     uses = materialize(placed.select("owner", "country", F.explode(distinct_words("tags")).alias("tag")).distinct())
-    vocabulary = _theme_tags(uses, vocabulary_size)
+    theme_tags = materialize(_theme_tags(uses, vocabulary_size))
+    vocabulary = sorted(row.tag for row in theme_tags.take(vocabulary_size))
     if not vocabulary:
         return photos.sparkSession.createDataFrame([], _COLUMNS)
 
-    words = F.split(F.lit(" ".join(vocabulary)), " ")
-    known = photos.sparkSession.range(1).select(F.explode(words).alias("tag"))
-    kept = uses.join(F.broadcast(known), "tag").repartition(shuffle_partitions(photos.sparkSession), "owner", "country")
-    bags = kept.groupBy("owner", "country").agg(F.collect_list("tag").alias("tags"))
+    known = uses.join(F.broadcast(theme_tags), "tag")
+    bags = known.repartition(shuffle_partitions(photos.sparkSession), "owner", "country").groupBy("owner", "country")
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tags", outputCol="features")
-    documents = materialize(counter.transform(bags).select("country", "features"))
-
-    learner = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.01, seed=seed)
-    model = learner.fit(documents)
-    top_tags = F.transform("termIndices", lambda index: words[index]).alias("top_tags")
-    mixes = model.transform(documents).select("country", F.posexplode(vector_to_array(F.col("topicDistribution"))))
-    shares = mixes.groupBy("country", F.col("pos").alias("topic")).agg(
-        F.avg("col").alias("share"), F.count("*").alias("visitors")
-    )
-    described = shares.join(F.broadcast(model.describeTopics(10).select("topic", top_tags)), "topic")
+    documents = materialize(counter.transform(bags.agg(F.collect_list("tag").alias("tags"))).drop("owner", "tags"))
+
+    batch_share = min(1.0, max(2 / _UPDATES, _LEAST_BATCH / documents.count()))
+    model = LDA(k=topics, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0, seed=seed).fit(documents)
+
+    mix = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
+    mixes = model.transform(documents).select("country", mix).groupBy("country", "topic")
+    shares = mixes.agg(F.avg("share").alias("share"), F.count("*").alias("visitors"))
+    described = shares.join(F.broadcast(_top_tags(model, vocabulary)), "topic")
     return described.select("country", "topic", "share", "visitors", "top_tags")
 
 
-def _theme_tags(uses: DataFrame, count: int) -> list[str]:
+def _theme_tags(uses: DataFrame, count: int) -> DataFrame:
     """The most used tags among those that aren't used mostly in one country, which would be names of places."""
     per_country = uses.groupBy("tag", "country").agg(F.count("*").alias("n"))
     spread = per_country.groupBy("tag").agg(F.sum("n").alias("total"), F.max("n").alias("peak"))
-    general = spread.where("total >= 3 AND 2 * peak <= total")
-    return [row.tag for row in general.orderBy(F.desc("total"), "tag").take(count)]
+    return spread.where("total >= 3 AND 2 * peak <= total").orderBy(F.desc("total"), "tag").limit(count).select("tag")
+
+
+def _top_tags(model: LDAModel, vocabulary: list[str]) -> DataFrame:
+    """One row per topic with the tags that are both likely in it and peculiar to it."""
+    terms = model.describeTopics(len(vocabulary)).select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")))
+    peculiarity = F.col("termWeights") / F.sum("termWeights").over(Window.partitionBy("termIndices"))
+    scored = terms.withColumn("relevance", F.col("termWeights") * peculiarity**3)
+    best = top_k(scored, ["topic"], [F.desc("relevance"), "termIndices"], 10)
+    return ranked_lists(best, ["topic"], F.split(F.lit(" ".join(vocabulary)), " ")[F.col("termIndices")], "top_tags")

@@ -10,6 +10,7 @@ from stayreel.functions.text import evaluated_once, is_filled
 from stayreel.functions.times import WEEK, parse_time, period_number
 from stayreel.operators.as_of import as_of_join
 from stayreel.operators.joins import spread_join
+from stayreel.sources.workspace import materialize
 
 COUNTRY_SOURCES = {
     "name": lambda: country_from_name("place_name"),
@@ -54,5 +55,5 @@ def locate_unplaced(photos: DataFrame, places: DataFrame) -> DataFrame:
     unplaced = spread_join(dated_photos(photos, "photo_id"), known_countries(places), "place_id", "left_anti")
     history = located_photos(photos, places)
     week = period_number("taken_at", WEEK)
-    answered = as_of_join(unplaced.drop("place_id"), history, ["owner"], "taken_at", "country", week)
+    answered = as_of_join(materialize(unplaced.drop("place_id")), history, ["owner"], "taken_at", "country", week)
     return answered.select("photo_id", "owner", "taken_at", "country")

@@ -17,7 +17,7 @@ from stayreel.functions.text import is_filled
 from stayreel.functions.times import WEEK, epoch_seconds, parse_time, period_number, rounded_days, seconds_between
 from stayreel.operators.joins import spread_join
 from stayreel.operators.stays import stays
-from stayreel.plans.travel.locating import known_countries, located_photos, place_lookup
+from stayreel.plans.travel.locating import known_countries, place_lookup, with_time
 
 DAY_COLUMNS = ("max_days", "min_days", "avg_days", "total_days")
 STAT_COLUMNS = ("country", "visits", *DAY_COLUMNS)
@@ -84,10 +84,14 @@ def report_lines(stats: DataFrame) -> DataFrame:
 
 def owner_summaries(photos: DataFrame, places: DataFrame) -> DataFrame:
     """Nested statistics for every owner with a photo in a known country; empty if none of them has a real date."""
-    nested = nest_stats(visit_stats(find_visits(located_photos(photos, places))))
-    placed = photos.where(is_filled("owner")).select("owner", "place_id")
-    owners = spread_join(placed, known_countries(places), "place_id", "left_semi").select("owner").distinct()
-    return owners.join(nested, "owner", "left").withColumn("countries", F.coalesce("countries", F.array()))
+    owned = with_time(photos.where(is_filled("owner")), "owner", "place_id")
+    placed = spread_join(owned, known_countries(places), "place_id")
+    # Undated photos go along as a history of their own that yields no entry, which saves a second scan for them.
+    any_time = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    timed = placed.withColumns({"dated": F.col("taken_at").isNotNull(), "taken_at": F.coalesce("taken_at", any_time)})
+    stats = visit_stats(find_visits(timed, ["owner", "dated"]), ["owner", "dated"])
+    entry = F.when(F.col("dated"), F.struct(*STAT_COLUMNS))
+    return stats.groupBy("owner").agg(_in_first_visit_order(entry).alias("countries"))
 
 
 def first_photo_per_country(photos: DataFrame, places: DataFrame) -> DataFrame:

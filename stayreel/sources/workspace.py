@@ -46,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of rows in the shared folder. Quicker to write than a table, for the steps of a loop."""
+def checkpoint(rows: DataFrame, *, eager: bool = True) -> DataFrame:
+    """Cut the lineage of rows in the shared folder. Unlike a table, this keeps their partitions and order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return rows.checkpoint(eager)

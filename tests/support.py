@@ -1,7 +1,9 @@
 """Comparing Spark results with DuckDB's and with plain Python values."""
 
+import io
 import math
 import os
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -67,3 +69,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     columns = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     assert result.schema.simpleString() == columns, f"{result.schema.simpleString()} instead of {columns}"
     assert_rows(result, as_tuples(expected))
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()

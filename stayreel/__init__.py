@@ -1,3 +1,10 @@
 """Spark jobs for geotagged photo histories and rated movie catalogues."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Sends the few functions that run in Python along with each task, so the workers needn't have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

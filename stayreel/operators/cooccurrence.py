@@ -1,10 +1,20 @@
-"""Members that are found together, without pairing everyone in a crowd."""
+"""Members that meet again and again, found without making a row for every two that meet.
+
+Each member is handed the attendance lists of its gatherings and counts the names in them; only the pairs that
+reach the threshold become rows. A crowd's list would be read by everyone in it, so a member leaves out its
+most crowded occasions, fewer than the threshold. A partner who qualifies still turns up on the other occasions,
+and only such partners are then looked up in the crowds.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayreel.operators.joins import spread_join
@@ -12,92 +22,123 @@ from stayreel.operators.ranking import top_k
 from stayreel.session import shuffle_partitions
 from stayreel.sources.workspace import materialize
 
-CROWD = 256
-
-
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """Every row once as it is and once with ``a`` and ``b`` swapped."""
-    swapped = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    others = [name for name in pairs.columns if name not in ("a", "b")]
-    return pairs.select(F.inline(F.array(F.struct("a", "b"), swapped)), *others)
-
 
-def lesser_first(pairs: DataFrame) -> DataFrame:
-    """The same rows with ``a`` and ``b`` swapped where ``a`` was the greater."""
-    return pairs.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
+@dataclass(frozen=True)
+class Tuning:
+    """How the work is cut up. None of it changes the result."""
 
-
-def tiled_pairs(members: DataFrame, group: Sequence[str], member: str, block_size: int = CROWD) -> DataFrame:
-    """The pairs ``a`` < ``b`` within each group of different members.
-
-    Callers thin out large groups first. A group that still is large is dealt into blocks, and each pair of
-    blocks is a unit of work of its own, so no task holds more than two blocks of it at a time.
-    """
-    members = members.select(*group, member)
-    large = members.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("_blocks")).where("_blocks > 1")
-    blocks = (
-        spread_join(members, large, group, "left")
-        .fillna(1, "_blocks")
-        .groupBy(*group, "_blocks", F.pmod(F.xxhash64(member), "_blocks").alias("_block"))
-        .agg(F.collect_list(member).alias("_members"))
-        .where("_blocks > 1 OR size(_members) > 1")
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-        .withColumns({"_low": F.least("_block", "_other"), "_high": F.greatest("_block", "_other")})
-    )
-    tile = [*group, "_low", "_high"]
-    low, high = (F.max(F.when(F.col("_block") == F.col(side), F.col("_members"))) for side in ("_low", "_high"))
-    spread = blocks.repartition(shuffle_partitions(members.sparkSession), *tile)
-    tiles = spread.groupBy(*tile).agg(low.alias("a"), high.alias("b"))
-    pairs = tiles.withColumn("a", F.explode("a")).withColumn("b", F.explode("b")).where("_low < _high OR a < b")
-    return lesser_first(pairs.select(*group, "a", "b"))
+    # A gathering with more members is a crowd, and its attendance is dealt into lists of about this length.
+    list_length: int = 256
+    # How many list entries can be counted in the time of one lookup.
+    lookup_cost: float = 20
+    # How many list entries a task counts in memory at a time.
+    entries_per_bucket: int = 2_000_000
 
 
 def frequent_pairs(
-    presence: DataFrame, member: str, occasion: str, at_least: int, venue: Sequence[str] = (), crowd: int = CROWD
+    presence: DataFrame, member: str, occasion: str, at_least: int, venue: Sequence[str] = (), tuning: Tuning = Tuning()
 ) -> DataFrame:
     """The pairs ``a`` < ``b`` that are at the same venue on at least ``at_least`` different occasions.
 
     Each comes with its exact number of ``occasions`` and the ``first`` and ``last`` of them.
-
-    Gatherings of up to ``crowd`` members are paired directly. Larger ones are thinned out by prefix filtering:
-    with occasions ranked by their largest crowd, each member stays out of the crowds of its ``at_least - 1``
-    top occasions. A pair that qualifies has one more meeting than that and is still found there. Only the
-    pairs found are then looked up in the crowds that they stayed out of.
     """
-    gathering = [occasion, *venue]
-    present = materialize(presence.select(F.col(member).alias("_member"), *gathering).dropna().distinct())
-    crowds = materialize(present.groupBy(*gathering).agg(F.count("*").alias("_size")).where(F.col("_size") > crowd))
-    most_missed = crowds.select(occasion).distinct().limit(at_least - 1).count()
-
-    if most_missed == 0:
-        meetings = tiled_pairs(present, gathering, "_member", crowd)
-    else:
-        ranked_crowds = crowds.withColumn("_peak", F.max("_size").over(Window.partitionBy(occasion)))
-        in_crowds = materialize(spread_join(present, ranked_crowds, gathering))
-        stayed_out = materialize(_top_occasions(in_crowds, occasion, most_missed).select(*present.columns))
-        thinned = present.join(stayed_out, present.columns, "left_anti")
-        found = materialize(tiled_pairs(thinned, gathering, "_member", crowd))
-
-        hopeful = found.groupBy("a", "b").count().where(F.col("count") + most_missed >= at_least)
-        directed = both_ways(materialize(hopeful.select("a", "b")))
-        to_check = spread_join(directed, stayed_out.withColumnRenamed("_member", "a"), "a")
-        attendance = in_crowds.select(F.col("_member").alias("b"), *gathering)
-        meetings = found.unionByName(lesser_first(to_check.join(attendance, attendance.columns, "left_semi")))
-
-    return (
-        meetings.select("a", "b", occasion)
-        .distinct()
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("occasions"), F.min(occasion).alias("first"), F.max(occasion).alias("last"))
-        .where(F.col("occasions") >= at_least)
+    gathering = ["occasion", *venue]
+    present = presence.select(F.col(member).alias("a"), F.col(occasion).alias("occasion"), *venue)
+    present = materialize(present.dropna().distinct())
+    sizes = present.groupBy(*gathering).agg(F.count("*").alias("size")).where("size > 1")
+    in_company = materialize(spread_join(present, sizes, gathering))
+    plans = materialize(_reading_plans(in_company, at_least, tuning))
+    entries, any_left_out = plans.agg(F.sum("entries"), F.bool_or(F.size("left_out") > 0)).first()
+
+    attending = spread_join(in_company, plans, "a")
+    is_left_out = F.array_contains("left_out", F.col("occasion"))
+    readers = attending.where(~is_left_out).withColumn("needed", at_least - F.size("left_out"))
+    found = materialize(_count(_handed_lists(readers, attending, gathering, tuning), entries or 0, tuning))
+    if not any_left_out:
+        return found
+
+    to_check = spread_join(found.select("a", "b"), attending.where(is_left_out).select("a", *gathering), "a")
+    met = to_check.join(in_company.withColumnRenamed("a", "b"), ["b", *gathering], "left_semi")
+    parts = found.unionByName(_tally(met, "a", "b")).groupBy("a", "b")
+    whole = parts.agg(F.sum("occasions").alias("occasions"), F.min("first").alias("first"), F.max("last").alias("last"))
+    return whole.where(F.col("occasions") >= at_least)
+
+
+def _reading_plans(in_company: DataFrame, at_least: int, tuning: Tuning) -> DataFrame:
+    """Per member with enough occasions: those that are better ``left_out``, and the ``entries`` on the others."""
+    loads = in_company.groupBy("a", "occasion").agg(F.sum("size").alias("load"))
+    totals = loads.groupBy("a").agg(F.sum("load").alias("total"), F.count("*").alias("occasions"))
+    busiest = top_k(loads.where(F.col("load") > tuning.list_length), ["a"], [F.desc("load"), "occasion"], at_least - 1)
+    savings = busiest.groupBy("a").agg(F.collect_list("occasion").alias("busiest"), F.sum("load").alias("saved"))
+
+    rest = F.col("total") - F.col("saved")
+    pays = F.col("saved") > tuning.lookup_cost * F.size("busiest") * rest
+    members = totals.where(F.col("occasions") >= at_least).join(savings, "a", "left")
+    return members.select(
+        "a",
+        F.when(pays, F.col("busiest")).otherwise(F.array()).alias("left_out"),
+        F.when(pays, rest).otherwise(F.col("total")).alias("entries"),
     )
 
 
-def _top_occasions(in_crowds: DataFrame, occasion: str, count: int) -> DataFrame:
-    """Each member's rows on its top occasions, where leaving them out saves more pairs than it costs lookups."""
-    loads = in_crowds.groupBy("_member", occasion, "_peak").agg(F.sum("_size").alias("_load"))
-    totals = loads.groupBy("_member").agg(F.sum("_load").alias("_total"))
-    top = top_k(loads, ["_member"], [F.desc("_peak"), occasion], count)
-    top = top.withColumn("_saved", F.sum("_load").over(Window.partitionBy("_member"))).join(totals, "_member")
-    worthwhile = top.where(F.col("_saved") > count * (F.col("_total") - F.col("_saved")))
-    return in_crowds.join(worthwhile, ["_member", occasion], "left_semi")
+def _handed_lists(readers: DataFrame, attending: DataFrame, gathering: Sequence[str], tuning: Tuning) -> DataFrame:
+    """One row per reader and attendance list, with the greater members in it as ``partners``."""
+    list_count = F.ceil(F.col("size") / tuning.list_length)
+    dealt = attending.groupBy(*gathering, F.pmod(F.xxhash64("a"), list_count).alias("list_no"))
+    lists = dealt.agg(F.collect_list("a").alias("members"))
+
+    key = [*gathering, "list_no"]
+    asking = readers.withColumn("list_no", F.explode(F.sequence(F.lit(0), list_count - 1)))
+    handed = asking.repartition(shuffle_partitions(readers.sparkSession), *key).join(lists.hint("merge"), key)
+    partners = F.filter("members", lambda other: other > F.col("a")).alias("partners")
+    return handed.select("a", "occasion", "needed", "entries", partners)
+
+
+def _count(handed: DataFrame, entries: int, tuning: Tuning) -> DataFrame:
+    """The pairs that meet as often as their reader needs.
+
+    Readers are counted in memory, a bucket of them at a time. One with more entries than a bucket holds is left to
+    Spark's aggregation, which spreads it over all tasks.
+    """
+    fits = F.col("entries") <= tuning.entries_per_bucket
+    spread_out = _tally(handed.where(~fits).withColumn("b", F.explode("partners")), "a", "b", "needed")
+    spread_out = spread_out.where("occasions >= needed").drop("needed")
+
+    tasks = shuffle_partitions(handed.sparkSession)
+    buckets = max(4 * tasks, entries // tuning.entries_per_bucket)
+    bucketed = handed.where(fits).withColumn("bucket", F.pmod(F.xxhash64("a"), F.lit(buckets)))
+    in_memory = bucketed.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(_tally_lists, spread_out.schema)
+    return in_memory.unionByName(spread_out)
+
+
+def _tally(meetings: DataFrame, *by: str) -> DataFrame:
+    figures = F.count_distinct("occasion"), F.min("occasion"), F.max("occasion")
+    return meetings.groupBy(*by).agg(*figures).toDF(*by, "occasions", "first", "last")
+
+
+def _tally_lists(handed: pa.Table) -> pa.Table:
+    """:func:`_tally` for one bucket: each meeting becomes a whole number, and sorted, a pair's lie side by side."""
+    lists = handed["partners"].combine_chunks()
+    rows = pc.list_parent_indices(lists).to_numpy()
+    readers, partners = handed["a"].combine_chunks().dictionary_encode(), lists.flatten().dictionary_encode()
+    occasions = handed["occasion"].unique().sort()
+
+    pairs = readers.indices.to_numpy().astype(np.int64)[rows] * len(partners.dictionary) + partners.indices.to_numpy()
+    meetings = np.sort(pairs * len(occasions) + pc.index_in(handed["occasion"], occasions).to_numpy()[rows])
+    pairs, when = np.divmod(meetings[np.diff(meetings, prepend=-1) != 0], len(occasions))
+    starts = np.flatnonzero(np.diff(pairs, prepend=-1))
+    counts = np.diff(starts, append=len(pairs))
+    a, b = np.divmod(pairs[starts], len(partners.dictionary))
+
+    needed = np.empty(len(readers.dictionary), np.int64)
+    needed[readers.indices.to_numpy()] = handed["needed"].to_numpy()
+    kept = counts >= needed[a]
+    return pa.table(
+        {
+            "a": readers.dictionary.take(a[kept]),
+            "b": partners.dictionary.take(b[kept]),
+            "occasions": counts[kept],
+            "first": occasions.take(when[starts[kept]]),
+            "last": occasions.take(when[starts[kept] + counts[kept] - 1]),
+        }
+    )

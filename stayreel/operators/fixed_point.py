@@ -3,77 +3,89 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayreel.operators.joins import HotKeys, spread_join
+from stayreel.operators.joins import HotKeys
 from stayreel.session import shuffle_partitions, temporary_settings
 from stayreel.sources.workspace import checkpoint, materialize
 
 _ROWS_PER_TASK = 50_000
-_STEPS_PER_CYCLE = 10
+_SHUFFLES_PER_CYCLE = 12
 
 
 def solve_fixed_point(
-    links: DataFrame, constants: DataFrame, tolerance: float = 1e-9, max_cycles: int = 200
+    hops: Sequence[DataFrame], constants: DataFrame, tolerance: float = 1e-9, max_cycles: int = 200
 ) -> DataFrame:
-    """The ``value`` of each ``node`` that equals its ``constant`` plus what it receives along its links.
+    """The ``value`` of each ``node`` that equals its ``constant`` plus what it receives along the links.
 
-    A link (``source``, ``target``, ``weight``) passes the source's value times the weight to the target.
-    Passing values on again and again must shrink them, and ``constants`` must list every node once.
+    A link (``source``, ``target``, ``weight``) passes the source's value times the weight to the target. Values
+    pass through each table of links in ``hops`` in turn, for instance from movies to users and back. Doing so
+    again and again must shrink them, and ``constants`` must list every node once.
 
-    A cycle passes the current error along the links ten times, one shuffle each, and then takes the mix of
-    those ten corrections that leaves the least error (restarted GMRES). That needs far fewer passes than plain
-    iteration where errors fade slowly. The links are shuffled only once, and only a few dozen sums per cycle
-    leave the cluster. It stops when the length of the error is within ``tolerance`` of the largest constant.
+    A cycle passes the current error on several times, and then takes the mix of those corrections that leaves
+    the least error (restarted GMRES). Where errors fade slowly that needs far fewer passes than plain iteration.
+    Only a few dozen sums per cycle leave the cluster. It stops when the length of the error is within
+    ``tolerance`` of the largest constant.
     """
-    spark = links.sparkSession
-    # Whatever the nodes are called, the passes join and group on plain numbers.
-    nodes = materialize(constants.select("node", "constant", F.monotonically_increasing_id().alias("id")))
-    for end, number in (("source", "id"), ("target", "target_id")):
-        links = spread_join(links, nodes.select("node", "id").toDF(end, number), end).drop(end)
-    links = materialize(links)
-
-    goal = tolerance * (nodes.agg(F.max(F.abs("constant"))).first()[0] or 0.0)
-    tasks = min(shuffle_partitions(spark), (links.count() + nodes.count()) // _ROWS_PER_TASK + 1)
-    hot = HotKeys(links, ["id"])
-    state = nodes.select("id", F.lit(0.0).alias("value"), F.col("constant").cast("double").alias("error_0"))
-
-    # With a fixed number of partitions each pass lands where the cached links lie.
-    fixed_layout = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.enabled": "false"}
-    with temporary_settings(spark, fixed_layout):
-        links = hot.scatter(links).repartition(tasks, *hot.join_columns).persist()
+    spark = constants.sparkSession
+    state = materialize(constants.select("node", F.lit(0.0).alias("value"), F.col("constant").alias("error_0")))
+    nodes, largest = state.agg(F.count("*"), F.max(F.abs("error_0"))).first()
+    if not largest:
+        return state.select("node", "value")
+
+    stored = [materialize(links) for links in hops]
+    tasks = min(shuffle_partitions(spark), max(nodes, *(links.count() for links in stored)) // _ROWS_PER_TASK + 1)
+    passes = max(2, _SHUFFLES_PER_CYCLE // len(hops))
+    # With a fixed number of partitions the values land where the cached links lie.
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.enabled": "false"}):
+        route = [_Hop(links, tasks) for links in stored]
         try:
             for _ in range(max_cycles):
-                state, error = _best_mix(_pass_on(links, hot, state))
-                if error <= goal:
-                    return nodes.join(state, "id").select("node", (F.col("value") + F.col("error_0")).alias("value"))
+                state, error = _best_mix(_with_echoes(state, route, passes), passes)
+                if error <= tolerance * largest:
+                    return state.select("node", (F.col("value") + F.col("error_0")).alias("value"))
         finally:
-            links.unpersist()
+            for hop in route:
+                hop.links.unpersist()
     raise ArithmeticError(f"the values did not settle in {max_cycles} cycles")
 
 
-def _pass_on(links: DataFrame, hot: HotKeys, state: DataFrame) -> DataFrame:
+class _Hop:
+    """Links that are shuffled once, by source, with those of a hub spread over several tasks."""
+
+    def __init__(self, links: DataFrame, tasks: int):
+        links = links.withColumnRenamed("source", "node")
+        self.hubs = HotKeys(links, ["node"])
+        self.links = self.hubs.scatter(links).repartition(tasks, *self.hubs.join_columns).persist()
+
+    def pass_on(self, amounts: DataFrame) -> DataFrame:
+        joined = self.links.join(self.hubs.replicate(amounts).hint("shuffle_hash"), self.hubs.join_columns)
+        return joined.groupBy("target").agg(F.expr("sum(weight * amount)")).toDF("node", "amount")
+
+
+def _with_echoes(state: DataFrame, route: Sequence[_Hop], passes: int) -> DataFrame:
     """Add ``error_1``, ``error_2`` and so on: what each node receives when the one before is passed on."""
-    received = F.sum(F.col("weight") * F.col("error"))
-    error = state.select("id", F.col("error_0").alias("error"))
-    for step in range(1, _STEPS_PER_CYCLE + 1):
-        passed = links.join(hot.replicate(error).hint("shuffle_hash"), hot.join_columns).groupBy("target_id")
-        error = checkpoint(passed.agg(received).toDF("id", "error"), eager=False)
-        state = state.unionByName(error.toDF("id", f"error_{step}"), allowMissingColumns=True)
-    return checkpoint(state.groupBy("id").sum(*state.columns[1:]).toDF(*state.columns).fillna(0.0))
+    echo = state.select("node", F.col("error_0").alias("amount"))
+    for number in range(1, passes + 1):
+        for hop in route:
+            echo = hop.pass_on(echo)
+        echo = checkpoint(echo, eager=False)
+        state = state.unionByName(echo.toDF("node", f"error_{number}"), allowMissingColumns=True)
+    return checkpoint(state.groupBy("node").sum(*state.columns[1:]).toDF(*state.columns).fillna(0.0))
 
 
-def _best_mix(state: DataFrame) -> tuple[DataFrame, float]:
+def _best_mix(state: DataFrame, passes: int) -> tuple[DataFrame, float]:
     """Apply the best mix of a cycle's corrections; return the new state and the length of its error."""
-    steps = range(_STEPS_PER_CYCLE)
-    # Adding error_i to the values takes effects[i] off the error.
-    effects = [f"(error_{i} - error_{i + 1})" for i in steps]
+    # Adding corrections[i] to the values takes effects[i] off the error.
+    corrections = [f"error_{i}" for i in range(passes)]
+    effects = [f"(error_{i} - error_{i + 1})" for i in range(passes)]
     vectors = [*effects, "error_0"]
     rows, columns = np.triu_indices(len(vectors))
-    sums = state.selectExpr(*[f"coalesce(sum({vectors[i]} * {vectors[j]}), 0)" for i, j in zip(rows, columns)])
+    sums = state.selectExpr(*[f"sum({vectors[i]} * {vectors[j]})" for i, j in zip(rows, columns)])
     products = np.empty((len(vectors), len(vectors)))
     products[rows, columns] = products[columns, rows] = sums.first()
 
@@ -82,11 +94,12 @@ def _best_mix(state: DataFrame) -> tuple[DataFrame, float]:
     scaled = products[:-1, :-1] / np.outer(lengths, lengths)
     mix = np.linalg.lstsq(scaled, products[:-1, -1] / lengths, rcond=1e-13)[0] / lengths
 
-    value = " + ".join(f"{mix[i]:.17e}D * error_{i}" for i in steps)
-    effect = " + ".join(f"{mix[i]:.17e}D * {effects[i]}" for i in steps)
-    mixed = state.selectExpr("id", f"value + {value} AS value", f"error_0 - ({effect}) AS error_0")
+    def mixed(terms: list[str]) -> str:
+        return " + ".join(f"{weight:.17e}D * {term}" for weight, term in zip(mix, terms))
 
+    moved = f"value + {mixed(corrections)} AS value", f"error_0 - ({mixed(effects)}) AS error_0"
+    state = state.selectExpr("node", *moved)
     # The new error follows from the same sums, up to what floating point loses when they cancel.
     weights = np.append(-mix, 1.0)
     lost = np.finfo(float).eps * (abs(weights) @ abs(products) @ abs(weights))
-    return mixed, math.sqrt(abs(weights @ products @ weights) + lost)
+    return state, math.sqrt(abs(weights @ products @ weights) + lost)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayreel.operators.cooccurrence import both_ways, lesser_first
 from stayreel.operators.fixed_point import solve_fixed_point
 from stayreel.operators.joins import spread_join
+from stayreel.operators.pairs import both_ways, lesser_first
 from stayreel.sources.workspace import materialize
 
 
@@ -45,6 +45,6 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85) -> Data
     """
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     links = spread_join(edges, outflow, "source").withColumn("weight", damping * F.col("weight") / F.col("outflow"))
-    values = solve_fixed_point(links, nodes.select("node", F.lit(1.0).alias("constant")))
+    values = solve_fixed_point([links.drop("outflow")], nodes.select("node", F.lit(1.0).alias("constant")))
     total = values.agg(F.sum("value")).first()[0]
     return values.select("node", (F.col("value") / F.lit(total)).alias("score"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayreel.functions.lists import ordered_list
-from stayreel.session import shuffle_partitions
+from stayreel.session import tasks_for
 from stayreel.sources.workspace import checkpoint
 
 SLICE = "_slice"
@@ -21,11 +21,16 @@ SLICE = "_slice"
 _MOST_SORTED_FILES = 100_000
 
 
-def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort globally. Equal rows from different input partitions may go to different tasks."""
-    tasks = min(shuffle_partitions(rows.sparkSession), _MOST_SORTED_FILES)
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Partition into rising ranges. Equal rows from different input partitions may go to different ones."""
+    tasks = min(tasks_for(rows), _MOST_SORTED_FILES)
     ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(tasks, *order, "_origin")
-    return ranged.drop("_origin").sortWithinPartitions(*order)
+    return ranged.drop("_origin")
+
+
+def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort globally, without sending all copies of a row to one task."""
+    return _in_ranges(rows, order).sortWithinPartitions(*order)
 
 
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column | None) -> DataFrame:
@@ -35,7 +40,7 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slic
     Without it the slices are ranges of about equal size, found by sampling at the cost of one more shuffle.
     """
     if slice_by is None:
-        return rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
+        return _in_ranges(rows, [*keys, *order]).withColumn(SLICE, F.spark_partition_id())
     return rows.withColumn(SLICE, slice_by)
 
 
@@ -47,25 +52,36 @@ def spread_by(rows: DataFrame, keys: Sequence[str], part: str) -> DataFrame:
     return rows.repartition(*keys, part)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of each key, or all rows, from 1 without gaps, and return them sorted the same way."""
-    placed = sort_evenly(rows, [*keys, *order])
-    placed = checkpoint(placed.withColumns({SLICE: F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
-
-    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = placed.groupBy(SLICE, *keys).agg(F.count("*").alias("_rows"))
-    part = F.struct(SLICE, *keys).alias("_part")
-    # Only the first key of a slice can have rows in earlier slices, so there is at most one offset per task.
-    offsets = sizes.select(part, F.sum("_rows").over(earlier).alias("_offset")).where(F.col("_offset") > 0)
-
-    if keys:
-        in_place = placed.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
-        local = in_place.withColumn(name, F.row_number().over(Window.partitionBy(SLICE, *keys).orderBy("_id")))
-    else:
-        # The low 33 bits of the id are the row's position in its partition.
-        local = placed.withColumn(name, F.col("_id").bitwiseAND(2**33 - 1) + 1)
-    shifted = local.withColumn("_part", part).join(F.broadcast(offsets), "_part", "left")
-    return shifted.select(*rows.columns, (F.col(name) + F.coalesce("_offset", F.lit(0))).alias(name))
+class SortedRows:
+    """Rows that are sorted once, by their keys and then by ``order``, and kept so in the shared folder."""
+
+    def __init__(self, rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()):
+        self._columns = rows.columns
+        self._keys = keys
+        position = {SLICE: F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+        self._placed = checkpoint(sort_evenly(rows, [*keys, *order]).withColumns(position))
+
+    def rows(self) -> DataFrame:
+        """The rows in order."""
+        return self._placed.select(*self._columns)
+
+    def numbered(self, name: str) -> DataFrame:
+        """The rows in order, numbered from 1 without gaps within each key, or throughout if there are no keys."""
+        placed, keys = self._placed, self._keys
+        earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        sizes = placed.groupBy(SLICE, *keys).agg(F.count("*").alias("_rows"))
+        part = F.struct(SLICE, *keys).alias("_part")
+        # Only the first key of a slice can have rows in earlier slices, so there is at most one offset per task.
+        offsets = sizes.select(part, F.sum("_rows").over(earlier).alias("_offset")).where(F.col("_offset") > 0)
+
+        if keys:
+            in_place = placed.repartitionById(max(1, placed.rdd.getNumPartitions()), SLICE)
+            local = in_place.withColumn(name, F.row_number().over(Window.partitionBy(SLICE, *keys).orderBy("_id")))
+        else:
+            # The low 33 bits of the id are the row's position in its partition.
+            local = placed.withColumn(name, F.col("_id").bitwiseAND(2**33 - 1) + 1)
+        shifted = local.withColumn("_part", part).join(F.broadcast(offsets), "_part", "left")
+        return shifted.select(*self._columns, (F.col(name) + F.coalesce("_offset", F.lit(0))).alias(name))
 
 
 def sorted_lists(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -21,7 +21,12 @@ _TAB_SEPARATED = r"ROW FORMAT DELIMITED FIELDS TERMINATED BY '\t'"
 
 
 def transform_with_script(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], script: str, columns: str, interpreter: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    script: str,
+    columns: str,
+    interpreter: str | None = None,
 ) -> DataFrame:
     r"""Feed rows to a script, each key's rows together and in order, and type the lines that it prints.
 

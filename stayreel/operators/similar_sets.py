@@ -7,9 +7,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayreel.operators.cooccurrence import lesser_first, tiled_pairs
 from stayreel.operators.joins import HotKeys, spread_join
 from stayreel.operators.ordering import running_sum
+from stayreel.operators.pairs import lesser_first, tiled_pairs
 from stayreel.session import shuffle_partitions
 from stayreel.sources.workspace import materialize
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayreel.operators.cooccurrence import both_ways, frequent_pairs, lesser_first, tiled_pairs
+from stayreel.operators.cooccurrence import frequent_pairs
 from stayreel.operators.joins import spread_join
+from stayreel.operators.pairs import both_ways, lesser_first
 from stayreel.operators.ranking import top_k
 from stayreel.sources.workspace import materialize
 
-# Bounds the broadcast list of hubs and the list that each set carries. Further hubs are paired in tiles.
+# Bounds the broadcast list of hubs and the list that each set carries. Further hubs count as ordinary elements.
 _MOST_HUBS = 1_000
 
 
@@ -37,11 +38,11 @@ def top_partners(
     sets = marked.groupBy("set").agg(F.count("*").alias("size"), hub_list.alias("hubs"))
     sets = materialize(sets.where(F.col("size") >= min_shared))
 
-    overlaps = tiled_pairs(marked.where(~is_hub), ["element"], "set").select("a", "b", F.lit(1).alias("shared"))
+    ordinary = frequent_pairs(marked.where(~is_hub), "set", "element", max(1, min_shared - hub_count))
+    pairs = ordinary.select("a", "b", F.col("occasions").alias("shared"))
     if hub_count >= min_shared:
-        overlaps = overlaps.unionByName(_partners_through_hubs(sets, k, min_shared).withColumn("shared", F.lit(0)))
-    pairs = overlaps.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-    pairs = materialize(pairs.where(F.col("shared") + hub_count >= min_shared))
+        pairs = pairs.unionByName(_partners_through_hubs(sets, k, min_shared).withColumn("shared", F.lit(0)))
+        pairs = materialize(pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared")))
 
     for side in ("a", "b"):
         pairs = spread_join(pairs, sets.toDF(side, f"size_{side}", f"hubs_{side}"), side)
@@ -54,16 +55,17 @@ def top_partners(
 def _partners_through_hubs(sets: DataFrame, k: int, min_shared: int) -> DataFrame:
     """The pairs that could reach a top ``k`` although they share nothing but hubs.
 
-    Sets with the same hubs form a family. Through hubs alone a set overlaps all members of a family equally, so
-    the smallest are the most similar, and ``k`` of them, plus one in case it is the set itself, stand for all.
+    Sets with the same hubs form a family. Among the sets with which a family has the same number of hubs in
+    common, the smallest are the most similar. So ``k`` of them, plus one in case it is the set itself, stand for all.
     """
     members = sets.where(F.size("hubs") >= min_shared).withColumn("family", F.sha2(F.to_json("hubs"), 256))
     smallest = materialize(top_k(members, ["family"], ["size", "set"], k + 1))
     families = smallest.where("rank = 1")
 
     related = frequent_pairs(families.select("family", F.explode("hubs").alias("hub")), "family", "hub", min_shared)
-    related = both_ways(related.select("a", "b")).union(families.select("family", "family"))
-    offers = spread_join(related, smallest.select(F.col("family").alias("b"), "set"), "b")
-    offers = materialize(offers.select(F.col("a").alias("family"), F.col("set").alias("b")))
-    offered = spread_join(members.select("family", F.col("set").alias("a")), offers, "family")
+    with_itself = families.select("family", "family", F.size("hubs"))
+    related = both_ways(related.select("a", "b", "occasions")).union(with_itself)
+    reachable = spread_join(related, smallest.select(F.col("family").alias("b"), "set", "size"), "b")
+    offers = materialize(top_k(reachable, ["a", "occasions"], ["size", "set"], k + 1).select("a", "set"))
+    offered = spread_join(members.select("family", F.col("set").alias("a")), offers.toDF("family", "b"), "family")
     return lesser_first(offered.where("a != b").select("a", "b"))

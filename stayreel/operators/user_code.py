@@ -20,11 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import stayreel
-
-# Sends this package's functions along with each task, so the workers needn't have it installed.
-cloudpickle.register_pickle_by_value(stayreel)
-
 Record = dict[str, Any]
 
 _ROWS_PER_BATCH = 10_000

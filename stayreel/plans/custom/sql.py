@@ -13,7 +13,8 @@ SELECT photo_id, generate_subscripts(pieces, 1)::INT AS tag_no, unnest(pieces) A
 FROM (SELECT photo_id, {TAG_LIST} AS pieces FROM photos)"""
 
 RATING_SUMMARIES = """
-SELECT movie_id, count(*) AS n, avg(rating) AS avg_rating, first(rating ORDER BY votes DESC, rating DESC) AS modal_rating
+SELECT movie_id, count(*) AS n, avg(rating) AS avg_rating,
+    first(rating ORDER BY votes DESC, rating DESC) AS modal_rating
 FROM (SELECT *, count(*) OVER (PARTITION BY movie_id, rating) AS votes FROM ratings WHERE isfinite(rating))
 GROUP BY movie_id"""
 

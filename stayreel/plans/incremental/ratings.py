@@ -34,11 +34,12 @@ class RevisedGenreMeans(IncrementalJob):
     def _update(self, rows: DataFrame, batch: int) -> None:
         self.current.upsert(self._newer_than_stored(finite_ratings(rows), batch), batch)
 
-        swings = self.current.written_by(batch).selectExpr("movie_id", "stack(2, rating, 1, replaced, -1) AS (rating, n)")
+        revised = self.current.written_by(batch)
+        swings = revised.selectExpr("movie_id", "stack(2, rating, 1, replaced, -1) AS (rating, n)")
         per_movie = swings.groupBy("movie_id", "rating").agg(F.sum("n").alias("ratings"))
         changes = per_movie.join(self.genres, "movie_id").select("genre", "rating", "ratings")
         counts = changes.unionByName(self.table.read().drop("avg_rating")).dropna().groupBy("genre", "rating")
-        counts = counts.agg(F.sum("ratings").alias("n")).where("n > 0").withColumn("total", F.col("rating") * F.col("n"))
+        counts = counts.agg(F.sum("ratings").alias("n")).where("n > 0").withColumn("total", F.expr("rating * n"))
 
         levels = counts.groupingSets([["genre", "rating"], ["genre"]], "genre", "rating")
         means = levels.agg(F.sum("n").alias("ratings"), (F.sum("total") / F.sum("n")).alias("avg_rating"))

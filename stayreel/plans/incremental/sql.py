@@ -18,4 +18,5 @@ WITH {GENRES}, latest AS (
         PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, batch_no DESC, rating DESC
     ) = 1
 )
-SELECT genre, count(*) AS ratings, avg(rating) AS avg_rating FROM latest JOIN movie_genres USING (movie_id) GROUP BY genre"""
+SELECT genre, count(*) AS ratings, avg(rating) AS avg_rating
+FROM latest JOIN movie_genres USING (movie_id) GROUP BY genre"""

@@ -36,7 +36,8 @@ class VisitLedger:
         self.sightings.append(observations(located, ["owner"], "taken_at", "country", week_taken()), batch)
 
         added = self.sightings.written_by(batch)
-        changed_weeks = self.sightings.read().join(added.select("owner", SLICE).distinct(), ["owner", SLICE], "left_semi")
+        week = ["owner", SLICE]
+        changed_weeks = self.sightings.read().join(added.select(*week).distinct(), week, "left_semi")
         self.pieces.upsert(cut_pieces(changed_weeks, ["owner"]), batch)
         return as_visits(join_pieces(self.pieces.read(only=added.select("owner")), ["owner"]))
 

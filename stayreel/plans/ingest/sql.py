@@ -5,6 +5,7 @@ from stayreel.plans.shared_sql import (
     FILE_PLACES,
     NAME_COUNTRY,
     PLAUSIBLE_RATED_AT,
+    QUOTED_MOVIES,
     RAW_URL_COUNTRY,
     TAKEN_AT,
     decimal_number,
@@ -25,22 +26,13 @@ SELECT place_id, woe_id, {decimal_number("trim(latitude, ' ')")} AS latitude,
     {whole_number("trim(place_type_id, ' ')", "INT")} AS place_type_id, place_url
 FROM file_places"""
 
-_FIELD = '("(?:[^"]|"")*"|[^",][^,]*|)'
-_RECORD = f"^{_FIELD},{_FIELD},{_FIELD}$"
-
 TYPED_MOVIES = f"""
-WITH records AS (
-    SELECT list_transform(
-        [regexp_extract(line, '{_RECORD}', 1), regexp_extract(line, '{_RECORD}', 2), regexp_extract(line, '{_RECORD}', 3)],
-        lambda field: CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
-    ) AS f
-    FROM movie_lines WHERE regexp_matches(line, '{_RECORD}')
-)
 SELECT f[1] AS movie_id, f[2] AS title, list_transform(string_split(f[3], '|'), lambda g: {stripped("g")}) AS genres
-FROM records"""
+FROM ({QUOTED_MOVIES})"""
 
 TYPED_RATINGS = f"""
-SELECT f[1] AS user_id, f[2] AS movie_id, {decimal_number("f[3]")} AS rating, {whole_number("f[4]", "BIGINT")} AS rated_at
+SELECT f[1] AS user_id, f[2] AS movie_id, {decimal_number("f[3]")} AS rating,
+    {whole_number("f[4]", "BIGINT")} AS rated_at
 FROM (SELECT list_transform(string_split(line, ','), lambda field: {stripped("field")}) AS f FROM rating_lines)
 WHERE len(f) = 4"""
 
@@ -87,7 +79,8 @@ GROUP BY batch_no"""
 
 COUNTRY_SOURCE_CONFLICTS = f"""
 WITH spellings AS (
-    SELECT coalesce(string_split(place_name, ',')[-1], '') AS name_country, coalesce({RAW_URL_COUNTRY}, '') AS url_country,
+    SELECT coalesce(string_split(place_name, ',')[-1], '') AS name_country,
+        coalesce({RAW_URL_COUNTRY}, '') AS url_country,
         (SELECT count(*) FROM photos WHERE photos.place_id = places.place_id) AS n
     FROM places
 )

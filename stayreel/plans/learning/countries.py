@@ -71,7 +71,7 @@ def next_countries(visits: DataFrame, travellers: DataFrame) -> DataFrame:
     crowd = materialize(moves.select("current_country", "country", (_CROWD_IN_VISITS * share).alias("score")))
 
     evidence = travellers.join(own, "owner").unionByName(spread_join(travellers, crowd, "current_country"))
-    options = evidence.where(F.col("country") != F.col("current_country")).groupBy("owner", "current_country", "country")
+    options = evidence.where("country != current_country").groupBy("owner", "current_country", "country")
     best = top_k(options.agg(F.sum("score").alias("score")), ["owner"], [F.desc("score"), "country"], 1)
     return best.select("owner", "current_country", F.col("country").alias("predicted_country"))
 

@@ -28,7 +28,8 @@ def suggest_genres(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     rated = ratings.select("movie_id", F.col("user_id").alias("voter")).distinct()
     raters = materialize(spread_join(rated, labelled.drop("title"), "movie_id"))
 
-    votes = _votes(words, _WORD_DAMPING, "words").join(_votes(raters, _RATER_DAMPING, "raters"), ["movie_id", "genre"], "full")
+    from_words, from_raters = _votes(words, _WORD_DAMPING, "words"), _votes(raters, _RATER_DAMPING, "raters")
+    votes = from_words.join(from_raters, ["movie_id", "genre"], "full")
     audience_share = F.col("raters") / (F.sum("raters").over(Window.partitionBy("movie_id")) + 2 * _VOTE)
     scored = votes.fillna(0).withColumn("score", F.col("words") / _VOTE + _AUDIENCE_IN_WORDS * audience_share)
     winners = scored.groupBy("movie_id").agg(F.max(F.struct("score", "genre"))["genre"].alias("winner"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayreel.operators.joins import spread_join
-from stayreel.operators.ordering import number_rows
+from stayreel.operators.ordering import SortedRows
 from stayreel.operators.ranking import top_k
 from stayreel.plans.movies.catalogue import genre_list
 from stayreel.sources.workspace import materialize
@@ -52,8 +52,8 @@ def _communities(listed: DataFrame) -> DataFrame:
 def _charts(movies: DataFrame, votes: DataFrame) -> DataFrame:
     """The ``position`` of every catalogue movie in each chart in which it has a vote."""
     counts = votes.groupBy("chart", "movie_id").agg((-F.count("*")).alias("most_first"))
-    known = counts.join(movies, "movie_id", "left_semi")
-    return materialize(number_rows(known, ["most_first", "movie_id"], "position", keys=["chart"]).drop("most_first"))
+    ranked = SortedRows(counts.join(movies, "movie_id", "left_semi"), ["most_first", "movie_id"], keys=["chart"])
+    return materialize(ranked.numbered("position").drop("most_first"))
 
 
 def _positions(readers: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayreel.functions.text import is_finite
+from stayreel.operators.graphs import connected_components
 from stayreel.operators.joins import spread_join
-from stayreel.operators.ordering import number_rows, sorted_lists
+from stayreel.operators.ordering import SortedRows, sorted_lists
 from stayreel.operators.ranking import top_k
 from stayreel.operators.similar_sets import similar_sets
 from stayreel.operators.top_partners import top_partners
@@ -42,6 +43,16 @@ def look_alike_accounts(ratings: DataFrame, threshold: float = 0.7, min_movies:
     return pairs.withColumnsRenamed({"a": "user_a", "b": "user_b", "shared": "shared_movies"})
 
 
+def votes_by_person(ratings: DataFrame, same_person: DataFrame) -> DataFrame:
+    """The different ``person`` and ``movie_id`` in the ratings, so that nobody counts twice for a movie.
+
+    Accounts that are chained by the pairs (``user_a``, ``user_b``) are one person, named by the least of them.
+    """
+    people = connected_components(same_person.select("user_a", "user_b").toDF("a", "b")).toDF("user_id", "person")
+    votes = spread_join(ratings.select("user_id", "movie_id"), people, "user_id", "left")
+    return votes.select(F.coalesce("person", "user_id").alias("person"), "movie_id").distinct()
+
+
 def favourite_genres(movies: DataFrame, ratings: DataFrame, k: int = 3) -> DataFrame:
     """Each user's ``k`` most-rated genres, with the user's own mean rating beside everyone's."""
     given = finite_ratings(ratings).select("user_id", "movie_id", "rating")
@@ -60,8 +71,8 @@ def history_pages(ratings: DataFrame, page_size: int = 100) -> DataFrame:
 
     Unlike one list per user, this fits a history of any length.
     """
-    numbered = number_rows(ratings.select("user_id", *_HISTORY_ORDER), _HISTORY_ORDER, "position", keys=["user_id"])
-    pages = numbered.groupBy("user_id", F.ceil(F.col("position") / page_size).alias("page_no"))
+    entries = SortedRows(ratings.select("user_id", *_HISTORY_ORDER), _HISTORY_ORDER, keys=["user_id"])
+    pages = entries.numbered("position").groupBy("user_id", F.ceil(F.col("position") / page_size).alias("page_no"))
     return pages.agg(F.count("*").alias("n"), F.sort_array(F.collect_list(F.struct(*_HISTORY_ORDER))).alias("history"))
 
 

@@ -11,24 +11,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayreel.functions.text import evaluated_once, parse_decimal, split_at, strip_blanks
+from stayreel.operators.joins import spread_join
 from stayreel.operators.ranking import ranked_lists
+from stayreel.plans.movies.catalogue import rating_totals
 from stayreel.plans.movies.genres import mean_ratings, most_rated
 from stayreel.sources.formats import RATING_FORMAT, parse_movies, parse_ratings, split_movies
 from stayreel.sources.sinks import write_records
 from stayreel.sources.text_files import Paths, read_lines
 
 
+def _genres_as_written(movie_lines: DataFrame, quoted: bool) -> DataFrame:
+    return split_movies(movie_lines, quoted=quoted).withColumn("genre", F.explode(split_at("genres", "|")))
+
+
+def _ratings_as_written(rating_lines: DataFrame) -> DataFrame:
+    rating = evaluated_once(parse_decimal(strip_blanks("rating")))
+    return RATING_FORMAT.split(rating_lines).select("movie_id", rating.alias("rating"))
+
+
 def write_genre_means(
     spark: SparkSession, movie_paths: Paths, rating_paths: Paths, output: str, quoted_titles: bool = False
 ) -> DataFrame:
-    """Write the mean rating of each genre. Ids and genres are taken exactly as they are written, blanks included."""
-    movies = split_movies(read_lines(spark, movie_paths), quoted=quoted_titles)
-    genres = movies.select("movie_id", F.explode(split_at("genres", "|")).alias("genre"))
-    rating = evaluated_once(parse_decimal(strip_blanks("rating")))
-    ratings = RATING_FORMAT.split(read_lines(spark, rating_paths)).select("movie_id", rating.alias("rating"))
+    """Write the mean rating of each genre.
+
+    Ids and genres are taken exactly as they are written, blanks included.
+    """
+    genres = _genres_as_written(read_lines(spark, movie_paths), quoted_titles)
+    ratings = _ratings_as_written(read_lines(spark, rating_paths))
     return write_records(mean_ratings(genres, ratings), output, one_file=True)
 
 
+def write_quoting_effect(spark: SparkSession, movie_paths: Paths, rating_paths: Paths, output: str) -> DataFrame:
+    """Write each genre's number of ratings and mean both with and without the movies that have quoted titles."""
+    movie_lines = read_lines(spark, movie_paths)
+    plain, quoted = (_genres_as_written(movie_lines, way).withColumn("quoted", F.lit(way)) for way in (False, True))
+    totals = rating_totals(_ratings_as_written(read_lines(spark, rating_paths)))
+
+    figures = []
+    for name, applies in (("plain", ~F.col("quoted")), ("quoted", F.col("quoted"))):
+        n, total = (F.sum(F.when(applies, F.col(column))) for column in ("n", "total"))
+        figures += [F.coalesce(n, F.lit(0)).alias(f"{name}_ratings"), (total / n).alias(f"{name}_avg_rating")]
+    entries = spread_join(plain.union(quoted).select("movie_id", "genre", "quoted"), totals, "movie_id")
+    return write_records(entries.groupBy("genre").agg(*figures), output, one_file=True)
+
+
 def write_top_movies(
     spark: SparkSession,
     movie_paths: Paths,

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayreel.operators.cooccurrence import both_ways
 from stayreel.operators.fixed_point import solve_fixed_point
 from stayreel.operators.joins import spread_join
 from stayreel.plans.movies.catalogue import rating_totals
@@ -17,20 +16,25 @@ def fair_scores(ratings: DataFrame, penalty: float = 10.0) -> DataFrame:
 
     A rating is explained as the overall mean plus an offset for its user and one for its movie. The offsets
     minimise the squared errors plus ``penalty`` times their own squares. At that minimum each offset is what its
-    ratings leave unexplained by the other side's offsets, divided by their number plus the penalty. That is a
-    fixed point on the graph of who rated what.
+    ratings leave unexplained by the other side's offsets, divided by their number plus the penalty. With the users'
+    equations put into the movies', that is a fixed point on the way from movies to their raters and back.
     """
-    user = F.struct(F.lit(False).alias("is_movie"), F.col("user_id").alias("id"))
-    movie = F.struct(F.lit(True).alias("is_movie"), F.col("movie_id").alias("id"))
     rated = materialize(rating_totals(ratings, "user_id"))
     mean = F.lit(rated.agg(F.sum("total") / F.sum("n")).first()[0])
-    edges = both_ways(rated.select(user.alias("a"), movie.alias("b"), "n", "total")).toDF("node", "other", "n", "total")
+    sums = F.sum("n").alias("ratings"), F.sum(F.col("total") - mean * F.col("n")).alias("excess")
+    users, movies = (materialize(rated.groupBy(side).agg(*sums)) for side in ("user_id", "movie_id"))
 
-    nodes = materialize(edges.groupBy("node").agg(F.sum("n").alias("ratings"), F.sum("total").alias("total")))
     damped_count = F.col("ratings") + penalty
-    constants = nodes.select("node", ((F.col("total") - mean * F.col("ratings")) / damped_count).alias("constant"))
-    links = spread_join(edges.drop("total"), nodes.drop("total"), "node").select(
-        F.col("other").alias("source"), F.col("node").alias("target"), (-F.col("n") / damped_count).alias("weight")
-    )
-    movies = solve_fixed_point(links, constants).where("node.is_movie").join(nodes, "node")
-    return movies.select(F.col("node.id").alias("movie_id"), "ratings", (mean + F.col("value")).alias("score"))
+    weight = (-F.col("n") / damped_count).alias("weight")
+    with_users, with_movies = spread_join(rated, users, "user_id"), spread_join(rated, movies, "movie_id")
+    to_users = with_users.select(F.col("movie_id").alias("source"), F.col("user_id").alias("target"), weight)
+    to_movies = with_movies.select(F.col("user_id").alias("source"), F.col("movie_id").alias("target"), weight)
+
+    # What the raters' offsets would explain of a movie's excess if no movie had an offset.
+    by_raters = F.sum(F.col("n") * F.col("excess") / damped_count)
+    explained = with_users.groupBy("movie_id").agg(by_raters.alias("explained"))
+    constant = ((F.col("excess") - F.col("explained")) / damped_count).alias("constant")
+    constants = movies.join(explained, "movie_id").select(F.col("movie_id").alias("node"), constant)
+
+    offsets = solve_fixed_point([to_users, to_movies], constants).toDF("movie_id", "offset")
+    return movies.join(offsets, "movie_id").select("movie_id", "ratings", (mean + F.col("offset")).alias("score"))

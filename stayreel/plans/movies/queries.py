@@ -35,6 +35,18 @@ def genre_top_movies_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_jobs.write_top_movies(spark, *_text_files(spark, data_dir), new_folder(spark, "top_lists"), nested=True)
 
 
+def genre_quoting_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What splitting the movie file at every comma costs each genre in ratings, and how it shifts the mean."""
+    return file_jobs.write_quoting_effect(spark, *_text_files(spark, data_dir), new_folder(spark, "quoting_effect"))
+
+
+def genre_top_movies_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five movies of each genre that most people rated, with repeats and look-alike accounts counted once."""
+    catalogue, ratings = _genres_and_ratings(spark, data_dir)
+    votes = audiences.votes_by_person(ratings, audiences.look_alike_accounts(ratings))
+    return genres.most_rated(catalogue, votes).withColumnRenamed("n", "people")
+
+
 def genre_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, mean rating and five most-rated movies of every genre in the catalogue."""
     return genres.scorecards(*_genres_and_ratings(spark, data_dir))

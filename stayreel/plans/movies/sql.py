@@ -1,16 +1,28 @@
 """What the movie queries return, in DuckDB SQL over the dataset's tables."""
 
-from stayreel.plans.shared_sql import GENRES, PLAUSIBLE_RATED_AT, decimal_number, stripped
+from stayreel.plans.shared_sql import GENRES, PLAUSIBLE_RATED_AT, QUOTED_MOVIES, decimal_number, stripped
 
-GENRE_AVG_RATING = f"""
+_PLAIN_MOVIES = "SELECT string_split(line, ',') AS f FROM movie_lines"
+
+
+def _genre_means(movie_fields: str) -> str:
+    return f"""
 WITH pieces AS (
-    SELECT f[1] AS movie_id, unnest(string_split(f[3], '|')) AS genre
-    FROM (SELECT string_split(line, ',') AS f FROM movie_lines) WHERE len(f) = 3
+    SELECT f[1] AS movie_id, unnest(string_split(f[3], '|')) AS genre FROM ({movie_fields}) WHERE len(f) = 3
 ), given AS (
     SELECT f[2] AS movie_id, {decimal_number(stripped("f[3]"))} AS rating
     FROM (SELECT string_split(line, ',') AS f FROM rating_lines) WHERE len(f) = 4
 )
-SELECT genre, avg(rating) AS avg_rating FROM pieces JOIN given USING (movie_id) WHERE rating IS NOT NULL GROUP BY genre"""
+SELECT genre, count(*) AS n, avg(rating) AS avg_rating
+FROM pieces JOIN given USING (movie_id) WHERE rating IS NOT NULL GROUP BY genre"""
+
+
+GENRE_AVG_RATING = f"SELECT genre, avg_rating FROM ({_genre_means(_PLAIN_MOVIES)})"
+
+GENRE_QUOTING_EFFECT = f"""
+SELECT genre, coalesce(p.n, 0) AS plain_ratings, p.avg_rating AS plain_avg_rating,
+    coalesce(q.n, 0) AS quoted_ratings, q.avg_rating AS quoted_avg_rating
+FROM ({_genre_means(_PLAIN_MOVIES)}) AS p FULL JOIN ({_genre_means(QUOTED_MOVIES)}) AS q USING (genre)"""
 
 GENRE_TOP_MOVIES = f"""
 WITH pieces AS (
@@ -29,7 +41,8 @@ SELECT genre, list(struct_pack(title, n) ORDER BY rank) AS top_movies FROM ({GEN
 GENRE_SCORECARD = f"""
 WITH {GENRES}, sizes AS (SELECT genre, count(*) AS movies FROM movie_genres GROUP BY genre),
 means AS (
-    SELECT genre, count(*) AS given, avg(rating) FILTER (isfinite(rating)) AS avg_rating FROM genre_ratings GROUP BY genre
+    SELECT genre, count(*) AS given, avg(rating) FILTER (isfinite(rating)) AS avg_rating
+    FROM genre_ratings GROUP BY genre
 ), leaders AS (
     SELECT genre, list(struct_pack(movie_id, title, n) ORDER BY n DESC, title NULLS LAST, movie_id)[:5] AS top_movies
     FROM (SELECT genre, movie_id, title, count(*) AS n FROM genre_ratings GROUP BY ALL) GROUP BY genre

@@ -22,7 +22,8 @@ FROM winners LEFT JOIN (
 PLACE_ROLLUP = """
 WITH paths AS (
     SELECT place_id, depth::INT AS depth, '/' || coalesce(array_to_string(levels[1:depth], '/'), '') AS path
-    FROM (SELECT place_id, string_split(coalesce(place_url, ''), '/')[2:] AS levels, unnest(range(4)) AS depth FROM places)
+    FROM (SELECT place_id, string_split(coalesce(place_url, ''), '/')[2:] AS levels, unnest(range(4)) AS depth
+          FROM places)
     WHERE len(levels) >= depth AND NOT list_contains(levels[1:depth], '')
 )
 SELECT path, depth, count(*) AS photos, count(DISTINCT nullif(owner, '')) AS owners

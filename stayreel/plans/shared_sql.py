@@ -52,6 +52,16 @@ file_places AS (
     FROM (SELECT string_split(line, chr(9)) AS f FROM place_lines) WHERE len(f) = 7
 )"""
 
+_FIELD = '("(?:[^"]|"")*"|[^",][^,]*|)'
+_RECORD = f"'^{_FIELD},{_FIELD},{_FIELD}$'"
+
+QUOTED_MOVIES = f"""
+SELECT list_transform(
+    [regexp_extract(line, {_RECORD}, 1), regexp_extract(line, {_RECORD}, 2), regexp_extract(line, {_RECORD}, 3)],
+    lambda field: CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
+) AS f
+FROM movie_lines WHERE regexp_matches(line, {_RECORD})"""
+
 DATED = f"""
 dated AS (SELECT * FROM (SELECT *, {TAKEN_AT} AS taken_at FROM photos) WHERE owner <> '' AND taken_at IS NOT NULL)"""
 
@@ -74,13 +84,15 @@ sightings AS (
         country IS DISTINCT FROM lag(country) OVER (PARTITION BY {keys} ORDER BY taken_at, country) AS arrives
     FROM located GROUP BY {keys}, taken_at, country
 ), runs AS (
-    SELECT {keys}, visit_no, country, min(taken_at) AS started_at, max(taken_at) AS last_at, sum(photos)::BIGINT AS photos
+    SELECT {keys}, visit_no, country, min(taken_at) AS started_at, max(taken_at) AS last_at,
+        sum(photos)::BIGINT AS photos
     FROM (SELECT *, (sum(arrives::INT) OVER (PARTITION BY {keys} ORDER BY taken_at, country))::BIGINT AS visit_no
           FROM sightings)
     GROUP BY ALL
 ), visits AS (
     SELECT *, date_diff('second', started_at, ended_at) AS seconds
-    FROM (SELECT *, coalesce(lead(started_at) OVER (PARTITION BY {keys} ORDER BY visit_no), last_at) AS ended_at FROM runs)
+    FROM (SELECT *, coalesce(lead(started_at) OVER (PARTITION BY {keys} ORDER BY visit_no), last_at) AS ended_at
+          FROM runs)
 )"""
 
 

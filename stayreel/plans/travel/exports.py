@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayreel.operators.ordering import number_rows, sort_evenly
+from stayreel.operators.ordering import SortedRows, sort_evenly
 from stayreel.sources.sinks import write_table
 
 
 def export_by_date(located: DataFrame, output: str) -> DataFrame:
     """Write files that, read in name order, give all photos by time, owner and country, numbered by ``seq``."""
     order = ["taken_at", "owner", "country"]
-    return write_table(number_rows(located, order, "seq").select("seq", *order), output)
+    return write_table(SortedRows(located, order).numbered("seq").select("seq", *order), output)
 
 
 def export_by_owner(located: DataFrame, output: str) -> DataFrame:

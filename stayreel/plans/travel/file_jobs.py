@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayreel.operators.joins import spread_join
-from stayreel.operators.ordering import number_rows, sort_evenly
+from stayreel.operators.ordering import SortedRows, sort_evenly
 from stayreel.plans.travel.locating import located_photos, place_lookup
 from stayreel.plans.travel.visits import find_visits, nest_stats, visit_stats
 from stayreel.sources.formats import parse_photos, parse_places
@@ -61,8 +61,6 @@ def write_timelines(
 
     joined = spread_join(photos, lookup, "place_id").select("date_taken", "owner", "country")
     write_table(sort_evenly(joined, ["date_taken", "owner", "country"]), f"{output}/photos_by_date")
-    by_owner = ["owner", "date_taken", "country"]
-    write_table(sort_evenly(joined.select(*by_owner), by_owner), f"{output}/photos_by_owner")
-
-    entries = number_rows(joined, ["date_taken", "country"], "seq", keys=["owner"])
-    return write_table(entries.select("owner", "seq", "date_taken", "country"), f"{output}/timelines")
+    by_owner = SortedRows(joined.select("owner", "date_taken", "country"), ["date_taken", "country"], keys=["owner"])
+    write_table(by_owner.rows(), f"{output}/photos_by_owner")
+    return write_table(by_owner.numbered("seq").select("owner", "seq", "date_taken", "country"), f"{output}/timelines")

@@ -87,6 +87,11 @@ def visit_summary_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.owner_summaries(*photos_and_places(spark, data_dir))
 
 
+def visit_stats_without_blips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visit statistics without the false visits of under an hour that misplaced photos create."""
+    return visits.visit_stats(visits.without_blips(_visits(spark, data_dir))).drop("first_visit_at")
+
+
 def country_stay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country: how many owners visit, how many come back and how long they stay."""
     return countries.stay_summary(_visits(spark, data_dir))

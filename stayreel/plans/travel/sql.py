@@ -73,6 +73,17 @@ SELECT owner, coalesce(countries, []) AS countries
 FROM (SELECT DISTINCT owner FROM photos JOIN places USING (place_id) WHERE owner <> '' AND {NAME_COUNTRY} <> '')
 LEFT JOIN nested USING (owner)"""
 
+_PHOTOS_OUTSIDE_BLIPS = f"""
+WITH {VISITS}, blips AS (
+    SELECT * FROM visits WINDOW route AS (PARTITION BY owner ORDER BY visit_no)
+    QUALIFY seconds < 3600 AND lag(country) OVER route = lead(country) OVER route
+)
+SELECT located.* FROM located ANTI JOIN blips
+ON located.owner = blips.owner AND located.country = blips.country AND taken_at BETWEEN started_at AND last_at"""
+
+VISIT_STATS_WITHOUT_BLIPS = f"""
+WITH located AS ({_PHOTOS_OUTSIDE_BLIPS}), {visits()}, {visit_stats()} SELECT * EXCLUDE (first_visit) FROM stats"""
+
 COUNTRY_STAY_SUMMARY = f"""
 WITH {VISITS}
 SELECT country, count(*) AS visits, count(DISTINCT owner) AS visitors,
@@ -82,7 +93,8 @@ FROM (SELECT *, count(*) OVER (PARTITION BY owner, country) AS own_visits FROM v
 
 COUNTRY_FLOWS = f"""
 WITH {located()}, steps AS (
-    SELECT owner, lag(country) OVER (PARTITION BY owner ORDER BY taken_at, country) AS from_country, country AS to_country
+    SELECT owner, lag(country) OVER (PARTITION BY owner ORDER BY taken_at, country) AS from_country,
+        country AS to_country
     FROM located
 )
 SELECT from_country, to_country, count(*) AS moves, count(DISTINCT owner) AS owners,
@@ -187,7 +199,8 @@ WITH changes AS (
     QUALIFY event_type IS DISTINCT FROM lag(event_type) OVER (PARTITION BY user_id ORDER BY ts, event_type)
 ), lengths AS (
     SELECT user_id, event_type,
-        epoch_us(coalesce(lead(ts) OVER (PARTITION BY user_id ORDER BY ts, event_type), last_ts)) - epoch_us(ts) AS micros
+        epoch_us(coalesce(lead(ts) OVER (PARTITION BY user_id ORDER BY ts, event_type), last_ts))
+            - epoch_us(ts) AS micros
     FROM changes
 )
 SELECT user_id, event_type, count(*) AS stays, max(micros) AS max_micros, min(micros) AS min_micros,

@@ -45,6 +45,17 @@ def find_visits(located: DataFrame, keys: Sequence[str] = ("owner",)) -> DataFra
     return as_visits(stays(located, keys, "taken_at", "country", week_taken()))
 
 
+def without_blips(visits: DataFrame, min_seconds: int = 3_600) -> DataFrame:
+    """The visits that remain when brief excursions are taken for wrong geotags.
+
+    A blip is a visit shorter than ``min_seconds`` between two visits to one country. One misplaced photo makes such
+    a visit and cuts the real one in two; without it the halves join up again.
+    """
+    is_blip = (F.col("previous_country") == F.col("next_country")) & (F.col("seconds") < min_seconds)
+    ends = F.explode(F.array("started_at", "last_seen_at")).alias("taken_at")
+    return find_visits(visits.where(~is_blip.eqNullSafe(True)).select("owner", "country", ends)).drop("photos")
+
+
 def visit_totals(visits: DataFrame) -> DataFrame:
     """Per owner and country, the number of ``visits`` and their ``total_seconds``."""
     return visits.groupBy("owner", "country").agg(F.count("*").alias("visits"), F.sum("seconds").alias("total_seconds"))

@@ -1,11 +1,11 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Starting a Spark session, and sizing work to it."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LEAST_BYTES_PER_TASK = 2**20
+
 
 def build_session(
     name: str = "stayreel", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,6 +31,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a table's size: that of its files, and on the high side after a join or aggregation."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """A number of tasks for a shuffle that Spark must not coalesce: the session's, or one per core for few rows."""
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _LEAST_BYTES_PER_TASK)
+    return min(shuffle_partitions(spark), wanted)
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""

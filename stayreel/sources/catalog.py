@@ -5,11 +5,13 @@ Every table is declared over a folder, so dropping it leaves its files.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayreel.sources.files import qualified
+from stayreel.sources.sinks import replacing
 from stayreel.sources.workspace import shared_folder, unique_name
 
 # Tab-delimited text that returns every value as it was written. The null marker holds a slash, which no piece
@@ -74,8 +76,11 @@ class Database:
 
     def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table's contents and return the table."""
-        rows.write.insertInto(self.full_name(name), overwrite=True)
-        return self.spark.table(self.full_name(name))
+        table = self.full_name(name)
+        folder = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])["location"]
+        with replacing(self.spark, folder):
+            rows.write.insertInto(table, overwrite=True)
+        return self.spark.table(table)
 
     def define_view(self, name: str, query: str) -> str:
         """Store a query as a view and return its full name."""

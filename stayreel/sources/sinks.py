@@ -1,20 +1,37 @@
-"""Writers for job outputs. Each replaces an earlier output and returns a lazy view of what it stored."""
+"""Writers for job outputs. Each replaces an earlier output and returns a lazy view of what it stored.
+
+An output folder is marked as such. A folder that holds anything else is refused, so a mistyped path costs no data.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stayreel.sources import files
 from stayreel.sources.text_files import name_of
 
+_MARKER = "_STAYREEL_OUTPUT"
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Guard a block that overwrites a folder, which must be absent, empty or an earlier output."""
+    if not files.matching(spark, folder, _MARKER) and files.matching(spark, folder, "[!_.]*"):
+        raise FileExistsError(f"{folder} holds files that aren't an earlier output")
+    yield
+    if not files.matching(spark, folder, _MARKER):
+        files.touch(spark, f"{folder}/{_MARKER}")
+
 
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store rows as a Parquet table."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(folder)
+    with replacing(rows.sparkSession, folder):
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
@@ -24,7 +41,8 @@ def write_records(rows: DataFrame, folder: str, *, one_file: bool = False) -> Da
     ``one_file`` is for short reports: it gathers the finished rows in a single sorted file.
     """
     laid_out = rows.repartition(1).sortWithinPartitions(*rows.columns) if one_file else rows
-    laid_out.write.mode("overwrite").json(folder)
+    with replacing(rows.sparkSession, folder):
+        laid_out.write.mode("overwrite").json(folder)
     return rows.sparkSession.read.schema(rows.schema).json(folder, mode="FAILFAST")
 
 
@@ -35,16 +53,18 @@ def replace_record_folders(rows: DataFrame, root: str, by: str, names: Sequence[
     """
     spark, written = rows.sparkSession, Observation()
     observed = rows.observe(written, F.collect_set(by).alias("names"))
-    observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).json(root)
-    without_rows = set(names).difference(written.get.get("names", ()))
-    for folder in files.matching(spark, root, f"{by}=*"):
-        if name_of(folder) in without_rows:
-            rows.drop(by).limit(0).write.mode("overwrite").json(folder)
+    with replacing(spark, root):
+        observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).json(root)
+        without_rows = set(names).difference(written.get.get("names", ()))
+        for folder in files.matching(spark, root, f"{by}=*"):
+            if name_of(folder) in without_rows:
+                rows.drop(by).limit(0).write.mode("overwrite").json(folder)
     stored = spark.read.schema(rows.schema).json(root, mode="FAILFAST")
     return stored.where(F.col(by).isin(*names)).select(*rows.columns)
 
 
 def write_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Store a single text column as unquoted lines."""
-    lines.write.mode("overwrite").text(folder)
+    with replacing(lines.sparkSession, folder):
+        lines.write.mode("overwrite").text(folder)
     return lines.sparkSession.read.text(folder).toDF(*lines.columns)

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayreel.session import tasks_for, temporary_settings
 from stayreel.sources.workspace import new_folder
 from stayreel.streaming.jobs import StreamJob, delivery_names
 
@@ -25,7 +26,11 @@ def replay(job: StreamJob, deliveries: DataFrame, waves: int = 3) -> DataFrame:
     """Land the deliveries in an inbox wave by wave, resume the job after each, and return its result."""
     spark = deliveries.sparkSession
     inbox = new_folder(spark, "inbox")
+    # A stream's state keeps the number of partitions that it started with, and Spark never coalesces them.
+    state_layout = {"spark.sql.shuffle.partitions": str(tasks_for(deliveries))}
     for wave in in_waves(deliveries, "batch_no", waves):
         wave.write.mode("append").parquet(inbox)
-        job.follow(spark.readStream.schema(deliveries.schema).parquet(inbox), availableNow=True).awaitTermination()
+        with temporary_settings(spark, state_layout):
+            query = job.follow(spark.readStream.schema(deliveries.schema).parquet(inbox), availableNow=True)
+        query.awaitTermination()
     return job.result()

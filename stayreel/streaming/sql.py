@@ -19,7 +19,8 @@ FROM located GROUP BY owner"""
 
 DAILY_PHOTOS = f"""
 SELECT country, taken_day, count(DISTINCT photo_id) AS photos
-FROM (SELECT photo_id, {NAME_COUNTRY} AS country, ({TAKEN_AT})::DATE AS taken_day FROM photos JOIN places USING (place_id))
+FROM (SELECT photo_id, {NAME_COUNTRY} AS country, ({TAKEN_AT})::DATE AS taken_day
+      FROM photos JOIN places USING (place_id))
 WHERE country <> '' AND taken_day IS NOT NULL GROUP BY ALL"""
 
 GENRE_MEANS = f"""

@@ -65,7 +65,8 @@ class ClosedVisits(IncrementalJob):
 
         held = self.table.read().unionByName(arrivals.where(reason.isNull()).drop("photo_id"))
         settled = find_visits(held.where(second < horizon))
-        settled = materialize(settled.select(*self.closed.schema.names, F.col("next_country").isNull().alias("is_open")))
+        is_open = F.col("next_country").isNull().alias("is_open")
+        settled = materialize(settled.select(*self.closed.schema.names, is_open))
         self.closed.append(settled.where(~F.col("is_open")), batch)
 
         still_open = settled.where("is_open").select("owner", F.col("started_at").alias("taken_at"), "country")

@@ -11,7 +11,13 @@ TEXT, INT, LONG, DOUBLE = pa.string(), pa.int32(), pa.int64(), pa.float64()
 SCHEMAS = {
     "photos": dict(photo_id=TEXT, owner=TEXT, tags=TEXT, date_taken=TEXT, place_id=TEXT, accuracy=INT, batch_no=INT),
     "places": dict(
-        place_id=TEXT, woe_id=TEXT, latitude=DOUBLE, longitude=DOUBLE, place_name=TEXT, place_type_id=INT, place_url=TEXT
+        place_id=TEXT,
+        woe_id=TEXT,
+        latitude=DOUBLE,
+        longitude=DOUBLE,
+        place_name=TEXT,
+        place_type_id=INT,
+        place_url=TEXT,
     ),
     "movies": dict(movie_id=LONG, title=TEXT, genres=TEXT),
     "ratings": dict(user_id=LONG, movie_id=LONG, rating=DOUBLE, rated_at=LONG, batch_no=INT),
@@ -62,7 +68,17 @@ ODD_DATES = [
     "1582-10-10 12:00:00",
     "2041-01-01 00:00:00",
 ]
-TAGS = [None, "", "  ", "sea sea  sun", "Sea", "sun\u00a0set hill", '"quoted back\\slash', "山 hill sea", "sun sand dune sky"]
+TAGS = [
+    None,
+    "",
+    "  ",
+    "sea sea  sun",
+    "Sea",
+    "sun set hill",
+    '"quoted back\\slash',
+    "山 hill sea",
+    "sun sand dune sky",
+]
 
 MOVIES = [
     (1, "Plain (1999)", "Drama|Comedy"),
@@ -84,9 +100,10 @@ def _photos(chance: random.Random) -> list[tuple]:
     for _ in range(600):
         usual = datetime(2019, 2, 25) + timedelta(days=chance.choice([0, 1, 2, 3, 13, 40]), hours=chance.randrange(9))
         date = chance.choice(ODD_DATES) if chance.random() < 0.2 else str(usual)
-        values = chance.choice(owners), chance.choice(TAGS), date, chance.choice(place_ids), chance.choice([None, 0, 16])
+        values = [chance.choice(options) for options in (owners, TAGS, [date], place_ids, [None, 0, 16])]
         rows.append((str(chance.randrange(400)), *values, chance.choice([1, 2, 5])))
-    undated, lone = ("900", "undated@Q5", "sea", "null", "a1", 1, 1), ("901", "lone@Q6", "", "0001-1-1 0:0:0", "b2", 1, 2)
+    undated = ("900", "undated@Q5", "sea", "null", "a1", 1, 1)
+    lone = ("901", "lone@Q6", "", "0001-1-1 0:0:0", "b2", 1, 2)
     return [*rows, *rows[:40], undated, lone]
 
 
@@ -101,7 +118,8 @@ def _ratings(chance: random.Random) -> list[tuple]:
 
 
 def _events(chance: random.Random) -> list[tuple]:
-    times = [None] + [datetime(2024, 3, 10, 1, 59) + timedelta(minutes=7 * step, microseconds=step) for step in range(30)]
+    start = datetime(2024, 3, 10, 1, 59)
+    times = [None] + [start + timedelta(minutes=7 * step, microseconds=step) for step in range(30)]
     choices = range(50), times, [1, 1, 1, 2, 3, None], ["view", "view", "buy", "", None]
     return [tuple(map(chance.choice, choices)) for _ in range(200)]
 

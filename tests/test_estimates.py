@@ -5,17 +5,19 @@ from bisect import bisect_left, bisect_right
 from pyspark.sql import functions as F
 
 from stayreel.operators.sketches import distinct_with_subtotals, frequent_values
-from stayreel.plans.movies.queries import approx_similar_raters
+from stayreel.plans.movies.queries import approx_similar_raters, genre_top_movies_by_person
 from stayreel.plans.places.queries import approx_frequent_tags
 from stayreel.plans.shared_sql import TAG_LIST, VISITS, located
 from stayreel.plans.travel.queries import approx_country_visitors, approx_stay_quantiles
-from tests.support import rows_of, sql_rows
+from tests.awkward_data import write_dataset
+from tests.support import assert_rows, rows_of, sql_rows
 
 
 def assert_frequent(estimates: dict, exact: dict, share: float) -> None:
     needed = share * sum(exact.values())
     assert {value for value, count in exact.items() if count >= needed} <= estimates.keys()
-    assert all(exact[value] >= needed / 2 and abs(count - exact[value]) <= needed / 4 for value, count in estimates.items())
+    assert all(exact[value] >= needed / 2 for value in estimates)
+    assert all(abs(count - exact[value]) <= needed / 4 for value, count in estimates.items())
 
 
 def test_country_visitors(spark, dataset):
@@ -34,7 +36,8 @@ def test_distinct_counts_far_beyond_the_size_of_a_sketch(spark):
 
 
 def test_stay_quantiles(spark, dataset):
-    lengths = dict(sql_rows(f"WITH {VISITS} SELECT country, list(seconds ORDER BY seconds) FROM visits GROUP BY ALL", dataset))
+    exact = f"WITH {VISITS} SELECT country, list(seconds ORDER BY seconds) FROM visits GROUP BY ALL"
+    lengths = dict(sql_rows(exact, dataset))
     found = rows_of(approx_stay_quantiles(spark, dataset))
     assert [row[:2] for row in found] == sorted((country, len(seconds)) for country, seconds in lengths.items())
     for country, visits, *estimates in found:
@@ -57,10 +60,20 @@ def test_frequent_values_among_far_more_than_a_sketch_tracks(spark):
 
 
 def test_similar_raters(spark, sample):
-    exact = """WITH sets AS (SELECT user_id, list(DISTINCT movie_id) AS movies FROM ratings GROUP BY ALL HAVING len(movies) >= 10)
+    exact = """WITH sets AS (
+            SELECT user_id, list(DISTINCT movie_id) AS movies FROM ratings GROUP BY ALL HAVING len(movies) >= 10
+        )
         SELECT a.user_id, b.user_id, len(list_intersect(a.movies, b.movies)) AS shared,
             shared / (len(a.movies) + len(b.movies) - shared) AS similarity
         FROM sets AS a JOIN sets AS b ON a.user_id < b.user_id WHERE similarity >= 0.7"""
     qualifying, found = set(sql_rows(exact, sample)), rows_of(approx_similar_raters(spark, sample))
     assert set(found) <= qualifying
     assert len(found) == len(set(found)) >= 0.9 * len(qualifying) > 0
+
+
+def test_a_ring_of_accounts_counts_as_one_person(spark, tmp_path):
+    ring = [(user, movie, 5.0, 1, 1) for user in range(4) for movie in [1, *range(100, 120), 200 + user]]
+    others = [(10, 1, 3.0, 1, 1), *[(user, 2, None, None, 1) for user in (10, 11, 12, 12)]]
+    catalogue = [(1, "Pushed", "Drama"), (2, None, "Drama| Drama"), (3, "Unrated", "Drama"), (100, "Unfiled", None)]
+    ranked = genre_top_movies_by_person(spark, write_dataset(tmp_path, {"movies": catalogue, "ratings": ring + others}))
+    assert_rows(ranked, [("Drama", 1, 2, None, 3), ("Drama", 2, 1, "Pushed", 2)])

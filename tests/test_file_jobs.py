@@ -68,7 +68,8 @@ def test_country_visits_writes_one_record_per_owner_and_replaces_its_output(plac
     stats = {record["owner"]: [tuple(entry.values()) for entry in record["countries"]] for record in records_in(out)}
     assert stats == {"ann": [("Peru", 2, 4, 0, 2, 4), ("Chile", 1, 2, 2, 2, 2)], "bo": [("Chile", 1, 0, 0, 0, 0)]}
 
-    run("country-visits", "--photos", tmp_path / "later", "--places", places, "--output", out, "--country-from", "raw-name")
+    raw_names = "--country-from", "raw-name"
+    run("country-visits", "--photos", tmp_path / "later", "--places", places, "--output", out, *raw_names)
     assert [[entry["country"] for entry in record["countries"]] for record in records_in(out)] == [["Chile", " Peru"]]
 
 
@@ -104,6 +105,16 @@ def test_timelines_save_six_stages_and_replace_them(places, tmp_path, out):
     assert stages["timelines"] == [("ann", 1, first, "Peru"), ("ann", 2, invalid, "Chile"), ("bo", 1, second, "Peru")]
 
 
+def test_a_folder_that_is_not_an_output_is_never_overwritten(spark, places, tmp_path):
+    precious = Path(write(tmp_path / "my photos" / "0.txt", photo("ann", 1, "p")))
+    with pytest.raises(FileExistsError):
+        run("load", "--kind", "places", "--input", places, "--output", precious.parent)
+    with pytest.raises(FileExistsError):
+        no_places = spark.createDataFrame([], "place_id string, place_url string")
+        catalog_jobs.publish_place_lookup(new_database(spark, "lookup"), no_places, location=str(precious.parent))
+    assert list(precious.parent.iterdir()) == [precious]
+
+
 def test_the_extract_is_unquoted_text(spark, tmp_path, out):
     run("extract-photos", "--photos", write(tmp_path / "photos.txt", '1\t"ann\t\t\tp\t', "broken"), "--output", out)
     assert text_in(out) == ['"ann, , p']
@@ -121,7 +132,8 @@ def test_movie_jobs_write_one_file_and_keep_quoted_titles_on_request(spark, tmp_
     run("top-movies", *inputs, "--top", 1)
     assert records_in(out) == [{"genre": "Drama", "rank": 1, "title": "Hit", "n": 3}]
     run("top-movies", *inputs, "--nested", "--quoted-titles")
-    assert [tuple(movie.values()) for movie in records_in(out)[0]["top_movies"]] == [("Hit", 3), ("Flop", 2), ("Good, The", 1)]
+    (drama,) = records_in(out)
+    assert [tuple(movie.values()) for movie in drama["top_movies"]] == [("Hit", 3), ("Flop", 2), ("Good, The", 1)]
     assert len(list(out.glob("part-*"))) == 1
 
 
@@ -137,7 +149,8 @@ def test_exported_files_are_sorted_in_name_order(spark, sample, out):
 
 def test_compaction_follows_the_size_of_the_data_and_replaces_the_table(spark, tmp_path, out):
     for number in range(24):
-        write(tmp_path / "many" / str(number % 3) / f"{number}.txt", *[photo(f"o{n}", 1, "p") for n in range(20 * number)])
+        lines = [photo(f"o{n}", 1, "p") for n in range(20 * number)]
+        write(tmp_path / "many" / str(number % 3) / f"{number}.txt", *lines)
     compact_photos(spark, str(tmp_path / "many"), str(out))
     assert len(list(out.glob("taken_year=2020/part-*"))) == 1
 
@@ -153,7 +166,8 @@ def test_compaction_follows_the_size_of_the_data_and_replaces_the_table(spark, t
 def test_the_lookup_table_is_sorted_text_that_loses_nothing(spark, out):
     countries = [None, "", " ", "\\N", '"', 'a"b\\', "tab\there", "two\nlines", "cr\r\nlf", "#", "Peru"]
     rows = [(f"id{n:02}", country) for n, country in enumerate(countries)]
-    places = spark.createDataFrame([(i, c if c is None else f"/{c}/x") for i, c in rows[::-1]], ["place_id", "place_url"])
+    urls = [(place, None if country is None else f"/{country}/x") for place, country in reversed(rows)]
+    places = spark.createDataFrame(urls, ["place_id", "place_url"])
     database = new_database(spark, "lookup")
     for _ in range(2):
         assert_rows(catalog_jobs.publish_place_lookup(database, places, location=str(out)), rows)
@@ -169,7 +183,8 @@ def test_the_catalog_jobs_can_be_run_again_and_leave_the_photo_files(spark, awkw
         run("visit-report", *common, "--photos", tmp_path / "it's")
         run("first-visits", *common, "--photo-table", register(source, awkward, "photos"))
         assert_rows(spark.table("travel.results"), [("ann Aland(1,19.0,19.0,19.0,19.0), Big Isle(1,0.0,0.0,0.0,0.0)",)])
-        assert_rows(spark.sql("SELECT country, seconds FROM travel.visit_durations"), [("Aland", 1_641_600), ("Big Isle", 0)])
+        durations = spark.sql("SELECT country, seconds FROM travel.visit_durations")
+        assert_rows(durations, [("Aland", 1_641_600), ("Big Isle", 0)])
         assert "NULL" in capsys.readouterr().out
 
     Database(spark, "travel", str(out)).drop(tables=["photo_files"])

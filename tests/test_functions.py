@@ -34,7 +34,8 @@ def test_epoch_seconds_ignore_daylight_saving(check):
 
 
 def test_days_are_rounded_half_up(check):
-    check(times.rounded_days(F.col("value")), {0: 0.0, 12_959: 0.1, 12_960: 0.2, 99_360: 1.2, 10**11: 1157407.4}, "long")
+    days = {0: 0.0, 12_959: 0.1, 12_960: 0.2, 99_360: 1.2, 10**11: 1157407.4}
+    check(times.rounded_days(F.col("value")), days, "long")
     check(times.rounded_days(F.col("value"), 3), {38_879: 0.1, 38_880: 0.2}, "long")
 
 
@@ -44,7 +45,8 @@ def test_years_are_utc(check):
 
 def test_decimal_numbers(check):
     numbers = {"4": 4.0, " -.5 ": -0.5, "+3.": 3.0, "1E2": 100.0}
-    check(text.parse_decimal(F.col("value")), numbers | dict.fromkeys(["4d", "NaN", "inf", "1e999", "0x1p3", ".", "\t1"]))
+    others = dict.fromkeys(["4d", "NaN", "inf", "1e999", "0x1p3", ".", "\t1"])
+    check(text.parse_decimal(F.col("value")), numbers | others)
 
 
 def test_whole_numbers(check):
@@ -62,12 +64,14 @@ def test_country_from_name(check):
 
 
 def test_country_from_url(check):
-    check(geography.country_from_url("value"), {"/Big+Isle/X": "Big Isle", "/C%C3%B4te": "C%C3%B4te", "//X": "", "X": None})
+    countries = {"/Big+Isle/X": "Big Isle", "/C%C3%B4te": "C%C3%B4te", "//X": "", "X": None}
+    check(geography.country_from_url("value"), countries)
     check(geography.country_from_url("value", raw=True), {"/Big+Isle/X": "Big+Isle"})
 
 
 def test_url_paths_stop_at_an_empty_level(check):
-    check(geography.url_paths("value", 2), {"/A/B/C": ["/", "/A", "/A/B"], "x/A//C": ["/", "/A"], "": ["/"], None: ["/"]})
+    paths = {"/A/B/C": ["/", "/A", "/A/B"], "x/A//C": ["/", "/A"], "": ["/"], None: ["/"]}
+    check(geography.url_paths("value", 2), paths)
 
 
 def test_distance_crosses_the_date_line(spark):

@@ -51,7 +51,7 @@ def test_page_rank_with_a_hub_dead_ends_and_an_island(spark, as_if_large):
 def test_values_that_do_not_settle_are_an_error(spark):
     loop = spark.createDataFrame([(1, 1, 1.0)], "source int, target int, weight double")
     with pytest.raises(ArithmeticError):
-        solve_fixed_point(loop, spark.createDataFrame([(1, 1.0)], "node int, constant double"), max_cycles=1)
+        solve_fixed_point([loop], spark.createDataFrame([(1, 1.0)], "node int, constant double"), max_cycles=1)
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
@@ -65,7 +65,8 @@ def test_place_rank(spark, awkward):
 
 
 def test_debiased_scores_solve_the_penalised_least_squares(spark, dataset):
-    users, movies, ratings = zip(*sql_rows("SELECT user_id, movie_id, rating FROM ratings WHERE isfinite(rating)", dataset))
+    finite = sql_rows("SELECT user_id, movie_id, rating FROM ratings WHERE isfinite(rating)", dataset)
+    users, movies, ratings = zip(*finite)
     movie_ids, movie_index, counts = np.unique(movies, return_inverse=True, return_counts=True)
     user_index = np.unique(users, return_inverse=True)[1] + len(movie_ids)
     design = np.zeros((len(ratings), user_index.max() + 1))
@@ -96,7 +97,8 @@ def test_proximity_clusters_across_the_date_line_and_the_pole(spark, most_compar
     points += [(90.0, 0.0), (90.0, 77.0), (89.7, -120.0), (89.0, 60.0), points[0]]
     links = [(a, b) for a, b in combinations(range(len(points)), 2) if kilometres(points[a], points[b]) <= 50]
 
-    table = spark.createDataFrame([(n, *point) for n, point in enumerate(points)], "n int, latitude double, longitude double")
+    numbered = [(n, *point) for n, point in enumerate(points)]
+    table = spark.createDataFrame(numbered, "n int, latitude double, longitude double")
     labels = {row.n: row.cluster for row in proximity_clusters(table, 50, most_comparisons).collect()}
     found = {frozenset(n for n in labels if labels[n] == label) for label in set(labels.values())}
     assert found == groups_of(range(len(points)), links)

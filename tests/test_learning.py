@@ -31,7 +31,10 @@ def grouped(pairs) -> defaultdict:
 def altered(tmp_path_factory):
     """The awkward dataset with other answers in its latest delivery."""
     tables = awkward_tables()
-    tables["ratings"] = [(u, m, 1.0 if b == 5 and r and 0.5 <= r <= 5 else r, t, b) for u, m, r, t, b in tables["ratings"]]
+    tables["ratings"] = [
+        (user, movie, 1.0 if batch_no == 5 and rating and 0.5 <= rating <= 5 else rating, time, batch_no)
+        for user, movie, rating, time, batch_no in tables["ratings"]
+    ]
     held_out = {photo[0] for photo in tables["photos"] if photo[-1] == 5}
     tables["photos"] = [(p[0], "other", *p[2:4], "pole", *p[5:]) if p[0] in held_out else p for p in tables["photos"]]
     return write_dataset(tmp_path_factory.mktemp("altered"), tables)
@@ -43,7 +46,8 @@ def test_held_out_answers_change_no_prediction(spark, awkward, altered, query):
 
 
 def test_predicted_ratings(spark, dataset):
-    usable = sql_rows(f"SELECT user_id, movie_id, rating, {LATEST_RATINGS} FROM ratings WHERE rating BETWEEN 0.5 AND 5", dataset)
+    on_scale = f"SELECT user_id, movie_id, rating, {LATEST_RATINGS} FROM ratings WHERE rating BETWEEN 0.5 AND 5"
+    usable = sql_rows(on_scale, dataset)
     held_out = [((user, movie), rating) for user, movie, rating, latest in usable if latest]
     found = rows_of(queries.predict_ratings(spark, dataset))
     assert [row[:2] for row in found] == sorted({pair for pair, _ in held_out})
@@ -68,7 +72,7 @@ def test_recommendations_are_the_best_unseen_movies_of_the_community(spark, data
     def best(user, chart):
         return sorted(known - seen[user], key=lambda m: (-chart[m], 0 if chart[m] else -overall[m], m))[:10]
 
-    expected = [(user, rank, movie) for user in seen for rank, movie in enumerate(best(user, charts[community[user]]), 1)]
+    expected = [(user, *ranked) for user in seen for ranked in enumerate(best(user, charts[community[user]]), 1)]
     assert_rows(queries.recommend_movies(spark, dataset), expected)
 
     held_out = set(sql_rows(f"SELECT user_id, movie_id FROM ratings WHERE {LATEST_RATINGS}", dataset))
@@ -81,7 +85,8 @@ def test_suggested_genres(spark, dataset):
     genres = grouped(sql_rows(f"WITH {GENRES} SELECT movie_id, genre FROM movie_genres", dataset))
     sizes, labelled = Counter(genre for own in genres.values() for genre in own), len(genres)
     found = rows_of(queries.predict_movie_genres(spark, dataset))
-    assert [row[:2] for row in found] == [(m, len(genres[m])) for (m,) in sorted(sql_rows("SELECT movie_id FROM movies", dataset))]
+    catalogue = sorted(sql_rows("SELECT movie_id FROM movies", dataset))
+    assert [row[:2] for row in found] == [(movie, len(genres[movie])) for (movie,) in catalogue]
     assert all(genre in sizes for *_, genre in found)
     if labelled >= 200:
         assert sum(genre in genres[movie] for movie, _, genre in found) >= max(sizes.values()) + 0.5 * labelled
@@ -136,10 +141,12 @@ def test_countries_from_tags(spark, dataset):
 
 
 def test_next_countries(spark, dataset):
-    routes = dict(sql_rows(f"WITH {VISITS} SELECT owner, list(country ORDER BY visit_no) FROM visits GROUP BY ALL", dataset))
+    in_order = f"WITH {VISITS} SELECT owner, list(country ORDER BY visit_no) FROM visits GROUP BY ALL"
+    routes = dict(sql_rows(in_order, dataset))
     trained = Counter(country for route in routes.values() for country in (route[:-1] if len(route) >= 3 else route))
     found = rows_of(queries.predict_next_country(spark, dataset))
-    assert [row[:2] for row in found] == sorted((owner, route[-2]) for owner, route in routes.items() if len(route) >= 3)
+    travellers = sorted((owner, route[-2]) for owner, route in routes.items() if len(route) >= 3)
+    assert [row[:2] for row in found] == travellers
     assert all(predicted in trained and predicted != current for _, current, predicted in found)
     if len(found) >= 200:
         naive = [next(c for c, _ in trained.most_common() if c != now) == routes[owner][-1] for owner, now, _ in found]
@@ -166,7 +173,8 @@ def test_planted_themes_are_recovered_without_the_place_names(spark):
 
     themes = country_themes(photos, places, topics=2).collect()
     assert {frozenset(row.top_tags) for row in themes} == {frozenset(beach), frozenset(ski)}
-    assert {row.country: row.share for row in themes if row.top_tags[0] in beach} == pytest.approx(beach_shares, abs=0.1)
+    found_shares = {row.country: row.share for row in themes if row.top_tags[0] in beach}
+    assert found_shares == pytest.approx(beach_shares, abs=0.1)
 
 
 def test_every_country_gets_a_whole_mix_of_themes(spark, awkward):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stayreel.operators.as_of import as_of_join
 from stayreel.operators.intervals import activity_spans, merge_spans, monthly_presence
-from stayreel.operators.ordering import number_rows, running_sum, sorted_lists
+from stayreel.operators.ordering import SortedRows, running_sum, sorted_lists
 from stayreel.operators.quantiles import exact_median
 from stayreel.operators.ranking import ranked_lists, top_k
 from stayreel.operators.stays import state_durations, stays
@@ -28,7 +28,8 @@ def slices(width):
 def events():
     chance = random.Random(1)
     keys, states = ["hot"] * 8 + ["a", "b", "c", None], "xxxxxxyyz"
-    return [(chance.choice(keys), chance.randrange(-150, 150), chance.choice(states)) for _ in range(900)] + [("lone", 3, "x")]
+    rows = [(chance.choice(keys), chance.randrange(-150, 150), chance.choice(states)) for _ in range(900)]
+    return [*rows, ("lone", 3, "x")]
 
 
 @pytest.fixture(scope="module")
@@ -58,9 +59,11 @@ def test_stays(table, histories, width, as_if_large):
 @pytest.mark.parametrize("time_type, hours", [("timestamp_ntz", 3), ("timestamp", 2)])
 def test_state_durations_take_any_column_names_and_both_kinds_of_time(spark, time_type, hours):
     rows = [("pump", "2024-03-10 01:00:00", 1), ("pump", "2024-03-10 04:00:00.000005", 0), (None, "2024-03-10", 1)]
-    log = spark.createDataFrame(rows, "state string, at string, entity int").withColumn("at", F.col("at").cast(time_type))
+    log = spark.createDataFrame(rows, "state string, at string, entity int")
+    log = log.withColumn("at", F.col("at").cast(time_type))
     durations = state_durations(log, entity="state", time="at", state="entity")
-    assert_rows(durations.select("state", "entity", "total_micros"), [("pump", 1, hours * 3_600_000_000 + 5), ("pump", 0, 0)])
+    expected = [("pump", 1, hours * 3_600_000_000 + 5), ("pump", 0, 0)]
+    assert_rows(durations.select("state", "entity", "total_micros"), expected)
 
 
 @pytest.mark.parametrize("width", SLICE_WIDTHS)
@@ -88,12 +91,12 @@ def test_as_of_join(spark, table, histories, width, as_if_large):
 def test_rows_are_numbered_per_key_and_come_out_sorted(table, histories):
     keys = sorted(histories, key=lambda key: key or "")
     expected = [(key, *event, number) for key in keys for number, event in enumerate(histories[key], 1)]
-    assert as_tuples(number_rows(table, ["time", "value"], "n", keys=["key"]).toArrow()) == expected
+    assert as_tuples(SortedRows(table, ["time", "value"], keys=["key"]).numbered("n").toArrow()) == expected
 
 
 def test_equal_rows_get_successive_numbers_across_tasks(table, events):
     expected = [(value, number) for number, value in enumerate(sorted(value for *_, value in events), 1)]
-    assert as_tuples(number_rows(table.select("value"), ["value"], "n").toArrow()) == expected
+    assert as_tuples(SortedRows(table.select("value"), ["value"]).numbered("n").toArrow()) == expected
 
 
 def test_sorted_lists(table, histories, as_if_large):

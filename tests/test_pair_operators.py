@@ -7,7 +7,8 @@ from itertools import combinations, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from stayreel.operators.cooccurrence import frequent_pairs, tiled_pairs
+from stayreel.operators.cooccurrence import Tuning, frequent_pairs
+from stayreel.operators.pairs import tiled_pairs
 from stayreel.operators.similar_sets import similar_sets
 from stayreel.operators.top_partners import top_partners
 from tests.support import assert_rows, rows_of
@@ -30,10 +31,20 @@ def test_tiles_give_every_pair_once(spark, block_size):
     assert_rows(tiled_pairs(members, ["g"], "m", block_size), expected)
 
 
-@pytest.mark.parametrize("crowd, at_least", [(2, 3), (8, 2), (8, 3), (8, 1), (500, 3)])
-def test_frequent_pairs(spark, crowd, at_least):
+@pytest.mark.parametrize(
+    "at_least, tuning",
+    [
+        (3, Tuning()),
+        (1, Tuning(list_length=1, lookup_cost=0)),
+        (2, Tuning(list_length=2, lookup_cost=0, entries_per_bucket=1)),
+        (3, Tuning(list_length=2, lookup_cost=0)),
+        (3, Tuning(list_length=8, lookup_cost=0.4, entries_per_bucket=70)),
+    ],
+)
+def test_frequent_pairs(spark, at_least, tuning):
     chance = random.Random(2)
-    rows = [(chance.randrange(40), min(chance.randrange(14), chance.randrange(14)), chance.choice("xxxyz")) for _ in range(330)]
+    days = chance.choices(range(14), weights=range(14, 0, -1), k=330)
+    rows = [(chance.randrange(40), day, chance.choice("xxxyz")) for day in days]
     been = defaultdict(set)
     for who, day, place in rows:
         been[who].add((day, place))
@@ -41,7 +52,7 @@ def test_frequent_pairs(spark, crowd, at_least):
     expected = [(*pair, len(days), min(days), max(days)) for pair, days in shared_days.items() if len(days) >= at_least]
 
     presence = spark.createDataFrame([*rows, (1, None, "x"), (None, 1, "x")], "who int, day int, place string")
-    assert_rows(frequent_pairs(presence, "who", "day", at_least, ["place"], crowd), expected)
+    assert_rows(frequent_pairs(presence, "who", "day", at_least, ["place"], tuning), expected)
 
 
 def test_a_two_day_festival_is_not_paired(spark):

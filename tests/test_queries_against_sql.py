@@ -30,6 +30,7 @@ EXPECTED = {
     travel.first_visits: travel_sql.FIRST_VISITS,
     travel.visit_durations: travel_sql.VISIT_DURATIONS,
     travel.visit_summary_nested: travel_sql.VISIT_SUMMARY_NESTED,
+    travel.visit_stats_without_blips: travel_sql.VISIT_STATS_WITHOUT_BLIPS,
     travel.country_stay_summary: travel_sql.COUNTRY_STAY_SUMMARY,
     travel.country_flows: travel_sql.COUNTRY_FLOWS,
     travel.top_visitors_per_country: travel_sql.TOP_VISITORS_PER_COUNTRY,
@@ -48,6 +49,7 @@ EXPECTED = {
     movies.genre_avg_rating: movies_sql.GENRE_AVG_RATING,
     movies.genre_top_movies: movies_sql.GENRE_TOP_MOVIES,
     movies.genre_top_movies_nested: movies_sql.GENRE_TOP_MOVIES_NESTED,
+    movies.genre_quoting_effect: movies_sql.GENRE_QUOTING_EFFECT,
     movies.genre_scorecard: movies_sql.GENRE_SCORECARD,
     movies.genre_best_rated: movies_sql.GENRE_BEST_RATED,
     movies.genre_yearly_trend: movies_sql.GENRE_YEARLY_TREND,

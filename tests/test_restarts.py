@@ -43,8 +43,20 @@ def stopped_at(folder: str, *, finished: bool = False):
     "job, static, table, stops, sql",
     [
         (CurrentPhotos, None, "photos", ["photos/changes_2"], incremental_sql.CURRENT_PHOTOS),
-        (CurrentVisitStats, "places", "photos", ["pieces/changes_2", "statistics/changes_2"], incremental_sql.CURRENT_VISIT_STATS),
-        (RevisedGenreMeans, "movies", "ratings", ["current_ratings/changes_2", "means/whole_2"], incremental_sql.REVISED_GENRE_MEANS),
+        (
+            CurrentVisitStats,
+            "places",
+            "photos",
+            ["pieces/changes_2", "statistics/changes_2"],
+            incremental_sql.CURRENT_VISIT_STATS,
+        ),
+        (
+            RevisedGenreMeans,
+            "movies",
+            "ratings",
+            ["current_ratings/changes_2", "means/whole_2"],
+            incremental_sql.REVISED_GENRE_MEANS,
+        ),
     ],
     ids=["photos", "visit_stats", "genre_means"],
 )

@@ -23,7 +23,8 @@ def test_a_failing_or_mistyped_row_fails_alone(spark):
 def test_values_reach_a_function_and_come_back_unchanged(spark):
     columns = "text string, whole long, real double, time timestamp_ntz, items array<int>"
     rows = [("é\U0001f9ca", 2**62 + 1, math.nan, datetime(1, 1, 1, 2, 30), [1, None]), (None,) * 5]
-    doubled = expand_rows(spark.createDataFrame(rows, columns).coalesce(1), lambda row: [tuple(row.values())] * 2, columns)
+    table = spark.createDataFrame(rows, columns).coalesce(1)
+    doubled = expand_rows(table, lambda row: [tuple(row.values())] * 2, columns)
     assert_rows(doubled, rows * 2)
 
 
@@ -31,7 +32,7 @@ def test_a_history_is_whole_and_ordered_across_batches(spark):
     key = F.when(F.col("id") % 3 == 0, 1.0).when(F.col("id") % 3 == 1, math.nan)
     rows = spark.range(90).select(key.alias("key"), (-F.col("id")).alias("time"))
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        seen = map_histories(rows, ["key"], ["time"], lambda history: [([r["time"] for r in history],)], "seen array<long>")
+        seen = map_histories(rows, ["key"], ["time"], lambda run: [([row["time"] for row in run],)], "seen array<long>")
         assert_rows(seen, [(key, list(range(-87 - n, 1, 3))) for n, key in enumerate((1.0, math.nan, None))])
 
 
@@ -52,7 +53,8 @@ def test_any_text_survives_a_script(spark, tmp_path):
     texts = ["tab\there", "line\nbreak\r", "\\N", "\\\\t\\", "é", "", None]
     rows = [(1, position, text) for position, text in enumerate(texts)]
     columns = "key int, position int, text string"
-    assert_rows(transform_with_script(spark.createDataFrame(rows, columns), ["key"], ["position"], str(script), columns), rows)
+    table = spark.createDataFrame(rows, columns)
+    assert_rows(transform_with_script(table, ["key"], ["position"], str(script), columns), rows)
 
 
 def test_a_script_sees_each_key_in_order_and_can_be_changed(spark, tmp_path):

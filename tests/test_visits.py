@@ -6,7 +6,7 @@ import pytest
 
 from stayreel.plans.travel.locating import locate_unplaced, located_photos
 from stayreel.plans.travel.owners import trips
-from stayreel.plans.travel.visits import find_visits, owner_summaries, report_lines, visit_stats
+from stayreel.plans.travel.visits import find_visits, owner_summaries, report_lines, visit_stats, without_blips
 from tests.support import assert_rows, rows_of
 
 START = datetime(2010, 3, 13)
@@ -57,15 +57,23 @@ def test_report_line(reports, owner):
 
 
 def test_an_owner_without_a_real_date_gets_an_empty_summary(spark, places):
-    summaries = dict(rows_of(owner_summaries(photos_of(spark, {"ann": "A@null", "bo": "B@null A@1", "cy": "?@1"}), places)))
+    photos = photos_of(spark, {"ann": "A@null", "bo": "B@null A@1", "cy": "?@1"})
+    summaries = dict(rows_of(owner_summaries(photos, places)))
     assert {owner: [entry["country"] for entry in entries] for owner, entries in summaries.items()} == {
         "ann": [],
         "bo": ["A"],
     }
 
 
+def test_a_blip_neither_counts_nor_splits_a_visit(spark, places):
+    photos = photos_of(spark, {"ann": "A@0 B@1 A@1.01 B@2 C@2.01 C@9"})
+    visits = without_blips(find_visits(located_photos(photos, places))).select("country", "started_at", "ended_at")
+    assert_rows(visits, [("A", day(0), day(2)), ("B", day(2), day(2.01)), ("C", day(2.01), day(9))])
+
+
 def test_trips_are_the_runs_away_from_home(spark, places):
-    visits = find_visits(located_photos(photos_of(spark, {"ann": "C@0 A@1 B@100 C@110 B@120 A@121 C@200 C@202"}), places))
+    photos = photos_of(spark, {"ann": "C@0 A@1 B@100 C@110 B@120 A@121 C@200 C@202"})
+    visits = find_visits(located_photos(photos, places))
     assert_rows(
         trips(visits),
         [

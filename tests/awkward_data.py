@@ -74,7 +74,7 @@ TAGS = [
     "  ",
     "sea sea  sun",
     "Sea",
-    "sun set hill",
+    "sun\u00a0set hill",
     '"quoted back\\slash',
     "山 hill sea",
     "sun sand dune sky",

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import argparse
+import functools
 import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayreel import upkeep
 from stayreel.plans.custom import queries as custom
 from stayreel.plans.incremental import queries as incremental
-from stayreel.plans.ingest import loading
+from stayreel.plans.ingest import loading, quarantine
 from stayreel.plans.ingest import queries as ingest
 from stayreel.plans.learning import queries as learning
 from stayreel.plans.movies import file_jobs as movie_files
@@ -23,6 +25,7 @@ from stayreel.plans.travel.locating import COUNTRY_SOURCES
 from stayreel.session import build_session
 from stayreel.sources.catalog import Database
 from stayreel.sources.sinks import write_table
+from stayreel.sources.text_files import Paths
 from stayreel.streaming import queries as streaming
 
 
@@ -56,6 +59,24 @@ def _first_visits(spark: SparkSession, database: str, location: str, photo_table
     catalog_jobs.first_pairs(view).show(truncate=False)
 
 
+def _quarantine(
+    spark: SparkSession, photo_paths: Paths, place_path: str, movie_paths: Paths, rating_paths: Paths, output: str
+) -> None:
+    """Store the lines of the four inputs that the file jobs drop, each with its reason."""
+    paths = dict(photo_lines=photo_paths, place_lines=place_path, movie_lines=movie_paths, rating_lines=rating_paths)
+    quarantine.quarantine_malformed(spark, paths, output)
+
+
+def _publish(spark: SparkSession, result: str, state: str, lookup_table: str | None, output: str) -> None:
+    """Write a result that is kept current as a plain Parquet table. Its job may be running meanwhile."""
+    write_table(upkeep.open_job(spark, result, state, lookup_table).result(), output)
+
+
+def _printed(job: Callable[..., DataFrame]) -> Callable[..., None]:
+    """The same job, printing the first rows of its result."""
+    return functools.wraps(job)(lambda spark, **options: job(spark, **options).show(truncate=80))
+
+
 def _summary(job: Callable) -> str:
     return inspect.getdoc(job).partition("\n")[0].replace("``", "")
 
@@ -80,6 +101,12 @@ _OPTIONS = {
     "location": ("--location", dict(required=True, help="the folder for that database's tables")),
     "photo_table": ("--photo-table", dict(required=True, help="the qualified name of the photo table")),
     "place_table": ("--place-table", dict(required=True, help="the qualified name of the place table")),
+    "result": ("--result", dict(required=True, choices=upkeep.RESULTS)),
+    "deliveries": ("--deliveries", dict(required=True, help="a Parquet table of photos or ratings with batch_no")),
+    "inbox": ("--inbox", dict(required=True, help="the folder in which files land")),
+    "state": ("--state", dict(required=True, help="the job's own folder; give the same one to resume")),
+    "lookup_table": ("--lookup", dict(help="the Parquet table of places or movies, where the result needs one")),
+    "every": ("--every", dict(help='keep running and look for new files this often, such as "1 minute"')),
 }
 
 _COMMANDS = {
@@ -93,6 +120,11 @@ _COMMANDS = {
     "load": loading.load_table,
     "extract-photos": loading.write_photo_extract,
     "compact-photos": loading.compact_photos,
+    "quarantine": _quarantine,
+    "take-in-photos": _printed(upkeep.take_in_photos),
+    "catch-up": _printed(upkeep.catch_up),
+    "follow": _printed(upkeep.follow),
+    "publish": _publish,
 }
 
 

@@ -38,7 +38,9 @@ def solve_fixed_point(
         return state.select("node", "value")
 
     stored = [materialize(links) for links in hops]
-    tasks = min(shuffle_partitions(spark), max(nodes, *(links.count() for links in stored)) // _ROWS_PER_TASK + 1)
+    # With a single partition Spark would shuffle the cached links anew for every join.
+    most_rows = max(nodes, *(links.count() for links in stored))
+    tasks = max(2, min(shuffle_partitions(spark), most_rows // _ROWS_PER_TASK))
     passes = max(2, _SHUFFLES_PER_CYCLE // len(hops))
     # With a fixed number of partitions the values land where the cached links lie.
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.enabled": "false"}):

@@ -2,41 +2,79 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayreel.operators.fixed_point import solve_fixed_point
 from stayreel.operators.joins import spread_join
-from stayreel.operators.pairs import both_ways, lesser_first
+from stayreel.operators.pairs import lesser_first
 from stayreel.sources.workspace import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_block: int = 1_000_000) -> DataFrame:
     """Each ``node`` of the undirected edges (``a``, ``b``) with its ``component``, the least node it reaches.
 
-    By randomised contraction: every node merges into the neighbour, or itself, with the least hash. A pass
-    removes a constant share of the nodes, so even a long chain takes a logarithmic number of shrinking passes.
+    By randomised contraction. Tasks read their edges in blocks, and every node merges into the node with the least
+    hash that it reaches within a block. A pass removes a constant share of the nodes or more, so even a long chain
+    takes a logarithmic number of shrinking passes, and a hub's edges stay spread over all tasks.
     """
-    edges = materialize(edges.select("a", "b").dropna())
-    merges: list[DataFrame] = []
-    while not merges or not edges.isEmpty():
-        itself, neighbour = (
-            F.struct(F.xxhash64(F.lit(len(merges)), end).alias("hash"), F.col(end).alias("node")) for end in "ab"
-        )
-        chosen = F.min(F.least(itself, neighbour))["node"].alias("merged")
-        merges.append(materialize(both_ways(edges).groupBy(F.col("a").alias("node")).agg(chosen)))
-        for end in "ab":
-            edges = spread_join(edges.withColumnRenamed(end, "node"), merges[-1].toDF("node", end), "node").drop("node")
+    edges = materialize(lesser_first(edges.select("a", "b").dropna()).distinct())
+    passes: list[DataFrame] = []
+    while not passes or not edges.isEmpty():
+        merges = materialize(_merges(edges, len(passes), edges_per_block))
+        passes.append(merges)
+        for end in ("a", "b"):
+            edges = spread_join(edges.withColumnRenamed(end, "node"), merges.toDF("node", end), "node").drop("node")
         edges = materialize(lesser_first(edges.where("a != b")).distinct())
 
-    groups = merges.pop().toDF("node", "group")
-    for merge in reversed(merges):
-        followed = spread_join(merge, groups.toDF("merged", "group"), "merged", "left")
+    groups = passes.pop().toDF("node", "group")
+    for merges in reversed(passes):
+        followed = spread_join(merges, groups.toDF("merged", "group"), "merged", "left")
         groups = materialize(followed.select("node", F.coalesce("group", "merged").alias("group")))
     names = groups.groupBy("group").agg(F.min("node").alias("component"))
     return spread_join(groups, names, "group").select("node", "component")
 
 
+def _merges(edges: DataFrame, seed: int, edges_per_block: int) -> DataFrame:
+    """Each ``node`` with the one that it is ``merged`` into in this pass."""
+
+    def offer_by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block: list[pa.RecordBatch] = []
+        for batch in batches:
+            block.append(batch)
+            if sum(map(len, block)) >= edges_per_block:
+                yield from _least_reachable(pa.Table.from_batches(block)).to_batches()
+                block = []
+        if block:
+            yield from _least_reachable(pa.Table.from_batches(block)).to_batches()
+
+    hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+    node_type = edges.schema["a"].dataType.simpleString()
+    offers = hashed.mapInArrow(offer_by_block, f"node {node_type}, hash bigint, merged {node_type}")
+    return offers.groupBy("node").agg(F.min(F.struct("hash", "merged"))["merged"].alias("merged"))
+
+
+def _least_reachable(edges: pa.Table) -> pa.Table:
+    """For each node of a block of edges, the node with the least hash that these edges connect it to."""
+    ends = pa.concat_tables(pa.table({"hash": edges[f"hash_{end}"], "node": edges[end]}) for end in ("a", "b"))
+    nodes = ends.group_by(["hash", "node"], use_threads=False).aggregate([]).sort_by("hash")
+    a, b = (pc.index_in(edges[end], nodes["node"]).to_numpy() for end in ("a", "b"))
+
+    # Trees that an edge links are hung under the lesser root, and then flattened.
+    root = np.arange(len(nodes))
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+    return pa.table({"node": nodes["node"], "hash": nodes["hash"].take(root), "merged": nodes["node"].take(root)})
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node``, for edges (``source``, ``target``, ``weight``).
 

@@ -1,14 +1,13 @@
-"""An equi-join that spreads hot keys over many tasks."""
+"""Equi-joins that spread hot keys over many tasks and shuffle no more rows than they must."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayreel.session import estimated_bytes, shuffle_partitions
+from stayreel.session import broadcast_threshold, estimated_bytes, shuffle_partitions
 
 SHARD = "_shard"
 
@@ -20,6 +19,13 @@ _ROWS_PER_SHARD = 100_000
 _HOTTEST_KEYS = 10_000
 _SAMPLED_PER_SHARD = 100
 
+# A lookup may exceed the broadcast threshold by this factor if that spares a table so much larger its shuffle.
+_BROADCAST_ALLOWANCE = 8
+_MUCH_LARGER = 100
+
+# The rows of a key filter, of 64 bits each. That is all that is broadcast, however many keys there are.
+_FILTER_WORDS = 2**21
+
 
 class HotKeys:
     """The keys of a table that have too many rows for one task, found on a sample.
@@ -32,12 +38,14 @@ class HotKeys:
         rows_per_shard = int(spark.conf.get(ROWS_PER_SHARD_SETTING, str(_ROWS_PER_SHARD)))
         sampled_per_shard = min(rows_per_shard, _SAMPLED_PER_SHARD)
         counts = rows.select(*on).sample(sampled_per_shard / rows_per_shard, seed=1).groupBy(*on).count()
-        hottest = counts.where(F.col("count") > sampled_per_shard).orderBy(F.desc("count")).take(_HOTTEST_KEYS)
-        most_shards = 4 * shuffle_partitions(spark)
-        shards = [(*key, min(math.ceil(count / sampled_per_shard), most_shards)) for *key, count in hottest]
+        hottest = counts.where(F.col("count") > sampled_per_shard).orderBy(F.desc("count")).limit(_HOTTEST_KEYS)
+        needed = F.least(F.ceil(F.col("count") / sampled_per_shard), F.lit(4 * shuffle_partitions(spark)))
+        shards = hottest.select(*on, needed.alias("_shards"))
+        # Fetched once, since both sides of a join must see the same list and a second sample might differ.
+        fetched = shards.toArrow()
         self._on = list(on)
-        self._shards = spark.createDataFrame(shards, counts.schema).toDF(*on, "_shards") if shards else None
-        self.join_columns = [*on, SHARD] if shards else list(on)
+        self._shards = spark.createDataFrame(fetched, shards.schema) if fetched.num_rows else None
+        self.join_columns = [*on, SHARD] if fetched.num_rows else list(on)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Put each row into one shard of its key. A task that is run again makes the same choice."""
@@ -57,17 +65,24 @@ class HotKeys:
         return rows.join(F.broadcast(self._shards), self._on, "left").fillna(1, "_shards")
 
 
-def _is_broadcast_size(rows: DataFrame) -> bool:
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+def _is_small(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
+
+
+def _is_worth_broadcasting(lookup: DataFrame, rows: DataFrame) -> bool:
+    size, threshold = estimated_bytes(lookup), broadcast_threshold(lookup.sparkSession)
+    if size <= threshold:
+        return True
+    return size <= _BROADCAST_ALLOWANCE * threshold and (rows.isStreaming or estimated_bytes(rows) > _MUCH_LARGER * size)
 
 
 def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` of any size that has few rows per key.
 
-    A lookup whose size is within the session's broadcast threshold is sent to every task. Beyond that, the
-    rows of each hot key are dealt into shards and only that key's lookup rows are copied to them. Adaptive
-    execution can't be relied on for this: it doesn't split a join whose lookup comes out of an aggregation.
+    A lookup is sent to every task if its size is within the session's broadcast threshold, or within eight times
+    that against far larger rows. Beyond that, the rows of each hot key are dealt into shards and only that key's
+    lookup rows are copied to them. Adaptive execution can't be relied on for this: it doesn't split a join whose
+    lookup comes out of an aggregation.
 
     Finding the hot keys runs a job over ``rows``, so materialize them first if they are costly. A stream
     can't be sampled and is joined as it is.
@@ -75,10 +90,26 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the lookup rows that have no match")
     on = [on] if isinstance(on, str) else list(on)
-    if _is_broadcast_size(lookup):
+    if _is_worth_broadcasting(lookup, rows):
         return rows.join(F.broadcast(lookup), on, how)
-    if rows.isStreaming or _is_broadcast_size(rows):
+    if rows.isStreaming or _is_small(rows):
         # The hint keeps Spark from broadcasting the rows, whose estimate doesn't allow for exploded lists.
         return rows.join(lookup.hint("merge"), on, how)
     hot = HotKeys(rows, on)
     return hot.scatter(rows).join(hot.replicate(lookup), hot.join_columns, how).drop(SHARD)
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame, filter_words: int = _FILTER_WORDS) -> DataFrame:
+    """The rows of a long history that match a row of ``keys`` in all its columns, without shuffling the others.
+
+    Keys that are too many to broadcast each set one bit in a filter of fixed size, which is broadcast instead.
+    Only the rows that hit a set bit go on to the exact join.
+    """
+    on = keys.columns
+    if not _is_small(keys):
+        position = F.pmod(F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on]), 64 * filter_words)
+        word, bit = F.shiftright(position, 6), F.call_function("shiftleft", F.lit(1).cast("long"), position % 64)
+        key_filter = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        is_hit = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+        rows = rows.join(F.broadcast(key_filter), is_hit, "left_semi")
+    return spread_join(rows, keys.distinct(), on, "left_semi").select(*rows.columns)

@@ -20,36 +20,24 @@ SLICE = "_slice"
 # Spark numbers its output files with five digits, so with more tasks their names would no longer sort.
 _MOST_SORTED_FILES = 100_000
 
-
-def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Partition into rising ranges. Equal rows from different input partitions may go to different ones."""
-    tasks = min(tasks_for(rows), _MOST_SORTED_FILES)
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(tasks, *order, "_origin")
-    return ranged.drop("_origin")
+# A short slice has at most 2**13 rows. A task then holds many, so that they hash evenly over the next stage.
+_SHORT_SLICE_BITS = 13
 
 
 def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort globally, without sending all copies of a row to one task."""
-    return _in_ranges(rows, order).sortWithinPartitions(*order)
-
-
-def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column | None) -> DataFrame:
-    """Add a slice number that never falls as a key's rows advance in ``order``.
-
-    ``slice_by`` is such a number, for instance the week, where the caller knows that it keeps slices small.
-    Without it the slices are ranges of about equal size, found by sampling at the cost of one more shuffle.
-    """
-    if slice_by is None:
-        return _in_ranges(rows, [*keys, *order]).withColumn(SLICE, F.spark_partition_id())
-    return rows.withColumn(SLICE, slice_by)
+    """Sort globally. Copies of a row that come from different tasks needn't end up in the same one."""
+    tasks = min(tasks_for(rows), _MOST_SORTED_FILES)
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(tasks, *order, "_origin")
+    return ranged.drop("_origin").sortWithinPartitions(*order)
 
 
-def spread_by(rows: DataFrame, keys: Sequence[str], part: str) -> DataFrame:
-    """Shuffle rows by key and part for a window over the two.
+def with_short_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort rows and cut them into numbered slices that are short enough to become a list.
 
-    Left to itself, Spark skips that shuffle when the rows already lie by key, and a hot key stays in one task.
+    Rows that tie in ``order`` must be interchangeable, as a task that is run again may cut between them elsewhere.
     """
-    return rows.repartition(*keys, part)
+    position = F.monotonically_increasing_id()
+    return sort_evenly(rows, order).withColumn(SLICE, F.shiftright(position, _SHORT_SLICE_BITS))
 
 
 class SortedRows:
@@ -86,23 +74,60 @@ class SortedRows:
 
 def sorted_lists(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """One ascending list of the ``order`` columns per key. Slices are sorted apart and then only joined up."""
-    sliced = with_slices(rows.select(*keys, *order), keys, order, None)
+    sliced = with_short_slices(rows.select(*keys, *order), [*keys, *order])
     stretches = sliced.groupBy(*keys, SLICE).agg(F.sort_array(F.collect_list(F.struct(*order))).alias(name))
     return stretches.groupBy(*keys).agg(F.flatten(ordered_list(F.col(name), [SLICE])).alias(name))
 
 
+def running_sum(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str, slice_by: Column | None = None
+) -> DataFrame:
+    """Add the sum of ``value`` over the key's rows up to and including each row. Null counts as 0.
+
+    ``slice_by`` is a number that never falls as a key's rows advance, for instance the week, where the caller knows
+    that it keeps slices small. Without it the slices are found by sampling, at the cost of one more shuffle.
+    """
+    scanned = _scan_slices(rows, keys, order, slice_by, F.coalesce(value, F.lit(0)), F.sum, keep=F.lit(True))
+    return scanned.select(*rows.columns, (F.col("_local") + F.coalesce("_carried", F.lit(0))).alias(name))
+
+
+def running_max(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    name: str,
+    slice_by: Column | None = None,
+    keep: Column | None = None,
+) -> DataFrame:
+    """Add the greatest ``value`` among the key's rows up to and including each row.
+
+    All rows count, but only those that meet ``keep`` are returned, and most others are shuffled just once.
+    ``slice_by`` is as for :func:`running_sum`.
+    """
+    scanned = _scan_slices(rows, keys, order, slice_by, value, F.max, F.lit(True) if keep is None else keep)
+    return scanned.select(*rows.columns, F.greatest("_local", "_carried").alias(name))
+
+
 def _scan_slices(
-    sliced: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    slice_by: Column | None,
     value: Column,
     aggregate: Callable[[Column], Column],
     keep: Column,
 ) -> DataFrame:
     """Add ``_local``, the aggregate so far within the slice, and ``_carried``, that of all earlier slices."""
+    if slice_by is None:
+        sliced = with_short_slices(rows.withColumn("_tie", F.xxhash64(*rows.columns)), [*keys, *order, "_tie"])
+    else:
+        sliced = rows.withColumn(SLICE, slice_by)
+
     in_slice = Window.partitionBy(*keys, SLICE)
     in_order = in_slice.orderBy(*order)
-    local = spread_by(sliced, keys, SLICE).withColumns(
+    # Left to itself, Spark skips this shuffle when the rows already lie by key, and a hot key stays in one task.
+    local = sliced.repartition(*keys, SLICE).withColumns(
         {
             "_local": aggregate(value).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
             "_closes": F.lead(SLICE).over(in_order).isNull(),
@@ -114,30 +139,3 @@ def _scan_slices(
     earlier = Window.partitionBy(*keys, "_lane").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     handed = laned.withColumn("_carried", aggregate(F.when(F.col("_closes"), F.col("_local"))).over(earlier))
     return handed.withColumn("_carried", F.max("_carried").over(in_slice)).where(keep)
-
-
-def running_sum(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str, slice_by: Column | None = None
-) -> DataFrame:
-    """Add the sum of ``value`` over the key's rows up to and including each row. Null counts as 0."""
-    sliced = with_slices(rows, keys, order, slice_by)
-    scanned = _scan_slices(sliced, keys, order, F.coalesce(value, F.lit(0)), F.sum, F.lit(True))
-    return scanned.select(*rows.columns, (F.col("_local") + F.coalesce("_carried", F.lit(0))).alias(name))
-
-
-def running_max(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: Column,
-    name: str,
-    slice_by: Column | None = None,
-    keep: Column | None = None,
-) -> DataFrame:
-    """Add the greatest ``value`` among the key's rows up to and including each row.
-
-    All rows count, but only those that meet ``keep`` are returned, and most others are shuffled just once.
-    """
-    sliced = with_slices(rows, keys, order, slice_by)
-    scanned = _scan_slices(sliced, keys, order, value, F.max, F.lit(True) if keep is None else keep)
-    return scanned.select(*rows.columns, F.greatest("_local", "_carried").alias(name))

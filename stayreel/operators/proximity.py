@@ -32,10 +32,10 @@ def proximity_clusters(points: DataFrame, within_km: float, most_comparisons: in
     north, east = F.radians("latitude"), F.radians("longitude")
     coordinates = (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))
     placed = points.withColumn("_spot", F.struct(*[value.alias(axis) for axis, value in zip(_AXES, coordinates)]))
-    placed = materialize(placed.withColumn("_cube", _cube(side)))
+    placed = materialize(placed.withColumn("_cube", _cube(side).cast("string")))
 
-    spots = placed.select("_spot").distinct()
-    components = connected_components(_linked_cubes(spots, side, reach, most_comparisons))
+    links = _linked_cubes(placed.select("_spot").distinct(), side, reach, most_comparisons)
+    components = connected_components(links.select(F.col("a").cast("string"), F.col("b").cast("string")))
     labelled = spread_join(placed, components.toDF("_cube", "cluster"), "_cube", "left")
     return labelled.select(*points.columns, F.coalesce("cluster", "_cube").alias("cluster"))
 

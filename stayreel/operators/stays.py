@@ -5,8 +5,9 @@ next stay starts, and the last stay until the entity's last observation.
 
 One entity may hold a large share of all rows, so its history is never handled in one task:
 
-1. Copies of an observation are counted off before the shuffle.
-2. The history is cut into slices of time, and runs are found within each slice. These are the pieces.
+1. The history is cut into slices of bounded size, and each slice becomes a sorted set. Every task builds its part
+   of the sets before the shuffle, so copies of an observation never travel. This is the only shuffle of all rows.
+2. The runs within a slice are its pieces.
 3. Only a slice's first and last piece can belong to a longer stay. These two meet the entity's other slices;
    the pieces between them are whole stays already and remain spread out.
 """
@@ -18,101 +19,69 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
+from pyspark.sql.window import WindowSpec
 
 from stayreel.functions.times import epoch_micros
-from stayreel.operators.ordering import SLICE, spread_by, with_slices
+from stayreel.operators.ordering import SLICE, with_short_slices
+
+_STAY_COLUMNS = ("stay_no", "state", "started_at", "last_seen_at", "ended_at", "weight", "previous_state", "next_state")
+
+# The positions in a slice's sorted observations at which a piece starts, followed by the position after the last.
+_CUTS = "filter(sequence(0, size(seen)), i -> NOT get(seen, i).state <=> get(seen, i - 1).state)"
+
+_PIECES = """
+    transform(sequence(1, size(cuts) - 1), n -> struct(
+        n AS piece_no,
+        seen[cuts[n - 1]].state AS state,
+        seen[cuts[n - 1]].at AS started_at,
+        seen[cuts[n] - 1].at AS last_seen_at,
+        get(seen, cuts[n]).at AS ended_at,
+        get(seen, cuts[n - 1] - 1).state AS previous_state,
+        get(seen, cuts[n]).state AS next_state,
+        {weight} AS weight
+    ))
+"""
+_PIECE_WEIGHT = "aggregate(sequence(cuts[n - 1], cuts[n] - 1), 0L, (total, i) -> total + seen[i].weight)"
 
 
-def observations(
-    events: DataFrame, entity: Sequence[str], time: str, state: str, slice_by: Column | None = None
+def stays(
+    events: DataFrame,
+    entity: Sequence[str],
+    time: str,
+    state: str,
+    slice_by: Column | None = None,
+    weight: Column | None = None,
 ) -> DataFrame:
-    """The different (entity, ``at``, ``state``) with their number of ``events``, cut into slices.
-
-    Events without a time or a state are skipped. See :func:`with_slices` for ``slice_by``.
-    """
-    known = events.where(F.col(time).isNotNull() & F.col(state).isNotNull())
-    distinct = known.groupBy(*entity, time, state).agg(F.count("*").alias("events"))
-    sliced = with_slices(distinct, entity, [time, state], slice_by)
-    return sliced.select(*entity, SLICE, F.col(time).alias("at"), F.col(state).alias("state"), "events")
-
-
-def cut_pieces(observed: DataFrame, entity: Sequence[str]) -> DataFrame:
-    """One row for each run of a state within a slice. A slice's pieces depend on no other slice."""
-    in_order = Window.partitionBy(*entity, SLICE).orderBy("at", "state")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_slice = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    compared = spread_by(observed, entity, SLICE).withColumns(
-        {
-            "previous_state": F.lag("state").over(in_order),
-            "_previous_at": F.lag("at").over(in_order),
-            "_events_so_far": F.sum("events").over(so_far),
-            "_slice_last_at": F.max("at").over(whole_slice),
-            "_slice_events": F.sum("events").over(whole_slice),
-        }
-    )
-    changes = compared.where(~F.col("state").eqNullSafe(F.col("previous_state")))
-
-    events_before = F.col("_events_so_far") - F.col("events")
-    return changes.select(
-        *entity,
-        SLICE,
-        F.row_number().over(in_order).alias("piece_no"),
-        "state",
-        F.col("at").alias("started_at"),
-        F.coalesce(F.lead("_previous_at").over(in_order), "_slice_last_at").alias("last_seen_at"),
-        F.lead("at").over(in_order).alias("next_at"),
-        "previous_state",
-        F.lead("state").over(in_order).alias("next_state"),
-        (F.coalesce(F.lead(events_before).over(in_order), "_slice_events") - events_before).alias("events"),
-    )
+    """One row per stay of an entity in a state. Events without a time or a state are skipped.
 
+    Beside the entity there are ``stay_no``, counting from 1, ``state``, ``started_at``, ``last_seen_at`` (the
+    stay's own last event), ``ended_at``, ``previous_state`` and ``next_state``. Given a whole-number ``weight`` per
+    event, a stay also has the sum of its events' ``weight``. That and the use of ``stay_no`` each add a shuffle.
 
-def join_pieces(pieces: DataFrame, entity: Sequence[str]) -> DataFrame:
-    """Join the pieces of whole histories into stays, with the columns that :func:`stays` describes."""
-    is_first, is_last = F.col("piece_no") == 1, F.col("next_at").isNull()
-    laned = pieces.withColumn("_lane", F.when(~is_first & ~is_last, F.col(SLICE)))
-
-    in_order = Window.partitionBy(*entity, "_lane").orderBy(SLICE, "piece_no")
-    linked = spread_by(laned, entity, "_lane").withColumns(
-        {
-            "_continues": is_first & F.col("state").eqNullSafe(F.lag("state").over(in_order)),
-            "ended_at": F.coalesce("next_at", F.lead("started_at").over(in_order), "last_seen_at"),
-            "previous_state": F.coalesce("previous_state", F.lag("state").over(in_order)),
-            "next_state": F.coalesce("next_state", F.lead("state").over(in_order)),
-        }
-    )
-
-    # In the lane of first and last pieces this counts the entity's stays, as a last piece also counts the
-    # pieces that were left out before it. In the other lanes it merely tells the pieces apart.
-    new_stays = F.when(F.col("_continues"), 0).when(is_first, 1).otherwise(F.col("piece_no") - 1)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = linked.withColumn("_stay", F.sum(new_stays).over(so_far))
-
-    whole_stay = Window.partitionBy(*entity, "_lane", "_stay")
-    merged = counted.withColumns(
-        {
-            "ended_at": F.max("ended_at").over(whole_stay),
-            "last_seen_at": F.max("last_seen_at").over(whole_stay),
-            "next_state": F.max_by("next_state", SLICE).over(whole_stay),
-            "events": F.sum("events").over(whole_stay),
-        }
-    )
+    ``slice_by`` is a number that never falls as time advances, for instance the day. Give one if the different
+    times and states of an entity's slice are sure to fit in a row. Without it the slices are cut from the sorted
+    events, at the cost of a sample and one more shuffle.
+    """
+    slices = _sorted_slices(events, entity, time, state, slice_by, weight).withColumn("cuts", F.expr(_CUTS))
+    pieces = F.expr(_PIECES.format(weight="0L" if weight is None else _PIECE_WEIGHT))
+    # First and last pieces share the entity's null lane; the others keep to a lane of their own slice.
+    is_inner = F.col("previous_state").isNotNull() & F.col("next_state").isNotNull()
+    laned = slices.select(*entity, SLICE, F.inline(pieces)).withColumn("_lane", F.when(is_inner, F.col(SLICE)))
 
-    first_in_slice = F.max(F.when(is_first, F.col("_stay"))).over(Window.partitionBy(*entity, SLICE))
-    numbered = merged.withColumn("stay_no", first_in_slice + F.col("piece_no") - 1)
-    return numbered.where(~F.col("_continues")).select(
-        *entity, "stay_no", "state", "started_at", "last_seen_at", "ended_at", "events", "previous_state", "next_state"
-    )
+    in_lane = Window.partitionBy(*entity, "_lane").orderBy(SLICE, "piece_no")
+    found = _number_stays(_join_pieces(laned, in_lane), entity, in_lane).select(*entity, *_STAY_COLUMNS)
+    return found.drop("weight") if weight is None else found
 
 
-def stays(events: DataFrame, entity: Sequence[str], time: str, state: str, slice_by: Column | None = None) -> DataFrame:
-    """One row per stay of an entity in a state.
+def turning_points(events: DataFrame, entity: Sequence[str], time: str, state: str, slice_by: Column) -> DataFrame:
+    """The events that decide the stays: in each slice, the first of every run and the very last.
 
-    Beside the entity there are ``stay_no``, counting from 1, ``state``, ``started_at``, ``last_seen_at`` (the
-    stay's own last event), ``ended_at``, the number of ``events``, ``previous_state`` and ``next_state``.
-    Spark computes only the columns that are used; ``stay_no`` is the only one that adds a shuffle.
+    They give the same stays as all events do, but for ``last_seen_at``. That remains so whatever is added to
+    other slices, so only a slice that gets new events ever has to be read in full again.
     """
-    return join_pieces(cut_pieces(observations(events, entity, time, state, slice_by), entity), entity)
+    deciding = "filter(seen, (one, i) -> i = size(seen) - 1 OR NOT one.state <=> get(seen, i - 1).state)"
+    slices = _sorted_slices(events, entity, time, state, slice_by)
+    return slices.select(*entity, F.inline(F.expr(deciding)).alias(time, state))
 
 
 def state_durations(events: DataFrame, entity: str, time: str, state: str) -> DataFrame:
@@ -137,3 +106,54 @@ def state_durations(events: DataFrame, entity: str, time: str, state: str) -> Da
             F.sum(length).alias("total_micros"),
         )
     )
+
+
+def _sorted_slices(
+    events: DataFrame,
+    entity: Sequence[str],
+    time: str,
+    state: str,
+    slice_by: Column | None,
+    weight: Column | None = None,
+) -> DataFrame:
+    """One row per entity and slice, with its different observations in order as ``seen``."""
+    known = events.where(F.col(time).isNotNull() & F.col(state).isNotNull())
+    observation = [F.col(time).alias("at"), F.col(state).alias("state")]
+    if weight is not None:
+        known = known.groupBy(*entity, time, state).agg(F.sum(weight).alias("_weight"))
+        observation.append(F.col("_weight").alias("weight"))
+    if slice_by is None:
+        sliced = with_short_slices(known, [*entity, time, state])
+    else:
+        sliced = known.withColumn(SLICE, slice_by)
+    return sliced.groupBy(*entity, SLICE).agg(F.sort_array(F.collect_set(F.struct(*observation))).alias("seen"))
+
+
+def _join_pieces(pieces: DataFrame, in_lane: WindowSpec) -> DataFrame:
+    """Reduce the pieces of each stay to its first one, which takes over the end of its last one."""
+    so_far = in_lane.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    linked = pieces.withColumns(
+        {
+            "previous_state": F.coalesce("previous_state", F.lag("state").over(in_lane)),
+            "next_state": F.coalesce("next_state", F.lead("state").over(in_lane)),
+            "ended_at": F.coalesce("ended_at", F.lead("started_at").over(in_lane), "last_seen_at"),
+            "_weight_so_far": F.sum("weight").over(so_far),
+        }
+    )
+    opens, closes = (~F.col("state").eqNullSafe(F.col(side)) for side in ("previous_state", "next_state"))
+
+    def at_close(name: str) -> Column:
+        """With the middle pieces gone, a stay's last piece is either its first or the row after that."""
+        return F.when(closes, F.col(name)).otherwise(F.lead(name).over(in_lane))
+
+    ends = {name: at_close(name) for name in ("last_seen_at", "ended_at", "next_state")}
+    weight = F.col("weight") + at_close("_weight_so_far") - F.col("_weight_so_far")
+    return linked.where(opens | closes).withColumns({**ends, "weight": weight}).where(opens)
+
+
+def _number_stays(joined: DataFrame, entity: Sequence[str], in_lane: WindowSpec) -> DataFrame:
+    """Add ``stay_no``: counted in the null lane, where a last piece also counts the inner ones before it."""
+    so_far = in_lane.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = F.sum(F.greatest(F.col("piece_no") - 1, F.lit(1))).over(so_far)
+    offsets = joined.withColumn("_offset", F.when(F.col("_lane").isNull(), counted - F.col("piece_no")))
+    return offsets.withColumn("stay_no", F.max("_offset").over(Window.partitionBy(*entity, SLICE)) + F.col("piece_no"))

@@ -12,7 +12,7 @@ from stayreel.operators.scripts import transform_with_script
 from stayreel.operators.user_code import aggregate_by_key, expand_rows, map_histories, map_rows
 from stayreel.plans.custom.functions import RATING_SUMMARY, cut_albums, list_tags, split_title
 from stayreel.plans.movies.catalogue import finite_ratings
-from stayreel.plans.travel.locating import dated_photos, located_photos
+from stayreel.plans.travel.locating import dated_photos, located_photos, once_per_entry
 from stayreel.sources.dataset import load, photos_and_places
 
 
@@ -45,7 +45,7 @@ def custom_history_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def script_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of every visit in days, from a stand-alone script that is fed each owner's sorted photos."""
-    located = located_photos(*photos_and_places(spark, data_dir), source="url")
+    located = once_per_entry(located_photos(*photos_and_places(spark, data_dir), source="url"))
     rows = located.select("owner", "country", epoch_seconds("taken_at").alias("second"))
     columns = "owner string, country string, duration double"
     with resources.as_file(resources.files(__package__) / "visit_lengths.py") as script:

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayreel.sources.batch_tables import KeyedTable
+from stayreel.sources.dataset import DELIVERED_PHOTO
 from stayreel.streaming.jobs import IncrementalJob
 
-_COLUMNS = "photo_id string, owner string, tags string, date_taken string, place_id string, accuracy int, batch_no int"
-
 
 class CurrentPhotos(IncrementalJob):
     """One row per ``photo_id``. A later delivery replaces a photo whole, nulls included."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder, KeyedTable(spark, f"{folder}/photos", _COLUMNS, key=["photo_id"]))
+        super().__init__(folder, KeyedTable(spark, f"{folder}/photos", DELIVERED_PHOTO, key=["photo_id"]))
 
     def _update(self, rows: DataFrame, batch: int) -> None:
         # Nothing says which of a delivery's versions is the newest, so the greatest wins and a rerun agrees.

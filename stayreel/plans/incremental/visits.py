@@ -4,42 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from stayreel.operators.ordering import SLICE
-from stayreel.operators.stays import cut_pieces, join_pieces, observations
+from stayreel.operators.joins import rows_with_keys
+from stayreel.operators.stays import turning_points
 from stayreel.plans.travel.locating import located_photos
-from stayreel.plans.travel.visits import DAY_COLUMNS, as_visits, visit_stats, week_taken
+from stayreel.plans.travel.visits import DAY_COLUMNS, day_taken, find_visits, visit_stats
 from stayreel.sources.batch_tables import AppendTable, KeyedTable
 from stayreel.streaming.jobs import IncrementalJob
 
-_SIGHTINGS = f"owner string, {SLICE} bigint, at timestamp_ntz, state string, events bigint"
-_PIECES = f"""
-    owner string, {SLICE} bigint, piece_no int, state string, started_at timestamp_ntz, last_seen_at timestamp_ntz,
-    next_at timestamp_ntz, previous_state string, next_state string, events bigint
-"""
+SIGHTING = "owner string, taken_at timestamp_ntz, country string"
 
 
 class VisitLedger:
-    """What has to be remembered to revise visits: every sighting, and the runs within each owner's weeks.
+    """What has to be remembered to revise visits: every sighting, and apart from them those that decide the visits.
 
-    A batch sorts again only the weeks in which it has a photo. Its owners' other weeks take part through their
-    stored runs, and other owners not at all.
+    A batch sorts again only the days on which its owners have a new photo. Their other days take part through their
+    turning points, and other owners not at all. Both tables only grow: a turning point that a late photo has made
+    needless is still a true sighting, and so does no harm.
     """
 
     def __init__(self, places: DataFrame, folder: str):
         self.places = places
-        self.sightings = AppendTable(places.sparkSession, f"{folder}/sightings", _SIGHTINGS)
-        self.pieces = KeyedTable(places.sparkSession, f"{folder}/pieces", _PIECES, key=["owner", SLICE])
+        self.sightings = AppendTable(places.sparkSession, f"{folder}/sightings", f"{SIGHTING}, day bigint")
+        self.turning_points = AppendTable(places.sparkSession, f"{folder}/turning_points", SIGHTING)
 
     def add(self, photos: DataFrame, batch: int) -> DataFrame:
         """Record a batch, unless it is already in, and return all visits of the owners in it."""
-        located = located_photos(photos, self.places)
-        self.sightings.append(observations(located, ["owner"], "taken_at", "country", week_taken()), batch)
-
+        self.sightings.append(located_photos(photos, self.places).withColumn("day", day_taken()), batch)
         added = self.sightings.written_by(batch)
-        week = ["owner", SLICE]
-        changed_weeks = self.sightings.read().join(added.select(*week).distinct(), week, "left_semi")
-        self.pieces.upsert(cut_pieces(changed_weeks, ["owner"]), batch)
-        return as_visits(join_pieces(self.pieces.read(only=added.select("owner")), ["owner"]))
+
+        changed_days = rows_with_keys(self.sightings.read(), added.select("owner", "day"))
+        self.turning_points.append(turning_points(changed_days, ["owner"], "taken_at", "country", day_taken()), batch)
+        return find_visits(rows_with_keys(self.turning_points.read(), added.select("owner")))
 
 
 class CurrentVisitStats(IncrementalJob):

@@ -1,13 +1,13 @@
-"""Predicts a photo's country from its tags, and an owner's next country from their visits."""
+"""Predicts the country of a photo or a place from its tags, and an owner's next country from their visits."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayreel.functions.text import distinct_words
+from stayreel.functions.text import distinct_words, is_filled
 from stayreel.operators.joins import spread_join
 from stayreel.operators.ranking import top_k
 from stayreel.plans.travel.locating import known_countries
@@ -17,6 +17,10 @@ from stayreel.sources.workspace import materialize
 _CROWD_IN_VISITS = 2
 
 
+def _each_tag() -> Column:
+    return F.explode(distinct_words("tags")).alias("tag")
+
+
 def labelled_photos(photos: DataFrame, places: DataFrame) -> DataFrame:
     """The photos whose place lies in exactly one ``country``, with that country."""
     by_place = known_countries(places).groupBy("place_id")
@@ -38,12 +42,13 @@ class TagModel:
         A tag votes for each country that has ``min_share`` of its users, with the square of that share. So one tag
         that is tied to a place outvotes many that are used everywhere, and a prolific owner counts like any other.
         """
-        uses = labelled.select("owner", "country", F.explode(distinct_words("tags")).alias("tag")).distinct()
-        share = F.col("count") / (F.sum("count").over(Window.partitionBy("tag")) + 1)
-        telling = uses.groupBy("tag", "country").count().withColumn("share", share).where(F.col("share") >= min_share)
+        uses = labelled.select("owner", "country", _each_tag()).distinct()
+        users = materialize(uses.groupBy("tag", "country").agg(F.count("*").alias("users")))
+        share = F.col("users") / (F.sum("users").over(Window.partitionBy("tag")) + 1)
+        telling = users.withColumn("share", share).where(F.col("share") >= min_share)
         vote = F.struct("country", (F.col("share") ** 2).cast("decimal(8, 7)").alias("weight"))
         votes = telling.groupBy("tag").agg(F.collect_list(vote).alias("votes"))
-        commonest = labelled.groupBy("country").count().orderBy(F.desc("count"), "country").first()
+        commonest = users.groupBy("country").agg(F.sum("users").alias("n")).orderBy(F.desc("n"), "country").first()
         return cls(materialize(votes), commonest.country if commonest else None)
 
     def predict(self, photos: DataFrame) -> DataFrame:
@@ -51,13 +56,29 @@ class TagModel:
         asked = photos.select("photo_id", "tags").distinct()
         # Votes are shuffled under a short digest, since the text of the tags may be long.
         asked = materialize(asked.withColumn("digest", F.unhex(F.md5(F.to_json(F.array("photo_id", "tags"))))))
-        tags = asked.select("digest", F.explode(distinct_words("tags")).alias("tag"))
-        cast = spread_join(tags, self.votes, "tag").select("digest", F.inline("votes"))
-        scores = cast.groupBy("digest", "country").agg(F.sum("weight").alias("score"))
-        winners = top_k(scores, ["digest"], [F.desc("score"), "country"], 1)
+        winners = self.winners(asked.select("digest", _each_tag()), "digest")
         predicted = F.coalesce("country", F.lit(self.fallback)).alias("predicted_country")
         return asked.join(winners, "digest", "left").select("photo_id", "tags", predicted)
 
+    def winners(self, tags: DataFrame, key: str) -> DataFrame:
+        """Per key with a known ``tag``, the ``country`` that its tags vote for most, and that ``score``."""
+        cast = spread_join(tags, self.votes, "tag").select(key, F.inline("votes"))
+        scores = cast.groupBy(key, "country").agg(F.sum("weight").alias("score"))
+        return top_k(scores, [key], [F.desc("score"), "country"], 1).drop("rank")
+
+
+def missing_place_countries(photos: DataFrame, places: DataFrame, min_score: float = 0.5) -> DataFrame:
+    """A ``predicted_country`` for photographed places that have none in the gazetteer, from all tags used there.
+
+    One tag that is used in a single country gives a ``score`` of nearly 1. Below ``min_score`` nothing is proposed.
+    """
+    model = TagModel.fit(labelled_photos(photos, places))
+    tagged = photos.where(is_filled("place_id")).select("place_id", "tags")
+    unlisted = spread_join(tagged, known_countries(places), "place_id", "left_anti")
+    winners = model.winners(unlisted.select("place_id", _each_tag()).distinct(), "place_id")
+    proposed = winners.select("place_id", F.col("country").alias("predicted_country"), F.col("score").cast("double"))
+    return proposed.where(F.col("score") >= min_score)
+
 
 def next_countries(visits: DataFrame, travellers: DataFrame) -> DataFrame:
     """For each ``owner`` and ``current_country`` in ``travellers``, the likeliest other country to go to next.

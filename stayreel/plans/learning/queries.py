@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayreel.operators.joins import spread_join
-from stayreel.plans.learning.countries import TagModel, backtest_next_countries, labelled_photos
+from stayreel.operators.joins import rows_with_keys, spread_join
+from stayreel.plans.learning import countries
 from stayreel.plans.learning.genres import suggest_genres
 from stayreel.plans.learning.ratings import RatingModel, on_scale
 from stayreel.plans.learning.recommendations import recommend
@@ -15,6 +15,7 @@ from stayreel.plans.learning.themes import country_themes
 from stayreel.plans.travel.locating import located_photos
 from stayreel.plans.travel.visits import find_visits
 from stayreel.sources.dataset import load, movies_and_ratings, photos_and_places
+from stayreel.sources.workspace import materialize
 
 
 def _is_latest_delivery(table: DataFrame) -> Column:
@@ -47,15 +48,21 @@ def taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_photo_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the country of the latest delivery's photos from their tags. No version of them is learned from."""
     photos, places = photos_and_places(spark, data_dir)
-    latest_ids = photos.where(_is_latest_delivery(photos)).select("photo_id").distinct()
+    latest_ids = materialize(photos.where(_is_latest_delivery(photos)).select("photo_id").distinct())
     tagged = photos.where(F.trim("tags") != "").select("photo_id", "owner", "tags", "place_id")
-    model = TagModel.fit(labelled_photos(spread_join(tagged, latest_ids, "photo_id", "left_anti"), places))
-    return model.predict(spread_join(tagged, latest_ids, "photo_id", "left_semi"))
+    earlier = spread_join(tagged, latest_ids, "photo_id", "left_anti")
+    model = countries.TagModel.fit(countries.labelled_photos(earlier, places))
+    return model.predict(rows_with_keys(tagged, latest_ids))
+
+
+def predict_place_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a country for the places that the gazetteer lacks, from the tags of the photos taken there."""
+    return countries.missing_place_countries(*photos_and_places(spark, data_dir))
 
 
 def predict_next_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each well-travelled owner's last visit from the visits before it."""
-    return backtest_next_countries(find_visits(located_photos(*photos_and_places(spark, data_dir))))
+    return countries.backtest_next_countries(find_visits(located_photos(*photos_and_places(spark, data_dir))))
 
 
 def tag_topics(spark: SparkSession, data_dir: str) -> DataFrame:

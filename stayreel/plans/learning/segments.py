@@ -3,36 +3,55 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from stayreel.functions.lists import ordered_list
 from stayreel.operators.joins import spread_join
-from stayreel.plans.movies.catalogue import genre_list, movie_genres
+from stayreel.operators.ordering import SortedRows
+from stayreel.plans.movies.catalogue import movie_genres
 from stayreel.sources.workspace import materialize
 
-# The commonest genres get a dimension each and any others share one, which bounds the size of the model.
-_NAMED_GENRES = 90
-
 
 def taste_profiles(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Per user who rated a movie with a genre: the number of such ``movies`` and each genre's share in them."""
-    counts = movie_genres(movies).groupBy("genre").count()
-    named = F.lit([row.genre for row in counts.orderBy(F.desc("count"), "genre").take(_NAMED_GENRES)])
-    dimensions = F.transform(genre_list(), lambda genre: F.array_position(named.cast("array<string>"), genre))
-    placed = materialize(movies.select("movie_id", dimensions.alias("dimensions")).where(F.size("dimensions") > 0))
-    size = (placed.agg(F.max(F.array_max("dimensions"))).first()[0] or 0) + 1
+    """Per user who rated a movie with a genre: the number of such ``movies`` and each genre's share in them.
+
+    The ``profile`` is a sparse vector with one dimension per genre, so a long tail of rare genres costs nothing.
+    """
+    genres = movie_genres(movies)
+    numbered = SortedRows(genres.select("genre").distinct(), ["genre"]).numbered("genre_no")
+    dimensions = F.collect_list(F.col("genre_no") - 1).alias("dimensions")
+    placed = materialize(spread_join(genres, numbered, "genre").groupBy("movie_id").agg(dimensions))
 
     rated = spread_join(ratings.select("user_id", "movie_id").distinct(), placed, "movie_id")
     entries = rated.select("user_id", F.posexplode("dimensions").alias("nth", "dimension"))
-    shares = F.expr(f"array({', '.join(f'count_if(dimension = {d}) / count(*)' for d in range(size))})")
-    return entries.groupBy("user_id").agg(F.count_if(F.col("nth") == 0).alias("movies"), shares.alias("profile"))
+    # A movie is counted under the first of its genres only.
+    counts = entries.groupBy("user_id", "dimension").agg(
+        F.count("*").alias("n"), F.count_if(F.col("nth") == 0).alias("movies")
+    )
+    users = counts.groupBy("user_id").agg(
+        F.sum("movies").alias("movies"),
+        F.sum("n").alias("total"),
+        ordered_list(F.struct("dimension", "n"), ["dimension"]).alias("counts"),
+    )
+    shares = F.transform("counts.n", lambda n: n / F.col("total"))
+    profile = _sparse_vector(numbered.count(), F.col("counts.dimension"), shares)
+    return users.select("user_id", "movies", profile.alias("profile"))
 
 
 def segment_users(profiles: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
     """Give every profile a ``segment`` from 0 by k-means."""
-    points = materialize(profiles).withColumn("features", array_to_vector(F.col("profile")))
+    points = materialize(profiles)
     if points.isEmpty():
         return points.select("user_id", "movies", F.lit(0).alias("segment"))
-    model = KMeans(k=segments, seed=seed, maxIter=60, tol=1e-3, predictionCol="segment").fit(points)
-    return model.transform(points).select("user_id", "movies", "segment")
+    k_means = KMeans(featuresCol="profile", predictionCol="segment", k=segments, seed=seed, maxIter=60, tol=1e-3)
+    return k_means.fit(points).transform(points).select("user_id", "movies", "segment")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds a sparse vector, but it reads one from JSON, which needs no Python."""
+    stored = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    record = F.to_json(F.struct(stored.alias("vector")))
+    return F.from_json(record, StructType([StructField("vector", VectorUDT())]))["vector"]

@@ -12,7 +12,7 @@ from stayreel.operators.ordering import SortedRows, sorted_lists
 from stayreel.operators.ranking import top_k
 from stayreel.operators.similar_sets import similar_sets
 from stayreel.operators.top_partners import top_partners
-from stayreel.plans.movies.catalogue import finite_ratings, genre_list, movie_genres
+from stayreel.plans.movies.catalogue import mean_rating, movie_genres, user_genre_totals
 from stayreel.plans.movies.genres import mean_ratings
 from stayreel.sources.workspace import materialize
 
@@ -55,10 +55,7 @@ def votes_by_person(ratings: DataFrame, same_person: DataFrame) -> DataFrame:
 
 def favourite_genres(movies: DataFrame, ratings: DataFrame, k: int = 3) -> DataFrame:
     """Each user's ``k`` most-rated genres, with the user's own mean rating beside everyone's."""
-    given = finite_ratings(ratings).select("user_id", "movie_id", "rating")
-    with_genres = spread_join(given, movies.select("movie_id", genre_list().alias("genres")), "movie_id")
-    per_genre = with_genres.withColumn("genre", F.explode("genres")).groupBy("user_id", "genre")
-    tastes = per_genre.agg(F.count("*").alias("n"), F.avg("rating").alias("avg_rating"))
+    tastes = user_genre_totals(movies, ratings).select("user_id", "genre", "n", mean_rating())
     favourites = top_k(tastes, ["user_id"], [F.desc("n"), F.desc("avg_rating"), "genre"], k)
 
     everyone = materialize(mean_ratings(movie_genres(movies), ratings).toDF("genre", "genre_avg_rating"))
@@ -66,6 +63,20 @@ def favourite_genres(movies: DataFrame, ratings: DataFrame, k: int = 3) -> DataF
     return compared.select("user_id", "rank", "genre", "n", "avg_rating", "genre_avg_rating")
 
 
+def genre_mean_errors(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Each genre's mean rating with its standard error, which tells whether two genres really differ.
+
+    One user's ratings are alike, so the error is clustered by user: it is that of a sample of ``raters``, not of
+    independent ratings. It is null for a genre with a single rater.
+    """
+    tastes = materialize(user_genre_totals(movies, ratings).drop("user_id"))
+    means = materialize(tastes.groupBy("genre").agg((F.sum("total") / F.sum("n")).alias("avg_rating")))
+    raters, excess = F.count("*"), F.col("total") - F.col("n") * F.col("avg_rating")
+    error = F.sqrt(F.try_divide(raters, raters - 1) * F.sum(excess * excess)) / F.sum("n")
+    genres = spread_join(tastes, means, "genre").groupBy("genre", "avg_rating")
+    return genres.agg(error.alias("standard_error"), F.sum("n").alias("ratings"), raters.alias("raters"))
+
+
 def history_pages(ratings: DataFrame, page_size: int = 100) -> DataFrame:
     """Each user's ratings in time order, as numbered pages of at most ``page_size`` entries.
 

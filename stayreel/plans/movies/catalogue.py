@@ -1,7 +1,7 @@
 """The building blocks of the movie jobs.
 
-Ratings are always totalled per movie before they meet the catalogue. The totals fold on the map side, so a movie
-that everyone rates costs one row per task, and no rating is multiplied by its movie's genres.
+Unless a report is per user, ratings are totalled per movie before they meet the catalogue. The totals fold on the
+map side, so a movie that everyone rates costs one row per task, and no rating is multiplied by its movie's genres.
 """
 
 from __future__ import annotations
@@ -45,6 +45,17 @@ def genre_totals(genres: DataFrame, ratings: DataFrame, *by: str) -> DataFrame:
     return joined.groupBy("genre", *by).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
 
 
+def user_genre_totals(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per user and genre, the number ``n`` and the ``total`` of the finite ratings.
+
+    A rating is joined to its movie's list of genres, so it is multiplied only on its way into the totals.
+    """
+    given = finite_ratings(ratings).select("user_id", "movie_id", "rating")
+    with_genres = spread_join(given, movies.select("movie_id", genre_list().alias("genres")), "movie_id")
+    per_genre = with_genres.withColumn("genre", F.explode("genres")).groupBy("user_id", "genre")
+    return per_genre.agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+
+
 def mean_rating() -> Column:
     """``avg_rating`` from a ``total`` and its ``n``."""
     return (F.col("total") / F.col("n")).alias("avg_rating")

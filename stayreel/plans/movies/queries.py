@@ -47,6 +47,11 @@ def genre_top_movies_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
     return genres.most_rated(catalogue, votes).withColumnRenamed("n", "people")
 
 
+def genre_avg_with_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean rating of each genre with a standard error that allows for users who rate many movies alike."""
+    return audiences.genre_mean_errors(*movies_and_ratings(spark, data_dir))
+
+
 def genre_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, mean rating and five most-rated movies of every genre in the catalogue."""
     return genres.scorecards(*_genres_and_ratings(spark, data_dir))

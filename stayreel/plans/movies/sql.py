@@ -38,6 +38,16 @@ FROM pieces JOIN counts USING (movie_id) QUALIFY rank <= 5"""
 GENRE_TOP_MOVIES_NESTED = f"""
 SELECT genre, list(struct_pack(title, n) ORDER BY rank) AS top_movies FROM ({GENRE_TOP_MOVIES}) GROUP BY genre"""
 
+GENRE_AVG_WITH_ERRORS = f"""
+WITH {GENRES}, centred AS (
+    SELECT *, avg(rating) OVER (PARTITION BY genre) AS avg_rating FROM genre_ratings WHERE isfinite(rating)
+), raters AS (
+    SELECT genre, avg_rating, user_id, count(*) AS n, sum(rating - avg_rating) AS excess FROM centred GROUP BY ALL
+)
+SELECT genre, avg_rating, sqrt(count(*) / nullif(count(*) - 1, 0) * sum(excess ** 2)) / sum(n) AS standard_error,
+    sum(n)::BIGINT AS ratings, count(*) AS raters
+FROM raters GROUP BY genre, avg_rating"""
+
 GENRE_SCORECARD = f"""
 WITH {GENRES}, sizes AS (SELECT genre, count(*) AS movies FROM movie_genres GROUP BY genre),
 means AS (
@@ -79,6 +89,9 @@ SELECT movie_id, title, count(*) AS ratings, count(DISTINCT user_id) AS raters,
     avg(rating) FILTER (isfinite(rating)) AS avg_rating
 FROM movies JOIN ratings USING (movie_id) GROUP BY ALL"""
 
+# What the debiased scores are solved from.
+FINITE_RATINGS = "SELECT user_id, movie_id, rating FROM ratings WHERE isfinite(rating)"
+
 SIMILAR_MOVIES = """
 WITH audiences AS (
     SELECT *, count(*) OVER (PARTITION BY movie_id) AS size FROM (SELECT DISTINCT movie_id, user_id FROM ratings)
@@ -92,6 +105,13 @@ SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DE
     other_movie_id, shared_raters, similarity
 FROM pairs QUALIFY rank <= 5"""
 
+# All pairs that qualify. The query may miss a few of them.
+EXACT_SIMILAR_RATERS = """
+WITH sets AS (SELECT user_id, list(DISTINCT movie_id) AS movies FROM ratings GROUP BY ALL HAVING len(movies) >= 10)
+SELECT a.user_id AS user_a, b.user_id AS user_b, len(list_intersect(a.movies, b.movies)) AS shared_movies,
+    shared_movies / (len(a.movies) + len(b.movies) - shared_movies) AS similarity
+FROM sets AS a JOIN sets AS b ON a.user_id < b.user_id WHERE similarity >= 0.7"""
+
 USER_FAVOURITE_GENRES = f"""
 WITH {GENRES}, finite AS (SELECT * FROM genre_ratings WHERE isfinite(rating))
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, avg_rating DESC, genre) AS rank,

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stayreel.functions.geography import is_position
 from stayreel.functions.text import is_filled
-from stayreel.functions.times import DAY, period_number
 from stayreel.operators.graphs import page_rank
 from stayreel.operators.joins import spread_join
 from stayreel.operators.proximity import proximity_clusters
@@ -19,7 +18,7 @@ from stayreel.sources.workspace import materialize
 def central_places(photos: DataFrame) -> DataFrame:
     """The PageRank ``score`` of every photographed place, in the gazetteer or not, over the owners' moves."""
     placed = dated_photos(photos.where(is_filled("place_id")))
-    halts = stays(placed, ["owner"], "taken_at", "place_id", period_number("taken_at", DAY))
+    halts = stays(placed, ["owner"], "taken_at", "place_id")
     # An owner's last halt has no target, but keeps a place that nobody left among the nodes.
     departures = materialize(halts.groupBy("state", "next_state").count().toDF("source", "target", "weight"))
     nodes = departures.select(F.col("source").alias("node")).distinct()

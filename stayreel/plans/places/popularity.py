@@ -22,7 +22,7 @@ def top_places(photos: DataFrame, places: DataFrame, k: int = 5, tags: int = 5)
     """
     owned = photos.where(is_filled("owner")).select("place_id", "owner", "tags")
     owners = F.count_distinct("owner").alias("owners")
-    entrants = owned.groupBy("place_id").agg(owners).join(known_countries(places).distinct(), "place_id")
+    entrants = owned.groupBy("place_id").agg(owners).join(known_countries(places).drop("entries"), "place_id")
     winners = materialize(top_k(entrants, ["country"], [F.desc("owners"), "place_id"], k))
 
     their_photos = spread_join(owned, winners, "place_id", "left_semi")

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayreel.plans.places import networks, popularity
+from stayreel.operators.joins import spread_join
+from stayreel.plans.places import networks, popularity, repairs
+from stayreel.plans.travel.locating import dated_photos
+from stayreel.plans.travel.visits import find_visits, visit_stats
 from stayreel.sources.dataset import load, photos_and_places
 
 
@@ -31,3 +34,10 @@ def place_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def destination_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearby well-visited places merged into destinations, with their visitors."""
     return networks.destinations(*photos_and_places(spark, data_dir))
+
+
+def canonical_country_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visit statistics with one spelling per country, so that a change of spelling no longer ends a visit."""
+    photos, places = photos_and_places(spark, data_dir)
+    located = spread_join(dated_photos(photos), repairs.canonical_countries(places), "place_id")
+    return visit_stats(find_visits(located)).drop("first_visit_at")

@@ -1,6 +1,16 @@
 """What the place queries return, in DuckDB SQL over the dataset's tables."""
 
-from stayreel.plans.shared_sql import NAME_COUNTRY, TAG_LIST, VALID_POSITION, kilometres
+from stayreel.plans.shared_sql import (
+    DATED,
+    NAME_COUNTRY,
+    TAG_LIST,
+    URL_COUNTRY,
+    VALID_POSITION,
+    kilometres,
+    located,
+    visit_stats,
+    visits,
+)
 
 TOP_PLACES_WITH_TAGS = f"""
 WITH kept AS (
@@ -44,3 +54,27 @@ points AS (
 SELECT members.*, crowds.visitors FROM members JOIN (
     SELECT destination_id, count(DISTINCT owner) AS visitors FROM members JOIN visitors USING (place_id) GROUP BY ALL
 ) AS crowds USING (destination_id)"""
+
+# The true counts that the estimate is measured against.
+EXACT_TAG_USES = f"""
+SELECT tag, count(*) AS uses FROM (SELECT unnest(list_distinct({TAG_LIST})) AS tag FROM photos) GROUP BY tag"""
+
+# What the place ranks are solved from.
+PLACE_TRAILS = f"""
+WITH {DATED} SELECT list(place_id ORDER BY taken_at, place_id) FROM dated WHERE place_id <> '' GROUP BY owner"""
+
+CANONICAL_COUNTRY_VISITS = f"""
+WITH spelled AS (
+    SELECT place_id, nullif(trim(replace({NAME_COUNTRY}, chr(160), ' '), ' '), '') AS name,
+        nullif(trim(try(url_decode({URL_COUNTRY})), ' '), '') AS url
+    FROM places
+), canonical AS (
+    SELECT place_id, coalesce(
+        (SELECT url FROM spelled WHERE lower(name) = lower(this.name) AND url IS NOT NULL
+         GROUP BY url ORDER BY count(*) DESC, url LIMIT 1),
+        (SELECT min(name) FROM spelled WHERE lower(name) = lower(this.name)),
+        url
+    ) AS spelling
+    FROM spelled AS this
+), {located(places="canonical", country="spelling")}, {visits()}, {visit_stats()}
+SELECT * EXCLUDE (first_visit) FROM stats"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayreel.functions.times import WEEK, parse_time_sql
+from stayreel.functions.times import parse_time_sql
 from stayreel.operators.ordering import sort_evenly
 from stayreel.plans.travel.locating import place_lookup
 from stayreel.plans.travel.visits import report_lines, visit_stats
@@ -22,36 +22,38 @@ _FIRST_VISITS_VIEW = "SELECT owner, country, min(taken_epoch) AS first_epoch FRO
 
 _LOCATED_PHOTOS_VIEW = """
     SELECT photo.owner, place.country, taken_at
-    FROM {photos} AS photo JOIN {lookup} AS place USING (place_id)
+    FROM {photos} AS photo JOIN (SELECT DISTINCT * FROM {lookup}) AS place USING (place_id)
     LATERAL VIEW explode(array({taken_at})) AS taken_at
     WHERE place_id != '' AND photo.owner != '' AND place.country != '' AND taken_at IS NOT NULL
 """
 
-# A stored view has to be SQL text, so this restates what the stays operator does: runs are found week by week,
-# and only each week's first and last run (lane null) are brought together with the owner's other weeks.
+# A stored view has to be SQL text, so this restates what the stays operator does: runs are found day by day, and
+# only each day's first and last run (lane null) are brought together with the owner's other days.
 _VISIT_DURATIONS_VIEW = """
-    WITH sightings AS (
-        SELECT DISTINCT owner, country, taken_at, floor(unix_timestamp(taken_at) / {week}) AS week FROM {located}
-    ), compared AS (
-        SELECT *, lag(country) OVER in_week AS previous, max(taken_at) OVER (PARTITION BY owner, week) AS last_at
-        FROM sightings WINDOW in_week AS (PARTITION BY owner, week ORDER BY taken_at, country)
+    WITH days AS (
+        SELECT owner, date(taken_at) AS day, sort_array(collect_set(struct(taken_at, country))) AS seen
+        FROM {located} GROUP BY owner, day
+    ), runs AS (
+        SELECT owner, day, element_at(seen, -1).taken_at AS last_at,
+            filter(seen, (photo, i) -> NOT photo.country <=> get(seen, i - 1).country) AS starts
+        FROM days
     ), pieces AS (
-        SELECT *, lead(taken_at) OVER (PARTITION BY owner, week ORDER BY taken_at, country) AS next_at
-        FROM compared WHERE previous IS DISTINCT FROM country
-    ), lanes AS (
-        SELECT *, if(previous IS NULL OR next_at IS NULL, NULL, week) AS lane FROM pieces
+        SELECT owner, last_at, inline(transform(starts, (photo, i) -> struct(
+            photo.country, photo.taken_at AS started_at, get(starts, i + 1).taken_at AS next_at, i = 0 AS is_first,
+            if(i BETWEEN 1 AND size(starts) - 2, day, NULL) AS lane
+        )))
+        FROM runs
     ), linked AS (
-        SELECT owner, lane, country, taken_at, next_at, max(last_at) OVER (PARTITION BY owner, lane) AS last_at,
-            coalesce(previous, lag(country) OVER (PARTITION BY owner, lane ORDER BY taken_at, country)) AS previous
-        FROM lanes
-    ), counted AS (
-        SELECT *, count_if(previous IS DISTINCT FROM country) OVER in_lane AS visit,
-            coalesce(next_at, lead(taken_at) OVER in_lane, last_at) AS until
-        FROM linked WINDOW in_lane AS (PARTITION BY owner, lane ORDER BY taken_at, country)
+        SELECT owner, lane, country, started_at, coalesce(next_at, lead(started_at) OVER in_lane, last_at) AS until,
+            NOT (is_first AND country <=> lag(country) OVER in_lane) AS opens,
+            NOT (next_at IS NULL AND country <=> lead(country) OVER in_lane) AS closes
+        FROM pieces WINDOW in_lane AS (PARTITION BY owner, lane ORDER BY started_at, country)
+    ), joined AS (
+        SELECT *, if(closes, until, lead(until) OVER in_lane) AS ended_at
+        FROM linked WHERE opens OR closes WINDOW in_lane AS (PARTITION BY owner, lane ORDER BY started_at, country)
     )
-    SELECT owner, country, min(taken_at) AS started_at, max(until) AS ended_at,
-        unix_timestamp(max(until)) - unix_timestamp(min(taken_at)) AS seconds
-    FROM counted GROUP BY owner, lane, visit, country
+    SELECT owner, country, started_at, ended_at, unix_timestamp(ended_at) - unix_timestamp(started_at) AS seconds
+    FROM joined WHERE opens
 """
 
 
@@ -82,7 +84,7 @@ def publish_visit_report(database: Database, photo_folder: str, places: DataFram
         "taken_at": parse_time_sql("photo.date_taken"),
     }
     located = database.define_view("located_photos", _LOCATED_PHOTOS_VIEW.format(**names))
-    durations = database.define_view("visit_durations", _VISIT_DURATIONS_VIEW.format(located=located, week=WEEK))
+    durations = database.define_view("visit_durations", _VISIT_DURATIONS_VIEW.format(located=located))
 
     database.declare_table("results", "answer string")
     return database.overwrite("results", report_lines(visit_stats(database.spark.table(durations))))

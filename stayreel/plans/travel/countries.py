@@ -40,6 +40,20 @@ def stay_quantiles(visits: DataFrame, percents: tuple[int, ...] = (50, 90, 99),
     return visits.groupBy("country").agg(F.count("*").alias("visits"), *named)
 
 
+def survival_curves(visits: DataFrame) -> DataFrame:
+    """Per country and length in whole ``days``, the estimated share of visits that last longer (Kaplan-Meier).
+
+    An owner's last visit ends where their photos end and not when they left, so a plain mean understates the
+    stays. Here such a visit counts as ``at_risk`` for as long as it was seen, but never among the ``departures``.
+    """
+    lengths = visits.groupBy("country", F.floor(F.col("seconds") / DAY).alias("days"))
+    counted = lengths.agg(F.count("*").alias("visits"), F.count("next_country").alias("departures"))
+    country = Window.partitionBy("country")
+    exposed = counted.withColumn("at_risk", F.sum("visits").over(country.orderBy(F.desc("days"))))
+    still_there = F.product(1 - F.col("departures") / F.col("at_risk")).over(country.orderBy("days"))
+    return exposed.select("country", "days", "at_risk", "departures", still_there.alias("still_there"))
+
+
 def flows(visits: DataFrame) -> DataFrame:
     """Per origin and destination: the moves, the owners who made one, and their share of all that leave."""
     moves = visits.where(F.col("next_country").isNotNull())

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayreel.operators.ordering import SortedRows, sort_evenly
+from stayreel.plans.travel.locating import once_per_entry
 from stayreel.sources.sinks import write_table
 
 
 def export_by_date(located: DataFrame, output: str) -> DataFrame:
     """Write files that, read in name order, give all photos by time, owner and country, numbered by ``seq``."""
     order = ["taken_at", "owner", "country"]
-    return write_table(SortedRows(located, order).numbered("seq").select("seq", *order), output)
+    return write_table(SortedRows(once_per_entry(located), order).numbered("seq").select("seq", *order), output)
 
 
 def export_by_owner(located: DataFrame, output: str) -> DataFrame:
@@ -20,7 +21,7 @@ def export_by_owner(located: DataFrame, output: str) -> DataFrame:
 
     An owner's rows are successive; a history too long for one file goes on in the next. Returns the index.
     """
-    stored = write_table(sort_evenly(located, ["owner", "taken_at", "country"]), f"{output}/photos")
+    stored = write_table(sort_evenly(once_per_entry(located), ["owner", "taken_at", "country"]), f"{output}/photos")
     first, last = F.min(F.struct("taken_at", "country")), F.max(F.struct("taken_at", "country"))
     index = stored.groupBy("owner").agg(
         F.count("*").alias("photos"),

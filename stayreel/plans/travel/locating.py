@@ -26,8 +26,9 @@ def place_lookup(places: DataFrame, source: str = "name") -> DataFrame:
 
 
 def known_countries(places: DataFrame, source: str = "name") -> DataFrame:
-    """The rows of :func:`place_lookup` that name a country."""
-    return place_lookup(places, source).where(is_filled("country"))
+    """Each ``place_id`` once for each ``country`` that it lies in, with the gazetteer ``entries`` that say so."""
+    named = place_lookup(places, source).where(is_filled("country"))
+    return named.groupBy("place_id", "country").agg(F.count("*").alias("entries"))
 
 
 def with_time(photos: DataFrame, *columns: str) -> DataFrame:
@@ -44,10 +45,16 @@ def dated_photos(photos: DataFrame, *more_columns: str) -> DataFrame:
 def located_photos(photos: DataFrame, places: DataFrame, *more_columns: str, source: str = "name") -> DataFrame:
     """``owner``, ``taken_at`` and ``country`` of the photos that have all three.
 
-    A photo counts once for each gazetteer row of its place. Photos that are left out never split a visit.
+    A photo comes once for each country of its place. Repeats in the gazetteer don't multiply it; they are counted
+    in ``entries``. Photos that are left out never split a visit.
     """
     located = spread_join(dated_photos(photos, *more_columns), known_countries(places, source), "place_id")
-    return located.select(*more_columns, "owner", "taken_at", "country")
+    return located.select(*more_columns, "owner", "taken_at", "country", "entries")
+
+
+def once_per_entry(located: DataFrame) -> DataFrame:
+    """Located photos as a plain join gives them: once for each gazetteer row of their place."""
+    return located.withColumn("entries", F.explode(F.sequence(F.lit(1), "entries"))).drop("entries")
 
 
 def locate_unplaced(photos: DataFrame, places: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stayreel.functions.geography import great_circle_km, is_position
 from stayreel.functions.lists import ordered_list
-from stayreel.functions.times import DAY, WEEK, period_number, seconds_between
+from stayreel.functions.times import WEEK, period_number, seconds_between
 from stayreel.operators.joins import spread_join
 from stayreel.operators.ordering import running_sum
 from stayreel.operators.stays import stays
@@ -59,7 +59,7 @@ def impossible_jumps(photos: DataFrame, places: DataFrame, min_km: float = 100,
     position = F.struct("place_id", "latitude", "longitude").alias("position")
     placed = spread_join(dated_photos(photos), places.where(is_position()).select("place_id", position), "place_id")
     # Only the last photo at one position and the first at the next can be a jump.
-    halts = stays(placed, ["owner"], "taken_at", "position", period_number("taken_at", DAY))
+    halts = stays(placed, ["owner"], "taken_at", "position")
     moves = halts.select(
         "owner",
         F.col("last_seen_at").alias("from_at"),

@@ -79,7 +79,7 @@ def first_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def visit_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every single visit with its number, start, end, length and photos."""
     columns = "owner", "visit_no", "country", "started_at", "ended_at", "seconds", "photos"
-    return _visits(spark, data_dir).select(*columns)
+    return visits.find_visits(_located(spark, data_dir), count_photos=True).select(*columns)
 
 
 def visit_summary_nested(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +97,11 @@ def country_stay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return countries.stay_summary(_visits(spark, data_dir))
 
 
+def stay_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, the share of visits that outlast each number of days, allowing for those that haven't ended."""
+    return countries.survival_curves(_visits(spark, data_dir))
+
+
 def country_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves from each country to each other."""
     return countries.flows(_visits(spark, data_dir))

@@ -91,6 +91,15 @@ SELECT country, count(*) AS visits, count(DISTINCT owner) AS visitors,
     avg(seconds) / 86400 AS avg_days, median(seconds::DOUBLE) / 86400 AS median_days
 FROM (SELECT *, count(*) OVER (PARTITION BY owner, country) AS own_visits FROM visits) GROUP BY country"""
 
+STAY_SURVIVAL_CURVES = f"""
+WITH {VISITS}, lengths AS (
+    SELECT country, seconds // 86400 AS days, visit_no < max(visit_no) OVER (PARTITION BY owner) AS departed,
+        count(*) OVER (PARTITION BY country ORDER BY seconds // 86400 DESC) AS at_risk
+    FROM visits
+)
+SELECT *, product(1 - departures / at_risk) OVER (PARTITION BY country ORDER BY days) AS still_there
+FROM (SELECT country, days, at_risk, count(*) FILTER (departed) AS departures FROM lengths GROUP BY ALL)"""
+
 COUNTRY_FLOWS = f"""
 WITH {located()}, steps AS (
     SELECT owner, lag(country) OVER (PARTITION BY owner ORDER BY taken_at, country) AS from_country,
@@ -119,6 +128,14 @@ WITH {VISITS}, months AS (
 SELECT country, month_start, count(DISTINCT owner) AS owners, sum(length)::BIGINT AS seconds
 FROM pieces WHERE length > 0 GROUP BY ALL"""
 
+# The true figures that the two estimates are measured against.
+EXACT_COUNTRY_VISITORS = f"""
+WITH {located()}
+SELECT country, taken_year, count(DISTINCT owner) AS visitors
+FROM (SELECT country, unnest([year(taken_at), 0]) AS taken_year, owner FROM located) GROUP BY ALL"""
+
+SORTED_STAY_LENGTHS = f"WITH {VISITS} SELECT country, list(seconds ORDER BY seconds) FROM visits GROUP BY country"
+
 FREQUENT_COUNTRY_SETS = f"""
 WITH RECURSIVE {located()}, been AS (SELECT DISTINCT owner, country FROM located),
 everyone AS (SELECT count(DISTINCT owner) AS n FROM been),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stayreel.functions.lists import ordered_list
 from stayreel.functions.text import is_filled
-from stayreel.functions.times import WEEK, epoch_seconds, parse_time, period_number, rounded_days, seconds_between
+from stayreel.functions.times import DAY, epoch_seconds, parse_time, period_number, rounded_days, seconds_between
 from stayreel.operators.joins import spread_join
 from stayreel.operators.stays import stays
 from stayreel.plans.travel.locating import known_countries, place_lookup, with_time
@@ -22,27 +22,30 @@ from stayreel.plans.travel.locating import known_countries, place_lookup, with_t
 DAY_COLUMNS = ("max_days", "min_days", "avg_days", "total_days")
 STAT_COLUMNS = ("country", "visits", *DAY_COLUMNS)
 
+_VISIT_NAMES = {
+    "stay_no": "visit_no",
+    "state": "country",
+    "weight": "photos",
+    "previous_state": "previous_country",
+    "next_state": "next_country",
+}
 
-def week_taken() -> Column:
-    """The slice of a history. Times are whole seconds, so a week holds at most 604,800 instants of an owner."""
-    return period_number("taken_at", WEEK)
 
+def day_taken() -> Column:
+    """The slice of a history. Times are whole seconds, so an owner's day holds at most 86,400 per country."""
+    return period_number("taken_at", DAY)
 
-def as_visits(country_stays: DataFrame) -> DataFrame:
-    """Stays in countries under the names that the travel jobs use, with their length in ``seconds``."""
-    names = {
-        "stay_no": "visit_no",
-        "state": "country",
-        "events": "photos",
-        "previous_state": "previous_country",
-        "next_state": "next_country",
-    }
-    return country_stays.withColumnsRenamed(names).withColumn("seconds", seconds_between("started_at", "ended_at"))
 
+def find_visits(located: DataFrame, keys: Sequence[str] = ("owner",), *, count_photos: bool = False) -> DataFrame:
+    """One row per visit in the located photos of each key.
 
-def find_visits(located: DataFrame, keys: Sequence[str] = ("owner",)) -> DataFrame:
-    """One row per visit in the located photos of each key."""
-    return as_visits(stays(located, keys, "taken_at", "country", week_taken()))
+    A visit has a ``visit_no``, a ``country``, the times ``started_at``, ``last_seen_at`` and ``ended_at``, its length
+    in ``seconds``, a ``previous_country`` and a ``next_country``. With ``count_photos`` it also has ``photos``, in
+    which a photo counts once for each of its gazetteer entries.
+    """
+    weight = F.col("entries") if count_photos else None
+    visits = stays(located, keys, "taken_at", "country", day_taken(), weight).withColumnsRenamed(_VISIT_NAMES)
+    return visits.withColumn("seconds", seconds_between("started_at", "ended_at"))
 
 
 def without_blips(visits: DataFrame, min_seconds: int = 3_600) -> DataFrame:
@@ -53,7 +56,7 @@ def without_blips(visits: DataFrame, min_seconds: int = 3_600) -> DataFrame:
     """
     is_blip = (F.col("previous_country") == F.col("next_country")) & (F.col("seconds") < min_seconds)
     ends = F.explode(F.array("started_at", "last_seen_at")).alias("taken_at")
-    return find_visits(visits.where(~is_blip.eqNullSafe(True)).select("owner", "country", ends)).drop("photos")
+    return find_visits(visits.where(~is_blip.eqNullSafe(True)).select("owner", "country", ends))
 
 
 def visit_totals(visits: DataFrame) -> DataFrame:

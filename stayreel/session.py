@@ -39,6 +39,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if nothing is to be broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def tasks_for(rows: DataFrame) -> int:
     """A number of tasks for a shuffle that Spark must not coalesce: the session's, or one per core for few rows."""
     spark = rows.sparkSession

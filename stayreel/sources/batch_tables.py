@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from stayreel.operators.joins import spread_join
+from stayreel.operators.joins import rows_with_keys
 from stayreel.sources import files
 
 _MARKER = "_FINISHED"
@@ -133,7 +133,7 @@ class KeyedTable(BatchTable):
         live = self._live(before)
         rows = self._scan(live)
         if only is not None:
-            rows = spread_join(rows, only.distinct(), only.columns, "left_semi")
+            rows = rows_with_keys(rows, only)
         return (self._latest(rows) if len(live) > 1 else rows).select(*self.schema.names)
 
     def _latest(self, rows: DataFrame) -> DataFrame:

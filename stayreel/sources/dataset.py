@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayreel.sources.catalog import Database
 
+DELIVERED_PHOTO = (
+    "photo_id string, owner string, tags string, date_taken string, place_id string, accuracy int, batch_no int"
+)
+DELIVERED_RATING = "user_id bigint, movie_id bigint, rating double, rated_at bigint, batch_no int"
+
 
 def _table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"

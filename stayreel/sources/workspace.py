@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,3 +52,15 @@ def checkpoint(rows: DataFrame, *, eager: bool = True) -> DataFrame:
     """Cut the lineage of rows in the shared folder. Unlike a table, this keeps their partitions and order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint(eager)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a ``with`` block. Lost ones are computed again.
+
+    This leaves nothing in the shared folder, so it suits a step that an endless stream repeats.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -13,6 +13,12 @@ from stayreel.streaming.replay import in_waves, replay
 from stayreel.streaming.visits import ClosedVisits, RevisedVisits
 
 
+def _untagged_photos_and_places(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Tags are most of a photo's bytes and no stream job reads them, so they aren't replayed."""
+    photos, places = photos_and_places(spark, data_dir)
+    return photos.drop("tags"), places
+
+
 def stream_photo_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load photo files as they land, setting malformed lines aside, and tally each delivery folder."""
     inbox, intake = new_folder(spark, "inbox"), PhotoIntake(spark, new_folder(spark, "photo_intake"))
@@ -25,25 +31,25 @@ def stream_photo_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_country_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every owner's visits from a photo stream, revised when late photos arrive."""
-    photos, places = photos_and_places(spark, data_dir)
+    photos, places = _untagged_photos_and_places(spark, data_dir)
     return replay(RevisedVisits(places, new_folder(spark, "revised_visits")), photos)
 
 
 def stream_closed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that became final on a photo stream, each emitted once, with too-late photos set aside."""
-    photos, places = photos_and_places(spark, data_dir)
+    photos, places = _untagged_photos_and_places(spark, data_dir)
     return replay(ClosedVisits(places, new_folder(spark, "closed_visits")), photos)
 
 
 def stream_current_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country in which each owner was last seen, from a photo stream."""
-    photos, places = photos_and_places(spark, data_dir)
+    photos, places = _untagged_photos_and_places(spark, data_dir)
     return replay(CurrentCountries(places, new_folder(spark, "current_countries")), photos)
 
 
 def stream_country_daily_photos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Photos per country and day from a stream, with resent photos counted once."""
-    photos, places = photos_and_places(spark, data_dir)
+    photos, places = _untagged_photos_and_places(spark, data_dir)
     return replay(DailyPhotos(places, new_folder(spark, "daily_photos")), photos)
 
 

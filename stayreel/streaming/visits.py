@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stayreel.functions.times import DAY, epoch_seconds
-from stayreel.plans.incremental.visits import VisitLedger
+from stayreel.plans.incremental.visits import SIGHTING, VisitLedger
 from stayreel.plans.travel.locating import located_photos
 from stayreel.plans.travel.visits import find_visits
 from stayreel.sources.batch_tables import AppendTable, KeyedTable, SnapshotTable
-from stayreel.sources.workspace import materialize
+from stayreel.sources.workspace import cached
 from stayreel.streaming.jobs import IncrementalJob
 
-_SIGHTING = "owner string, taken_at timestamp_ntz, country string"
 _VISIT = "country string, started_at timestamp_ntz, ended_at timestamp_ntz"
 
 
@@ -45,9 +44,9 @@ class ClosedVisits(IncrementalJob):
 
     def __init__(self, places: DataFrame, folder: str, lateness: timedelta = timedelta(days=30)):
         spark = places.sparkSession
-        super().__init__(folder, SnapshotTable(spark, f"{folder}/held", _SIGHTING))
+        super().__init__(folder, SnapshotTable(spark, f"{folder}/held", SIGHTING))
         self.closed = AppendTable(spark, f"{folder}/closed", f"owner string, {_VISIT}, seconds bigint")
-        self.set_aside = AppendTable(spark, f"{folder}/set_aside", f"photo_id string, {_SIGHTING}, reason string")
+        self.set_aside = AppendTable(spark, f"{folder}/set_aside", f"photo_id string, {SIGHTING}, reason string")
         self.clock = SnapshotTable(spark, f"{folder}/clock", "earliest bigint, horizon bigint, latest bigint")
         self.places = places
         self.lateness = lateness
@@ -57,20 +56,22 @@ class ClosedVisits(IncrementalJob):
         return self.closed.read()
 
     def _update(self, rows: DataFrame, batch: int) -> None:
-        arrivals = materialize(located_photos(rows, self.places, "photo_id"))
-        earliest, horizon, latest = (F.lit(bound).cast("long") for bound in self._advance_clock(arrivals, batch))
-        second = epoch_seconds("taken_at")
-        reason = F.when(second < earliest, "too_late").when(second > latest, "in_future")
-        self.set_aside.append(arrivals.withColumn("reason", reason).where(reason.isNotNull()), batch)
-
-        held = self.table.read().unionByName(arrivals.where(reason.isNull()).drop("photo_id"))
-        settled = find_visits(held.where(second < horizon))
-        is_open = F.col("next_country").isNull().alias("is_open")
-        settled = materialize(settled.select(*self.closed.schema.names, is_open))
-        self.closed.append(settled.where(~F.col("is_open")), batch)
+        with cached(located_photos(rows, self.places, "photo_id").drop("entries")) as arrivals:
+            earliest, horizon, latest = (F.lit(bound).cast("long") for bound in self._advance_clock(arrivals, batch))
+            second = epoch_seconds("taken_at")
+            reason = F.when(second < earliest, "too_late").when(second > latest, "in_future")
+            self.set_aside.append(arrivals.withColumn("reason", reason).where(reason.isNotNull()), batch)
+
+            held = self.table.read().unionByName(arrivals.where(reason.isNull()).drop("photo_id"))
+            self._close(held.where(second < horizon), held.where(second >= horizon), batch)
 
-        still_open = settled.where("is_open").select("owner", F.col("started_at").alias("taken_at"), "country")
-        self.table.replace(still_open.unionByName(held.where(second >= horizon)), batch)
+    def _close(self, settled: DataFrame, unsettled: DataFrame, batch: int) -> None:
+        """Emit the visits that end among the settled sightings, and hold on to the start of each owner's last one."""
+        is_open = F.col("next_country").isNull().alias("is_open")
+        with cached(find_visits(settled).select(*self.closed.schema.names, is_open)) as visits:
+            self.closed.append(visits.where(~F.col("is_open")), batch)
+            still_open = visits.where("is_open").select("owner", F.col("started_at").alias("taken_at"), "country")
+            self.table.replace(still_open.unionByName(unsettled), batch)
 
     def _advance_clock(self, arrivals: DataFrame, batch: int) -> Row:
         """The times that this batch admits and the horizon after it. They are stored, so a retry gets the same."""

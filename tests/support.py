@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's and with plain Python values."""
+"""Running commands on small files, and comparing Spark results with DuckDB's and with plain Python values."""
 
 import io
 import math
@@ -11,11 +11,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from stayreel.cli import main
+
 
 def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
+def write(path: Path, *lines: str) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
+def run(*arguments) -> None:
+    main([str(argument) for argument in arguments])
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):

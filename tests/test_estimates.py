@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 
 from stayreel.operators.sketches import distinct_with_subtotals, frequent_values
 from stayreel.plans.movies.queries import approx_similar_raters, genre_top_movies_by_person
+from stayreel.plans.movies.sql import EXACT_SIMILAR_RATERS
 from stayreel.plans.places.queries import approx_frequent_tags
-from stayreel.plans.shared_sql import TAG_LIST, VISITS, located
+from stayreel.plans.places.sql import EXACT_TAG_USES
 from stayreel.plans.travel.queries import approx_country_visitors, approx_stay_quantiles
+from stayreel.plans.travel.sql import EXACT_COUNTRY_VISITORS, SORTED_STAY_LENGTHS
 from tests.awkward_data import write_dataset
 from tests.support import assert_rows, rows_of, sql_rows
 
@@ -21,9 +23,8 @@ def assert_frequent(estimates: dict, exact: dict, share: float) -> None:
 
 
 def test_country_visitors(spark, dataset):
-    exact = f"""WITH {located()} SELECT country, coalesce(y, 0), count(DISTINCT owner)
-        FROM (SELECT *, year(taken_at) AS y FROM located) GROUP BY GROUPING SETS ((country, y), (country))"""
-    expected, found = sorted(sql_rows(exact, dataset)), rows_of(approx_country_visitors(spark, dataset))
+    expected = sorted(sql_rows(EXACT_COUNTRY_VISITORS, dataset))
+    found = rows_of(approx_country_visitors(spark, dataset))
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     assert all(abs(got[2] - true[2]) <= max(2, 0.05 * true[2]) for got, true in zip(found, expected))
 
@@ -36,8 +37,7 @@ def test_distinct_counts_far_beyond_the_size_of_a_sketch(spark):
 
 
 def test_stay_quantiles(spark, dataset):
-    exact = f"WITH {VISITS} SELECT country, list(seconds ORDER BY seconds) FROM visits GROUP BY ALL"
-    lengths = dict(sql_rows(exact, dataset))
+    lengths = dict(sql_rows(SORTED_STAY_LENGTHS, dataset))
     found = rows_of(approx_stay_quantiles(spark, dataset))
     assert [row[:2] for row in found] == sorted((country, len(seconds)) for country, seconds in lengths.items())
     for country, visits, *estimates in found:
@@ -48,8 +48,7 @@ def test_stay_quantiles(spark, dataset):
 
 
 def test_frequent_tags(spark, dataset):
-    exact = f"SELECT tag, count(*) FROM (SELECT unnest(list_distinct({TAG_LIST})) AS tag FROM photos) GROUP BY tag"
-    assert_frequent(dict(rows_of(approx_frequent_tags(spark, dataset))), dict(sql_rows(exact, dataset)), 0.001)
+    assert_frequent(dict(rows_of(approx_frequent_tags(spark, dataset))), dict(sql_rows(EXACT_TAG_USES, dataset)), 0.001)
 
 
 def test_frequent_values_among_far_more_than_a_sketch_tracks(spark):
@@ -60,13 +59,7 @@ def test_frequent_values_among_far_more_than_a_sketch_tracks(spark):
 
 
 def test_similar_raters(spark, sample):
-    exact = """WITH sets AS (
-            SELECT user_id, list(DISTINCT movie_id) AS movies FROM ratings GROUP BY ALL HAVING len(movies) >= 10
-        )
-        SELECT a.user_id, b.user_id, len(list_intersect(a.movies, b.movies)) AS shared,
-            shared / (len(a.movies) + len(b.movies) - shared) AS similarity
-        FROM sets AS a JOIN sets AS b ON a.user_id < b.user_id WHERE similarity >= 0.7"""
-    qualifying, found = set(sql_rows(exact, sample)), rows_of(approx_similar_raters(spark, sample))
+    qualifying, found = set(sql_rows(EXACT_SIMILAR_RATERS, sample)), rows_of(approx_similar_raters(spark, sample))
     assert set(found) <= qualifying
     assert len(found) == len(set(found)) >= 0.9 * len(qualifying) > 0
 

@@ -6,7 +6,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from stayreel.cli import main
 from stayreel.plans.ingest.loading import compact_photos
 from stayreel.plans.travel import catalog_jobs, exports
 from stayreel.plans.travel.file_jobs import write_country_visits_per_folder
@@ -15,13 +14,7 @@ from stayreel.session import temporary_settings
 from stayreel.sources.catalog import Database, new_database
 from stayreel.sources.dataset import load, photos_and_places, register
 from stayreel.sources.text_files import read_lines
-from tests.support import as_tuples, assert_rows, rows_of
-
-
-def write(path: Path, *lines: str) -> str:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
-    return str(path)
+from tests.support import as_tuples, assert_rows, rows_of, run, write
 
 
 def photo(owner: str, day: int, place: str, year: int = 2020) -> str:
@@ -40,10 +33,6 @@ def rows_by_file(folder: Path) -> list[list[tuple]]:
     return [as_tuples(pq.read_table(part)) for part in sorted(folder.glob("part-*"))]
 
 
-def run(*arguments) -> None:
-    main([str(argument) for argument in arguments])
-
-
 @pytest.fixture
 def places(spark, tmp_path):
     lines = "p\t1\t0\t0\tLima, Peru\t7\t/Peru/Lima", "c\t2\t0\t0\tChile\t12\t/Chile+Proper", "broken"

@@ -11,8 +11,10 @@ from stayreel.operators.fixed_point import solve_fixed_point
 from stayreel.operators.graphs import connected_components, page_rank
 from stayreel.operators.proximity import proximity_clusters
 from stayreel.plans.movies.queries import debiased_movie_scores
+from stayreel.plans.movies.sql import FINITE_RATINGS
 from stayreel.plans.places.queries import place_rank
-from stayreel.plans.shared_sql import DATED
+from stayreel.plans.places.sql import PLACE_TRAILS
+from stayreel.session import temporary_settings
 from tests.support import assert_rows, rows_of, sql_rows
 
 
@@ -33,10 +35,12 @@ def dense_page_rank(nodes: list, moves: list[tuple]) -> dict:
     return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes)))))
 
 
-def test_components_of_a_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("edges_per_block", [1, 7, 1_000])
+def test_components_of_a_chain_a_star_and_a_loop(spark, edges_per_block):
     edges = [*pairwise(range(120)), *[(500, leaf) for leaf in range(300, 380)], (900, 900), (7, 6), (7, 6)]
     groups = groups_of({node for edge in edges for node in edge}, edges)
-    found = connected_components(spark.createDataFrame([*edges, (None, 1)], "a long, b long"))
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        found = connected_components(spark.createDataFrame([*edges, (None, 1)], "a long, b long"), edges_per_block)
     assert_rows(found, [(node, min(group)) for group in groups for node in group])
 
 
@@ -57,16 +61,14 @@ def test_values_that_do_not_settle_are_an_error(spark):
 
 
 def test_place_rank(spark, awkward):
-    trail = f"WITH {DATED} SELECT owner, place_id FROM dated WHERE place_id <> '' ORDER BY owner, taken_at, place_id"
-    photos = sql_rows(trail, awkward)
-    moves = [(a[1], b[1]) for a, b in pairwise(photos) if a[0] == b[0] and a[1] != b[1]]
-    expected = dense_page_rank(sorted({place for _, place in photos}), moves)
+    trails = [trail for (trail,) in sql_rows(PLACE_TRAILS, awkward)]
+    moves = [(a, b) for trail in trails for a, b in pairwise(trail) if a != b]
+    expected = dense_page_rank(sorted({place for trail in trails for place in trail}), moves)
     assert dict(rows_of(place_rank(spark, awkward))) == pytest.approx(expected, rel=1e-8)
 
 
 def test_debiased_scores_solve_the_penalised_least_squares(spark, dataset):
-    finite = sql_rows("SELECT user_id, movie_id, rating FROM ratings WHERE isfinite(rating)", dataset)
-    users, movies, ratings = zip(*finite)
+    users, movies, ratings = zip(*sql_rows(FINITE_RATINGS, dataset))
     movie_ids, movie_index, counts = np.unique(movies, return_inverse=True, return_counts=True)
     user_index = np.unique(users, return_inverse=True)[1] + len(movie_ids)
     design = np.zeros((len(ratings), user_index.max() + 1))

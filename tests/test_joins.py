@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stayreel.operators.joins import spread_join
+from stayreel.operators.joins import rows_with_keys, spread_join
+from stayreel.session import temporary_settings
 from tests.support import assert_rows, plan_of, rows_of
 
 
@@ -32,6 +33,23 @@ def test_only_a_small_lookup_is_broadcast(spark, facts):
     assert "BroadcastHashJoin" not in plan_of(spread_join(facts, spark.range(10**9).toDF("key"), "key"))
 
 
+def test_a_somewhat_larger_lookup_is_broadcast_only_against_far_larger_rows(spark):
+    def is_broadcast(row_count, lookup_count):
+        return "BroadcastHashJoin" in plan_of(spread_join(spark.range(row_count), spark.range(lookup_count), "id"))
+
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "800"}):
+        assert is_broadcast(100_000, 800)
+        assert not is_broadcast(10_000, 800)
+        assert not is_broadcast(100_000, 801)
+
+
+@pytest.mark.parametrize("filter_words", [1, 1_000])
+def test_the_key_filter_changes_no_result(spark, facts, filter_words, as_if_large):
+    keys = spark.createDataFrame([(3, 999), (3, 999), (5, 5), (None, 1), (7, 6), (55, 5)], "id int, key int")
+    expected = [(999, 3), (5, 5), (5, 55)]
+    assert_rows(rows_with_keys(facts, keys, filter_words), expected)
+
+
 def test_joins_that_keep_unmatched_lookup_rows_are_refused(facts, lookup):
     with pytest.raises(ValueError, match="full"):
         spread_join(facts, lookup, "key", "full")

@@ -6,19 +6,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stayreel.plans.learning import queries
+from stayreel.plans.learning import queries, sql
 from stayreel.plans.learning.countries import backtest_next_countries
 from stayreel.plans.learning.genres import suggest_genres
 from stayreel.plans.learning.themes import country_themes
-from stayreel.plans.shared_sql import GENRES, NAME_COUNTRY, VISITS
 from stayreel.plans.travel.locating import located_photos
 from stayreel.plans.travel.visits import find_visits
 from stayreel.sources.dataset import movies_and_ratings, photos_and_places
 from tests.awkward_data import awkward_tables, write_dataset
 from tests.support import assert_rows, rows_of, sql_rows
 
-LATEST_RATINGS = "batch_no = (SELECT max(batch_no) FROM ratings)"
-
 
 def grouped(pairs) -> defaultdict:
     groups = defaultdict(set)
@@ -46,8 +43,7 @@ def test_held_out_answers_change_no_prediction(spark, awkward, altered, query):
 
 
 def test_predicted_ratings(spark, dataset):
-    on_scale = f"SELECT user_id, movie_id, rating, {LATEST_RATINGS} FROM ratings WHERE rating BETWEEN 0.5 AND 5"
-    usable = sql_rows(on_scale, dataset)
+    usable = sql_rows(sql.RATINGS_ON_SCALE, dataset)
     held_out = [((user, movie), rating) for user, movie, rating, latest in usable if latest]
     found = rows_of(queries.predict_ratings(spark, dataset))
     assert [row[:2] for row in found] == sorted({pair for pair, _ in held_out})
@@ -59,10 +55,10 @@ def test_predicted_ratings(spark, dataset):
 
 
 def test_recommendations_are_the_best_unseen_movies_of_the_community(spark, dataset):
-    seen = grouped(sql_rows(f"SELECT user_id, movie_id FROM ratings WHERE NOT {LATEST_RATINGS}", dataset))
-    genres = grouped(sql_rows(f"WITH {GENRES} SELECT movie_id, genre FROM movie_genres", dataset))
+    seen = grouped(sql_rows(sql.EARLIER_VIEWINGS, dataset))
+    genres = grouped(sql_rows(sql.LISTED_GENRES, dataset))
     overall = Counter(movie for movies in seen.values() for movie in movies)
-    known = {movie for (movie,) in sql_rows("SELECT movie_id FROM movies", dataset)} & overall.keys()
+    known = {movie for (movie,) in sql_rows(sql.LISTED_MOVIES, dataset)} & overall.keys()
     community, charts = {}, defaultdict(Counter)
     for user, movies in seen.items():
         tastes = Counter(genre for movie in movies for genre in genres[movie])
@@ -75,17 +71,17 @@ def test_recommendations_are_the_best_unseen_movies_of_the_community(spark, data
     expected = [(user, *ranked) for user in seen for ranked in enumerate(best(user, charts[community[user]]), 1)]
     assert_rows(queries.recommend_movies(spark, dataset), expected)
 
-    held_out = set(sql_rows(f"SELECT user_id, movie_id FROM ratings WHERE {LATEST_RATINGS}", dataset))
+    held_out = set(sql_rows(sql.LATEST_VIEWINGS, dataset))
     if len(held_out) >= 1_000:
         popular_hits = sum((user, movie) in held_out for user in seen for movie in best(user, overall))
         assert sum((user, movie) in held_out for user, _, movie in expected) >= 1.3 * popular_hits
 
 
 def test_suggested_genres(spark, dataset):
-    genres = grouped(sql_rows(f"WITH {GENRES} SELECT movie_id, genre FROM movie_genres", dataset))
+    genres = grouped(sql_rows(sql.LISTED_GENRES, dataset))
     sizes, labelled = Counter(genre for own in genres.values() for genre in own), len(genres)
     found = rows_of(queries.predict_movie_genres(spark, dataset))
-    catalogue = sorted(sql_rows("SELECT movie_id FROM movies", dataset))
+    catalogue = sorted(sql_rows(sql.LISTED_MOVIES, dataset))
     assert [row[:2] for row in found] == [(movie, len(genres[movie])) for (movie,) in catalogue]
     assert all(genre in sizes for *_, genre in found)
     if labelled >= 200:
@@ -104,7 +100,7 @@ def test_a_movies_own_genres_do_not_influence_its_suggestion(spark, awkward):
 
 def test_taste_segments(spark, dataset):
     rated = defaultdict(set)
-    for user, movie, genre in sql_rows(f"WITH {GENRES} SELECT user_id, movie_id, genre FROM genre_ratings", dataset):
+    for user, movie, genre in sql_rows(sql.RATED_GENRES, dataset):
         rated[user].add((movie, genre))
     found = rows_of(queries.taste_segments(spark, dataset))
     assert [row[:2] for row in found] == sorted((user, len({movie for movie, _ in own})) for user, own in rated.items())
@@ -120,16 +116,7 @@ def test_taste_segments(spark, dataset):
 
 
 def test_countries_from_tags(spark, dataset):
-    photos = sql_rows(
-        f"""WITH labels AS (
-            SELECT place_id, min({NAME_COUNTRY}) AS country FROM places WHERE {NAME_COUNTRY} <> ''
-            GROUP BY place_id HAVING count(DISTINCT {NAME_COUNTRY}) = 1
-        )
-        SELECT photo_id, tags, country,
-            photo_id IN (SELECT photo_id FROM photos WHERE batch_no = (SELECT max(batch_no) FROM photos))
-        FROM photos LEFT JOIN labels USING (place_id) WHERE trim(tags, ' ') <> ''""",
-        dataset,
-    )
+    photos = sql_rows(sql.LABELLED_PHOTOS, dataset)
     trained = Counter(country for *_, country, held_out in photos if country and not held_out)
     found = rows_of(queries.predict_photo_country(spark, dataset))
     assert [row[:2] for row in found] == sorted({photo[:2] for photo in photos if photo[3]})
@@ -141,8 +128,7 @@ def test_countries_from_tags(spark, dataset):
 
 
 def test_next_countries(spark, dataset):
-    in_order = f"WITH {VISITS} SELECT owner, list(country ORDER BY visit_no) FROM visits GROUP BY ALL"
-    routes = dict(sql_rows(in_order, dataset))
+    routes = dict(sql_rows(sql.OWNER_ROUTES, dataset))
     trained = Counter(country for route in routes.values() for country in (route[:-1] if len(route) >= 3 else route))
     found = rows_of(queries.predict_next_country(spark, dataset))
     travellers = sorted((owner, route[-2]) for owner, route in routes.items() if len(route) >= 3)

@@ -14,8 +14,9 @@ from stayreel.operators.intervals import activity_spans, merge_spans, monthly_pr
 from stayreel.operators.ordering import SortedRows, running_sum, sorted_lists
 from stayreel.operators.quantiles import exact_median
 from stayreel.operators.ranking import ranked_lists, top_k
-from stayreel.operators.stays import state_durations, stays
-from tests.support import as_tuples, assert_rows
+from stayreel.operators.stays import state_durations, stays, turning_points
+from stayreel.session import temporary_settings
+from tests.support import as_tuples, assert_rows, rows_of
 
 SLICE_WIDTHS = [None, 1, 7, 10_000]
 
@@ -53,7 +54,29 @@ def test_stays(table, histories, width, as_if_large):
         padded = [(None, None), *runs, (None, [history[-1][0]])]
         for number, ((previous, _), (state, times), (following, later)) in enumerate(zip(padded, runs, padded[2:]), 1):
             expected.append((key, number, state, times[0], times[-1], later[0], len(times), previous, following))
-    assert_rows(stays(table, ["key"], "time", "value", slices(width)), expected)
+    assert_rows(stays(table, ["key"], "time", "value", slices(width), weight=F.lit(1)), expected)
+    assert_rows(stays(table, ["key"], "time", "value", slices(width)), [(*row[:6], *row[7:]) for row in expected])
+
+
+@pytest.mark.parametrize("width", [None, 1_000_000])
+def test_stays_in_a_history_that_fills_whole_slices(spark, width):
+    flicker = spark.range(300_000).selectExpr("'only' AS key", "id AS time", "id DIV 3 % 2 AS value")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        found = stays(flicker, ["key"], "time", "value", slices(width), weight=F.lit(1))
+        regular = found.where("started_at = 3 * (stay_no - 1) AND ended_at = least(3 * stay_no, 299999) AND weight = 3")
+        assert regular.count() == 100_000
+
+
+@pytest.mark.parametrize("width", [1, 7, 10_000])
+def test_turning_points_stand_in_for_the_slices_that_get_no_new_events(spark, table, width):
+    late = spark.createDataFrame([("hot", 40, "new"), ("a", -3, "x")], table.schema)
+    is_changed = slices(width).isin(40 // width, -3 // width)
+    thinned = turning_points(table.where(~is_changed), ["key"], "time", "value", slices(width))
+    partly, wholly = (
+        stays(events.union(late), ["key"], "time", "value").drop("last_seen_at")
+        for events in (thinned.union(table.where(is_changed)), table)
+    )
+    assert_rows(partly, rows_of(wholly))
 
 
 @pytest.mark.parametrize("time_type, hours", [("timestamp_ntz", 3), ("timestamp", 2)])

@@ -2,6 +2,7 @@
 
 import pytest
 
+from stayreel.cli import named_queries
 from stayreel.plans.custom import queries as custom
 from stayreel.plans.custom import sql as custom_sql
 from stayreel.plans.incremental import queries as incremental
@@ -16,6 +17,7 @@ from stayreel.plans.travel import queries as travel
 from stayreel.plans.travel import sql as travel_sql
 from stayreel.streaming import queries as streaming
 from stayreel.streaming import sql as streaming_sql
+from tests.awkward_data import write_dataset
 from tests.support import assert_matches_sql
 
 EXPECTED = {
@@ -32,6 +34,7 @@ EXPECTED = {
     travel.visit_summary_nested: travel_sql.VISIT_SUMMARY_NESTED,
     travel.visit_stats_without_blips: travel_sql.VISIT_STATS_WITHOUT_BLIPS,
     travel.country_stay_summary: travel_sql.COUNTRY_STAY_SUMMARY,
+    travel.stay_survival_curves: travel_sql.STAY_SURVIVAL_CURVES,
     travel.country_flows: travel_sql.COUNTRY_FLOWS,
     travel.top_visitors_per_country: travel_sql.TOP_VISITORS_PER_COUNTRY,
     travel.country_monthly_presence: travel_sql.COUNTRY_MONTHLY_PRESENCE,
@@ -46,10 +49,12 @@ EXPECTED = {
     places.top_places_with_tags: places_sql.TOP_PLACES_WITH_TAGS,
     places.place_rollup: places_sql.PLACE_ROLLUP,
     places.destination_clusters: places_sql.DESTINATION_CLUSTERS,
+    places.canonical_country_visits: places_sql.CANONICAL_COUNTRY_VISITS,
     movies.genre_avg_rating: movies_sql.GENRE_AVG_RATING,
     movies.genre_top_movies: movies_sql.GENRE_TOP_MOVIES,
     movies.genre_top_movies_nested: movies_sql.GENRE_TOP_MOVIES_NESTED,
     movies.genre_quoting_effect: movies_sql.GENRE_QUOTING_EFFECT,
+    movies.genre_avg_with_errors: movies_sql.GENRE_AVG_WITH_ERRORS,
     movies.genre_scorecard: movies_sql.GENRE_SCORECARD,
     movies.genre_best_rated: movies_sql.GENRE_BEST_RATED,
     movies.genre_yearly_trend: movies_sql.GENRE_YEARLY_TREND,
@@ -91,3 +96,8 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, dataset, query):
     assert_matches_sql(query(spark, dataset), EXPECTED[query], dataset)
+
+
+@pytest.mark.parametrize("name", named_queries())
+def test_empty_tables_give_no_rows(spark, tmp_path, name):
+    assert named_queries()[name](spark, write_dataset(tmp_path, {})).collect() == []

@@ -47,7 +47,7 @@ def stopped_at(folder: str, *, finished: bool = False):
             CurrentVisitStats,
             "places",
             "photos",
-            ["pieces/changes_2", "statistics/changes_2"],
+            ["sightings/changes_2", "turning_points/changes_2", "statistics/changes_2"],
             incremental_sql.CURRENT_VISIT_STATS,
         ),
         (
@@ -147,7 +147,7 @@ def test_closed_visits_are_those_of_a_batch_run_over_the_admitted_photos(spark,
     job = ClosedVisits(places, str(tmp_path))
     closed = replay(job, photos)
 
-    located = located_photos(photos, places, "photo_id")
+    located = located_photos(photos, places, "photo_id").drop("entries")
     visits = find_visits(located.exceptAll(job.set_aside.read().drop("reason")))
     final = visits.where(f"next_country IS NOT NULL AND unix_timestamp(ended_at) < {job.clock.read().first().horizon}")
     assert_rows(closed, rows_of(final.select(*closed.columns)))

@@ -17,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayreel.operators.joins import spread_join
+from stayreel.operators.joins import rows_with_keys, spread_join
+from stayreel.operators.pairs import member_lists
 from stayreel.operators.ranking import top_k
-from stayreel.session import shuffle_partitions
+from stayreel.session import shuffle_partitions, tasks_for
 from stayreel.sources.workspace import materialize
 
 
@@ -40,58 +41,65 @@ def frequent_pairs(
 ) -> DataFrame:
     """The pairs ``a`` < ``b`` that are at the same venue on at least ``at_least`` different occasions.
 
-    Each comes with its exact number of ``occasions`` and the ``first`` and ``last`` of them.
+    Each comes with its exact number of ``occasions`` and the ``first`` and ``last`` of them. ``presence`` is read
+    twice.
     """
     gathering = ["occasion", *venue]
-    present = presence.select(F.col(member).alias("a"), F.col(occasion).alias("occasion"), *venue)
-    present = materialize(present.dropna().distinct())
-    sizes = present.groupBy(*gathering).agg(F.count("*").alias("size")).where("size > 1")
-    in_company = materialize(spread_join(present, sizes, gathering))
-    plans = materialize(_reading_plans(in_company, at_least, tuning))
-    entries, any_left_out = plans.agg(F.sum("entries"), F.bool_or(F.size("left_out") > 0)).first()
-
-    attending = spread_join(in_company, plans, "a")
-    is_left_out = F.array_contains("left_out", F.col("occasion"))
-    readers = attending.where(~is_left_out).withColumn("needed", at_least - F.size("left_out"))
-    found = materialize(_count(_handed_lists(readers, attending, gathering, tuning), entries or 0, tuning))
+    present = presence.select(F.col(member).alias("a"), F.col(occasion).alias("occasion"), *venue).dropna()
+    lists = materialize(member_lists(present, gathering, "a", tuning.list_length))
+    plans = materialize(_reading_plans(_attendance(lists), at_least, tuning))
+    entries, any_left_out = plans.agg(F.sum("entries"), F.bool_or(F.col("left_out").isNotNull())).first()
+
+    # Few members leave anything out or have much to read, so only their plans are joined.
+    is_heavy = F.col("entries") > tuning.entries_per_bucket
+    unusual = plans.select("a", "left_out", is_heavy.alias("is_heavy")).where("is_heavy OR left_out IS NOT NULL")
+    attending = spread_join(_attendance(lists), materialize(unusual), "a", "left").fillna(False, "is_heavy")
+    left_out = F.coalesce("left_out", F.array())
+    is_left_out = F.array_contains(left_out, F.col("occasion"))
+
+    readers = attending.where(~is_left_out).withColumn("needed", at_least - F.size(left_out))
+    found = materialize(_count(_handed_lists(readers, lists, gathering), entries or 0, tuning))
     if not any_left_out:
         return found
+    skipped = materialize(attending.where(is_left_out).select("a", *gathering))
+    return _completed(found, skipped, lists, gathering).where(F.col("occasions") >= at_least)
 
-    to_check = spread_join(found.select("a", "b"), attending.where(is_left_out).select("a", *gathering), "a")
-    met = to_check.join(in_company.withColumnRenamed("a", "b"), ["b", *gathering], "left_semi")
-    parts = found.unionByName(_tally(met, "a", "b")).groupBy("a", "b")
-    whole = parts.agg(F.sum("occasions").alias("occasions"), F.min("first").alias("first"), F.max("last").alias("last"))
-    return whole.where(F.col("occasions") >= at_least)
 
+def _attendance(lists: DataFrame) -> DataFrame:
+    """One row for each member ``a`` of a list, at its ``position``."""
+    return lists.select("*", F.posexplode("members").alias("position", "a"))
 
-def _reading_plans(in_company: DataFrame, at_least: int, tuning: Tuning) -> DataFrame:
-    """Per member with enough occasions: those that are better ``left_out``, and the ``entries`` on the others."""
-    loads = in_company.groupBy("a", "occasion").agg(F.sum("size").alias("load"))
-    totals = loads.groupBy("a").agg(F.sum("load").alias("total"), F.count("*").alias("occasions"))
-    busiest = top_k(loads.where(F.col("load") > tuning.list_length), ["a"], [F.desc("load"), "occasion"], at_least - 1)
+
+def _reading_plans(attendance: DataFrame, at_least: int, tuning: Tuning) -> DataFrame:
+    """Per member: the occasions that are better ``left_out``, if any, and the ``entries`` to read on the others."""
+    load = F.sum(F.size("members") * F.col("lists"))
+    totals = attendance.groupBy("a").agg(load.alias("total"))
+    crowded = attendance.where("lists > 1").groupBy("a", "occasion").agg(load.alias("load"))
+    busiest = top_k(crowded, ["a"], [F.desc("load"), "occasion"], at_least - 1)
     savings = busiest.groupBy("a").agg(F.collect_list("occasion").alias("busiest"), F.sum("load").alias("saved"))
 
     rest = F.col("total") - F.col("saved")
     pays = F.col("saved") > tuning.lookup_cost * F.size("busiest") * rest
-    members = totals.where(F.col("occasions") >= at_least).join(savings, "a", "left")
-    return members.select(
+    return totals.join(savings, "a", "left").select(
         "a",
-        F.when(pays, F.col("busiest")).otherwise(F.array()).alias("left_out"),
+        F.when(pays, F.col("busiest")).alias("left_out"),
         F.when(pays, rest).otherwise(F.col("total")).alias("entries"),
     )
 
 
-def _handed_lists(readers: DataFrame, attending: DataFrame, gathering: Sequence[str], tuning: Tuning) -> DataFrame:
-    """One row per reader and attendance list, with the greater members in it as ``partners``."""
-    list_count = F.ceil(F.col("size") / tuning.list_length)
-    dealt = attending.groupBy(*gathering, F.pmod(F.xxhash64("a"), list_count).alias("list_no"))
-    lists = dealt.agg(F.collect_list("a").alias("members"))
+def _handed_lists(readers: DataFrame, lists: DataFrame, gathering: Sequence[str]) -> DataFrame:
+    """One row per reader and list of their gathering, with the greater members in it as ``partners``."""
+    columns = ["a", "occasion", "needed", "is_heavy"]
+    rest_of_own_list = F.slice("members", F.col("position") + 2, F.size("members"))
+    in_small_company = readers.where("lists = 1").select(*columns, rest_of_own_list.alias("partners"))
 
     key = [*gathering, "list_no"]
-    asking = readers.withColumn("list_no", F.explode(F.sequence(F.lit(0), list_count - 1)))
-    handed = asking.repartition(shuffle_partitions(readers.sparkSession), *key).join(lists.hint("merge"), key)
-    partners = F.filter("members", lambda other: other > F.col("a")).alias("partners")
-    return handed.select("a", "occasion", "needed", "entries", partners)
+    every_list = F.explode(F.sequence(F.lit(0), F.col("lists") - 1))
+    asking = readers.where("lists > 1").withColumn("list_no", every_list).drop("members")
+    spread = asking.repartition(tasks_for(lists), *key)
+    greater = F.filter("members", lambda other: other > F.col("a"))
+    in_crowds = spread.join(lists.where("lists > 1").hint("merge"), key).select(*columns, greater.alias("partners"))
+    return in_small_company.unionByName(in_crowds)
 
 
 def _count(handed: DataFrame, entries: int, tuning: Tuning) -> DataFrame:
@@ -100,15 +108,23 @@ def _count(handed: DataFrame, entries: int, tuning: Tuning) -> DataFrame:
     Readers are counted in memory, a bucket of them at a time. One with more entries than a bucket holds is left to
     Spark's aggregation, which spreads it over all tasks.
     """
-    fits = F.col("entries") <= tuning.entries_per_bucket
-    spread_out = _tally(handed.where(~fits).withColumn("b", F.explode("partners")), "a", "b", "needed")
+    spread_out = _tally(handed.where("is_heavy").withColumn("b", F.explode("partners")), "a", "b", "needed")
     spread_out = spread_out.where("occasions >= needed").drop("needed")
 
-    tasks = shuffle_partitions(handed.sparkSession)
-    buckets = max(4 * tasks, entries // tuning.entries_per_bucket)
-    bucketed = handed.where(fits).withColumn("bucket", F.pmod(F.xxhash64("a"), F.lit(buckets)))
-    in_memory = bucketed.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(_tally_lists, spread_out.schema)
-    return in_memory.unionByName(spread_out)
+    spark = handed.sparkSession
+    buckets = max(4 * spark.sparkContext.defaultParallelism, entries // tuning.entries_per_bucket)
+    bucketed = handed.where("NOT is_heavy").withColumn("bucket", F.pmod(F.xxhash64("a"), F.lit(buckets)).cast("int"))
+    dealt = bucketed.repartitionById(min(shuffle_partitions(spark), buckets // 4), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(_tally_lists, spread_out.schema).unionByName(spread_out)
+
+
+def _completed(found: DataFrame, skipped: DataFrame, lists: DataFrame, gathering: Sequence[str]) -> DataFrame:
+    """Add the meetings at the gatherings that a reader skipped, by looking up just the partners found elsewhere."""
+    to_check = spread_join(found.select("a", "b"), skipped, "a")
+    guests = rows_with_keys(lists, skipped.select(*gathering)).select(F.explode("members").alias("b"), *gathering)
+    met = _tally(to_check.join(guests.hint("merge"), ["b", *gathering], "left_semi"), "a", "b")
+    parts = found.unionByName(met).groupBy("a", "b")
+    return parts.agg(F.sum("occasions").alias("occasions"), F.min("first").alias("first"), F.max("last").alias("last"))
 
 
 def _tally(meetings: DataFrame, *by: str) -> DataFrame:
@@ -122,6 +138,9 @@ def _tally_lists(handed: pa.Table) -> pa.Table:
     rows = pc.list_parent_indices(lists).to_numpy()
     readers, partners = handed["a"].combine_chunks().dictionary_encode(), lists.flatten().dictionary_encode()
     occasions = handed["occasion"].unique().sort()
+    if len(readers.dictionary) * len(partners.dictionary) * len(occasions) > np.iinfo(np.int64).max:
+        is_even = readers.indices.to_numpy() % 2 == 0
+        return pa.concat_tables(_tally_lists(handed.filter(half)) for half in (is_even, ~is_even))
 
     pairs = readers.indices.to_numpy().astype(np.int64)[rows] * len(partners.dictionary) + partners.indices.to_numpy()
     meetings = np.sort(pairs * len(occasions) + pc.index_in(handed["occasion"], occasions).to_numpy()[rows])

@@ -40,7 +40,7 @@ class HotKeys:
         counts = rows.select(*on).sample(sampled_per_shard / rows_per_shard, seed=1).groupBy(*on).count()
         hottest = counts.where(F.col("count") > sampled_per_shard).orderBy(F.desc("count")).limit(_HOTTEST_KEYS)
         needed = F.least(F.ceil(F.col("count") / sampled_per_shard), F.lit(4 * shuffle_partitions(spark)))
-        shards = hottest.select(*on, needed.alias("_shards"))
+        shards = hottest.select(*[F.col(name).alias(f"_hot_{name}") for name in on], needed.alias("_shards"))
         # Fetched once, since both sides of a join must see the same list and a second sample might differ.
         fetched = shards.toArrow()
         self._on = list(on)
@@ -62,7 +62,10 @@ class HotKeys:
         return self._with_shards(rows).withColumn(SHARD, every_shard).drop("_shards")
 
     def _with_shards(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self._shards), self._on, "left").fillna(1, "_shards")
+        # Null can be a hot key too: it matches nothing, but an outer join still shuffles its rows.
+        is_hot = [F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in self._on]
+        marked = rows.join(F.broadcast(self._shards), is_hot, "left")
+        return marked.select(*rows.columns, F.coalesce("_shards", F.lit(1)).alias("_shards"))
 
 
 def _is_small(rows: DataFrame) -> bool:
@@ -71,9 +74,9 @@ def _is_small(rows: DataFrame) -> bool:
 
 def _is_worth_broadcasting(lookup: DataFrame, rows: DataFrame) -> bool:
     size, threshold = estimated_bytes(lookup), broadcast_threshold(lookup.sparkSession)
-    if size <= threshold:
-        return True
-    return size <= _BROADCAST_ALLOWANCE * threshold and (rows.isStreaming or estimated_bytes(rows) > _MUCH_LARGER * size)
+    if size > _BROADCAST_ALLOWANCE * threshold:
+        return False
+    return size <= threshold or rows.isStreaming or estimated_bytes(rows) > _MUCH_LARGER * size
 
 
 def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

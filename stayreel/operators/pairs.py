@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayreel.operators.joins import spread_join
-from stayreel.session import shuffle_partitions
+from stayreel.session import tasks_for
+from stayreel.sources.workspace import materialize
+
+# A group's size only decides how many lists it gets, so a rough estimate from a tiny sketch will do.
+_SIZE_ERROR = 0.2
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -23,26 +27,37 @@ def lesser_first(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
 
 
-def tiled_pairs(members: DataFrame, group: Sequence[str], member: str, block_size: int = 256) -> DataFrame:
-    """The pairs ``a`` < ``b`` within each group of different members.
+def member_lists(rows: DataFrame, group: Sequence[str], member: str, length: int) -> DataFrame:
+    """The different ``members`` of each group that has two or more, as sorted lists.
 
-    This is for groups that are small or whose pairs are all wanted. A large one is dealt into blocks, and each
-    pair of blocks is a unit of work of its own, so no task holds more than two blocks of it at a time.
+    A group of more than about ``length`` members is dealt into several ``lists``, told apart by ``list_no``.
+    ``rows`` is read twice, first to estimate the sizes of the groups.
     """
-    members = members.select(*group, member)
-    large = members.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("_blocks")).where("_blocks > 1")
-    blocks = (
-        spread_join(members, large, group, "left")
-        .fillna(1, "_blocks")
-        .groupBy(*group, "_blocks", F.pmod(F.xxhash64(member), "_blocks").alias("_block"))
-        .agg(F.collect_list(member).alias("_members"))
-        .where("_blocks > 1 OR size(_members) > 1")
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-        .withColumns({"_low": F.least("_block", "_other"), "_high": F.greatest("_block", "_other")})
+    rows = rows.select(*group, member)
+    lists_needed = F.ceil(F.approx_count_distinct(F.xxhash64(member), _SIZE_ERROR) / length)
+    large = materialize(rows.groupBy(*group).agg(lists_needed.alias("lists")).where("lists > 1"))
+    return (
+        spread_join(rows, large, group, "left")
+        .fillna(1, "lists")
+        .groupBy(*group, "lists", F.pmod(F.xxhash64(member), "lists").alias("list_no"))
+        .agg(F.sort_array(F.collect_set(member)).alias("members"))
+        .where("lists > 1 OR size(members) > 1")
     )
+
+
+def tiled_pairs(members: DataFrame, group: Sequence[str], member: str, list_length: int = 256) -> DataFrame:
+    """The pairs ``a`` < ``b`` of different members within each group.
+
+    This is for groups that are small or whose pairs are all wanted. In a large one, every two of its lists are a
+    unit of work of their own, so no task holds more than two lists of it at a time.
+    """
+    lists = member_lists(members, group, member, list_length)
+    dealt = lists.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("lists") - 1)))
+    dealt = dealt.withColumns({"_low": F.least("list_no", "_other"), "_high": F.greatest("list_no", "_other")})
+
     tile = [*group, "_low", "_high"]
-    low, high = (F.max(F.when(F.col("_block") == F.col(side), F.col("_members"))) for side in ("_low", "_high"))
-    spread = blocks.repartition(shuffle_partitions(members.sparkSession), *tile)
+    low, high = (F.max(F.when(F.col("list_no") == F.col(side), F.col("members"))) for side in ("_low", "_high"))
+    spread = dealt.repartition(tasks_for(members), *tile)
     tiles = spread.groupBy(*tile).agg(low.alias("a"), high.alias("b"))
     pairs = tiles.withColumn("a", F.explode("a")).withColumn("b", F.explode("b")).where("_low < _high OR a < b")
     return lesser_first(pairs.select(*group, "a", "b"))

@@ -7,16 +7,19 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayreel.operators.joins import HotKeys, spread_join
+from stayreel.operators.joins import HotKeys, rows_with_keys, spread_join
 from stayreel.operators.ordering import running_sum
 from stayreel.operators.pairs import lesser_first, tiled_pairs
-from stayreel.session import shuffle_partitions
+from stayreel.session import tasks_for
 from stayreel.sources.workspace import materialize
 
 # The chance that a pair exactly at the threshold shares a given bucket, at least, and that it shares none.
 _BUCKET_CHANCE = 0.15
 _MISS_CHANCE = 0.003
 
+# A signature is computed in parts, since Spark compiles a much wider aggregation into slow code.
+_MINIMA_PER_PART = 40
+
 
 def similar_sets(
     memberships: DataFrame, set_id: str, element: str, threshold: float, min_size: int = 1, crowd: int = 64
@@ -31,69 +34,89 @@ def similar_sets(
         raise ValueError("the threshold must lie between 0 and 1")
     edges = memberships.select(F.col(set_id).alias("set"), F.col(element).alias("element"))
     edges = materialize(edges.dropna().distinct())
-    copies = _with_originals(edges, min_size)
-    originals = copies.where("set = original").select("set", "size")
-    edges = materialize(spread_join(edges, originals, "set"))
+    sets = _described_sets(edges, min_size)
+    originals = sets.where("set = original").drop("original")
 
-    buckets = _divide_crowds(materialize(_buckets(edges, threshold)), edges, threshold, crowd)
-    smaller_first = tiled_pairs(buckets.select("bucket", F.struct("size", "set").alias("sized")), ["bucket"], "sized")
-    candidates = smaller_first.where(F.col("a.size") / F.col("b.size") >= threshold)
-    sizes = F.col("a.size") + F.col("b.size")
-    candidates = materialize(candidates.select("a.set", "b.set", sizes).toDF("a", "b", "sizes").distinct())
-
-    elements = edges.select("set", "element")
-    pairs = (
-        spread_join(elements.toDF("a", "element"), candidates, "a")
-        .join(elements.toDF("b", "element"), ["b", "element"], "left_semi")
-        .groupBy("a", "b", "sizes")
-        .agg(F.count("*").alias("shared"))
-        .select("a", "b", "shared", (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
+    buckets = _shared_buckets(materialize(_buckets(edges, originals, threshold)), edges, threshold, crowd)
+    pairs = _measured(materialize(_candidates(buckets, threshold)), edges).where(F.col("similarity") >= threshold)
     for side in ("a", "b"):
-        copied = copies.select("original", F.col("set").alias(side))
-        pairs = spread_join(copied, pairs.withColumnRenamed(side, "original"), "original").drop("original")
+        copies = sets.select("original", F.col("set").alias(side))
+        pairs = spread_join(copies, pairs.withColumnRenamed(side, "original"), "original").drop("original")
 
-    equal = tiled_pairs(copies, ["original", "size"], "set")
+    equal = tiled_pairs(sets, ["original", "size"], "set")
     equal = equal.select("a", "b", F.col("size").alias("shared"), F.lit(1.0).alias("similarity"))
     return equal.unionByName(lesser_first(pairs))
 
 
-def _with_originals(edges: DataFrame, min_size: int) -> DataFrame:
-    """Each large enough ``set`` with its ``size`` and its ``original``, the least set of the same content."""
+def _described_sets(edges: DataFrame, min_size: int) -> DataFrame:
+    """Each large enough ``set`` with its ``size``, its ``parities`` and its ``original``.
+
+    The original is the least set of the same content. Every element flips one of the 64 parities.
+    """
     digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "element")).alias(half) for half in ("low", "high")])
-    sets = edges.groupBy("set").agg(F.count("*").alias("size"), digest.alias("digest"))
+    parities = F.expr("bit_xor(shiftleft(1L, pmod(hash(element), 64)))")
+    sets = edges.groupBy("set").agg(F.count("*").alias("size"), parities.alias("parities"), digest.alias("digest"))
     sets = materialize(sets.where(F.col("size") >= min_size))
     originals = sets.groupBy("size", "digest").agg(F.min("set").alias("original"))
     return materialize(spread_join(sets, originals, ["size", "digest"]).drop("digest"))
 
 
-def _buckets(edges: DataFrame, threshold: float) -> DataFrame:
-    """One ``bucket`` per set and band of MinHash values."""
+def _buckets(edges: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The sets once for each band of their MinHash values, with that band's ``bucket``."""
     per_band = max(1, int(math.log(_BUCKET_CHANCE) / math.log(threshold)))
     bands = math.ceil(math.log(_MISS_CHANCE) / math.log(1 - threshold**per_band))
+    bands_per_part = max(1, min(bands, _MINIMA_PER_PART // per_band))
+
+    def bucket(band: int) -> str:
+        minima = [f"min(xxhash64(seeded ^ {band * per_band + row}))" for row in range(per_band)]
+        return f"xxhash64({', '.join(minima)})"
 
-    # With a set's elements side by side, the rows that the bands multiply are folded again before any shuffle.
+    # With a set's elements side by side, the rows that the parts multiply are folded again before any shuffle.
     hot = HotKeys(edges, ["set"])
-    gathered = hot.scatter(edges).repartition(shuffle_partitions(edges.sparkSession), *hot.join_columns)
-    minima = [F.min(F.xxhash64("band", F.lit(row), "element")) for row in range(per_band)]
-    banded = gathered.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-    return banded.groupBy("set", "size", "band").agg(F.xxhash64(*minima).alias("bucket")).drop("band")
+    gathered = hot.scatter(edges).repartition(tasks_for(edges), *hot.join_columns)
+    parts = gathered.withColumn("part", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(bands / bands_per_part)))))
+    per_part = parts.withColumn("seeded", F.xxhash64("part", "element")).groupBy("set", "part")
+    signatures = per_part.agg(F.array(*[F.expr(bucket(band)) for band in range(bands_per_part)]).alias("buckets"))
+    return signatures.join(sets, "set").select(*sets.columns, F.explode("buckets").alias("bucket"))
 
 
-def _divide_crowds(buckets: DataFrame, edges: DataFrame, threshold: float, crowd: int) -> DataFrame:
-    """Divide crowded buckets by their sets' rarest elements.
+def _shared_buckets(buckets: DataFrame, edges: DataFrame, threshold: float, crowd: int) -> DataFrame:
+    """The buckets that hold two sets or more, with the crowded ones divided by their sets' rarest elements.
 
     Crowds form around popular elements. Two sets that reach the threshold always share one of the rarest
     ``1 - threshold`` of their elements, so the division separates no pair that qualifies.
     """
-    crowded = materialize(buckets.groupBy("bucket").count().where(F.col("count") > crowd).select("bucket"))
-    if crowded.isEmpty():
-        return buckets
-    in_crowds = spread_join(buckets, crowded, "bucket", "left_semi")
-    their_edges = materialize(spread_join(edges, in_crowds.select("set").distinct(), "set", "left_semi"))
-    counted = materialize(spread_join(their_edges, edges.groupBy("element").count(), "element"))
+    sizes = materialize(buckets.groupBy("bucket").agg(F.count("*").alias("sets")).where("sets > 1"))
+    shared = materialize(spread_join(buckets, sizes, "bucket"))
+    is_crowded = F.col("sets") > crowd
+    in_crowds = shared.where(is_crowded)
+    if in_crowds.isEmpty():
+        return shared
+
+    their_edges = materialize(spread_join(edges, in_crowds.select("set", "size").distinct(), "set"))
+    counted = materialize(spread_join(their_edges, their_edges.groupBy("element").count(), "element"))
     ranked = running_sum(counted, ["set"], ["count", "element"], F.lit(1), "rarity")
     rarest = ranked.where((F.col("size") - F.col("rarity") + 1) / F.col("size") >= threshold).select("set", "element")
     divided = spread_join(materialize(rarest), in_crowds, "set").withColumn("bucket", F.xxhash64("bucket", "element"))
-    return materialize(spread_join(buckets, crowded, "bucket", "left_anti").unionByName(divided.drop("element")))
+    return materialize(shared.where(~is_crowded).unionByName(divided.drop("element")))
+
+
+def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that share a bucket and could qualify, with the sum of their ``sizes``.
+
+    Two sets differ in at least as many elements as their sizes do, and as their parities do.
+    """
+    described = buckets.select("bucket", F.struct("set", "size", "parities").alias("described"))
+    pairs = tiled_pairs(described, ["bucket"], "described")
+    sizes = F.col("a.size") + F.col("b.size")
+    least_apart = F.expr("greatest(abs(a.size - b.size), bit_count(a.parities ^ b.parities))")
+    possible = pairs.where((sizes - least_apart) / (sizes + least_apart) >= threshold)
+    return possible.select("a.set", "b.set", sizes).toDF("a", "b", "sizes").distinct()
+
+
+def _measured(candidates: DataFrame, edges: DataFrame) -> DataFrame:
+    """The candidates that overlap, with their ``shared`` elements and their ``similarity``."""
+    of_a, of_b = (rows_with_keys(edges.toDF(side, "element"), candidates.select(side)) for side in ("a", "b"))
+    in_both = spread_join(of_a, candidates, "a").join(of_b, ["b", "element"], "left_semi")
+    overlaps = in_both.groupBy("a", "b", "sizes").agg(F.count("*").alias("shared"))
+    return overlaps.withColumn("similarity", F.col("shared") / (F.col("sizes") - F.col("shared"))).drop("sizes")

@@ -29,7 +29,8 @@ class VisitLedger:
 
     def add(self, photos: DataFrame, batch: int) -> DataFrame:
         """Record a batch, unless it is already in, and return all visits of the owners in it."""
-        self.sightings.append(located_photos(photos, self.places).withColumn("day", day_taken()), batch)
+        sightings = located_photos(photos, self.places).drop("entries").distinct()
+        self.sightings.append(sightings.withColumn("day", day_taken()), batch)
         added = self.sightings.written_by(batch)
 
         changed_days = rows_with_keys(self.sightings.read(), added.select("owner", "day"))

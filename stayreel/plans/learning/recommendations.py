@@ -9,7 +9,7 @@ from stayreel.operators.joins import spread_join
 from stayreel.operators.ordering import SortedRows
 from stayreel.operators.ranking import top_k
 from stayreel.plans.movies.catalogue import genre_list
-from stayreel.session import shuffle_partitions
+from stayreel.session import tasks_for
 from stayreel.sources.workspace import materialize
 
 # The name of the chart of all users, which no genre can have.
@@ -61,5 +61,5 @@ def _positions(readers: DataFrame) -> DataFrame:
     """One row for each ``position`` down to a reader's depth. A deep read is dealt out to tasks in blocks."""
     blocks = readers.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_POSITIONS_PER_BLOCK))))
     end = F.least(F.col("start") + _POSITIONS_PER_BLOCK - 1, "depth")
-    spread = blocks.repartition(shuffle_partitions(readers.sparkSession), "user_id", "start")
+    spread = blocks.repartition(tasks_for(readers), "user_id", "start")
     return spread.select("user_id", "chart", F.explode(F.sequence("start", end)).alias("position"))

@@ -52,6 +52,6 @@ def segment_users(profiles: DataFrame, segments: int = 6, seed: int = 1) -> Data
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """Spark has no function that builds a sparse vector, but it reads one from JSON, which needs no Python."""
-    stored = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
-    record = F.to_json(F.struct(stored.alias("vector")))
+    parts = F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
+    record = F.to_json(F.struct(F.struct(*parts).alias("vector")))
     return F.from_json(record, StructType([StructField("vector", VectorUDT())]))["vector"]

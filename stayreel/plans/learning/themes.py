@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from stayreel.functions.text import distinct_words, is_filled
 from stayreel.operators.joins import spread_join
 from stayreel.operators.ranking import ranked_lists, top_k
 from stayreel.plans.travel.locating import known_countries
-from stayreel.session import shuffle_partitions
+from stayreel.session import tasks_for
 from stayreel.sources.workspace import materialize
 
 _COLUMNS = "country string, topic int, share double, visitors bigint, top_tags array<string>"
@@ -40,7 +40,7 @@ def country_themes(
         return photos.sparkSession.createDataFrame([], _COLUMNS)
 
     known = uses.join(F.broadcast(theme_tags), "tag")
-    bags = known.repartition(shuffle_partitions(photos.sparkSession), "owner", "country").groupBy("owner", "country")
+    bags = known.repartition(tasks_for(uses), "owner", "country").groupBy("owner", "country")
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tags", outputCol="features")
     documents = materialize(counter.transform(bags.agg(F.collect_list("tag").alias("tags"))).drop("owner", "tags"))
 
@@ -55,10 +55,13 @@ def country_themes(
 
 
 def _theme_tags(uses: DataFrame, count: int) -> DataFrame:
-    """The most used tags among those that aren't used mostly in one country, which would be names of places."""
+    """The most used tags, without names of places and personal tags.
+
+    A place's name is used mostly in one country, and a personal tag by no two owners in any country.
+    """
     per_country = uses.groupBy("tag", "country").agg(F.count("*").alias("n"))
     spread = per_country.groupBy("tag").agg(F.sum("n").alias("total"), F.max("n").alias("peak"))
-    return spread.where("total >= 3 AND 2 * peak <= total").orderBy(F.desc("total"), "tag").limit(count).select("tag")
+    return spread.where("peak >= 2 AND 2 * peak <= total").orderBy(F.desc("total"), "tag").limit(count).select("tag")
 
 
 def _top_tags(model: LDAModel, vocabulary: list[str]) -> DataFrame:
@@ -67,4 +70,5 @@ def _top_tags(model: LDAModel, vocabulary: list[str]) -> DataFrame:
     peculiarity = F.col("termWeights") / F.sum("termWeights").over(Window.partitionBy("termIndices"))
     scored = terms.withColumn("relevance", F.col("termWeights") * peculiarity**3)
     best = top_k(scored, ["topic"], [F.desc("relevance"), "termIndices"], 10)
-    return ranked_lists(best, ["topic"], F.split(F.lit(" ".join(vocabulary)), " ")[F.col("termIndices")], "top_tags")
+    named = IndexToString(inputCol="termIndices", outputCol="tag", labels=vocabulary).transform(best)
+    return ranked_lists(named, ["topic"], F.col("tag"), "top_tags")

@@ -34,9 +34,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _optimized_plan(rows: DataFrame):
+    """PySpark only prints the sizes in a plan, so they have to be read from the plan in the JVM."""
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of a table's size: that of its files, and on the high side after a join or aggregation."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return _optimized_plan(rows).stats().sizeInBytes()
 
 
 def broadcast_threshold(spark: SparkSession) -> int:
@@ -45,9 +50,13 @@ def broadcast_threshold(spark: SparkSession) -> int:
 
 
 def tasks_for(rows: DataFrame) -> int:
-    """A number of tasks for a shuffle that Spark must not coalesce: the session's, or one per core for few rows."""
-    spark = rows.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _LEAST_BYTES_PER_TASK)
+    """A number of tasks for a shuffle that Spark must not coalesce: the session's, or one per core for few rows.
+
+    It goes by the size of the tables that are read, as Spark's estimate after a join is the product of theirs.
+    """
+    spark, scans = rows.sparkSession, _optimized_plan(rows).collectLeaves()
+    read_bytes = sum(scans.apply(position).stats().sizeInBytes() for position in range(scans.size()))
+    wanted = max(spark.sparkContext.defaultParallelism, read_bytes // _LEAST_BYTES_PER_TASK)
     return min(shuffle_partitions(spark), wanted)
 
 

@@ -16,11 +16,15 @@ from stayreel.sources.text_files import name_of
 
 _MARKER = "_STAYREEL_OUTPUT"
 
+# What Spark leaves behind when a write is interrupted.
+_LEFTOVERS = "{_temporary,.spark-staging-*}"
+
 
 @contextmanager
 def replacing(spark: SparkSession, folder: str) -> Iterator[None]:
     """Guard a block that overwrites a folder, which must be absent, empty or an earlier output."""
-    if not files.matching(spark, folder, _MARKER) and files.matching(spark, folder, "[!_.]*"):
+    is_output = files.matching(spark, folder, _MARKER)
+    if not is_output and files.matching(spark, folder, "*") != files.matching(spark, folder, _LEFTOVERS):
         raise FileExistsError(f"{folder} holds files that aren't an earlier output")
     yield
     if not files.matching(spark, folder, _MARKER):

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayreel.session import temporary_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -60,7 +62,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     This leaves nothing in the shared folder, so it suits a step that an endless stream repeats.
     """
+    with temporary_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

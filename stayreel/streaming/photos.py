@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stayreel.operators.joins import spread_join
 from stayreel.plans.ingest.quarantine import rejected_lines
 from stayreel.plans.travel.locating import known_countries, located_photos, with_time
 from stayreel.sources import files
@@ -90,7 +91,7 @@ class DailyPhotos(StreamJob):
 
     def _changes(self, stream: DataFrame) -> DataFrame:
         dated = with_time(stream, "photo_id", "place_id").where(F.col("taken_at").isNotNull())
-        sightings = dated.join(known_countries(self.places), "place_id").withColumns(
+        sightings = spread_join(dated, known_countries(self.places), "place_id").withColumns(
             {"taken_day": F.col("taken_at").cast("date"), "arrived_at": F.current_timestamp()}
         )
         # All rows of a micro-batch get its time, so a photo is new if it has arrived at no other. Unlike

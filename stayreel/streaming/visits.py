@@ -36,7 +36,8 @@ class ClosedVisits(IncrementalJob):
 
     The horizon trails the stream's time by ``lateness`` and never goes back. Photos from before it, or from the
     future, are set aside. A visit is final once the owner's next one has started before the horizon. All that is
-    held is one row per owner for the open visit, and the photos since the horizon.
+    held is one row per owner for the open visit, and the photos since the horizon. Both lie in tables, so no
+    executor keeps anything between batches.
 
     The stream's time is the median of the owners' days in a batch. Spark's watermark follows the greatest time
     instead, so one camera with a wrong clock would make every later photo too late, and it drops such rows.
@@ -45,6 +46,7 @@ class ClosedVisits(IncrementalJob):
     def __init__(self, places: DataFrame, folder: str, lateness: timedelta = timedelta(days=30)):
         spark = places.sparkSession
         super().__init__(folder, SnapshotTable(spark, f"{folder}/held", SIGHTING))
+        self.open = KeyedTable(spark, f"{folder}/open", SIGHTING, key=["owner"])
         self.closed = AppendTable(spark, f"{folder}/closed", f"owner string, {_VISIT}, seconds bigint")
         self.set_aside = AppendTable(spark, f"{folder}/set_aside", f"photo_id string, {SIGHTING}, reason string")
         self.clock = SnapshotTable(spark, f"{folder}/clock", "earliest bigint, horizon bigint, latest bigint")
@@ -63,15 +65,17 @@ class ClosedVisits(IncrementalJob):
             self.set_aside.append(arrivals.withColumn("reason", reason).where(reason.isNotNull()), batch)
 
             held = self.table.read().unionByName(arrivals.where(reason.isNull()).drop("photo_id"))
-            self._close(held.where(second < horizon), held.where(second >= horizon), batch)
-
-    def _close(self, settled: DataFrame, unsettled: DataFrame, batch: int) -> None:
-        """Emit the visits that end among the settled sightings, and hold on to the start of each owner's last one."""
-        is_open = F.col("next_country").isNull().alias("is_open")
-        with cached(find_visits(settled).select(*self.closed.schema.names, is_open)) as visits:
-            self.closed.append(visits.where(~F.col("is_open")), batch)
-            still_open = visits.where("is_open").select("owner", F.col("started_at").alias("taken_at"), "country")
-            self.table.replace(still_open.unionByName(unsettled), batch)
+            self._settle(held.where(second < horizon), batch)
+            self.table.replace(held.where(second >= horizon), batch)
+
+    def _settle(self, sightings: DataFrame, batch: int) -> None:
+        """Carry their owners' open visits on through the sightings that the horizon has just passed."""
+        carried = self.open.read(before=batch, only=sightings.select("owner"))
+        visits = find_visits(carried.unionByName(sightings)).select(*self.closed.schema.names, "next_country")
+        has_ended = F.col("next_country").isNotNull()
+        with cached(visits):
+            self.closed.append(visits.where(has_ended), batch)
+            self.open.upsert(visits.where(~has_ended).withColumnRenamed("started_at", "taken_at"), batch)
 
     def _advance_clock(self, arrivals: DataFrame, batch: int) -> Row:
         """The times that this batch admits and the horizon after it. They are stored, so a retry gets the same."""

@@ -104,6 +104,25 @@ def test_a_folder_that_is_not_an_output_is_never_overwritten(spark, places, tmp_
     assert list(precious.parent.iterdir()) == [precious]
 
 
+def test_hidden_files_protect_a_folder_but_those_of_an_interrupted_write_do_not(spark, places, tmp_path, out):
+    hidden = Path(write(tmp_path / "project" / ".history", "precious"))
+    with pytest.raises(FileExistsError):
+        run("load", "--kind", "places", "--input", places, "--output", hidden.parent)
+    assert hidden.exists()
+
+    write(out / "_temporary" / "0" / "part-0", "half")
+    run("load", "--kind", "places", "--input", places, "--output", out)
+    assert len(sum(rows_by_file(out), [])) == 2
+
+
+def test_rejected_lines_are_stored_unchanged_with_their_reason(spark, places, tmp_path, out):
+    photos, movies = write(tmp_path / "photos.txt", photo("ann", 1, "p")), write(tmp_path / "movies.csv", "1,Hit,Drama")
+    ratings = write(tmp_path / "ratings.csv", "9,1,5,0", " 9,1,good,0", " 9,1,good,0")
+    run("quarantine", "--photos", photos, "--places", places, "--movies", movies, "--ratings", ratings, "--output", out)
+    expected = [("place_lines", "broken", "field_count", 1, 1), ("rating_lines", " 9,1,good,0", "bad_rating", 4, 2)]
+    assert sorted(sum(rows_by_file(out), [])) == expected
+
+
 def test_the_extract_is_unquoted_text(spark, tmp_path, out):
     run("extract-photos", "--photos", write(tmp_path / "photos.txt", '1\t"ann\t\t\tp\t', "broken"), "--output", out)
     assert text_in(out) == ['"ann, , p']

@@ -28,6 +28,12 @@ def test_a_hot_key_is_joined_by_many_tasks(facts, lookup, as_if_large):
     assert len({task for key, task in rows_of(joined) if key == 1}) > 3
 
 
+def test_rows_without_a_key_are_kept_by_many_tasks(facts, lookup, as_if_large):
+    keyless = facts.withColumn("key", F.nullif("key", F.lit(1)))
+    joined = spread_join(keyless, lookup, "key", "left").select("key", "name", F.spark_partition_id().alias("task"))
+    assert len({task for key, _, task in rows_of(joined) if key is None}) > 3
+
+
 def test_only_a_small_lookup_is_broadcast(spark, facts):
     assert "BroadcastHashJoin" in plan_of(spread_join(facts, spark.range(10).toDF("key"), "key"))
     assert "BroadcastHashJoin" not in plan_of(spread_join(facts, spark.range(10**9).toDF("key"), "key"))

@@ -23,12 +23,12 @@ def overlap(left: set, right: set) -> tuple[int, float]:
     return len(left & right), len(left & right) / len(left | right)
 
 
-@pytest.mark.parametrize("block_size", [1, 4, 100])
-def test_tiles_give_every_pair_once(spark, block_size):
+@pytest.mark.parametrize("list_length", [1, 4, 100])
+def test_tiles_give_every_pair_once(spark, list_length):
     sizes = {"large": 30, "small": 3, "lone": 1}
     members = spark.createDataFrame([(g, m) for g, size in sizes.items() for m in range(size)], "g string, m int")
     expected = [(group, *pair) for group, size in sizes.items() for pair in combinations(range(size), 2)]
-    assert_rows(tiled_pairs(members, ["g"], "m", block_size), expected)
+    assert_rows(tiled_pairs(members, ["g"], "m", list_length), expected)
 
 
 @pytest.mark.parametrize(

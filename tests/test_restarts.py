@@ -132,14 +132,16 @@ def test_a_visit_is_closed_once_no_admitted_photo_can_change_it(spark, tmp_path)
     assert_rows(job.result(), [])
 
     late = photos_of(spark, {"ann": "C@5 C@15 B@40 B@41 A@42"})
-    with stopped_at("held/whole_2"):
-        job.apply(late, 2)
+    for stop in ("open/changes_2", "held/whole_2"):
+        with stopped_at(stop):
+            job.apply(late, 2)
     job.apply(late, 2)
     job.apply(late.limit(0), 3)
     assert_rows(job.result().drop("seconds"), [("ann", "A", day(0), day(15)), ("ann", "C", day(15), day(20))])
     assert_rows(job.set_aside.read().select("photo_id", "reason"), [("C@5", "too_late"), ("A@99000", "in_future")])
+    assert_rows(job.open.read(), [("ann", day(20), "B")])
     held = job.table.read().where("owner = 'ann'").select("taken_at")
-    assert_rows(held, [(day(number),) for number in (20, 40, 41, 42)])
+    assert_rows(held, [(day(number),) for number in (40, 41, 42)])
 
 
 def test_closed_visits_are_those_of_a_batch_run_over_the_admitted_photos(spark, sample, tmp_path):

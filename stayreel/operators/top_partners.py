@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,12 @@ from stayreel.sources.workspace import materialize
 # Bounds the broadcast list of hubs and the list that each set carries. Further hubs count as ordinary elements.
 _MOST_HUBS = 1_000
 
+# An element of up to this many sets is never taken for a hub, unless the caller says so.
+_PLAINLY_ORDINARY = 1_500
+
 
 def top_partners(
-    memberships: DataFrame, set_id: str, element: str, k: int, min_shared: int, hub_size: int = 1_500
+    memberships: DataFrame, set_id: str, element: str, k: int, min_shared: int, hub_size: int | None = None
 ) -> DataFrame:
     """For each set ``a``, the ``k`` sets ``b`` of highest Jaccard ``similarity``, by ``rank``.
 
@@ -28,8 +33,7 @@ def top_partners(
     """
     edges = memberships.select(F.col(set_id).alias("set"), F.col(element).alias("element"))
     edges = materialize(edges.dropna().distinct())
-    reach = edges.groupBy("element").count().where(F.col("count") > hub_size)
-    hubs = materialize(reach.orderBy(F.desc("count"), "element").limit(_MOST_HUBS))
+    hubs = materialize(_hubs(edges, hub_size))
     hub_count = hubs.count()
 
     marked = edges.join(F.broadcast(hubs), "element", "left")
@@ -52,6 +56,19 @@ def top_partners(
     return top_k(both_ways(scored), ["a"], [F.desc("similarity"), "b"], k)
 
 
+def _hubs(edges: DataFrame, hub_size: int | None) -> DataFrame:
+    """The elements of more than ``hub_size`` sets, with that ``count``.
+
+    Every hub lets pairs with one ordinary element fewer stay in the running. So unless a size is given, an element
+    is a hub only if it would cause more work than all the plainly ordinary ones together.
+    """
+    reach = materialize(edges.groupBy("element").count())
+    if hub_size is None:
+        ordinary_work = reach.where(F.col("count") <= _PLAINLY_ORDINARY).agg(F.sum(F.col("count") ** 2)).first()[0]
+        hub_size = max(_PLAINLY_ORDINARY, math.isqrt(int(ordinary_work or 0)))
+    return reach.where(F.col("count") > hub_size).orderBy(F.desc("count"), "element").limit(_MOST_HUBS)
+
+
 def _partners_through_hubs(sets: DataFrame, k: int, min_shared: int) -> DataFrame:
     """The pairs that could reach a top ``k`` although they share nothing but hubs.
 

@@ -17,33 +17,30 @@ class RevisedGenreMeans(IncrementalJob):
     """The number and mean of each genre's current ratings.
 
     A delivery adds its new ratings and takes back the ones that they replace, so unchanged ratings are never
-    added up again. What is kept per genre is a count of each rating value, with the mean in the row whose
-    ``rating`` is null. Counts can be taken back exactly, where a running sum would drift.
+    added up again. The means rest on a count of each genre's rating values, since counts can be taken back
+    exactly, where a running sum would drift.
     """
 
     def __init__(self, movies: DataFrame, folder: str):
-        spark, columns = movies.sparkSession, "genre string, rating double, ratings bigint, avg_rating double"
+        spark, columns = movies.sparkSession, "genre string, ratings bigint, avg_rating double"
         super().__init__(folder, SnapshotTable(spark, f"{folder}/means", columns))
         self.current = KeyedTable(spark, f"{folder}/current_ratings", _CURRENT, key=_PAIR)
+        self.counts = SnapshotTable(spark, f"{folder}/counts", "genre string, rating double, n bigint")
         self.genres = movie_genres(movies)
 
-    def result(self) -> DataFrame:
-        """The means as of the last finished delivery."""
-        return self.table.read().where(F.col("rating").isNull()).drop("rating")
-
     def _update(self, rows: DataFrame, batch: int) -> None:
         self.current.upsert(self._newer_than_stored(finite_ratings(rows), batch), batch)
 
         revised = self.current.written_by(batch)
         swings = revised.selectExpr("movie_id", "stack(2, rating, 1, replaced, -1) AS (rating, n)")
-        per_movie = swings.groupBy("movie_id", "rating").agg(F.sum("n").alias("ratings"))
-        changes = per_movie.join(self.genres, "movie_id").select("genre", "rating", "ratings")
-        counts = changes.unionByName(self.table.read().drop("avg_rating")).dropna().groupBy("genre", "rating")
-        counts = counts.agg(F.sum("ratings").alias("n")).where("n > 0").withColumn("total", F.expr("rating * n"))
-
-        levels = counts.groupingSets([["genre", "rating"], ["genre"]], "genre", "rating")
-        means = levels.agg(F.sum("n").alias("ratings"), (F.sum("total") / F.sum("n")).alias("avg_rating"))
-        self.table.replace(means, batch)
+        per_movie = swings.dropna().groupBy("movie_id", "rating").agg(F.sum("n").alias("n"))
+        changes = per_movie.join(self.genres, "movie_id").select("genre", "rating", "n")
+        counts = self.counts.read(before=batch).unionByName(changes).groupBy("genre", "rating")
+        self.counts.replace(counts.agg(F.sum("n").alias("n")).where("n > 0"), batch)
+
+        mean = F.sum(F.col("rating") * F.col("n")) / F.sum("n")
+        genres = self.counts.read().groupBy("genre")
+        self.table.replace(genres.agg(F.sum("n").alias("ratings"), mean.alias("avg_rating")), batch)
 
     def _newer_than_stored(self, ratings: DataFrame, batch: int) -> DataFrame:
         """The delivery's ratings that become current, each with the rating that it ``replaced``, if any."""

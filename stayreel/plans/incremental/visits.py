@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from stayreel.operators.joins import rows_with_keys
 from stayreel.operators.stays import turning_points
 from stayreel.plans.travel.locating import located_photos
 from stayreel.plans.travel.visits import DAY_COLUMNS, day_taken, find_visits, visit_stats
@@ -33,9 +32,9 @@ class VisitLedger:
         self.sightings.append(sightings.withColumn("day", day_taken()), batch)
         added = self.sightings.written_by(batch)
 
-        changed_days = rows_with_keys(self.sightings.read(), added.select("owner", "day"))
+        changed_days = self.sightings.read(only=added.select("owner", "day"))
         self.turning_points.append(turning_points(changed_days, ["owner"], "taken_at", "country", day_taken()), batch)
-        return find_visits(rows_with_keys(self.turning_points.read(), added.select("owner")))
+        return find_visits(self.turning_points.read(only=added.select("owner")))
 
 
 class CurrentVisitStats(IncrementalJob):

@@ -13,7 +13,7 @@ PARSERS = {"photos": parse_photos, "places": parse_places, "movies": parse_movie
 
 
 def load_table(spark: SparkSession, kind: str, paths: Paths, output: str) -> DataFrame:
-    """Load files of one of the kinds in ``PARSERS`` into a Parquet table.
+    """Load photo, place, movie or rating files into a Parquet table.
 
     A line with the wrong number of fields is dropped; a bad value becomes null and costs no row.
     """

@@ -86,14 +86,16 @@ def next_countries(visits: DataFrame, travellers: DataFrame) -> DataFrame:
     Most people return to where they have been, so a country scores the owner's own visits to it. Everyone's moves
     out of the current country add a little, and decide for owners with a short history.
     """
-    own = visits.groupBy("owner", "country").agg(F.count("*").cast("double").alias("score"))
     moves = visits.groupBy(F.col("previous_country").alias("current_country"), "country").count()
     share = F.col("count") / (F.sum("count").over(Window.partitionBy("current_country")) + 2)
-    crowd = materialize(moves.select("current_country", "country", (_CROWD_IN_VISITS * share).alias("score")))
-
-    evidence = travellers.join(own, "owner").unionByName(spread_join(travellers, crowd, "current_country"))
-    options = evidence.where("country != current_country").groupBy("owner", "current_country", "country")
-    best = top_k(options.agg(F.sum("score").alias("score")), ["owner"], [F.desc("score"), "country"], 1)
+    crowd = materialize(moves.select("current_country", "country", (_CROWD_IN_VISITS * share).alias("pull")))
+
+    # Of the countries that are new to an owner, only the crowd's favourite can win.
+    favourites = top_k(crowd, ["current_country"], [F.desc("pull"), "country"], 1).select("current_country", "country")
+    suggested = spread_join(travellers, favourites, "current_country").withColumn("count", F.lit(0))
+    known = travellers.join(visits.groupBy("owner", "country").count(), "owner").where("country != current_country")
+    options = spread_join(known.unionByName(suggested), crowd, ["current_country", "country"], "left").fillna(0, "pull")
+    best = top_k(options, ["owner"], [F.desc(F.col("count") + F.col("pull")), "country"], 1)
     return best.select("owner", "current_country", F.col("country").alias("predicted_country"))
 
 

@@ -1,6 +1,6 @@
 """Parquet tables that change in numbered batches.
 
-Every batch is written to a folder of its own and counts only once a marker file has been put beside it. So a
+Every batch is written to a folder of its own and counts only once a marker file has been put into it. So a
 reader never sees half a batch, a batch that was interrupted is simply written again, and one that was finished
 is never applied twice. A table has one writer at a time.
 """
@@ -21,18 +21,25 @@ _BATCH = "_batch"
 
 
 class _Folder(NamedTuple):
+    """What a batch wrote. ``merges`` tells how often its oldest rows have been merged."""
+
     batch: int
-    is_whole_table: bool
+    merges: int
     path: str
 
 
 class BatchTable:
-    """What the three kinds of table share: the folders and their markers."""
+    """What the three kinds of table share: the folders and their markers.
 
-    def __init__(self, spark: SparkSession, folder: str, columns: str):
+    To keep reads short, a batch that finds ``merge_after`` small folders takes their rows into its own. Merged
+    folders are merged in the same way, so a row is rewritten only a few times however long the table lives.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, columns: str, merge_after: int = 16):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(columns)
+        self.merge_after = merge_after
 
     def latest_batch(self) -> int | None:
         """The number of the last finished batch, if any."""
@@ -43,9 +50,15 @@ class BatchTable:
         latest = self.latest_batch()
         return latest is not None and batch <= latest
 
-    def read(self, *, before: int | None = None) -> DataFrame:
-        """The current rows, or those that the batch ``before`` found."""
-        return self._scan(self._live(before)).drop(_BATCH)
+    def read(self, *, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that the batch ``before`` found.
+
+        ``only`` holds values of some columns and narrows the rows to those, before any shuffle. In a keyed table
+        they must be key columns.
+        """
+        live = self._live(before)
+        rows = self._scan(live) if only is None else rows_with_keys(self._scan(live), only)
+        return (self._current(rows) if len(live) > 1 else rows).drop(_BATCH)
 
     def written_by(self, batch: int) -> DataFrame:
         """The rows that one batch brought."""
@@ -54,21 +67,29 @@ class BatchTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that a retention job may expire: no read and no retry of the last batch needs them."""
-        needed = {*self._live(), *self._live(before=self.latest_batch())}
-        return [folder.path for folder in self._finished() if folder not in needed]
+        latest = self.latest_batch()
+        if latest is None:
+            return []
+        needed = self._live(before=latest)
+        return [folder.path for folder in self._finished(before=latest) if folder not in needed]
 
-    def _finished(self) -> list[_Folder]:
+    def _current(self, rows: DataFrame) -> DataFrame:
+        """Those rows of several batches that no later one has replaced."""
+        return rows
+
+    def _finished(self, before: int | None = None) -> list[_Folder]:
         folders = []
-        for marker in files.matching(self.spark, self.folder, f"*/{_MARKER}"):
+        for marker in files.matching(self.spark, self.folder, f"batch_*/{_MARKER}"):
             path = marker.rpartition("/")[0]
-            kind, _, batch = path.rpartition("/")[2].partition("_")
-            folders.append(_Folder(int(batch), kind == "whole", path))
-        return sorted(folders)
+            batch, _, merges = path.rpartition("/batch_")[2].partition("_merged_")
+            folders.append(_Folder(int(batch), int(merges or 0), path))
+        return sorted(folder for folder in folders if before is None or folder.batch < before)
 
     def _live(self, before: int | None = None) -> list[_Folder]:
-        folders = [folder for folder in self._finished() if before is None or folder.batch < before]
-        start = max((position for position, folder in enumerate(folders) if folder.is_whole_table), default=0)
-        return folders[start:]
+        live: list[_Folder] = []
+        for folder in self._finished(before):
+            live = [*(earlier for earlier in live if earlier.merges >= folder.merges), folder]
+        return live
 
     def _scan(self, folders: list[_Folder]) -> DataFrame:
         stored = StructType([*self.schema, StructField(_BATCH, LongType())])
@@ -77,15 +98,19 @@ class BatchTable:
             return self.spark.range(0).select(*nulls).limit(0)
         return self.spark.read.schema(stored).parquet(*[folder.path for folder in folders])
 
-    def _stamped(self, rows: DataFrame, batch: int) -> DataFrame:
-        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        return rows.select(*typed, F.lit(batch).cast("long").alias(_BATCH))
-
-    def _write(self, stamped: DataFrame, batch: int, *, whole: bool) -> None:
+    def _write(self, rows: DataFrame, batch: int) -> None:
         if self.has_batch(batch):
             return
-        path = f"{self.folder}/{'whole' if whole else 'changes'}_{batch}"
-        stamped.write.mode("overwrite").parquet(path)
+        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        rows, path = rows.select(*typed, F.lit(batch).cast("long").alias(_BATCH)), f"{self.folder}/batch_{batch}"
+
+        live, merges = self._live(), 0
+        while sum(folder.merges == merges for folder in live) >= self.merge_after:
+            merges += 1
+        if merges:
+            taken_in = self._scan([folder for folder in live if folder.merges < merges])
+            rows, path = self._current(rows.unionByName(taken_in)), f"{path}_merged_{merges}"
+        rows.write.mode("overwrite").parquet(path)
         files.touch(self.spark, f"{path}/{_MARKER}")
 
 
@@ -94,48 +119,38 @@ class AppendTable(BatchTable):
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add rows, unless this batch is already in."""
-        self._write(self._stamped(rows, batch), batch, whole=False)
+        self._write(rows, batch)
 
 
 class SnapshotTable(BatchTable):
     """A table that every batch writes anew."""
 
+    def __init__(self, spark: SparkSession, folder: str, columns: str):
+        super().__init__(spark, folder, columns)
+
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Make these the table's rows, unless this batch is already in."""
-        self._write(self._stamped(rows, batch), batch, whole=True)
+        self._write(rows, batch)
+
+    def _live(self, before: int | None = None) -> list[_Folder]:
+        return self._finished(before)[-1:]
 
 
 class KeyedTable(BatchTable):
     """A table in which a batch replaces all rows of the keys that it brings.
 
     A batch writes only its own rows, so its cost follows its size and not the table's; reading picks each
-    key's latest batch. To keep reads short, the folders are merged whenever there are ``merge_after`` of them.
+    key's latest batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, columns: str, key: list[str], merge_after: int = 16):
-        super().__init__(spark, folder, columns)
+        super().__init__(spark, folder, columns, merge_after)
         self.key = key
-        self.merge_after = merge_after
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert new keys and replace known ones, unless this batch is already in."""
-        stamped, live = self._stamped(rows, batch), self._live()
-        if len(live) < self.merge_after:
-            self._write(stamped, batch, whole=False)
-        else:
-            self._write(self._latest(self._scan(live).unionByName(stamped)), batch, whole=True)
-
-    def read(self, *, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that the batch ``before`` found.
-
-        ``only`` holds values of some or all key columns and narrows the rows before they are shuffled.
-        """
-        live = self._live(before)
-        rows = self._scan(live)
-        if only is not None:
-            rows = rows_with_keys(rows, only)
-        return (self._latest(rows) if len(live) > 1 else rows).select(*self.schema.names)
+        self._write(rows, batch)
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
+    def _current(self, rows: DataFrame) -> DataFrame:
         newest = F.max(_BATCH).over(Window.partitionBy(*self.key))
         return rows.withColumn("_newest", newest).where(F.col(_BATCH) == F.col("_newest")).drop("_newest")

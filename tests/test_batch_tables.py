@@ -30,7 +30,18 @@ def test_a_batch_replaces_all_rows_of_its_keys_also_across_a_merge(spark, rows,
 
     table.upsert(rows(("b", 6)), 11)
     assert_rows(table.read(only=rows(("b", 0), ("b", 0), ("c", 0)).select("key")), [("b", 6), ("c", 5)])
-    assert [Path(folder).name for folder in table.superseded_folders()] == ["changes_1", "changes_2"]
+    assert [Path(folder).name for folder in table.superseded_folders()] == ["batch_1", "batch_2"]
+
+
+def test_merged_folders_are_left_alone_until_there_are_enough_of_them(spark, rows, tmp_path):
+    table = AppendTable(spark, str(tmp_path), COLUMNS, merge_after=1)
+    for batch in range(1, 8):
+        table.append(rows(("a", batch)), batch)
+    folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert folders == {"batch_4_merged_2", "batch_6_merged_1", "batch_7"}
+    assert_rows(table.read(), [("a", batch) for batch in range(1, 8)])
+    assert_rows(table.read(before=4), [("a", batch) for batch in range(1, 4)])
+    assert_rows(table.written_by(6), [("a", 6)])
 
 
 def test_a_finished_batch_is_never_applied_again(spark, rows, tmp_path):
@@ -43,7 +54,7 @@ def test_a_finished_batch_is_never_applied_again(spark, rows, tmp_path):
 def test_an_unfinished_batch_is_invisible_and_is_written_over(spark, rows, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), COLUMNS)
     table.replace(rows(("a", 1)), 1)
-    rows(("half", 2)).withColumn("_batch", F.lit(2).cast("long")).write.parquet(str(tmp_path / "whole_2"))
+    rows(("half", 2)).withColumn("_batch", F.lit(2).cast("long")).write.parquet(str(tmp_path / "batch_2"))
     assert table.latest_batch() == 1
     assert_rows(table.read(), [("a", 1)])
     table.replace(rows(("b", 2)), 2)

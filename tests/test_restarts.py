@@ -42,19 +42,19 @@ def stopped_at(folder: str, *, finished: bool = False):
 @pytest.mark.parametrize(
     "job, static, table, stops, sql",
     [
-        (CurrentPhotos, None, "photos", ["photos/changes_2"], incremental_sql.CURRENT_PHOTOS),
+        (CurrentPhotos, None, "photos", ["photos/batch_2"], incremental_sql.CURRENT_PHOTOS),
         (
             CurrentVisitStats,
             "places",
             "photos",
-            ["sightings/changes_2", "turning_points/changes_2", "statistics/changes_2"],
+            ["sightings/batch_2", "turning_points/batch_2", "statistics/batch_2"],
             incremental_sql.CURRENT_VISIT_STATS,
         ),
         (
             RevisedGenreMeans,
             "movies",
             "ratings",
-            ["current_ratings/changes_2", "means/whole_2"],
+            ["current_ratings/batch_2", "counts/batch_2", "means/batch_2"],
             incremental_sql.REVISED_GENRE_MEANS,
         ),
     ],
@@ -82,11 +82,11 @@ def test_deliveries_resume_with_the_first_unfinished_one(spark, awkward, tmp_pat
 @pytest.mark.parametrize(
     "job, static, table, stop, sql",
     [
-        (DailyPhotos, "places", "photos", "whole_1", streaming_sql.DAILY_PHOTOS),
-        (CurrentCountries, "places", "photos", "changes_1", streaming_sql.CURRENT_COUNTRIES),
-        (GenreLeaders, "movies", "ratings", "whole_1", streaming_sql.GENRE_LEADERS),
-        (GenreMeans, "movies", "ratings", "whole_1", streaming_sql.GENRE_MEANS),
-        (RatingSessions, None, "ratings", "changes_1", streaming_sql.RATING_SESSIONS),
+        (DailyPhotos, "places", "photos", "batch_1", streaming_sql.DAILY_PHOTOS),
+        (CurrentCountries, "places", "photos", "batch_1", streaming_sql.CURRENT_COUNTRIES),
+        (GenreLeaders, "movies", "ratings", "batch_1", streaming_sql.GENRE_LEADERS),
+        (GenreMeans, "movies", "ratings", "batch_1", streaming_sql.GENRE_MEANS),
+        (RatingSessions, None, "ratings", "batch_1", streaming_sql.RATING_SESSIONS),
     ],
     ids=["daily_photos", "current_countries", "genre_leaders", "genre_means", "sessions"],
 )
@@ -132,7 +132,7 @@ def test_a_visit_is_closed_once_no_admitted_photo_can_change_it(spark, tmp_path)
     assert_rows(job.result(), [])
 
     late = photos_of(spark, {"ann": "C@5 C@15 B@40 B@41 A@42"})
-    for stop in ("open/changes_2", "held/whole_2"):
+    for stop in ("open/batch_2", "held/batch_2"):
         with stopped_at(stop):
             job.apply(late, 2)
     job.apply(late, 2)

@@ -95,6 +95,7 @@ _OPTIONS = {
     "output": ("--output", dict(required=True, help="the folder to write; an earlier output there is replaced")),
     "country_source": ("--country-from", dict(choices=COUNTRY_SOURCES, default="name")),
     "quoted_titles": ("--quoted-titles", dict(action="store_true", help="keep quoted titles that hold commas")),
+    "header": ("--header", dict(action="store_true", help="the files start with a line of column names")),
     "nested": ("--nested", dict(action="store_true", help="one line per genre instead of one per movie")),
     "k": ("--top", dict(type=int, default=5, help="how many movies per genre")),
     "database": ("--database", dict(required=True, help="the catalog database to publish in")),

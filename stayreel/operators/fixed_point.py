@@ -14,7 +14,9 @@ from stayreel.session import shuffle_partitions, temporary_settings
 from stayreel.sources.workspace import checkpoint, materialize
 
 _ROWS_PER_TASK = 50_000
-_SHUFFLES_PER_CYCLE = 12
+
+# The state is checkpointed after this many hops, which is the most that a lost executor can cost.
+_HOPS_PER_CYCLE = 12
 
 
 def solve_fixed_point(
@@ -38,10 +40,10 @@ def solve_fixed_point(
         return state.select("node", "value")
 
     stored = [materialize(links) for links in hops]
-    # With a single partition Spark would shuffle the cached links anew for every join.
     most_rows = max(nodes, *(links.count() for links in stored))
+    # With a single partition Spark would shuffle the cached links anew for every join.
     tasks = max(2, min(shuffle_partitions(spark), most_rows // _ROWS_PER_TASK))
-    passes = max(2, _SHUFFLES_PER_CYCLE // len(hops))
+    passes = max(2, _HOPS_PER_CYCLE // len(hops))
     # With a fixed number of partitions the values land where the cached links lie.
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.enabled": "false"}):
         route = [_Hop(links, tasks) for links in stored]
@@ -65,6 +67,7 @@ class _Hop:
         self.links = self.hubs.scatter(links).repartition(tasks, *self.hubs.join_columns).persist()
 
     def pass_on(self, amounts: DataFrame) -> DataFrame:
+        """The ``amount`` that each ``node`` receives when these amounts go along the links."""
         joined = self.links.join(self.hubs.replicate(amounts).hint("shuffle_hash"), self.hubs.join_columns)
         return joined.groupBy("target").agg(F.expr("sum(weight * amount)")).toDF("node", "amount")
 
@@ -75,6 +78,7 @@ def _with_echoes(state: DataFrame, route: Sequence[_Hop], passes: int) -> DataFr
     for number in range(1, passes + 1):
         for hop in route:
             echo = hop.pass_on(echo)
+        # This only keeps the plan short. The whole cycle runs as one job, for the checkpoint below.
         echo = checkpoint(echo, eager=False)
         state = state.unionByName(echo.toDF("node", f"error_{number}"), allowMissingColumns=True)
     return checkpoint(state.groupBy("node").sum(*state.columns[1:]).toDF(*state.columns).fillna(0.0))

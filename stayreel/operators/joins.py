@@ -72,7 +72,8 @@ def _is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
 
 
-def _is_worth_broadcasting(lookup: DataFrame, rows: DataFrame) -> bool:
+def is_worth_broadcasting(lookup: DataFrame, rows: DataFrame) -> bool:
+    """Whether a lookup is within the session's broadcast threshold, or eight times that against far larger rows."""
     size, threshold = estimated_bytes(lookup), broadcast_threshold(lookup.sparkSession)
     if size > _BROADCAST_ALLOWANCE * threshold:
         return False
@@ -82,10 +83,9 @@ def _is_worth_broadcasting(lookup: DataFrame, rows: DataFrame) -> bool:
 def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` of any size that has few rows per key.
 
-    A lookup is sent to every task if its size is within the session's broadcast threshold, or within eight times
-    that against far larger rows. Beyond that, the rows of each hot key are dealt into shards and only that key's
-    lookup rows are copied to them. Adaptive execution can't be relied on for this: it doesn't split a join whose
-    lookup comes out of an aggregation.
+    A lookup that :func:`is_worth_broadcasting` is sent to every task. Otherwise the rows of each hot key are dealt
+    into shards and only that key's lookup rows are copied to them. Adaptive execution can't be relied on for this:
+    it doesn't split a join whose lookup was aggregated by the join's key.
 
     Finding the hot keys runs a job over ``rows``, so materialize them first if they are costly. A stream
     can't be sampled and is joined as it is.
@@ -93,7 +93,7 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the lookup rows that have no match")
     on = [on] if isinstance(on, str) else list(on)
-    if _is_worth_broadcasting(lookup, rows):
+    if is_worth_broadcasting(lookup, rows):
         return rows.join(F.broadcast(lookup), on, how)
     if rows.isStreaming or _is_small(rows):
         # The hint keeps Spark from broadcasting the rows, whose estimate doesn't allow for exploded lists.

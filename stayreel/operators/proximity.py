@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,16 @@ from stayreel.operators.joins import spread_join
 from stayreel.sources.workspace import materialize
 
 _AXES = ("x", "y", "z")
+
+# A dense cube is cut into this many parts along each axis, and at most this often. By then it is millimetres wide.
+_SPLIT = 4
 _FINEST_LEVEL = 12
 
+# Distances along one axis: between two points, and the least and the greatest between the points of two boxes.
+_POINT_GAP = "spot_a.{axis} - spot_b.{axis}"
+_LEAST_GAP = "greatest(0, box_a.low.{axis} - box_b.high.{axis}, box_b.low.{axis} - box_a.high.{axis})"
+_GREATEST_GAP = "greatest(box_a.high.{axis} - box_b.low.{axis}, box_b.high.{axis} - box_a.low.{axis})"
+
 
 def proximity_clusters(points: DataFrame, within_km: float, most_comparisons: int = 4_096) -> DataFrame:
     """Add a ``cluster`` label to points with a ``latitude`` and ``longitude``.
@@ -58,35 +67,46 @@ def _linked_cubes(spots: DataFrame, side: float, reach: float, most_comparisons:
     Bounding boxes settle most pairs. Of the rest, those with few points are settled by comparing the points,
     and the dense ones are split into smaller cubes, whose boxes are tighter.
     """
-    boxes = _boxes(spots, side, side)
-    shifts = [f"struct{shift}" for shift in itertools.product(range(-2, 3), repeat=3) if shift > (0, 0, 0)]
-    shifted = boxes.toDF("a", "box_a").selectExpr("*", f"inline(array({', '.join(shifts)})) AS (x, y, z)")
+    may_link, must_link = _within(_LEAST_GAP, reach), _within(_GREATEST_GAP, reach)
+    has_few_points = F.col("box_a.points") <= most_comparisons / F.col("box_b.points")
+    pairs, links = _neighbours(_boxes(spots, side, side)), []
+    for level in itertools.count():
+        pairs = materialize(pairs.where(may_link))
+        is_sparse = has_few_points | (level == _FINEST_LEVEL)
+        compared = _with_close_points(pairs.where(~must_link & is_sparse), spots, side, reach)
+        links.append(materialize(compared.union(pairs.where(must_link).select("a", "b")).distinct()))
+
+        unsettled = pairs.where(~is_sparse).join(links[-1], ["a", "b"], "left_anti")
+        if unsettled.isEmpty():
+            return reduce(DataFrame.union, links)
+        pairs = _with_smaller_boxes(unsettled, _boxes(spots, side / _SPLIT, side), may_link)
+        side /= _SPLIT
+
+
+def _neighbours(boxes: DataFrame) -> DataFrame:
+    """Every two occupied cubes that are near enough to be linked, once, with their ``box_a`` and ``box_b``."""
+    shifts = ", ".join(f"struct{shift}" for shift in itertools.product(range(-2, 3), repeat=3) if shift > (0, 0, 0))
+    shifted = boxes.toDF("a", "box_a").selectExpr("*", f"inline(array({shifts})) AS (x, y, z)")
     neighbour = F.struct(*[(F.col("a")[axis] + F.col(axis)).alias(axis) for axis in _AXES])
-    pairs = shifted.select("a", "box_a", neighbour.alias("b")).join(boxes.toDF("b", "box_b"), "b")
+    return shifted.select("a", "box_a", neighbour.alias("b")).join(boxes.toDF("b", "box_b"), "b")
 
-    nearest = _within("greatest(0, box_a.low.{0} - box_b.high.{0}, box_b.low.{0} - box_a.high.{0})", reach)
-    farthest = _within("greatest(box_a.high.{0} - box_b.low.{0}, box_b.high.{0} - box_a.low.{0})", reach)
-    links = None
-    for level in itertools.count():
-        pairs = materialize(pairs.where(nearest))
-        is_sparse = (F.col("box_a.points") <= most_comparisons / F.col("box_b.points")) | (level == _FINEST_LEVEL)
-        compared = pairs.where(~farthest & is_sparse)
-        for end in "ab":
-            its_points = spots.select(_cube(side).alias("cube"), F.col("_spot").alias(f"spot_{end}"))
-            compared = compared.withColumn("cube", F.col(f"box_{end}.cube")).join(its_points, "cube")
-        found = compared.where(_within("spot_a.{0} - spot_b.{0}", reach)).select("a", "b")
-        found = materialize(found.union(pairs.where(farthest).select("a", "b")).distinct())
-        links = found if links is None else links.union(found)
-
-        pairs = pairs.where(~is_sparse).join(found, ["a", "b"], "left_anti")
-        if pairs.isEmpty():
-            return links
-        boxes, side = _boxes(spots, side / 4, side), side / 4
-        for end in "ab":
-            parents = pairs.withColumn("parent", F.col(f"box_{end}.cube")).drop(f"box_{end}")
-            pairs = parents.join(boxes.toDF("parent", f"box_{end}"), "parent").drop("parent").where(nearest)
-
-
-def _within(offset: str, reach: float) -> Column:
-    """Whether a vector, given as SQL with ``{0}`` for the axis, is at most ``reach`` long."""
-    return F.expr(" + ".join(f"pow({offset.format(axis)}, 2)" for axis in _AXES)) <= reach**2
+
+def _with_close_points(pairs: DataFrame, spots: DataFrame, side: float, reach: float) -> DataFrame:
+    """The pairs whose two boxes hold points within reach of each other."""
+    for end in ("a", "b"):
+        its_points = spots.select(_cube(side).alias("cube"), F.col("_spot").alias(f"spot_{end}"))
+        pairs = pairs.withColumn("cube", F.col(f"box_{end}.cube")).join(its_points, "cube")
+    return pairs.where(_within(_POINT_GAP, reach)).select("a", "b")
+
+
+def _with_smaller_boxes(pairs: DataFrame, smaller: DataFrame, may_link: Column) -> DataFrame:
+    """Replace both boxes of each pair by the smaller ones inside them, dropping those that are out of reach."""
+    for end in ("a", "b"):
+        parents = pairs.withColumn("parent", F.col(f"box_{end}.cube")).drop(f"box_{end}")
+        pairs = parents.join(smaller.toDF("parent", f"box_{end}"), "parent").drop("parent").where(may_link)
+    return pairs
+
+
+def _within(gap: str, reach: float) -> Column:
+    """Whether one of the gaps above is at most ``reach`` long."""
+    return F.expr(" + ".join(f"pow({gap.format(axis=axis)}, 2)" for axis in _AXES)) <= reach**2

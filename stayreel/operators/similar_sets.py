@@ -20,6 +20,9 @@ _MISS_CHANCE = 0.003
 # A signature is computed in parts, since Spark compiles a much wider aggregation into slow code.
 _MINIMA_PER_PART = 40
 
+# Keeps floating point from excluding a pair that lies exactly on a bound.
+_ROUNDING = 1e-12
+
 
 def similar_sets(
     memberships: DataFrame, set_id: str, element: str, threshold: float, min_size: int = 1, crowd: int = 64
@@ -81,24 +84,32 @@ def _buckets(edges: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _shared_buckets(buckets: DataFrame, edges: DataFrame, threshold: float, crowd: int) -> DataFrame:
-    """The buckets that hold two sets or more, with the crowded ones divided by their sets' rarest elements.
-
-    Crowds form around popular elements. Two sets that reach the threshold always share one of the rarest
-    ``1 - threshold`` of their elements, so the division separates no pair that qualifies.
-    """
+    """The buckets that hold two sets or more, with the crowded ones divided."""
     sizes = materialize(buckets.groupBy("bucket").agg(F.count("*").alias("sets")).where("sets > 1"))
     shared = materialize(spread_join(buckets, sizes, "bucket"))
     is_crowded = F.col("sets") > crowd
     in_crowds = shared.where(is_crowded)
     if in_crowds.isEmpty():
         return shared
+    return materialize(shared.where(~is_crowded).unionByName(_divided(in_crowds, edges, threshold)))
+
 
+def _divided(in_crowds: DataFrame, edges: DataFrame, threshold: float) -> DataFrame:
+    """Divide crowded buckets, which form around popular elements, by their sets' rarest elements.
+
+    Take the rarest element that two qualifying sets share. Their whole overlap is at least as common, and it makes up
+    ``threshold`` of the larger set and ``2 * threshold / (1 + threshold)`` of the smaller. So only elements that
+    are rare enough in both can stand for a pair, and the division separates none that qualifies.
+    """
     their_edges = materialize(spread_join(edges, in_crowds.select("set", "size").distinct(), "set"))
     counted = materialize(spread_join(their_edges, their_edges.groupBy("element").count(), "element"))
     ranked = running_sum(counted, ["set"], ["count", "element"], F.lit(1), "rarity")
-    rarest = ranked.where((F.col("size") - F.col("rarity") + 1) / F.col("size") >= threshold).select("set", "element")
-    divided = spread_join(materialize(rarest), in_crowds, "set").withColumn("bucket", F.xxhash64("bucket", "element"))
-    return materialize(shared.where(~is_crowded).unionByName(divided.drop("element")))
+    as_common = ((F.col("size") - F.col("rarity") + 1) / F.col("size")).alias("as_common")
+    rarest = materialize(ranked.select("set", "element", as_common).where(F.col("as_common") >= threshold))
+
+    divided = materialize(spread_join(rarest, in_crowds, "set").withColumn("bucket", F.xxhash64("bucket", "element")))
+    suits_smaller = F.col("as_common") >= 2 * threshold / (1 + threshold) - _ROUNDING
+    return rows_with_keys(divided, divided.where(suits_smaller).select("bucket")).select(*in_crowds.columns)
 
 
 def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import NumericType, TimestampType
 from pyspark.sql.window import WindowSpec
 
 from stayreel.functions.times import epoch_micros
@@ -87,12 +87,16 @@ def turning_points(events: DataFrame, entity: Sequence[str], time: str, state: s
 def state_durations(events: DataFrame, entity: str, time: str, state: str) -> DataFrame:
     """How often and for how many microseconds each entity of any event table stayed in each state.
 
-    Rows that lack the entity, the time or the state are skipped.
+    The time may be a timestamp, a date, text or a number of seconds. Rows that lack the entity, a readable time or
+    the state are skipped.
     """
-    if isinstance(events.select(time).schema[0].dataType, TimestampType):
+    time_type = events.select(time).schema[0].dataType
+    if isinstance(time_type, TimestampType):
         micros = F.unix_micros(time)
+    elif isinstance(time_type, NumericType):
+        micros = F.unix_micros(F.timestamp_seconds(time))
     else:
-        micros = epoch_micros(F.col(time).cast("timestamp_ntz"))
+        micros = epoch_micros(F.col(time).try_cast("timestamp_ntz"))
     timed = events.select(F.col(entity).alias("entity"), micros.alias("micros"), F.col(state).alias("state"))
     length = F.col("ended_at") - F.col("started_at")
     return (

@@ -23,6 +23,8 @@ from pyspark.sql.types import StructType
 Record = dict[str, Any]
 
 _ROWS_PER_BATCH = 10_000
+
+# A key's states are merged in this many groups first, so its last merge is short however many tasks there are.
 _MERGE_GROUPS = 64
 
 

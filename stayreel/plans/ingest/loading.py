@@ -12,12 +12,12 @@ from stayreel.sources.text_files import Paths, read_lines, read_tree
 PARSERS = {"photos": parse_photos, "places": parse_places, "movies": parse_movies, "ratings": parse_ratings}
 
 
-def load_table(spark: SparkSession, kind: str, paths: Paths, output: str) -> DataFrame:
+def load_table(spark: SparkSession, kind: str, paths: Paths, output: str, header: bool = False) -> DataFrame:
     """Load photo, place, movie or rating files into a Parquet table.
 
     A line with the wrong number of fields is dropped; a bad value becomes null and costs no row.
     """
-    return write_table(PARSERS[kind](read_lines(spark, paths).select("line")), output)
+    return write_table(PARSERS[kind](read_lines(spark, paths, header).select("line")), output)
 
 
 def write_photo_extract(spark: SparkSession, photo_paths: Paths, output: str) -> DataFrame:

@@ -11,7 +11,11 @@ from stayreel.sources.workspace import materialize
 
 # Votes are whole numbers of this unit, so that their sums, and the ties among them, don't depend on row order.
 _VOTE = 10**9
+
+# Added to a voter's number of movies, so that one who has been seen only a few times counts for little.
 _WORD_DAMPING, _RATER_DAMPING = 2, 10
+
+# How many title words a whole audience is worth.
 _AUDIENCE_IN_WORDS = 3
 
 

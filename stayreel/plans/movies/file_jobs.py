@@ -1,8 +1,8 @@
 """Movie jobs that read the two text files and write a folder with one text file.
 
 By default lines are split at every comma, so a movie whose title holds one drops out; ``quoted_titles`` keeps
-such movies. Ids are compared as text, and repeated lines and genres all count. Each job returns a lazy view of
-what it stored.
+such movies. A header is a line like any other unless ``header`` is set. Ids are compared as text, and repeated lines
+and genres all count. Each job returns a lazy view of what it stored.
 """
 
 from __future__ import annotations
@@ -30,14 +30,19 @@ def _ratings_as_written(rating_lines: DataFrame) -> DataFrame:
 
 
 def write_genre_means(
-    spark: SparkSession, movie_paths: Paths, rating_paths: Paths, output: str, quoted_titles: bool = False
+    spark: SparkSession,
+    movie_paths: Paths,
+    rating_paths: Paths,
+    output: str,
+    quoted_titles: bool = False,
+    header: bool = False,
 ) -> DataFrame:
     """Write the mean rating of each genre.
 
     Ids and genres are taken exactly as they are written, blanks included.
     """
-    genres = _genres_as_written(read_lines(spark, movie_paths), quoted_titles)
-    ratings = _ratings_as_written(read_lines(spark, rating_paths))
+    genres = _genres_as_written(read_lines(spark, movie_paths, header), quoted_titles)
+    ratings = _ratings_as_written(read_lines(spark, rating_paths, header))
     return write_records(mean_ratings(genres, ratings), output, one_file=True)
 
 
@@ -63,13 +68,14 @@ def write_top_movies(
     k: int = 5,
     nested: bool = False,
     quoted_titles: bool = False,
+    header: bool = False,
 ) -> DataFrame:
     """Write the ``k`` most-rated movies of each genre, one line each or, if ``nested``, one line per genre.
 
     A rating line counts whatever its rating field holds. Blanks around lines and genres are ignored.
     """
-    movie_lines = read_lines(spark, movie_paths).withColumn("line", strip_blanks("line"))
+    movie_lines = read_lines(spark, movie_paths, header).withColumn("line", strip_blanks("line"))
     genres = parse_movies(movie_lines, quoted=quoted_titles).withColumn("genre", F.explode("genres")).drop("genres")
-    ranked = most_rated(genres, parse_ratings(read_lines(spark, rating_paths)), k).drop("movie_id")
+    ranked = most_rated(genres, parse_ratings(read_lines(spark, rating_paths, header)), k).drop("movie_id")
     records = ranked_lists(ranked, ["genre"], F.struct("title", "n"), "top_movies") if nested else ranked
     return write_records(records, output, one_file=True)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayreel.functions.times import parse_time_sql
+from stayreel.operators.joins import is_worth_broadcasting
 from stayreel.operators.ordering import sort_evenly
 from stayreel.plans.travel.locating import place_lookup
 from stayreel.plans.travel.visits import report_lines, visit_stats
@@ -14,14 +15,14 @@ from stayreel.sources.catalog import DELIVERED_TSV, LOSSLESS_TSV, Database
 _PHOTO_COLUMNS = "photo_id string, owner string, tags string, date_taken string, place_id string, accuracy int"
 
 _PHOTO_COUNTRIES_VIEW = """
-    SELECT photo.owner, unix_timestamp({taken_at}) AS taken_epoch, place.country
+    SELECT {hint} photo.owner, unix_timestamp({taken_at}) AS taken_epoch, place.country
     FROM {photos} AS photo JOIN {lookup} AS place USING (place_id)
 """
 
 _FIRST_VISITS_VIEW = "SELECT owner, country, min(taken_epoch) AS first_epoch FROM {photos} GROUP BY owner, country"
 
 _LOCATED_PHOTOS_VIEW = """
-    SELECT photo.owner, place.country, taken_at
+    SELECT {hint} photo.owner, place.country, taken_at
     FROM {photos} AS photo JOIN (SELECT DISTINCT * FROM {lookup}) AS place USING (place_id)
     LATERAL VIEW explode(array({taken_at})) AS taken_at
     WHERE place_id != '' AND photo.owner != '' AND place.country != '' AND taken_at IS NOT NULL
@@ -78,12 +79,8 @@ def publish_visit_report(database: Database, photo_folder: str, places: DataFram
     """
     database.drop(views=["visit_durations", "located_photos"], tables=["place_lookup", "photo_files", "results"])
     publish_place_lookup(database, places)
-    names = {
-        "lookup": database.full_name("place_lookup"),
-        "photos": database.declare_table("photo_files", _PHOTO_COLUMNS, location=photo_folder, delimited=DELIVERED_TSV),
-        "taken_at": parse_time_sql("photo.date_taken"),
-    }
-    located = database.define_view("located_photos", _LOCATED_PHOTOS_VIEW.format(**names))
+    photos = database.declare_table("photo_files", _PHOTO_COLUMNS, location=photo_folder, delimited=DELIVERED_TSV)
+    located = database.define_view("located_photos", _joining(_LOCATED_PHOTOS_VIEW, database, photos, "place_lookup"))
     durations = database.define_view("visit_durations", _VISIT_DURATIONS_VIEW.format(located=located))
 
     database.declare_table("results", "answer string")
@@ -98,12 +95,8 @@ def publish_first_visits(database: Database, photo_table: str, place_table: str)
     """
     database.drop(views=["first_visits", "photo_countries"], tables=["raw_place_lookup"])
     publish_place_lookup(database, database.spark.table(place_table), name="raw_place_lookup", country_source="raw-url")
-    names = {
-        "lookup": database.full_name("raw_place_lookup"),
-        "photos": photo_table,
-        "taken_at": parse_time_sql("photo.date_taken"),
-    }
-    photos = database.define_view("photo_countries", _PHOTO_COUNTRIES_VIEW.format(**names))
+    joined = _joining(_PHOTO_COUNTRIES_VIEW, database, photo_table, "raw_place_lookup")
+    photos = database.define_view("photo_countries", joined)
     return database.spark.table(database.define_view("first_visits", _FIRST_VISITS_VIEW.format(photos=photos)))
 
 
@@ -111,3 +104,10 @@ def first_pairs(first_visits: DataFrame, limit: int = 5) -> DataFrame:
     """A spot check of the view: its first pairs of owner and country, where ``n`` shows that each comes once."""
     counted = first_visits.groupBy("owner", "country").agg(F.count("*").alias("n"))
     return counted.orderBy("owner", "country").limit(limit)
+
+
+def _joining(view: str, database: Database, photos: str, lookup_name: str) -> str:
+    """Fill in a view that joins photos to a lookup, which is broadcast if its present size allows."""
+    lookup, table = database.full_name(lookup_name), database.spark.table
+    hint = "/*+ BROADCAST(place) */" if is_worth_broadcasting(table(lookup), table(photos)) else ""
+    return view.format(hint=hint, photos=photos, lookup=lookup, taken_at=parse_time_sql("photo.date_taken"))

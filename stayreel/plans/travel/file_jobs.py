@@ -60,7 +60,7 @@ def write_timelines(
     photos = write_table(parse_photos(lines).select("place_id", "owner", "date_taken"), f"{output}/photos")
 
     joined = spread_join(photos, lookup, "place_id").select("date_taken", "owner", "country")
-    write_table(sort_evenly(joined, ["date_taken", "owner", "country"]), f"{output}/photos_by_date")
-    by_owner = SortedRows(joined.select("owner", "date_taken", "country"), ["date_taken", "country"], keys=["owner"])
+    by_date = write_table(sort_evenly(joined, ["date_taken", "owner", "country"]), f"{output}/photos_by_date")
+    by_owner = SortedRows(by_date.select("owner", "date_taken", "country"), ["date_taken", "country"], keys=["owner"])
     write_table(by_owner.rows(), f"{output}/photos_by_owner")
     return write_table(by_owner.numbered("seq").select("owner", "seq", "date_taken", "country"), f"{output}/timelines")

@@ -26,8 +26,9 @@ LOSSLESS_TSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Tab-delimited text as it is delivered: no quoting, missing fields are null and extra ones are ignored.
-DELIVERED_TSV = {"sep": "\t", "quote": "", "mode": "PERMISSIVE"}
+# Tab-delimited text as it is delivered: no quoting, missing fields are null and extra ones are ignored. The reader
+# always has a quote character, so it is given one that no line can hold.
+DELIVERED_TSV = {"sep": "\t", "quote": "\n", "mode": "PERMISSIVE", "maxColumns": "1000000"}
 
 
 def _identifier(name: str) -> str:

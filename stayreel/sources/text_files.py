@@ -15,16 +15,18 @@ def _as_lines(files: DataFrame) -> DataFrame:
     return files.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"))
 
 
-def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+def read_lines(spark: SparkSession, paths: Paths, header: bool = False) -> DataFrame:
     """Read any mix of files, folders and glob patterns in one scan, as ``line`` and its file's ``path``.
 
     A folder stands for the files directly inside it. A file that is named again, by itself or through its
-    folder, is read again.
+    folder, is read again. With ``header``, all files start with the same line, which is left out wherever it occurs.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     if not paths:
         return spark.createDataFrame([], "line string, path string")
-    return _as_lines(spark.read.text(paths))
+    lines = _as_lines(spark.read.text(paths))
+    first = lines.where(F.col("_metadata.file_block_start") == 0).first() if header else None
+    return lines.where(F.col("line") != first.line) if first else lines
 
 
 def read_tree(spark: SparkSession, root: str) -> DataFrame:

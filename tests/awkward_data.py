@@ -140,6 +140,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "4\twords@Q7\t\"\t2019-03-01 10:00:00\tb1\thigh",
         "#5\twords@Q7\t\t2019-03-01 13:36:00\tb1\t +7 ",
         "6\twords@Q7\t\t2019-03-01 13:36:00\tb1\t2147483648",
+        "7\t\x00nul@Q7\t\t2019-03-01 13:36:00\tb1\t1",
+        "8\tlong@Q7\t\t2019-03-02 10:00:00\tb1" + "\t" * 30_000,
     ]
     place_lines = [_line(place, "\t") for place in PLACES] + ["", "cut\t1", "n\t\t 1e2 \t4d\tNum, Aland\t7.0\t/Aland"]
     movie_lines = [_line(movie, ",") for movie in MOVIES] + [

@@ -145,6 +145,18 @@ def test_movie_jobs_write_one_file_and_keep_quoted_titles_on_request(spark, tmp_
     assert len(list(out.glob("part-*"))) == 1
 
 
+def test_headers_are_skipped_on_request_however_the_files_are_split(spark, tmp_path, out):
+    movies = write(tmp_path / "movies.csv", "movieId,title,genres", "1,Hit,Drama")
+    for name in ("a.csv", "b.csv"):
+        write(tmp_path / "ratings" / name, "userId,movieId,rating,timestamp", *["9,1,5,0"] * 20)
+    inputs = "--movies", movies, "--ratings", tmp_path / "ratings", "--output", out
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
+        run("top-movies", *inputs, "--header")
+    assert records_in(out) == [{"genre": "Drama", "rank": 1, "title": "Hit", "n": 40}]
+    run("top-movies", *inputs)
+    assert [record["genre"] for record in records_in(out)] == ["Drama", "genres"]
+
+
 def test_exported_files_are_sorted_in_name_order(spark, sample, out):
     located = located_photos(*photos_and_places(spark, sample))
     exports.export_by_date(located, str(out / "by_date"))

@@ -89,6 +89,12 @@ def test_state_durations_take_any_column_names_and_both_kinds_of_time(spark, tim
     assert_rows(durations.select("state", "entity", "total_micros"), expected)
 
 
+@pytest.mark.parametrize("times", [(0, 86_400, None), (0.5, 86_400.5, None), ("2020-01-01", "2020-01-02", "soon")])
+def test_state_durations_take_seconds_and_text(spark, times):
+    log = spark.createDataFrame([("pump", time, "on") for time in times], ["machine", "time", "status"])
+    assert_rows(state_durations(log, "machine", "time", "status").select("total_micros"), [(86_400_000_000,)])
+
+
 @pytest.mark.parametrize("width", SLICE_WIDTHS)
 def test_running_sum(table, histories, width, as_if_large):
     expected = [

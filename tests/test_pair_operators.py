@@ -100,3 +100,10 @@ def test_similar_sets(spark, crowd):
     assert len(set(found)) == len(found)
     assert set(found) <= qualifying
     assert len(found) >= 0.99 * len(qualifying) > 100
+
+
+def test_a_crowd_that_just_misses_the_threshold_is_not_paired(spark):
+    """Every two of these sets share 8 of their 12 elements, so MinHash alone would propose 200 million pairs."""
+    elements = F.expr("explode(concat(sequence(-8L, -1L), array(2 * id, if(id = 7, 1, 2 * id + 1))))").alias("element")
+    found = similar_sets(spark.range(20_000).select("id", elements), "id", "element", 0.7)
+    assert_rows(found, [(0, 7, 9, 9 / 11)])

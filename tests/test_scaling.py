@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stayreel.operators.ordering import running_sum, sort_evenly
+from stayreel.operators.ordering import SortedRows, running_sum, sort_evenly
 from stayreel.operators.stays import stays
 from stayreel.plans.incremental import queries as incremental
 from stayreel.plans.movies import queries as movies
@@ -47,8 +47,9 @@ def test_the_most_rated_are_counted_before_the_join_and_limited_before_the_shuff
         lambda rows: running_sum(rows, ["key"], ["time"], F.col("state"), "total"),
         lambda rows: running_sum(rows, ["key"], ["time"], F.col("state"), "total", F.floor(F.col("time") / 100)),
         lambda rows: sort_evenly(rows.select("key"), ["key"]),
+        lambda rows: SortedRows(rows, ["time"], keys=["key"]).numbered("n"),
     ],
-    ids=["stays", "stays_by_period", "running_sum", "running_sum_by_period", "sorted_copies"],
+    ids=["stays", "stays_by_period", "running_sum", "running_sum_by_period", "sorted_copies", "row_numbers"],
 )
 def test_a_key_that_holds_all_rows_is_spread_over_the_tasks(spark, operator, as_if_large):
     rows = spark.range(1, 640_000, numPartitions=32).selectExpr("sign(id) AS key", "id AS time", "id % 2 AS state")

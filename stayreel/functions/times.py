@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY = 86_400
+HOUR = 3_600
+DAY = 24 * HOUR
 WEEK = 7 * DAY
 
 # The last second of the year 2099. A later epoch is taken to be in milliseconds or otherwise wrong.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from stayreel.operators.stays import turning_points
 from stayreel.plans.travel.locating import located_photos
-from stayreel.plans.travel.visits import DAY_COLUMNS, day_taken, find_visits, visit_stats
+from stayreel.plans.travel.visits import DAY_COLUMNS, find_visits, time_slice, visit_stats
 from stayreel.sources.batch_tables import AppendTable, KeyedTable
 from stayreel.streaming.jobs import IncrementalJob
 
@@ -16,24 +16,24 @@ SIGHTING = "owner string, taken_at timestamp_ntz, country string"
 class VisitLedger:
     """What has to be remembered to revise visits: every sighting, and apart from them those that decide the visits.
 
-    A batch sorts again only the days on which its owners have a new photo. Their other days take part through their
-    turning points, and other owners not at all. Both tables only grow: a turning point that a late photo has made
-    needless is still a true sighting, and so does no harm.
+    A batch reads in full only the slices of time in which its owners have a new photo. Their other slices take part
+    through their turning points, and other owners not at all. Both tables only grow: a turning point that a late
+    photo has made needless is still a true sighting, and so does no harm.
     """
 
     def __init__(self, places: DataFrame, folder: str):
         self.places = places
-        self.sightings = AppendTable(places.sparkSession, f"{folder}/sightings", f"{SIGHTING}, day bigint")
+        self.sightings = AppendTable(places.sparkSession, f"{folder}/sightings", f"{SIGHTING}, slice bigint")
         self.turning_points = AppendTable(places.sparkSession, f"{folder}/turning_points", SIGHTING)
 
     def add(self, photos: DataFrame, batch: int) -> DataFrame:
         """Record a batch, unless it is already in, and return all visits of the owners in it."""
         sightings = located_photos(photos, self.places).drop("entries").distinct()
-        self.sightings.append(sightings.withColumn("day", day_taken()), batch)
+        self.sightings.append(sightings.withColumn("slice", time_slice()), batch)
         added = self.sightings.written_by(batch)
 
-        changed_days = self.sightings.read(only=added.select("owner", "day"))
-        self.turning_points.append(turning_points(changed_days, ["owner"], "taken_at", "country", day_taken()), batch)
+        changed = self.sightings.read(only=added.select("owner", "slice"))
+        self.turning_points.append(turning_points(changed, ["owner"], "taken_at", "country", time_slice()), batch)
         return find_visits(self.turning_points.read(only=added.select("owner")))
 
 

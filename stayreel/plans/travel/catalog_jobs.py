@@ -9,7 +9,7 @@ from stayreel.functions.times import parse_time_sql
 from stayreel.operators.joins import is_worth_broadcasting
 from stayreel.operators.ordering import sort_evenly
 from stayreel.plans.travel.locating import place_lookup
-from stayreel.plans.travel.visits import report_lines, visit_stats
+from stayreel.plans.travel.visits import SLICE_SECONDS, report_lines, visit_stats
 from stayreel.sources.catalog import DELIVERED_TSV, LOSSLESS_TSV, Database
 
 _PHOTO_COLUMNS = "photo_id string, owner string, tags string, date_taken string, place_id string, accuracy int"
@@ -28,20 +28,21 @@ _LOCATED_PHOTOS_VIEW = """
     WHERE place_id != '' AND photo.owner != '' AND place.country != '' AND taken_at IS NOT NULL
 """
 
-# A stored view has to be SQL text, so this restates what the stays operator does: runs are found day by day, and
-# only each day's first and last run (lane null) are brought together with the owner's other days.
+# A stored view has to be SQL text, so this restates what the stays operator does: runs are found slice by slice,
+# and only each slice's first and last run (lane null) are brought together with the owner's other slices.
 _VISIT_DURATIONS_VIEW = """
-    WITH days AS (
-        SELECT owner, date(taken_at) AS day, sort_array(collect_set(struct(taken_at, country))) AS seen
-        FROM {located} GROUP BY owner, day
+    WITH slices AS (
+        SELECT owner, floor(unix_timestamp(taken_at) / {width}) AS slice_no,
+            sort_array(collect_set(struct(taken_at, country))) AS seen
+        FROM {located} GROUP BY owner, slice_no
     ), runs AS (
-        SELECT owner, day, element_at(seen, -1).taken_at AS last_at,
+        SELECT owner, slice_no, element_at(seen, -1).taken_at AS last_at,
             filter(seen, (photo, i) -> NOT photo.country <=> get(seen, i - 1).country) AS starts
-        FROM days
+        FROM slices
     ), pieces AS (
         SELECT owner, last_at, inline(transform(starts, (photo, i) -> struct(
             photo.country, photo.taken_at AS started_at, get(starts, i + 1).taken_at AS next_at, i = 0 AS is_first,
-            if(i BETWEEN 1 AND size(starts) - 2, day, NULL) AS lane
+            if(i BETWEEN 1 AND size(starts) - 2, slice_no, NULL) AS lane
         )))
         FROM runs
     ), linked AS (
@@ -81,10 +82,10 @@ def publish_visit_report(database: Database, photo_folder: str, places: DataFram
     publish_place_lookup(database, places)
     photos = database.declare_table("photo_files", _PHOTO_COLUMNS, location=photo_folder, delimited=DELIVERED_TSV)
     located = database.define_view("located_photos", _joining(_LOCATED_PHOTOS_VIEW, database, photos, "place_lookup"))
-    durations = database.define_view("visit_durations", _VISIT_DURATIONS_VIEW.format(located=located))
+    visits = database.define_view("visit_durations", _VISIT_DURATIONS_VIEW.format(located=located, width=SLICE_SECONDS))
 
     database.declare_table("results", "answer string")
-    return database.overwrite("results", report_lines(visit_stats(database.spark.table(durations))))
+    return database.overwrite("results", report_lines(visit_stats(database.spark.table(visits))))
 
 
 def publish_first_visits(database: Database, photo_table: str, place_table: str) -> DataFrame:

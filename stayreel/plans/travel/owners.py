@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stayreel.functions.geography import great_circle_km, is_position
 from stayreel.functions.lists import ordered_list
-from stayreel.functions.times import WEEK, period_number, seconds_between
+from stayreel.functions.times import HOUR, WEEK, period_number, seconds_between
 from stayreel.operators.joins import spread_join
 from stayreel.operators.ordering import running_sum
 from stayreel.operators.stays import stays
@@ -68,5 +68,5 @@ def impossible_jumps(photos: DataFrame, places: DataFrame, min_km: float = 100,
         F.col("next_state.place_id").alias("to_place_id"),
         great_circle_km(F.col("state"), F.col("next_state")).alias("km"),
     )
-    reachable_km = seconds_between("from_at", "to_at") / 3_600 * max_kmh
+    reachable_km = seconds_between("from_at", "to_at") / HOUR * max_kmh
     return moves.where(F.col("km") > F.greatest(F.lit(min_km), reachable_km))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stayreel.functions.lists import ordered_list
 from stayreel.functions.text import is_filled
-from stayreel.functions.times import DAY, epoch_seconds, parse_time, period_number, rounded_days, seconds_between
+from stayreel.functions.times import HOUR, epoch_seconds, parse_time, period_number, rounded_days, seconds_between
 from stayreel.operators.joins import spread_join
 from stayreel.operators.stays import stays
 from stayreel.plans.travel.locating import known_countries, place_lookup, with_time
@@ -22,6 +22,9 @@ from stayreel.plans.travel.locating import known_countries, place_lookup, with_t
 DAY_COLUMNS = ("max_days", "min_days", "avg_days", "total_days")
 STAT_COLUMNS = ("country", "visits", *DAY_COLUMNS)
 
+# Times are whole seconds, so however many photos an owner has, a slice holds at most 10,800 per country.
+SLICE_SECONDS = 3 * HOUR
+
 _VISIT_NAMES = {
     "stay_no": "visit_no",
     "state": "country",
@@ -31,9 +34,9 @@ _VISIT_NAMES = {
 }
 
 
-def day_taken() -> Column:
-    """The slice of a history. Times are whole seconds, so an owner's day holds at most 86,400 per country."""
-    return period_number("taken_at", DAY)
+def time_slice() -> Column:
+    """The slice of its owner's history in which a photo lies."""
+    return period_number("taken_at", SLICE_SECONDS)
 
 
 def find_visits(located: DataFrame, keys: Sequence[str] = ("owner",), *, count_photos: bool = False) -> DataFrame:
@@ -44,11 +47,11 @@ def find_visits(located: DataFrame, keys: Sequence[str] = ("owner",), *, count_p
     which a photo counts once for each of its gazetteer entries.
     """
     weight = F.col("entries") if count_photos else None
-    visits = stays(located, keys, "taken_at", "country", day_taken(), weight).withColumnsRenamed(_VISIT_NAMES)
+    visits = stays(located, keys, "taken_at", "country", time_slice(), weight).withColumnsRenamed(_VISIT_NAMES)
     return visits.withColumn("seconds", seconds_between("started_at", "ended_at"))
 
 
-def without_blips(visits: DataFrame, min_seconds: int = 3_600) -> DataFrame:
+def without_blips(visits: DataFrame, min_seconds: int = HOUR) -> DataFrame:
     """The visits that remain when brief excursions are taken for wrong geotags.
 
     A blip is a visit shorter than ``min_seconds`` between two visits to one country. One misplaced photo makes such

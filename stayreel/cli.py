@@ -69,7 +69,10 @@ def _quarantine(
 
 def _publish(spark: SparkSession, result: str, state: str, lookup_table: str | None, output: str) -> None:
     """Write a result that is kept current as a plain Parquet table. Its job may be running meanwhile."""
-    write_table(upkeep.open_job(spark, result, state, lookup_table).result(), output)
+    job = upkeep.open_job(spark, result, state, lookup_table)
+    if job.table.latest_batch() is None:
+        raise FileNotFoundError(f"{state} holds no finished batch of {result}")
+    write_table(job.result(), output)
 
 
 def _printed(job: Callable[..., DataFrame]) -> Callable[..., None]:

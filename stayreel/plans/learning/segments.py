@@ -46,7 +46,10 @@ def segment_users(profiles: DataFrame, segments: int = 6, seed: int = 1) -> Data
     points = materialize(profiles)
     if points.isEmpty():
         return points.select("user_id", "movies", F.lit(0).alias("segment"))
-    k_means = KMeans(featuresCol="profile", predictionCol="segment", k=segments, seed=seed, maxIter=60, tol=1e-3)
+    # The default solver fails when there are fewer different profiles than segments.
+    k_means = KMeans(
+        featuresCol="profile", predictionCol="segment", k=segments, seed=seed, maxIter=60, tol=1e-3, solver="row"
+    )
     return k_means.fit(points).transform(points).select("user_id", "movies", "segment")
 
 

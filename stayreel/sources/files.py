@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def _locate(spark: SparkSession, path: str):
@@ -35,3 +36,8 @@ def copy(spark: SparkSession, source: str, target: str) -> None:
     """Copy a file, also from one file system to another."""
     hadoop = spark._jvm.org.apache.hadoop
     hadoop.fs.FileUtil.copy(*_locate(spark, source), *_locate(spark, target), False, spark._jsc.hadoopConfiguration())
+
+
+def landing(spark: SparkSession) -> DataStreamReader:
+    """A reader for files as they land. By default Spark would skip one that is a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")

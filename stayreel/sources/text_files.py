@@ -8,6 +8,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayreel.sources.files import landing
+
 Paths = str | Sequence[str]
 
 
@@ -36,7 +38,7 @@ def read_tree(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_tree(spark: SparkSession, root: str) -> DataFrame:
     """Follow the files that land at any depth below a folder, as ``line`` and ``path``."""
-    return _as_lines(spark.readStream.text(root, recursiveFileLookup=True))
+    return _as_lines(landing(spark).text(root, recursiveFileLookup=True))
 
 
 def _percent_decoded(text: Column) -> Column:

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayreel.session import temporary_settings
+from stayreel.sources import files
 from stayreel.sources.batch_tables import BatchTable
 
+_PROGRESS = "progress"
+
 # State with an entry per photo, owner or movie outgrows the executors' memory, so it is kept on their disks
 # and logged to the checkpoint.
 _STATE_ON_DISK = {
@@ -45,11 +48,16 @@ class StreamJob(ABC):
 
     def follow(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume. ``trigger`` is as for Spark: ``availableNow=True`` or ``processingTime="1 minute"``."""
+        if self.table.latest_batch() is not None and not self._has_followed():
+            raise ValueError(f"{self.folder} has batches but no stream's progress, so a new stream's would be skipped")
         writer = self._changes(stream).writeStream.outputMode("update").foreachBatch(self._on_batch)
-        writer = writer.option("checkpointLocation", f"{self.folder}/progress")
+        writer = writer.option("checkpointLocation", f"{self.folder}/{_PROGRESS}")
         with temporary_settings(stream.sparkSession, _STATE_ON_DISK):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
+    def _has_followed(self) -> bool:
+        return bool(files.matching(self.table.spark, self.folder, _PROGRESS))
+
     def _changes(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs in the stream itself and may keep state there."""
         return stream
@@ -69,11 +77,13 @@ class StreamJob(ABC):
 class IncrementalJob(StreamJob, ABC):
     """A job whose whole state lies in its tables, so it can take numbered deliveries instead of a stream.
 
-    Use a folder for one or the other, since each counts its batches in its own way.
+    A folder serves one or the other, since each counts its batches in its own way.
     """
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Take in one delivery. A delivery that is already in changes nothing."""
+        if self._has_followed():
+            raise ValueError(f"{self.folder} is kept by a stream, which numbers its batches in its own way")
         if not self.table.has_batch(batch):
             self._update(rows, batch)
 

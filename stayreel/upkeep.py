@@ -10,6 +10,7 @@ from stayreel.plans.incremental.photos import CurrentPhotos
 from stayreel.plans.incremental.ratings import RevisedGenreMeans
 from stayreel.plans.incremental.visits import CurrentVisitStats
 from stayreel.sources.dataset import DELIVERED_PHOTO, DELIVERED_RATING
+from stayreel.sources.files import landing
 from stayreel.streaming.jobs import IncrementalJob, StreamJob
 from stayreel.streaming.photos import CurrentCountries, DailyPhotos, PhotoIntake
 from stayreel.streaming.ratings import GenreLeaders, GenreMeans, RatingSessions, TrendingMovies
@@ -65,7 +66,7 @@ def follow(
     It takes in the files that are there and returns, or with an interval such as ``"1 minute"`` runs until stopped.
     """
     job = open_job(spark, result, state, lookup_table)
-    job.follow(spark.readStream.schema(RESULTS[result].arriving).parquet(inbox), **_trigger(every)).awaitTermination()
+    job.follow(landing(spark).schema(RESULTS[result].arriving).parquet(inbox), **_trigger(every)).awaitTermination()
     return job.result()
 
 

@@ -115,6 +115,12 @@ def test_taste_segments(spark, dataset):
         assert distances[np.arange(len(found)), segments].sum() <= 0.7 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_fewer_tastes_than_segments_get_a_segment_each(spark, tmp_path):
+    movies, ratings = [(0, "Sad", "Drama"), (1, "Fun", "Comedy")], [(user, user % 2, 3.0, 1, 1) for user in range(10)]
+    found = rows_of(queries.taste_segments(spark, write_dataset(tmp_path, {"movies": movies, "ratings": ratings})))
+    assert len({(user % 2, segment) for user, _, segment in found}) == len({segment for *_, segment in found}) == 2
+
+
 def test_countries_from_tags(spark, dataset):
     photos = sql_rows(sql.LABELLED_PHOTOS, dataset)
     trained = Counter(country for *_, country, held_out in photos if country and not held_out)

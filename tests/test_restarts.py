@@ -17,7 +17,7 @@ from stayreel.streaming import sql as streaming_sql
 from stayreel.streaming.photos import CurrentCountries, DailyPhotos, PhotoIntake
 from stayreel.streaming.ratings import GenreLeaders, GenreMeans, RatingSessions
 from stayreel.streaming.replay import replay
-from stayreel.streaming.visits import ClosedVisits
+from stayreel.streaming.visits import ClosedVisits, RevisedVisits
 from tests.support import assert_matches_sql, assert_rows, rows_of
 from tests.test_visits import day, photos_of
 
@@ -124,6 +124,17 @@ def test_the_intake_picks_up_files_while_it_runs_and_after_a_restart(spark, tmp_
     assert_rows(intake.stored("rejected").select("line", "reason"), [("broken", "field_count")] * 2)
 
 
+def test_a_late_photo_splits_a_visit_and_leaves_other_owners_alone(spark, tmp_path):
+    places = spark.createDataFrame([(name, name) for name in "ABC"], "place_id string, place_name string")
+    job = RevisedVisits(places, str(tmp_path))
+    job.apply(photos_of(spark, {"ann": "A@0 B@2 A@4 A@4.01 A@4.03 A@4.04", "bo": "A@0"}), 1)
+    job.apply(photos_of(spark, {"ann": "C@4.02"}), 2)
+    earlier = [(1, "A", day(0), day(2)), (2, "B", day(2), day(4))]
+    revised = [(3, "A", day(4), day(4.02)), (4, "C", day(4.02), day(4.03)), (5, "A", day(4.03), day(4.04))]
+    assert_rows(job.table.written_by(2).drop("owner"), earlier + revised)
+    assert job.result().count() == 6
+
+
 def test_a_visit_is_closed_once_no_admitted_photo_can_change_it(spark, tmp_path):
     places = spark.createDataFrame([(name, name) for name in "ABC"], "place_id string, place_name string")
     job = ClosedVisits(places, str(tmp_path), lateness=timedelta(days=10))

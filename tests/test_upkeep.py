@@ -1,11 +1,16 @@
 """Results are kept current from the command line, and a second call resumes the first."""
 
+import os
+
 import pytest
 
 from stayreel.plans.incremental.sql import CURRENT_PHOTOS
 from stayreel.sources.dataset import load
 from stayreel.streaming.sql import GENRE_LEADERS
-from tests.support import assert_matches_sql, run, write
+from stayreel.upkeep import take_in_photos
+from tests.support import assert_matches_sql, assert_rows, run, write
+
+CATCH_UP, FOLLOW = ("catch-up", "--deliveries"), ("follow", "--inbox")
 
 
 def test_catching_up_takes_only_the_new_deliveries(spark, awkward, tmp_path):
@@ -33,7 +38,29 @@ def test_photo_files_are_taken_in_and_tallied(spark, tmp_path, capsys):
     assert "|monday|1|2|1|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_file_that_lands_with_an_old_date_is_not_skipped(spark, tmp_path):
+    inbox, state = tmp_path / "inbox", str(tmp_path / "state")
+    write(inbox / "fresh" / "0.txt", "a made-up line")
+    take_in_photos(spark, str(inbox), state)
+    os.utime(write(inbox / "restored" / "0.txt", "a made-up line"), (0, 10**9))
+    assert_rows(take_in_photos(spark, str(inbox), state), [("fresh", 0, 1, 0), ("restored", 0, 1, 0)])
+
+
 @pytest.mark.parametrize("result, complaint", [("visit-stats", "places table"), ("top-movies", "only follow")])
 def test_a_call_that_cannot_work_says_why(spark, tmp_path, result, complaint):
     with pytest.raises(ValueError, match=complaint):
         run("catch-up", "--result", result, "--state", tmp_path, "--deliveries", tmp_path)
+
+
+@pytest.mark.parametrize("first, second", [(CATCH_UP, FOLLOW), (FOLLOW, CATCH_UP)])
+def test_a_folder_takes_deliveries_or_a_stream_but_not_both(spark, awkward, tmp_path, first, second):
+    load(spark, awkward, "ratings").write.parquet(str(tmp_path / "in"))
+    job = tmp_path / "in", "--result", "rating-sessions", "--state", tmp_path / "state"
+    run(*first, *job)
+    with pytest.raises(ValueError, match="stream"):
+        run(*second, *job)
+
+
+def test_a_mistyped_state_folder_is_not_published_as_an_empty_result(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        run("publish", "--result", "rating-sessions", "--state", tmp_path / "typo", "--output", tmp_path / "out")

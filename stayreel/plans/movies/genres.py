@@ -65,7 +65,10 @@ def yearly_trends(genres: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def rating_distributions(genres: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Per genre and rating value: how often it was given, its share, and the share at or below it."""
+    """Per genre and rating value: how often it was given, its share, and the share at or below it.
+
+    The windows see one row per value of the scale, however many ratings a genre has.
+    """
     genre = Window.partitionBy("genre")
     return genre_totals(genres, ratings, "rating").select(
         "genre",

@@ -42,7 +42,7 @@ def transform_with_script(
     # Spark knows shipped files by name alone, so a new name lets a changed or like-named script follow.
     shipped = new_folder(spark, "script") + suffix
     files.copy(spark, script, shipped)
-    spark.sparkContext.addFile(shipped)
+    spark.sparkContext.addFile(files.as_uri(spark, shipped))
     if interpreter is None:
         interpreter = shlex.quote(spark.sparkContext.pythonExec) if suffix == ".py" else ""
     command = f"{interpreter} ./{shlex.quote(PurePosixPath(shipped).name)}"

@@ -19,6 +19,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The :func:`qualified` path with its spaces and other special characters escaped."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths inside a folder that match a glob pattern; none if the folder is absent."""
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from stayreel.operators.scripts import transform_with_script
 from stayreel.operators.user_code import Aggregate, aggregate_by_key, expand_rows, map_histories, map_rows
 from stayreel.session import temporary_settings
-from tests.support import assert_rows, rows_of
+from stayreel.sources import workspace
+from tests.support import assert_rows, rows_of, write
 
 
 def test_a_failing_or_mistyped_row_fails_alone(spark):
@@ -69,6 +70,13 @@ def test_a_script_sees_each_key_in_order_and_can_be_changed(spark, tmp_path):
         assert_rows(picked, [(key, base - key) for key in range(4)])
 
 
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_a_script_is_shipped_through_a_folder_with_any_name(spark, tmp_path, monkeypatch, scheme):
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: f"{scheme}{tmp_path}/shared 100%")
+    script = write(tmp_path / "pass.sh", "#!/bin/sh", "exec cat")
+    assert_rows(transform_with_script(spark.range(2), ["id"], [], script, "id long"), [(0,), (1,)])
+
+
 def test_a_script_that_fails_stops_the_job(spark, tmp_path):
     script = tmp_path / "broken.py"
     script.write_text("import sys\nsys.stdin.read()\nsys.exit(3)\n")

@@ -64,15 +64,18 @@ def _least_reachable(edges: pa.Table) -> pa.Table:
     ends = pa.concat_tables(pa.table({"hash": edges[f"hash_{end}"], "node": edges[end]}) for end in ("a", "b"))
     nodes = ends.group_by(["hash", "node"], use_threads=False).aggregate([]).sort_by("hash")
     a, b = (pc.index_in(edges[end], nodes["node"]).to_numpy() for end in ("a", "b"))
+    root = merge_trees(np.arange(len(nodes)), a, b)
+    return pa.table({"node": nodes["node"], "hash": nodes["hash"].take(root), "merged": nodes["node"].take(root)})
+
 
-    # Trees that an edge links are hung under the lesser root, and then flattened.
-    root = np.arange(len(nodes))
+def merge_trees(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each node's root once the trees that edges link are hung under the lesser root. Overwrites ``root``."""
     while (apart := root[a] != root[b]).any():
         a, b = root[a[apart]], root[b[apart]]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while (root != root[root]).any():
             root = root[root]
-    return pa.table({"node": nodes["node"], "hash": nodes["hash"].take(root), "merged": nodes["node"].take(root)})
+    return root
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85) -> DataFrame:

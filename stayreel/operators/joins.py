@@ -51,7 +51,8 @@ class HotKeys:
         """Put each row into one shard of its key. A task that is run again makes the same choice."""
         if self._shards is None:
             return rows
-        salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        salt = F.xxhash64(F.spark_partition_id(), *hashable)
         return self._with_shards(rows).withColumn(SHARD, F.pmod(salt, "_shards")).drop("_shards")
 
     def replicate(self, rows: DataFrame) -> DataFrame:

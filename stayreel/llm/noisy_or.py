@@ -1,7 +1,8 @@
-"""Fitting a logistic model of instances to labels that are known only for bags of them.
+"""Fitting scores of instances to labels that are known only for bags of them.
 
-A bag is positive if any of its instances is, or by a small leak. An instance with logit z adds softplus(z) to the
-bag's hazard h, and the bag is positive with probability 1 - exp(-h): the noisy-or of its instances.
+An instance has the hazard h, the sum of its features' weights, and is positive with probability 1 - exp(-h). A bag
+is positive if any of its instances is, or by a small leak: their noisy-or, whose hazard is the sum of theirs.
+In this form the likelihood is concave, so the fit can't end in a poor local optimum as one of logits can.
 """
 
 from __future__ import annotations
@@ -10,46 +11,25 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_STEPS = 300
-_FIRST_STEP_SIZE = 0.4
-
-# Every feature starts out as even odds, and then has to earn its weight. From zero, the blame for a bag would be
-# spread so thinly over its instances that no feature would outgrow its penalty.
-_FIRST_LOGIT = -9.0
-_LEAST_LOGIT = -14.0
-
-
-@dataclass(frozen=True)
-class Bags:
-    """Labelled bags with binary features. Only the instances that have a feature are listed."""
-
-    labels: np.ndarray
-    plain_instances: np.ndarray
-    bag_of_instance: np.ndarray
-    instance_of_entry: np.ndarray
-    feature_of_entry: np.ndarray
+_STEPS = 200
+_FIRST_HAZARD = 0.05
+_LEAST_HAZARD = 1e-4
 
 
 @dataclass(frozen=True)
 class NoisyOr:
-    """``bias`` is the logit of an instance without features, and ``leak`` that of a bag without instances."""
+    """The hazard that each feature adds to an instance, and the ``leak``, that of a bag without instances."""
 
     weights: np.ndarray
-    bias: float
     leak: float
 
-    def logits(self, instance_of_entry: np.ndarray, feature_of_entry: np.ndarray, instances: int) -> np.ndarray:
-        """The logit of each instance."""
-        return self.bias + np.bincount(instance_of_entry, self.weights[feature_of_entry], instances)
+    def instance_hazards(self, instance_of: np.ndarray, feature_of: np.ndarray, instances: int) -> np.ndarray:
+        """The hazard of each instance, from the instance and the feature of each occurrence."""
+        return np.bincount(instance_of, self.weights[feature_of], instances).astype(float)
 
-    def hazards(self, logits: np.ndarray, bag_of_instance: np.ndarray, bags: int) -> np.ndarray:
-        """The hazard of each bag."""
-        return softplus(self.leak) + np.bincount(bag_of_instance, softplus(logits), bags)
-
-
-def softplus(logits: np.ndarray | float) -> np.ndarray:
-    """The hazard of an event with this logit."""
-    return np.logaddexp(0, logits)
+    def bag_hazards(self, instance_hazards: np.ndarray, bag_of: np.ndarray, bags: int) -> np.ndarray:
+        """The hazard of each bag, from the hazard and the bag of each instance."""
+        return self.leak + np.bincount(bag_of, instance_hazards, bags)
 
 
 def probability(hazards: np.ndarray) -> np.ndarray:
@@ -57,29 +37,23 @@ def probability(hazards: np.ndarray) -> np.ndarray:
     return -np.expm1(-hazards)
 
 
-def fit(bags: Bags, features: int, penalty: float) -> NoisyOr:
-    """Maximise the likelihood of the labels, less ``penalty`` times the sum of the weights, which stay positive.
+def fit(
+    labels: np.ndarray, bag_of: np.ndarray, instance_of: np.ndarray, feature_of: np.ndarray, penalty: float
+) -> NoisyOr:
+    """Maximise the likelihood of the bags' labels, less ``penalty`` times the sum of the weights.
 
-    By projected gradient steps of falling size, each parameter scaled as in Adam.
+    By expectation maximisation: the blame for a positive bag is shared among its instances and their features in
+    proportion to their hazards, and a weight then becomes its blame per occurrence. Negligible ones end as 0.
     """
-    values = np.array([-_FIRST_LOGIT] * features + [_FIRST_LOGIT, _FIRST_LOGIT / 2])
-    least = np.array([0.0] * features + [_LEAST_LOGIT] * 2)
-    mean, square = np.zeros_like(values), np.zeros_like(values)
-    for step in range(1, _STEPS + 1):
-        gradient = _gradient(NoisyOr(values[:-2], *values[-2:]), bags)
-        gradient[:-2] += penalty
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.95 * square + 0.05 * gradient**2
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)
-        values = np.maximum(values - _FIRST_STEP_SIZE * (1 - step / _STEPS) * direction, least)
-    return NoisyOr(values[:-2], *values[-2:].tolist())
-
-
-def _gradient(model: NoisyOr, bags: Bags) -> np.ndarray:
-    """The gradient of the negative log-likelihood by the weights, the bias and the leak."""
-    logits = model.logits(bags.instance_of_entry, bags.feature_of_entry, len(bags.bag_of_instance))
-    hazards = model.hazards(logits, bags.bag_of_instance, len(bags.labels)) + bags.plain_instances * softplus(model.bias)
-    by_hazard = 1 - bags.labels / probability(hazards)
-    by_logit = by_hazard[bags.bag_of_instance] * probability(softplus(logits))
-    by_weight = np.bincount(bags.feature_of_entry, by_logit[bags.instance_of_entry], len(model.weights))
-    by_bias = by_logit.sum() + (by_hazard * bags.plain_instances).sum() * probability(softplus(model.bias))
-    return np.concatenate([by_weight, [by_bias, by_hazard.sum() * probability(softplus(model.leak))]])
+    occurrences = np.bincount(feature_of)
+    model = NoisyOr(np.full(len(occurrences), _FIRST_HAZARD), _FIRST_HAZARD)
+    # A negative bag has no blame to share, and counts only through the occurrences in it.
+    is_suspect = labels[bag_of[instance_of]]
+    instance_of, feature_of = instance_of[is_suspect], feature_of[is_suspect]
+    for _ in range(_STEPS):
+        hazards = model.instance_hazards(instance_of, feature_of, len(bag_of))
+        blame_per_hazard = labels / probability(model.bag_hazards(hazards, bag_of, len(labels)))
+        blame = model.weights * np.bincount(feature_of, blame_per_hazard[bag_of][instance_of], len(occurrences))
+        leak = model.leak * blame_per_hazard.sum() / (len(labels) + 1)
+        model = NoisyOr(blame / np.maximum(occurrences + penalty, 1), max(float(leak), _LEAST_HAZARD))
+    return NoisyOr(np.where(model.weights < _LEAST_HAZARD, 0, model.weights), model.leak)

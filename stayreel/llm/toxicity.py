@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayreel.llm import noisy_or
-from stayreel.llm.batches import as_lists, list_lengths, offsets, strings, text_slices, with_computed
+from stayreel.llm.batches import as_lists, from_texts, list_lengths, offsets, strings, text_slices, with_computed
 from stayreel.llm.documents import whole_text
 from stayreel.operators.joins import is_worth_broadcasting, rows_with_keys, spread_join
 from stayreel.sources.workspace import materialize
@@ -55,18 +55,21 @@ def label_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def train_toxicity(
-    labelled: DataFrame, max_cues: int = 20_000, sample_size: int = 3_000_000, penalty: float = 0.7
+    labelled: DataFrame, max_cues: int = 20_000, sample_size: int = 3_000_000, penalty: float = 3.0
 ) -> ToxicityModel:
     """Learn to score sentences from the ``text`` and ``toxic`` of whole documents. Null labels are ignored.
 
     Spark counts, over all these documents, how much each word and stem favours the toxic ones, and the ``max_cues``
     strongest become the features. Their weights are then fitted on a random sample of whole documents, of about
-    ``sample_size`` documents and occurrences of cues together; all are used if there are fewer. ``penalty`` is
-    roughly how many documents a cue must explain alone to keep a weight. Without toxic examples, all scores are near 0.
+    ``sample_size`` documents and occurrences of cues together; all are used if there are fewer. Each cue is
+    treated as if it also occurred in ``penalty`` clean documents. Without toxic examples, all scores are near 0.
     """
     labelled = labelled.select(whole_text().alias("text"), F.col("toxic").cast("boolean")).dropna()
     cues = _strongest_cues(labelled, max_cues)
-    scorer = noisy_or.fit(_sample_bags(labelled, cues, sample_size), len(cues), penalty)
+    sample = _sample_bags(labelled, cues, sample_size)
+    bags = sample["sentences"].combine_chunks()
+    parents = [pc.list_parent_indices(lists).to_numpy() for lists in (bags, bags.flatten())]
+    scorer = noisy_or.fit(sample["toxic"].to_numpy(), *parents, bags.flatten().flatten().to_numpy(), penalty)
     kept = np.flatnonzero(scorer.weights)
     return ToxicityModel(tuple(cues[number] for number in kept), replace(scorer, weights=scorer.weights[kept]))
 
@@ -81,15 +84,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: fl
     def score(texts: pa.Array) -> pa.Array:
         sentences = _sentences(texts)
         text_of, flat = pc.list_parent_indices(sentences).to_numpy(), sentences.flatten()
-        logits = model.scorer.logits(*_find_cues(flat, model.cues), len(flat))
-        scores = noisy_or.probability(noisy_or.softplus(logits))
+        hazards = model.scorer.instance_hazards(*_find_cues(flat, model.cues), len(flat))
+        scores = noisy_or.probability(hazards)
 
         edges = offsets(pc.utf8_length(flat).to_numpy())
         blamed = np.flatnonzero(scores >= sentence_threshold)
         origin = edges[sentences.offsets.to_numpy()[text_of[blamed]]]
         found = pa.record_batch({"start": edges[blamed] - origin, "end": edges[blamed + 1] - origin, "score": scores[blamed]})
         columns = {
-            "score": noisy_or.probability(model.scorer.hazards(logits, text_of, len(texts))),
+            "score": noisy_or.probability(model.scorer.bag_hazards(hazards, text_of, len(texts))),
             "offending": as_lists(found.to_struct_array(), np.bincount(text_of[blamed], minlength=len(texts))),
         }
         return pa.record_batch(columns).to_struct_array()
@@ -125,33 +128,19 @@ def _strongest_cues(labelled: DataFrame, max_cues: int) -> list[str]:
     return strings(favouring.orderBy(evidence.desc(), "cue").limit(max_cues).toArrow()["cue"])
 
 
-def _sample_bags(labelled: DataFrame, cues: list[str], sample_size: int) -> noisy_or.Bags:
-    """A sample of the documents, each reduced to its number of sentences and the cues in each sentence."""
+def _sample_bags(labelled: DataFrame, cues: list[str], sample_size: int) -> pa.Table:
+    """A sample of the documents, each reduced to its ``sentences`` that have cues, as lists of their numbers."""
 
     def reduce(texts: pa.Array) -> pa.Array:
         sentences = _sentences(texts)
         sentence_of, cue_of = _find_cues(sentences.flatten(), cues)
         marked, cues_in_each = np.unique(sentence_of, return_counts=True)
         marked_in_each = np.bincount(pc.list_parent_indices(sentences).to_numpy()[marked], minlength=len(texts))
-        columns = {
-            "plain": list_lengths(sentences) - marked_in_each,
-            "marked": as_lists(as_lists(cue_of, cues_in_each), marked_in_each),
-        }
-        return pa.record_batch(columns).to_struct_array()
+        return as_lists(as_lists(cue_of, cues_in_each), marked_in_each)
 
-    reduced = with_computed(labelled, reduce, "plain bigint, marked array<array<int>>", F.col("text"))
-    bags = materialize(reduced.drop("text"))
-    size = bags.agg(F.sum(1 + F.size(F.flatten("marked")))).first()[0] or 1
-    sample = bags.sample(min(1.0, sample_size / size), seed=1).toArrow()
-
-    marked = sample["marked"].combine_chunks()
-    return noisy_or.Bags(
-        labels=sample["toxic"].to_numpy().astype(float),
-        plain_instances=sample["plain"].to_numpy(),
-        bag_of_instance=pc.list_parent_indices(marked).to_numpy(),
-        instance_of_entry=pc.list_parent_indices(marked.flatten()).to_numpy(),
-        feature_of_entry=marked.flatten().flatten().to_numpy(),
-    )
+    bags = materialize(labelled.select("toxic", from_texts(reduce, "array<array<int>>", F.col("text")).alias("sentences")))
+    size = bags.agg(F.sum(1 + F.size(F.flatten("sentences")))).first()[0] or 1
+    return bags.sample(min(1.0, sample_size / size), seed=1).toArrow()
 
 
 def _sentences(texts: pa.Array) -> pa.ListArray:

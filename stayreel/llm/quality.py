@@ -6,6 +6,7 @@ Everything is a Spark SQL expression on one row: no Python runs on the executors
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -52,10 +53,11 @@ class LineRules:
 
     def broken_by(self, line: Column, chars: Column) -> Column:
         """The name of the rule that a line of ``chars`` characters breaks. Null for a sound or blank line."""
-        is_short = chars <= self.notice_chars
         is_menu = let(_count(line, _MENU_SEPARATOR), lambda n: (n >= 2) & (chars <= (n + 1) * self.menu_item_chars))
-        is_link = is_short & line.rlike(rf"(?iu)^\W*+{_any_of(self.navigation_phrases)}\W*+$")
-        is_notice = is_short & line.rlike(rf"(?iu)\b{_any_of(self.boilerplate_phrases)}\b")
+        is_link = line.rlike(rf"(?iu)^\W*+(?:{'|'.join(map(re.escape, self.navigation_phrases)) or '(?!)'})\W*+$")
+        is_notice = (chars <= self.notice_chars) & let(
+            F.lower(line), lambda lower: F.exists(F.lit(list(self.boilerplate_phrases)), lambda one: lower.contains(one))
+        )
         is_noise = _count(line, _NOISE) > F.greatest(self.max_noise * chars, F.lit(2))
         return (
             F.when(~line.rlike(_WORD), None)
@@ -132,23 +134,35 @@ def judge_quality(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together, so the work is n log n in the length of the text."""
+    """Sorting brings equal windows together, so the work is n log n in the length of the text.
+
+    Numbers sort far faster than texts. So all windows are sorted by a hash, packed into one number with their
+    start, and only those that share their hash are then sorted by their words.
+    """
     count = F.size(words) - (_WINDOW_WORDS - 1)
-    starts = F.sequence(F.lit(0), count - 1)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", *[words[at + step] for step in range(_WINDOW_WORDS)]))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return (entry["0"] == F.get(ordered, at - 1)["0"]) | (entry["0"] == F.get(ordered, at + 1)["0"])
+    def window(start: Column) -> Column:
+        return F.slice(words, start, _WINDOW_WORDS)
+
+    def with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+        def between_neighbours(ordered: Column) -> Column:
+            return F.filter(ordered, lambda one, at: key(one).isin(*[key(F.get(ordered, at + by)) for by in (-1, 1)]))
 
-        return F.sort_array(F.filter(ordered, has_twin)["1"])
+        return let(F.sort_array(entries), between_neighbours)
+
+    def spelled(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.array_join(window(start), " ").alias("words"), start.alias("start"))
 
     def covered(ascending: Column) -> Column:
         gaps = F.transform(ascending, lambda start, at: F.least(F.get(ascending, at + 1) - start, F.lit(_WINDOW_WORDS)))
         return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: total + gap)
 
-    ordered = F.sort_array(F.arrays_zip(windows, starts))
-    return F.when(count > 1, let(let(ordered, repeated_starts), covered)).otherwise(0)
+    starts = F.sequence(F.lit(1), count)
+    hashed = F.transform(starts, lambda start: F.shiftleft(F.hash(window(start)).cast("long"), 32).bitwiseOR(start))
+    suspects = F.transform(with_twins(hashed, lambda packed: F.shiftright(packed, 32)), spelled)
+    repeated = with_twins(suspects, lambda suspect: suspect["words"])
+    return F.when(count > 1, let(F.sort_array(repeated["start"]), covered)).otherwise(0)
 
 
 def _size(values: Column) -> Column:
@@ -157,7 +171,3 @@ def _size(values: Column) -> Column:
 
 def _count(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern)).cast("long")
-
-
-def _any_of(phrases: tuple[str, ...]) -> str:
-    return f"(?:{'|'.join(map(re.escape, phrases))})" if phrases else "(?!)"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,24 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     return slices_by_weight(pc.binary_length(texts).to_numpy() + 1, _TEXT_BYTES_PER_SLICE)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses its Python workers, and each would keep its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def map_batches(
+    rows: DataFrame, work: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]], columns: str | StructType
+) -> DataFrame:
+    """``mapInArrow``, leaving the worker small for its next task."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        release_memory()
+
+    return rows.mapInArrow(run, columns)
+
+
 def from_texts(compute: Callable[[pa.Array], pa.Array | list], result_type: str, text: Column) -> Column:
     """The column that ``compute`` makes of a text column, as one Arrow or Python value per text, slice by slice."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
@@ -38,6 +56,7 @@ def from_texts(compute: Callable[[pa.Array], pa.Array | list], result_type: str,
     def run(texts: pa.Array) -> pa.Array:
         results = (compute(texts[part]) for part in text_slices(texts))
         typed = [made.cast(arrow_type) if isinstance(made, pa.Array) else pa.array(made, arrow_type) for made in results]
+        release_memory()
         return pa.chunked_array(typed, arrow_type).combine_chunks()
 
     return F.arrow_udf(run, result_type)(text)

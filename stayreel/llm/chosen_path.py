@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayreel.llm.batches import list_lengths, mix, slices_by_weight, spans
+from stayreel.llm.batches import list_lengths, map_batches, mix, slices_by_weight, spans
 from stayreel.llm.shingles import SKETCH_SIZE, sketch_matrix
 from stayreel.operators.graphs import merge_trees
 from stayreel.operators.joins import spread_join
@@ -109,7 +109,7 @@ def _split(members: DataFrame, threshold: float) -> DataFrame:
             path = mix(choice + tokens[row, choice % SKETCH_SIZE])
         return pa.record_batch({"run": run, "path": path.view(np.int64), "node": batch["node"].take(row)})
 
-    return members.mapInArrow(lambda batches: map(descend, batches), "run int, path bigint, node bigint")
+    return map_batches(members, lambda batches: map(descend, batches), "run int, path bigint, node bigint")
 
 
 def _settle(members: DataFrame, sets: DataFrame, search: ChosenPath) -> tuple[list[DataFrame], DataFrame, list[int]]:
@@ -167,4 +167,4 @@ def _brute_force(members: DataFrame, least_agreement: int) -> DataFrame:
             yield from (connect(buckets[part]) for part in slices_by_weight(list_lengths(buckets), _MEMBERS_AT_ONCE))
 
     buckets = members.repartition("path").groupBy("path").agg(F.collect_list(F.struct("node", "sketch")).alias("members"))
-    return buckets.select("members").mapInArrow(search, "a bigint, b bigint")
+    return map_batches(buckets.select("members"), search, "a bigint, b bigint")

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayreel.llm.batches import spans, strings, text_slices, with_computed
+from stayreel.llm.batches import map_batches, spans, strings, text_slices, with_computed
 from stayreel.llm.characters import SPACE, fold, folding_table
 from stayreel.llm.documents import whole_text
 from stayreel.operators.ranking import top_k
@@ -67,7 +67,7 @@ def learn_profiles(docs: DataFrame, size: int = 1_000) -> LanguageProfiles:
                     yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts})
 
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))
-    counts = labelled.mapInArrow(count, "lang string, gram bigint, count bigint")
+    counts = map_batches(labelled, count, "lang string, gram bigint, count bigint")
     totals = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     ranked = top_k(totals, ["lang"], [F.desc("count"), "gram"], size).limit(_MOST_LANGUAGES * size + 1).toArrow()
 

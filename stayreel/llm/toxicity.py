@@ -17,7 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayreel.llm import noisy_or
-from stayreel.llm.batches import as_lists, from_texts, list_lengths, offsets, strings, text_slices, with_computed
+from stayreel.llm.batches import (
+    as_lists,
+    from_texts,
+    list_lengths,
+    map_batches,
+    offsets,
+    strings,
+    text_slices,
+    with_computed,
+)
 from stayreel.llm.documents import whole_text
 from stayreel.operators.joins import is_worth_broadcasting, rows_with_keys, spread_join
 from stayreel.sources.workspace import materialize
@@ -120,7 +129,7 @@ def _strongest_cues(labelled: DataFrame, max_cues: int) -> list[str]:
     def surprise(found: Column, rate: float) -> Column:
         return F.when(found > 0, found * F.log(found / (rate * F.col("all")))).otherwise(0)
 
-    counts = labelled.mapInArrow(count, "cue string, toxic bigint, all bigint")
+    counts = map_batches(labelled, count, "cue string, toxic bigint, all bigint")
     totals = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
     toxic, clean = F.col("toxic"), F.col("all") - F.col("toxic")
     evidence = surprise(toxic, base_rate) + surprise(clean, 1 - base_rate)

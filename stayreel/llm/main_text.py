@@ -58,7 +58,9 @@ def _content(elements: list[Element], blocks: list[Block], threshold: float) ->
     path, container = np.array([places[block.element] for block in blocks]).T
     ratios = _fused_ratios(blocks, path)
     is_heading = np.array([elements[block.element].tag in HEADINGS for block in blocks])
-    scores = np.where(ratios > 0, _smooth(ratios, container, is_heading), 0)
+    # A path of links is a menu wherever it stands, unless it is marked up as prose.
+    is_prose = is_heading | np.array([elements[block.element].tag == "p" for block in blocks])
+    scores = np.where(is_prose | (ratios > 0), _smooth(ratios, container, is_heading), 0)
     is_content = (scores > 0) & (scores >= threshold * scores.max())
     return [block.text for block in itertools.compress(blocks, is_content)]
 

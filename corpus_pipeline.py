@@ -48,8 +48,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``doc_id``, ``token_ids``, ``n_tokens`` and the ``text`` that they decode to; empty for null."""
     tokenizer = tokenizer_path(BYTE_TOKENIZER)
-    encoded = bpe.encode(docs, tokenizer).withColumns({"token_ids": F.col("ids"), "n_tokens": F.size("ids").cast("long")})
-    return bpe.decode(encoded, tokenizer)
+    kept = F.col("ids").alias("token_ids"), F.size("ids").cast("long").alias("n_tokens")
+    return bpe.decode(bpe.encode(docs, tokenizer).select("doc_id", "ids", *kept), tokenizer)
 
 
 STAGES = [

@@ -111,7 +111,8 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, filter_words: int = _FILTER
     """
     on = keys.columns
     if not _is_small(keys):
-        position = F.pmod(F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on]), 64 * filter_words)
+        typed = [F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in on]
+        position = F.pmod(F.xxhash64(*typed), 64 * filter_words)
         word, bit = F.shiftright(position, 6), F.call_function("shiftleft", F.lit(1).cast("long"), position % 64)
         key_filter = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
         is_hit = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)

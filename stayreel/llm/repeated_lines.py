@@ -19,7 +19,10 @@ from stayreel.llm.documents import document_key, let, unwrap, whole_text
 from stayreel.operators.joins import spread_join
 from stayreel.sources.workspace import materialize
 
-_PADDING = " \t\r"
+_PADDING = " \t\r\n"
+
+# Blank lines stay attached to the line before them.
+_LINE_BREAK = r"\n(?![ \t\r]*+(?:\n|\z))"
 
 
 @dataclass(frozen=True)
@@ -38,7 +41,7 @@ def remove_repeated_lines(docs: DataFrame, least: RunLength = RunLength()) -> Da
     """Delete from ``text`` each run of lines that also starts earlier, in this document or an earlier one.
 
     Lines are compared by their length and a 64-bit hash, without padding. Blank lines neither count nor interrupt a
-    run, and go with a run that encloses them. Adds ``n_removed_lines``. The first occurrence of every line stays, and
+    run, and stay or go with the line before. Adds ``n_removed_lines``. The first occurrence of every line stays, and
     a document without a repeated run is unchanged, also if its text is null. Rows that are equal in id and text are
     one document and get one result.
 
@@ -68,8 +71,8 @@ def _fingerprints(docs: DataFrame, least: RunLength) -> DataFrame:
         return F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("chars"), number.alias("number"))
 
     def window_minimum(lines: Column, start: Column) -> Column:
-        running = itertools.accumulate(F.get(lines, start + step)["chars"] for step in range(least.lines - 1))
-        too_short = (F.when(chars >= least.chars, 0).otherwise(1) for chars in running)
+        lengths = (F.coalesce(F.get(lines, start + step)["chars"], F.lit(0)) for step in range(least.lines - 1))
+        too_short = ((chars < least.chars).cast("int") for chars in itertools.accumulate(lengths))
         end = functools.reduce(operator.add, too_short, start)
         window = F.transform(F.sequence(start, end), lambda at: F.struct(lines[at]["hash"], at.alias("at")))
         return F.when(end < F.size(lines), F.array_min(window)["at"])
@@ -83,7 +86,7 @@ def _fingerprints(docs: DataFrame, least: RunLength) -> DataFrame:
         chosen = F.array_distinct(F.array_compact(F.transform(lines, lambda _, start: window_minimum(lines, start))))
         return F.transform(chosen, lambda at: position(lines, at))
 
-    trimmed = F.transform(F.split(whole_text(), "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
+    trimmed = F.transform(F.split(whole_text(), _LINE_BREAK), lambda line: F.btrim(line, F.lit(_PADDING)))
     filled = F.filter(F.transform(trimmed, describe), lambda line: line["chars"] > 0)
     winnowed = docs.select(document_key().alias("document"), let(filled, winnow).alias("positions"))
     return winnowed.select("document", F.inline_outer("positions")).dropna(subset="fingerprint")
@@ -115,4 +118,4 @@ def _without_lines(text: Column, numbers: Column) -> Column:
     def remaining(lines: Column) -> Column:
         return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers), lambda at: lines[at])
 
-    return F.array_join(let(F.split(text, "\n"), remaining), "\n")
+    return F.array_join(let(F.split(text, _LINE_BREAK), remaining), "\n")

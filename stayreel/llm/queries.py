@@ -83,7 +83,7 @@ def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and give each document's place, length and checksum as read back from them."""
     folder = new_folder(spark, "tokens")
     write_token_files(load(spark, data_dir, "documents"), tokenizer_path(WORD_TOKENIZER), folder, END_OF_DOCUMENT)
-    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32(_id_bytes()).alias("ids_crc32"))
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("id_bytes").alias("ids_crc32"))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,16 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayreel.llm import direct_codes
-from stayreel.llm.batches import as_lists, list_lengths, offsets, slices_by_weight, strings, text_slices
+from stayreel.llm.batches import as_lists, list_lengths, map_batches, offsets, release_memory, slices_by_weight, strings
 from stayreel.llm.documents import whole_text
-from stayreel.llm.vocabulary import Vocabulary
+from stayreel.llm.vocabulary import ID_COLUMNS, Vocabulary, WordTable, id_columns
 from stayreel.operators.joins import spread_join
 from stayreel.operators.ordering import running_sum, sort_evenly
 from stayreel.sources import files
 from stayreel.sources.workspace import materialize
 
-_MOST_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED_WORD = 64
+_MOST_REMEMBERED_BYTES = 2**25
 
 # Positions find their segment by a join on pages of about a million tokens.
 _PAGE_BITS = 20
@@ -66,6 +65,7 @@ def write_token_files(
         with file_system.open_output_stream(f"{path}/{name}") as file:
             for segment in itertools.chain([first], segments):
                 ids, lengths = shared_encoder.value.encode(segment["text"])
+                release_memory()
                 place = {"part": [part], "file": [name], "offset": [file.tell()]}
                 place["bytes"] = [file.write(direct_codes.encode(ids))]
                 one = np.array([len(segment)])
@@ -74,7 +74,7 @@ def write_token_files(
     texts = docs.select("doc_id", whole_text().alias("text")).withColumn("text_hash", F.xxhash64("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     columns = f"part bigint, file string, offset bigint, bytes bigint, doc_ids array<{id_type}>, lengths array<bigint>"
-    written = sort_evenly(texts, ["doc_id", "text_hash"]).mapInArrow(write, columns)
+    written = map_batches(sort_evenly(texts, ["doc_id", "text_hash"]), write, columns)
 
     tokens = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, length: total + length)
     counted = materialize(written.withColumn("tokens", tokens))
@@ -83,7 +83,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's ``doc_id``, its ``start`` in the corpus, ``n_tokens`` and ``ids``, both with the end id."""
+    """Each document's ``doc_id``, its ``start`` in the corpus, ``n_tokens``, ``ids`` and ``id_bytes``, with the end id."""
     root, manifest = files.as_uri(spark, folder), spark.read.parquet(f"{folder}/manifest")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,12 +91,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             lengths = segment["lengths"].values.to_numpy()
             ids = as_lists(_open(root, segment).all().view(np.int32), lengths)
             starts = segment["start"].as_py() + offsets(lengths)[:-1]
-            yield pa.record_batch({"doc_id": segment["doc_ids"].values, "start": starts, "n_tokens": lengths, "ids": ids})
+            places = {"doc_id": segment["doc_ids"].values, "start": starts, "n_tokens": lengths}
+            yield pa.record_batch({**places, **id_columns(ids)})
 
     id_type = manifest.schema["doc_ids"].dataType.elementType.simpleString()
     # The manifest is tiny beside the files, so its size mustn't decide the number of tasks.
     segments = manifest.repartition(max(1, manifest.select("file").distinct().count()))
-    return segments.mapInArrow(read, f"doc_id {id_type}, start bigint, n_tokens bigint, ids array<int>")
+    return map_batches(segments, read, f"doc_id {id_type}, start bigint, n_tokens bigint, {ID_COLUMNS}")
 
 
 def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
@@ -133,7 +134,7 @@ def _open(root: str, segment: pa.StructScalar) -> direct_codes.DirectCodes:
 
 
 class _Encoder:
-    """Encodes texts word by word where the tokenizer allows, and remembers a bounded number of words per worker."""
+    """Encodes texts word by word where the tokenizer allows, and remembers a bounded amount of words per worker."""
 
     def __init__(self, tokenizer_file: str, end_id: int):
         self._vocabulary, self._end_id = Vocabulary(tokenizer_file), end_id
@@ -141,30 +142,15 @@ class _Encoder:
         drops_space = tokenizer.pre_tokenizer and not tokenizer.pre_tokenizer.pre_tokenize_str(" \t\n\v\f\r")
         added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
         self._by_word = bool(drops_space) and all(len(content.split()) == 1 for content in added)
-        self._known: dict[str, bytes] = {}
+        self._words = WordTable(self._vocabulary, _MOST_REMEMBERED_BYTES)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each followed by the end id, and how many each text has."""
-        ids, lengths = map(np.concatenate, zip(*[self._encode(texts[part]) for part in text_slices(texts)]))
-        return np.insert(ids, lengths.cumsum(), self._end_id), lengths + 1
-
-    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._by_word:
-            whole = self._vocabulary.encode_each(strings(texts))
-            return whole.flatten().to_numpy(), list_lengths(whole)
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        by_word = self._look_up(strings(coded.dictionary)).take(coded.indices)
-        return by_word.flatten().to_numpy(), np.diff(by_word.offsets.take(words.offsets)).astype(np.int64)
-
-    def _look_up(self, words: list[str]) -> pa.ListArray:
-        packed = list(map(self._known.get, words))
-        unknown = [position for position, ids in enumerate(packed) if ids is None]
-        encoded = self._vocabulary.encode_each([words[position] for position in unknown])
-        fresh, edges = encoded.flatten().to_numpy().tobytes(), (4 * encoded.offsets.to_numpy()).tolist()
-        for position, (start, end) in zip(unknown, itertools.pairwise(edges)):
-            packed[position] = fresh[start:end]
-            # Frequent words turn up early, so a full memory needs no eviction.
-            if len(self._known) < _MOST_REMEMBERED_WORDS and len(words[position]) <= _LONGEST_REMEMBERED_WORD:
-                self._known[words[position]] = packed[position]
-        return as_lists(np.frombuffer(b"".join(packed), np.int32), np.fromiter(map(len, packed), np.int64) // 4)
+        if self._by_word:
+            words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+            by_word = self._words.look_up(words.flatten())
+            ids = pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
+        else:
+            ids = self._vocabulary.encode_each(strings(texts))
+        lengths = list_lengths(ids)
+        return np.insert(ids.flatten().to_numpy(), lengths.cumsum(), self._end_id), lengths + 1

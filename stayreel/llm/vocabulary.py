@@ -9,12 +9,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from stayreel.llm.batches import as_lists
+from stayreel.llm.batches import as_lists, list_lengths, offsets, strings
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
+ID_COLUMNS = "ids array<int>, id_bytes binary"
+
 # The library is fastest on sequences of some hundred words.
 _WORDS_PER_CALL = 256
 
@@ -24,6 +27,13 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ[FOLDER_VARIABLE], name))
 
 
+def id_columns(ids: pa.ListArray) -> dict[str, pa.Array]:
+    """Lists of ``ids``, and the same as ``id_bytes``: little-endian unsigned 32-bit integers, as loaders want them."""
+    edges = (4 * offsets(list_lengths(ids))).astype(np.int32)
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(ids.flatten().to_numpy().astype("<i4", copy=False))]
+    return {"ids": ids, "id_bytes": pa.Array.from_buffers(pa.binary(), len(ids), buffers)}
+
+
 class Vocabulary:
     """A tokenizer without truncation or padding. It travels as the text of its file, so workers needn't have that."""
 
@@ -54,3 +64,29 @@ class Vocabulary:
             ids.append(encoded.ids)
             lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
         return as_lists(np.fromiter(itertools.chain.from_iterable(ids), np.int32), np.concatenate(lengths))
+
+
+class WordTable:
+    """The different words seen so far with their ids, so that each is encoded once.
+
+    Beyond ``most_bytes`` new words are encoded but not kept. Frequent words turn up early, so nothing is evicted.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, most_bytes: int):
+        self._vocabulary, self._most_bytes = vocabulary, most_bytes
+        self._words, self._ids = pa.array([], pa.string()), vocabulary.encode_each([])
+
+    def look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word."""
+        coded = words.dictionary_encode()
+        # The known words are looked for among the asked ones, which makes the smaller hash table.
+        among_asked = pc.index_in(self._words, coded.dictionary)
+        place = np.full(len(coded.dictionary), -1)
+        place[among_asked.drop_null().to_numpy()] = pc.indices_nonzero(among_asked.is_valid()).to_numpy()
+
+        new_words = coded.dictionary.filter(place < 0)
+        place[place < 0] = len(self._words) + np.arange(len(new_words))
+        ids = pa.concat_arrays([self._ids, self._vocabulary.encode_each(strings(new_words))])
+        if self._words.nbytes + new_words.nbytes + ids.nbytes <= self._most_bytes:
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
+        return ids.take(place).take(coded.indices)

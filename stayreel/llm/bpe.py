@@ -2,70 +2,96 @@
 
 Spark splits the texts into words, each distinct word of the corpus is encoded once, and its ids are joined back.
 A row for every occurrence would shuffle many times the corpus, so documents travel in blocks: a block lists its
-different words once, and has for each position only the number of a slot in that list. The join fills the slots.
+different words once, and has for each position only the number of a slot in that list. The table of distinct words
+is partitioned by a hash of the word. A block sends each partition one bundle of words and gets their ids in return.
 """
 
 from __future__ import annotations
 
 import json
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayreel.llm.batches import as_lists, from_texts, offsets, slices_by_weight, strings
+from stayreel.llm.batches import as_lists, list_lengths, map_batches, offsets, release_memory, slices_by_weight, strings
 from stayreel.llm.documents import unwrap, whole_text
-from stayreel.llm.vocabulary import Vocabulary
+from stayreel.llm.vocabulary import ID_COLUMNS, Vocabulary, WordTable, id_columns
+from stayreel.session import tasks_for
+from stayreel.sources.workspace import materialize
 
 # A word ends before white space, or between its opening letters and a stop. The tokenizer's own pattern never joins
 # anything across these places, whichever version of Unicode it has, so words can be encoded apart.
 _WORD = r"(?U)\s*+(?:\p{L}++(?:(?![.,;:!?])\S++)?+|\S*+)"
 
+# No UTF-8 text holds this byte.
+_BETWEEN_WORDS = b"\xff"
+
 _WORDS_AT_ONCE = 2**19
+_BUNDLE_BYTES_AT_ONCE = 2**21
+_MOST_TABLE_BYTES_PER_TASK = 2**28
 _MOST_PIECES = 2**21
 
+# Making a row costs far more than joining it, so this many ids share one.
+_IDS_PER_ROW = 16
+
 # The bytes that byte-level vocabularies spell as themselves. The others take the code points from 256 on, in order.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 
 def encode(docs: DataFrame, tokenizer_file: str, words_per_block: int = 4_000_000) -> DataFrame:
-    """One row per row of ``docs``: its ``doc_id``, and the ``ids`` that the tokenizer gives its whole text.
+    """One row per row of ``docs``: its ``doc_id``, and the ``ids`` of its whole text, also as ``id_bytes``.
 
     No special tokens are added, and nothing is truncated or padded. A null or empty text has no ids. A block ends
     with the Arrow batch that takes it to ``words_per_block``, which bounds memory and doesn't change the result.
-    The commonest word has one row per block in the join, so it is no hot key.
+    Even the commonest word is sent only once per block, so it is no hot key.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(_byte_level(tokenizer_file))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    id_type, buckets = docs.schema["doc_id"].dataType.simpleString(), tasks_for(docs)
 
     # Sorted, so that a task that is run again forms the same blocks.
     texts = docs.select("doc_id", whole_text().alias("text")).sortWithinPartitions("doc_id", "text")
-    split = texts.select("doc_id", F.spark_partition_id().alias("part"), F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words"))
-    columns = f"block bigint, doc_ids array<{id_type}>, lengths array<bigint>, words binary, slots binary"
-    blocks = split.mapInArrow(lambda batches: _form_blocks(batches, words_per_block), columns).repartition("block")
-
-    entries = blocks.mapInArrow(_list_entries, "block bigint, slot int, word string")
-    ids = from_texts(lambda words: vocabulary.value.encode_each(strings(words)), "array<int>", F.col("word"))
-    word_table = entries.select("word").distinct().withColumn("ids", ids)
-    filled = entries.join(word_table.hint("merge"), "word").drop("word")
-    return blocks.groupBy("block").cogroup(filled.groupBy("block")).applyInArrow(_assemble, f"doc_id {id_type}, ids array<int>")
+    words = F.regexp_extract_all("text", F.lit(_WORD), 0)
+    split = texts.select("doc_id", F.spark_partition_id().alias("part"), words.alias("words"))
+    columns = (
+        f"block bigint, doc_ids array<{id_type}>, lengths array<bigint>, slots binary, entry_of_slot binary, "
+        "bundles array<struct<block: bigint, bucket: bigint, words: binary>>"
+    )
+    # Both uses of the blocks read this one shuffle, so the texts are split only once.
+    blocks = map_batches(split, lambda rows: _form_blocks(rows, words_per_block, buckets), columns).repartition("block")
+
+    bundles = map_batches(blocks, _list_bundles, "block bigint, bucket bigint, words binary")
+    dealt = bundles.repartitionById(buckets, F.col("bucket").cast("int"))
+    answers = map_batches(dealt, lambda rows: _answer(rows, vocabulary.value), "block bigint, bucket bigint, ids binary")
+    joined = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return joined.applyInArrow(_assemble, f"doc_id {id_type}, {ID_COLUMNS}")
 
 
 def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     """Replace the column ``ids`` by the ``text`` that they spell, special tokens included.
 
     As in the tokenizers library, unknown ids are skipped and bytes that aren't UTF-8 become U+FFFD. Null ids are
-    skipped too, and a null or empty list is the empty text. The pieces are broadcast, so nothing is shuffled.
+    skipped too, and a null or empty list is the empty text. The pieces are broadcast, so nothing is shuffled
+    and the ids stay in their order.
     """
-    pieces = rows.sparkSession.createDataFrame(_pieces(_byte_level(tokenizer_file)))
-    # Zipping pads the shorter list with nulls: only a row's first token carries the row, and no row is without one.
-    row = F.struct("*").withField("ids", F.lit(False))
-    tokens = rows.select(F.inline(F.arrays_zip(F.array(row), F.coalesce(F.col("ids"), F.array()))).alias("row", "id"))
-    spelled = tokens.join(F.broadcast(pieces), "id", "left").select("row", "piece")
-    texts = spelled.mapInArrow(_join_pieces, spelled.select("row", F.lit("").alias("text")).schema)
+    pieces = materialize(rows.sparkSession.createDataFrame(_pieces(_byte_level(tokenizer_file))).coalesce(1))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(_IDS_PER_ROW))
+    stretches = F.transform(starts, lambda start: F.slice("ids", start, _IDS_PER_ROW))
+    # Zipping pads the shorter list with nulls, so only a row's first stretch carries the row.
+    carried = F.array(F.struct("*").withField("ids", F.lit(False)))
+    spelled = rows.select(F.inline(F.arrays_zip(carried, stretches)).alias("row", "stretch"))
+    for place in range(_IDS_PER_ROW):
+        lookup = F.broadcast(pieces.toDF(f"id_{place}", f"piece_{place}"))
+        spelled = spelled.join(lookup, F.get("stretch", place) == F.col(f"id_{place}"), "left")
+
+    piece = F.concat(*[F.coalesce(f"piece_{place}", F.lit(b"")) for place in range(_IDS_PER_ROW)])
+    schema = spelled.select("row", F.lit("").alias("text")).schema
+    texts = map_batches(spelled.select("row", piece.alias("piece")), _join_pieces, schema)
     return unwrap(texts, {"text": F.col("text")}).drop("ids")
 
 
@@ -80,67 +106,91 @@ def _byte_level(tokenizer_file: str) -> Vocabulary:
     return vocabulary
 
 
-def _form_blocks(batches: Iterable[pa.RecordBatch], words_per_block: int) -> Iterator[pa.RecordBatch]:
+def _form_blocks(batches: Iterable[pa.RecordBatch], words_per_block: int, buckets: int) -> Iterator[pa.RecordBatch]:
     gathered, number = [], 0
     for batch in batches:
         gathered.append(batch)
         if sum(len(some["words"].values) for some in gathered) >= words_per_block:
-            yield _block(pa.Table.from_batches(gathered), number)
+            yield _block(pa.Table.from_batches(gathered), number, buckets)
             gathered, number = [], number + 1
     if gathered:
-        yield _block(pa.Table.from_batches(gathered), number)
+        yield _block(pa.Table.from_batches(gathered), number, buckets)
 
 
-def _block(docs: pa.Table, number: int) -> pa.RecordBatch:
-    """Documents as one row. Frequent words get the low slots, which then compress to under two bytes a position."""
+def _block(docs: pa.Table, number: int, buckets: int) -> pa.RecordBatch:
+    """Documents as one row. Its entries are its different words, bundle after bundle.
+
+    Frequent words get the low slots, which then compress to under two bytes a position.
+    """
+    block = docs["part"][0].as_py() << 32 | number
     coded = pc.list_flatten(docs["words"]).dictionary_encode().combine_chunks()
-    indices = coded.indices.to_numpy()
-    counted = pa.table({"count": np.bincount(indices), "word": coded.dictionary})
-    order = pc.sort_indices(counted, [("count", "descending"), ("word", "ascending")]).to_numpy()
-    slots = np.argsort(order).astype("<u4")[indices].view(np.uint8)
-    one = np.array([len(docs)])
+    words, word_at = coded.dictionary.cast(pa.binary()), coded.indices.to_numpy()
+    bucket_of = np.fromiter(map(zlib.crc32, strings(words)), np.int64) % buckets
+    entries = pa.table({"bucket": bucket_of, "word": words, "number": np.arange(len(words))})
+    entries = entries.sort_by([("bucket", "ascending"), ("word", "ascending")])
+
+    used, sizes = np.unique(bucket_of, return_counts=True)
+    joined = pc.binary_join(as_lists(entries["word"].combine_chunks(), sizes), _BETWEEN_WORDS)
+    bundles = {"block": [block] * len(used), "bucket": used, "words": list(map(zstandard.compress, strings(joined)))}
+
+    word_of_entry = entries["number"].to_numpy()
+    entry_of_slot = np.argsort(-np.bincount(word_at)[word_of_entry], kind="stable")
+    slot_of_word = np.argsort(word_of_entry[entry_of_slot]).astype(np.uint32)
+    all_docs = np.array([len(docs)])
     columns = {
-        "block": [docs["part"][0].as_py() << 32 | number],
-        "doc_ids": as_lists(docs["doc_id"].combine_chunks(), one),
-        "lengths": as_lists(pc.list_value_length(docs["words"]).to_numpy().astype(np.int64), one),
-        "words": [_compress({"word": coded.dictionary.take(order)})],
-        "slots": [_compress({f"byte{place}": slots[place::4] for place in range(4)})],
+        "block": [block],
+        "doc_ids": as_lists(docs["doc_id"].combine_chunks(), all_docs),
+        "lengths": as_lists(pc.list_value_length(docs["words"]).to_numpy().astype(np.int64), all_docs),
+        "slots": [_pack(slot_of_word[word_at])],
+        "entry_of_slot": [_pack(entry_of_slot)],
+        "bundles": as_lists(pa.record_batch(bundles).to_struct_array(), np.array([len(used)])),
     }
     return pa.record_batch(columns)
 
 
-def _list_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in (block for batch in batches for block in batch.to_struct_array()):
-        words = _decompress(block["words"])["word"]
-        slots = np.arange(len(words), dtype=np.int32)
-        yield pa.record_batch({"block": pa.repeat(block["block"], len(words)), "slot": slots, "word": words})
+def _list_bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pa.RecordBatch.from_struct_array(blocks["bundles"].flatten()) for blocks in batches)
 
 
-def _assemble(blocks: pa.Table, filled: pa.Table) -> pa.Table:
-    """The documents of a block, with the ids of its slots put in at their positions."""
+def _answer(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """One partition of the table of distinct words. A bundle's answer lists its words' ids plus 1, with 0 after each."""
+    table = WordTable(vocabulary, _MOST_TABLE_BYTES_PER_TASK)
+    for batch in batches:
+        for part in slices_by_weight(pc.binary_length(batch["words"]).to_numpy(), _BUNDLE_BYTES_AT_ONCE):
+            joined = pa.array(list(map(zstandard.decompress, strings(batch["words"][part]))), pa.binary())
+            bundles = pc.split_pattern(joined, _BETWEEN_WORDS)
+            answered = as_lists(table.look_up(bundles.flatten().cast(pa.string())), list_lengths(bundles))
+            by_word = (bundle.values for bundle in answered)
+            packed = [_pack(np.insert(ids.flatten().to_numpy() + 1, list_lengths(ids).cumsum(), 0)) for ids in by_word]
+            yield batch[part].set_column(2, "ids", pa.array(packed, pa.binary()))
+
+
+def _assemble(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+    """The documents of a block, with the ids of its words put in at their positions."""
+    release_memory()
     (block,) = blocks.to_struct_array()
-    ids_by_slot = filled.sort_by("slot")["ids"].combine_chunks()
-    slots = np.stack([plane.to_numpy() for plane in _decompress(block["slots"]).columns], axis=1).view("<u4").ravel()
+    listed = np.concatenate([_unpack(packed) for packed in answers.sort_by("bucket")["ids"]])
+    ids_by_entry = as_lists(listed[listed > 0] - 1, np.diff(np.flatnonzero(listed == 0), prepend=-1) - 1)
+    ids_by_slot, slots = ids_by_entry.take(_unpack(block["entry_of_slot"])), _unpack(block["slots"])
     lengths = block["lengths"].values.to_numpy()
     starts = offsets(lengths)
 
     def documents(part: slice) -> pa.RecordBatch:
         by_word = ids_by_slot.take(slots[starts[part.start] : starts[part.stop]])
         ids = pa.ListArray.from_arrays(by_word.offsets.take(offsets(lengths[part])), by_word.values)
-        return pa.record_batch({"doc_id": block["doc_ids"].values[part], "ids": ids})
+        return pa.record_batch({"doc_id": block["doc_ids"].values[part], **id_columns(ids)})
 
     return pa.Table.from_batches(map(documents, slices_by_weight(lengths, _WORDS_AT_ONCE)))
 
 
-def _compress(columns: dict) -> bytes:
-    batch, sink = pa.record_batch(columns), pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_batch(batch)
-    return sink.getvalue().to_pybytes()
+def _pack(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, compressed with all their first bytes first, as the higher ones are mostly 0."""
+    return zstandard.compress(numbers.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4).T.tobytes(), level=1)
 
 
-def _decompress(stored: pa.BinaryScalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(stored.as_buffer()).read_next_batch()
+def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8).reshape(4, -1)
+    return np.stack(planes, axis=1).view("<i4").ravel()
 
 
 def _pieces(vocabulary: Vocabulary) -> pa.Table:

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,8 +86,9 @@ def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give the checksums of its ids and of the text that they spell."""
     tokenizer = tokenizer_path(BYTE_TOKENIZER)
-    digests = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(_id_bytes(), 256)}
-    decoded = bpe.decode(bpe.encode(load(spark, data_dir, "documents"), tokenizer).withColumns(digests), tokenizer)
+    digests = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2("id_bytes", 256)}
+    encoded = bpe.encode(load(spark, data_dir, "documents"), tokenizer)
+    decoded = bpe.decode(encoded.withColumns(digests).drop("id_bytes"), tokenizer)
     return decoded.select("doc_id", *digests, F.sha2("text", 256).alias("decoded_sha256"))
 
 
@@ -104,13 +102,3 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def _is_held_out() -> Column:
     """A fixed quarter of the ids. A null id isn't among them."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-
-
-def _id_bytes() -> Column:
-    """The column ``ids`` as little-endian unsigned 32-bit integers."""
-
-    def pack(ids: pa.Array) -> pa.Array:
-        values = ids.values.to_numpy().astype("<u4")
-        return pa.array([values[start:end].tobytes() for start, end in itertools.pairwise(ids.offsets.tolist())], pa.binary())
-
-    return F.arrow_udf(pack, "binary")("ids")

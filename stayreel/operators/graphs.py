@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayreel.operators.fixed_point import solve_fixed_point
@@ -21,18 +21,24 @@ def connected_components(edges: DataFrame, edges_per_block: int = 1_000_000) ->
 
     By randomised contraction. Tasks read their edges in blocks, and every node merges into the node with the least
     hash that it reaches within a block. A pass removes a constant share of the nodes or more, so even a long chain
-    takes a logarithmic number of shrinking passes, and a hub's edges stay spread over all tasks.
+    takes a logarithmic number of shrinking passes, and a hub's edges stay spread over all tasks. It ends when the
+    remaining edges make one block.
     """
     edges = materialize(lesser_first(edges.select("a", "b").dropna()).distinct())
     passes: list[DataFrame] = []
-    while not passes or not edges.isEmpty():
-        merges = materialize(_merges(edges, len(passes), edges_per_block))
+    while edges.count() > edges_per_block:
+        offers = _offers(edges, lambda node: F.xxhash64(F.lit(len(passes)), node), edges_per_block)
+        merges = materialize(offers.groupBy("node").agg(F.min(F.struct("hash", "merged"))["merged"].alias("merged")))
         passes.append(merges)
         for end in ("a", "b"):
             edges = spread_join(edges.withColumnRenamed(end, "node"), merges.toDF("node", end), "node").drop("node")
         edges = materialize(lesser_first(edges.where("a != b")).distinct())
 
-    groups = passes.pop().toDF("node", "group")
+    # With equal hashes, the least node wins.
+    last_block = _offers(edges.coalesce(1), lambda _: F.lit(0).cast("long"), edges_per_block)
+    groups = materialize(last_block.select("node", F.col("merged").alias("group")))
+    if not passes:
+        return groups.toDF("node", "component")
     for merges in reversed(passes):
         followed = spread_join(merges, groups.toDF("merged", "group"), "merged", "left")
         groups = materialize(followed.select("node", F.coalesce("group", "merged").alias("group")))
@@ -40,8 +46,8 @@ def connected_components(edges: DataFrame, edges_per_block: int = 1_000_000) ->
     return spread_join(groups, names, "group").select("node", "component")
 
 
-def _merges(edges: DataFrame, seed: int, edges_per_block: int) -> DataFrame:
-    """Each ``node`` with the one that it is ``merged`` into in this pass."""
+def _offers(edges: DataFrame, hash_of: Callable[[str], Column], edges_per_block: int) -> DataFrame:
+    """For each block, each ``node`` with the one that it could be ``merged`` into, and that one's ``hash``."""
 
     def offer_by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block: list[pa.RecordBatch] = []
@@ -53,16 +59,16 @@ def _merges(edges: DataFrame, seed: int, edges_per_block: int) -> DataFrame:
         if block:
             yield from _least_reachable(pa.Table.from_batches(block)).to_batches()
 
-    hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+    hashed = edges.withColumns({f"hash_{end}": hash_of(end) for end in ("a", "b")})
     node_type = edges.schema["a"].dataType.simpleString()
-    offers = hashed.mapInArrow(offer_by_block, f"node {node_type}, hash bigint, merged {node_type}")
-    return offers.groupBy("node").agg(F.min(F.struct("hash", "merged"))["merged"].alias("merged"))
+    return hashed.mapInArrow(offer_by_block, f"node {node_type}, hash bigint, merged {node_type}")
 
 
 def _least_reachable(edges: pa.Table) -> pa.Table:
     """For each node of a block of edges, the node with the least hash that these edges connect it to."""
     ends = pa.concat_tables(pa.table({"hash": edges[f"hash_{end}"], "node": edges[end]}) for end in ("a", "b"))
-    nodes = ends.group_by(["hash", "node"], use_threads=False).aggregate([]).sort_by("hash")
+    nodes = ends.group_by(["hash", "node"], use_threads=False).aggregate([])
+    nodes = nodes.sort_by([("hash", "ascending"), ("node", "ascending")])
     a, b = (pc.index_in(edges[end], nodes["node"]).to_numpy() for end in ("a", "b"))
     root = merge_trees(np.arange(len(nodes)), a, b)
     return pa.table({"node": nodes["node"], "hash": nodes["hash"].take(root), "merged": nodes["node"].take(root)})

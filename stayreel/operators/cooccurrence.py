@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayreel.operators.joins import rows_with_keys, spread_join
@@ -37,32 +37,50 @@ class Tuning:
 
 
 def frequent_pairs(
-    presence: DataFrame, member: str, occasion: str, at_least: int, venue: Sequence[str] = (), tuning: Tuning = Tuning()
+    presence: DataFrame,
+    member: str,
+    occasion: str,
+    at_least: int,
+    venue: Sequence[str] = (),
+    tuning: Tuning = Tuning(),
+    *,
+    credits: DataFrame | None = None,
+    reads: Column | None = None,
 ) -> DataFrame:
     """The pairs ``a`` < ``b`` that are at the same venue on at least ``at_least`` different occasions.
 
     Each comes with its exact number of ``occasions`` and the ``first`` and ``last`` of them. ``presence`` is read
-    twice.
+    twice. A member ``a`` with a ``credit`` in ``credits`` needs so many occasions fewer, though at least one.
+    With ``reads``, only the pairs are found whose ``a`` meets that condition.
     """
+
+    def with_threshold(rows: DataFrame) -> DataFrame:
+        if credits is None:
+            return rows.withColumn("threshold", F.lit(at_least))
+        lowered = F.greatest(at_least - F.coalesce("credit", F.lit(0)), F.lit(1))
+        return spread_join(rows, credits, "a", "left").withColumn("threshold", lowered).drop("credit")
+
     gathering = ["occasion", *venue]
     present = presence.select(F.col(member).alias("a"), F.col(occasion).alias("occasion"), *venue).dropna()
     lists = materialize(member_lists(present, gathering, "a", tuning.list_length))
-    plans = materialize(_reading_plans(_attendance(lists), at_least, tuning))
+    attendance = with_threshold(_attendance(lists).where(F.lit(True) if reads is None else reads))
+    plans = materialize(_reading_plans(attendance, at_least, tuning))
     entries, any_left_out = plans.agg(F.sum("entries"), F.bool_or(F.col("left_out").isNotNull())).first()
 
     # Few members leave anything out or have much to read, so only their plans are joined.
     is_heavy = F.col("entries") > tuning.entries_per_bucket
     unusual = plans.select("a", "left_out", is_heavy.alias("is_heavy")).where("is_heavy OR left_out IS NOT NULL")
-    attending = spread_join(_attendance(lists), materialize(unusual), "a", "left").fillna(False, "is_heavy")
+    attending = spread_join(attendance, materialize(unusual), "a", "left").fillna(False, "is_heavy")
     left_out = F.coalesce("left_out", F.array())
     is_left_out = F.array_contains(left_out, F.col("occasion"))
 
-    readers = attending.where(~is_left_out).withColumn("needed", at_least - F.size(left_out))
+    readers = attending.where(~is_left_out).withColumn("needed", F.col("threshold") - F.size(left_out))
     found = materialize(_count(_handed_lists(readers, lists, gathering), entries or 0, tuning))
     if not any_left_out:
         return found
     skipped = materialize(attending.where(is_left_out).select("a", *gathering))
-    return _completed(found, skipped, lists, gathering).where(F.col("occasions") >= at_least)
+    completed = _completed(found, skipped, lists, gathering)
+    return with_threshold(completed).where("occasions >= threshold").drop("threshold")
 
 
 def _attendance(lists: DataFrame) -> DataFrame:
@@ -74,8 +92,8 @@ def _reading_plans(attendance: DataFrame, at_least: int, tuning: Tuning) -> Data
     """Per member: the occasions that are better ``left_out``, if any, and the ``entries`` to read on the others."""
     load = F.sum(F.size("members") * F.col("lists"))
     totals = attendance.groupBy("a").agg(load.alias("total"))
-    crowded = attendance.where("lists > 1").groupBy("a", "occasion").agg(load.alias("load"))
-    busiest = top_k(crowded, ["a"], [F.desc("load"), "occasion"], at_least - 1)
+    crowded = attendance.where("lists > 1").groupBy("a", "threshold", "occasion").agg(load.alias("load"))
+    busiest = top_k(crowded, ["a"], [F.desc("load"), "occasion"], at_least - 1).where("rank < threshold")
     savings = busiest.groupBy("a").agg(F.collect_list("occasion").alias("busiest"), F.sum("load").alias("saved"))
 
     rest = F.col("total") - F.col("saved")

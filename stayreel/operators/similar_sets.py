@@ -33,15 +33,7 @@ def similar_sets(
     thousand, a more similar one far less often. Equal sets are searched for once, through one of them, and a
     bucket of more than ``crowd`` sets is divided further before its sets are paired.
     """
-    if not 0 < threshold < 1:
-        raise ValueError("the threshold must lie between 0 and 1")
-    edges = memberships.select(F.col(set_id).alias("set"), F.col(element).alias("element"))
-    edges = materialize(edges.dropna().distinct())
-    sets = _described_sets(edges, min_size)
-    originals = sets.where("set = original").drop("original")
-
-    buckets = _shared_buckets(materialize(_buckets(edges, originals, threshold)), edges, threshold, crowd)
-    pairs = _measured(materialize(_candidates(buckets, threshold)), edges).where(F.col("similarity") >= threshold)
+    sets, pairs = _similar_originals(memberships, set_id, element, threshold, min_size, crowd)
     for side in ("a", "b"):
         copies = sets.select("original", F.col("set").alias(side))
         pairs = spread_join(copies, pairs.withColumnRenamed(side, "original"), "original").drop("original")
@@ -51,7 +43,31 @@ def similar_sets(
     return equal.unionByName(lesser_first(pairs))
 
 
-def _described_sets(edges: DataFrame, min_size: int) -> DataFrame:
+def similar_set_links(
+    memberships: DataFrame, set_id: str, element: str, threshold: float, min_size: int = 1, crowd: int = 64
+) -> DataFrame:
+    """Edges (``a``, ``b``) that connect what :func:`similar_sets` does, with one edge for each copy of a set."""
+    sets, pairs = _similar_originals(memberships, set_id, element, threshold, min_size, crowd)
+    return pairs.select("a", "b").union(sets.where("set != original").select("original", "set"))
+
+
+def _similar_originals(
+    memberships: DataFrame, set_id: str, element: str, threshold: float, min_size: int, crowd: int
+) -> tuple[DataFrame, DataFrame]:
+    """The :func:`described_sets`, and the qualifying pairs among their originals."""
+    if not 0 < threshold < 1:
+        raise ValueError("the threshold must lie between 0 and 1")
+    edges = memberships.select(F.col(set_id).alias("set"), F.col(element).alias("element"))
+    edges = materialize(edges.dropna().distinct())
+    sets = described_sets(edges, min_size)
+    originals = sets.where("set = original").drop("original")
+
+    buckets = _shared_buckets(materialize(_buckets(edges, originals, threshold)), edges, threshold, crowd)
+    pairs = _measured(materialize(_candidates(buckets, threshold)), edges)
+    return sets, pairs.where(F.col("similarity") >= threshold)
+
+
+def described_sets(edges: DataFrame, min_size: int) -> DataFrame:
     """Each large enough ``set`` with its ``size``, its ``parities`` and its ``original``.
 
     The original is the least set of the same content. Every element flips one of the 64 parities.

@@ -42,7 +42,9 @@ def top_partners(
     sets = marked.groupBy("set").agg(F.count("*").alias("size"), hub_list.alias("hubs"))
     sets = materialize(sets.where(F.col("size") >= min_shared))
 
-    ordinary = frequent_pairs(marked.where(~is_hub), "set", "element", max(1, min_shared - hub_count))
+    # A set can share no more hubs than it has, so the threshold of the others stays as it is.
+    credits = materialize(sets.select("set", F.size("hubs")).toDF("a", "credit").where("credit > 0")) if hub_count else None
+    ordinary = frequent_pairs(marked.where(~is_hub), "set", "element", min_shared, credits=credits)
     pairs = ordinary.select("a", "b", F.col("occasions").alias("shared"))
     if hub_count >= min_shared:
         pairs = pairs.unionByName(_partners_through_hubs(sets, k, min_shared).withColumn("shared", F.lit(0)))
@@ -59,8 +61,8 @@ def top_partners(
 def _hubs(edges: DataFrame, hub_size: int | None) -> DataFrame:
     """The elements of more than ``hub_size`` sets, with that ``count``.
 
-    Every hub lets pairs with one ordinary element fewer stay in the running. So unless a size is given, an element
-    is a hub only if it would cause more work than all the plainly ordinary ones together.
+    A hub keeps its sets' pairs in the running with one ordinary element fewer. So unless a size is given, an
+    element is a hub only if it would cause more work than all the plainly ordinary ones together.
     """
     reach = materialize(edges.groupBy("element").count())
     if hub_size is None:

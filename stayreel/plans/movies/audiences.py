@@ -10,7 +10,7 @@ from stayreel.operators.graphs import connected_components
 from stayreel.operators.joins import spread_join
 from stayreel.operators.ordering import SortedRows, sorted_lists
 from stayreel.operators.ranking import top_k
-from stayreel.operators.similar_sets import similar_sets
+from stayreel.operators.similar_sets import similar_set_links, similar_sets
 from stayreel.operators.top_partners import top_partners
 from stayreel.plans.movies.catalogue import mean_rating, movie_genres, user_genre_totals
 from stayreel.plans.movies.genres import mean_ratings
@@ -43,12 +43,13 @@ def look_alike_accounts(ratings: DataFrame, threshold: float = 0.7, min_movies:
     return pairs.withColumnsRenamed({"a": "user_a", "b": "user_b", "shared": "shared_movies"})
 
 
-def votes_by_person(ratings: DataFrame, same_person: DataFrame) -> DataFrame:
+def votes_by_person(ratings: DataFrame, threshold: float = 0.7, min_movies: int = 10) -> DataFrame:
     """The different ``person`` and ``movie_id`` in the ratings, so that nobody counts twice for a movie.
 
-    Accounts that are chained by the pairs (``user_a``, ``user_b``) are one person, named by the least of them.
+    A chain of :func:`look_alike_accounts` is one person, named by the least of them.
     """
-    people = connected_components(same_person.select("user_a", "user_b").toDF("a", "b")).toDF("user_id", "person")
+    links = similar_set_links(ratings, "user_id", "movie_id", threshold, min_movies)
+    people = connected_components(links).toDF("user_id", "person")
     votes = spread_join(ratings.select("user_id", "movie_id"), people, "user_id", "left")
     return votes.select(F.coalesce("person", "user_id").alias("person"), "movie_id").distinct()
 

@@ -43,8 +43,7 @@ def genre_quoting_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_top_movies_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five movies of each genre that most people rated, with repeats and look-alike accounts counted once."""
     catalogue, ratings = _genres_and_ratings(spark, data_dir)
-    votes = audiences.votes_by_person(ratings, audiences.look_alike_accounts(ratings))
-    return genres.most_rated(catalogue, votes).withColumnRenamed("n", "people")
+    return genres.most_rated(catalogue, audiences.votes_by_person(ratings)).withColumnRenamed("n", "people")
 
 
 def genre_avg_with_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,24 +6,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayreel.functions.text import is_filled
-from stayreel.operators.cooccurrence import frequent_pairs
 from stayreel.operators.graphs import connected_components
 from stayreel.operators.joins import spread_join
+from stayreel.operators.recurring_crowds import recurring_pairs
+from stayreel.operators.similar_sets import described_sets
 from stayreel.plans.travel.locating import dated_photos
+from stayreel.sources.workspace import materialize
+
+
+def _presence(photos: DataFrame) -> DataFrame:
+    dated = dated_photos(photos.where(is_filled("place_id")))
+    return dated.select("owner", F.col("taken_at").cast("date").alias("day"), "place_id")
 
 
 def companion_pairs(photos: DataFrame, min_days: int = 3) -> DataFrame:
     """Pairs of owners who both photographed one place on at least ``min_days`` different days."""
-    presence = dated_photos(photos.where(is_filled("place_id"))).withColumn("day", F.col("taken_at").cast("date"))
-    pairs = frequent_pairs(presence, "owner", "day", min_days, venue=["place_id"])
-    return pairs.withColumnsRenamed(
+    return recurring_pairs(_presence(photos), "owner", "day", min_days, ["place_id"]).withColumnsRenamed(
         {"a": "owner_a", "b": "owner_b", "occasions": "shared_days", "first": "first_day", "last": "last_day"}
     )
 
 
-def group_companions(pairs: DataFrame) -> DataFrame:
+def companion_links(photos: DataFrame, min_days: int = 3) -> DataFrame:
+    """Edges (``a``, ``b``) that connect what :func:`companion_pairs` does, without listing the pairs of a party.
+
+    Owners who were at the same places on all the same days are linked to one of them, who then stands for all.
+    """
+    presence = materialize(_presence(photos).distinct())
+    travelled = presence.groupBy("owner").agg(F.count_distinct("day").alias("days")).where(F.col("days") >= min_days)
+    presence = spread_join(presence, materialize(travelled), "owner", "left_semi")
+    routes = described_sets(presence.select("owner", F.struct("day", "place_id")).toDF("set", "element"), min_days)
+
+    followers = routes.where("set != original").select("original", F.col("set").alias("owner"))
+    leaders = spread_join(presence, followers, "owner", "left_anti")
+    return recurring_pairs(leaders, "owner", "day", min_days, ["place_id"]).select("a", "b").union(followers)
+
+
+def group_companions(photos: DataFrame, min_days: int = 3) -> DataFrame:
     """Each owner's group through chains of companions, named after its least owner, and the group's size."""
-    edges = pairs.select(F.col("owner_a").alias("a"), F.col("owner_b").alias("b"))
-    members = connected_components(edges).toDF("owner", "group_id")
+    members = connected_components(companion_links(photos, min_days)).toDF("owner", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return spread_join(members, sizes, "group_id").select("owner", "group_id", "group_size")

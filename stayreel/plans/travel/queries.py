@@ -159,7 +159,7 @@ def travel_companions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def companion_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of owners who are linked through chains of travel companions."""
-    return companions.group_companions(travel_companions(spark, data_dir))
+    return companions.group_companions(load(spark, data_dir, "photos"))
 
 
 def event_state_durations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,13 @@ from itertools import combinations, permutations
 import pytest
 from pyspark.sql import functions as F
 
+from stayreel.operators import cooccurrence
 from stayreel.operators.cooccurrence import Tuning, frequent_pairs
 from stayreel.operators.pairs import tiled_pairs
-from stayreel.operators.similar_sets import similar_sets
+from stayreel.operators.recurring_crowds import recurring_pairs
+from stayreel.operators.similar_sets import similar_set_links, similar_sets
 from stayreel.operators.top_partners import top_partners
+from stayreel.plans.travel.companions import companion_links
 from tests.support import assert_rows, rows_of
 
 
@@ -23,6 +26,21 @@ def overlap(left: set, right: set) -> tuple[int, float]:
     return len(left & right), len(left & right) / len(left | right)
 
 
+@pytest.fixture
+def work(monkeypatch):
+    """Notes the list ``entries`` that are read in each search for pairs, and the ``pairs`` that it stores."""
+    count, noted = cooccurrence._count, {"entries": [], "pairs": []}
+
+    def noting(handed, entries, tuning):
+        found = count(handed, entries, tuning)
+        noted["entries"].append(entries)
+        noted["pairs"].append(found.count())
+        return found
+
+    monkeypatch.setattr(cooccurrence, "_count", noting)
+    return noted
+
+
 @pytest.mark.parametrize("list_length", [1, 4, 100])
 def test_tiles_give_every_pair_once(spark, list_length):
     sizes = {"large": 30, "small": 3, "lone": 1}
@@ -32,16 +50,18 @@ def test_tiles_give_every_pair_once(spark, list_length):
 
 
 @pytest.mark.parametrize(
-    "at_least, tuning",
+    "operator, at_least, tuning",
     [
-        (3, Tuning()),
-        (1, Tuning(list_length=1, lookup_cost=0)),
-        (2, Tuning(list_length=2, lookup_cost=0, entries_per_bucket=1)),
-        (3, Tuning(list_length=2, lookup_cost=0)),
-        (3, Tuning(list_length=8, lookup_cost=0.4, entries_per_bucket=70)),
+        (frequent_pairs, 3, Tuning()),
+        (frequent_pairs, 1, Tuning(list_length=1, lookup_cost=0)),
+        (frequent_pairs, 2, Tuning(list_length=2, lookup_cost=0, entries_per_bucket=1)),
+        (frequent_pairs, 3, Tuning(list_length=2, lookup_cost=0)),
+        (frequent_pairs, 3, Tuning(list_length=8, lookup_cost=0.4, entries_per_bucket=70)),
+        (recurring_pairs, 2, Tuning(list_length=2, lookup_cost=0)),
+        (recurring_pairs, 3, Tuning(list_length=8, lookup_cost=1)),
     ],
 )
-def test_frequent_pairs(spark, at_least, tuning):
+def test_frequent_pairs(spark, operator, at_least, tuning):
     chance = random.Random(2)
     days = chance.choices(range(14), weights=range(14, 0, -1), k=330)
     rows = [(chance.randrange(40), day, chance.choice("xxxyz")) for day in days]
@@ -52,7 +72,7 @@ def test_frequent_pairs(spark, at_least, tuning):
     expected = [(*pair, len(days), min(days), max(days)) for pair, days in shared_days.items() if len(days) >= at_least]
 
     presence = spark.createDataFrame([*rows, (1, None, "x"), (None, 1, "x")], "who int, day int, place string")
-    assert_rows(frequent_pairs(presence, "who", "day", at_least, ["place"], tuning), expected)
+    assert_rows(operator(presence, "who", "day", at_least, ["place"], tuning), expected)
 
 
 def test_a_two_day_festival_is_not_paired(spark):
@@ -107,3 +127,31 @@ def test_a_crowd_that_just_misses_the_threshold_is_not_paired(spark):
     elements = F.expr("explode(concat(sequence(-8L, -1L), array(2 * id, if(id = 7, 1, 2 * id + 1))))").alias("element")
     found = similar_sets(spark.range(20_000).select("id", elements), "id", "element", 0.7)
     assert_rows(found, [(0, 7, 9, 9 / 11)])
+
+
+def test_the_work_in_recurring_crowds_follows_the_result(spark, work):
+    """Everyone is in a crowd of 900 on five days. Routes are parabolas modulo 31, so no two meet thrice but one twin."""
+    route = "(id % 31 * day * day + id div 31 % 31 * day + id div 961) % 31 AS place"
+    guests = spark.range(31**3 + 1).withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(5)))).selectExpr("*", route)
+    assert_rows(recurring_pairs(guests, "id", "day", 3, ["place"]), [(0, 31**3, 5, 1, 5)])
+    assert sum(work["entries"]) < 1_000
+
+
+def test_unrelated_hubs_add_no_stored_pairs(spark, work):
+    chance = random.Random(5)
+    sets = {name: set(chance.sample(range(60), 12)) for name in range(40)}
+    with_hubs = sets | {name: {-1, -2, -3, -4} for name in range(100, 200)}
+    for chosen in (sets, with_hubs):
+        top_partners(memberships(spark, chosen), "name", "element", k=2, min_shared=5, hub_size=50)
+    assert work["pairs"][0] == work["pairs"][1] > 0
+
+
+def test_a_ring_of_equal_sets_gives_one_link_each(spark):
+    ring = spark.range(100_000).withColumn("element", F.explode(F.sequence(F.lit(1), F.lit(10))))
+    assert_rows(similar_set_links(ring, "id", "element", 0.7).groupBy("a").count(), [(0, 99_999)])
+
+
+def test_a_travel_party_gives_one_link_each(spark):
+    days = "explode(array('2020-1-1 0:0:0', '2020-1-2 0:0:0', '2020-1-3 0:0:0')) AS date_taken"
+    party = spark.range(100_000).selectExpr("string(id) AS owner", "'ship' AS place_id", days)
+    assert_rows(companion_links(party).groupBy("a").count(), [("0", 99_999)])

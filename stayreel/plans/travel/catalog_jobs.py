@@ -10,7 +10,7 @@ from stayreel.operators.joins import is_worth_broadcasting
 from stayreel.operators.ordering import sort_evenly
 from stayreel.plans.travel.locating import place_lookup
 from stayreel.plans.travel.visits import SLICE_SECONDS, report_lines, visit_stats
-from stayreel.sources.catalog import DELIVERED_TSV, LOSSLESS_TSV, Database
+from stayreel.sources.catalog import DELIVERED_TSV, LOSSLESS_TSV, NULL_MARKER, Database
 
 _PHOTO_COLUMNS = "photo_id string, owner string, tags string, date_taken string, place_id string, accuracy int"
 
@@ -21,9 +21,10 @@ _PHOTO_COUNTRIES_VIEW = """
 
 _FIRST_VISITS_VIEW = "SELECT owner, country, min(taken_epoch) AS first_epoch FROM {photos} GROUP BY owner, country"
 
+# A place that is listed several times doesn't multiply its photos here; entries says how often it is.
 _LOCATED_PHOTOS_VIEW = """
-    SELECT {hint} photo.owner, place.country, taken_at
-    FROM {photos} AS photo JOIN (SELECT DISTINCT * FROM {lookup}) AS place USING (place_id)
+    SELECT {hint} photo.owner, place.country, taken_at, place.entries
+    FROM {photos} AS photo JOIN (SELECT *, count(*) AS entries FROM {lookup} GROUP BY ALL) AS place USING (place_id)
     LATERAL VIEW explode(array({taken_at})) AS taken_at
     WHERE place_id != '' AND photo.owner != '' AND place.country != '' AND taken_at IS NOT NULL
 """
@@ -68,8 +69,11 @@ def publish_place_lookup(
     country_source: str = "url",
 ) -> DataFrame:
     """Replace the rows of a tab-delimited table of place and country, creating it at ``location`` if it is absent."""
+    lookup = place_lookup(places, country_source)
+    if not lookup.where(F.lit(NULL_MARKER).isin(F.col("place_id"), F.col("country"))).isEmpty():
+        raise ValueError(f"the gazetteer holds {NULL_MARKER!r}, which the table would return as null")
     database.declare_table(name, "place_id string, country string", location=location, delimited=LOSSLESS_TSV)
-    return database.overwrite(name, sort_evenly(place_lookup(places, country_source), ["place_id"]))
+    return database.overwrite(name, sort_evenly(lookup, ["place_id"]))
 
 
 def publish_visit_report(database: Database, photo_folder: str, places: DataFrame) -> DataFrame:

@@ -14,11 +14,13 @@ from stayreel.sources.files import qualified
 from stayreel.sources.sinks import replacing
 from stayreel.sources.workspace import shared_folder, unique_name
 
-# Tab-delimited text that returns every value as it was written. The null marker holds a slash, which no piece
-# of a place URL can.
+# No piece of a place URL can hold a slash, and Unicode reserves U+FFFF for markers such as this.
+NULL_MARKER = "<null/\uffff>"
+
+# Tab-delimited text that returns every value but the null marker as it was written.
 LOSSLESS_TSV = {
     "sep": "\t",
-    "nullValue": "<null/>",
+    "nullValue": NULL_MARKER,
     "escape": '"',
     "multiLine": "true",
     "lineSep": "\n",

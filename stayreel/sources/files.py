@@ -38,6 +38,20 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file within its file system, creating the target's folder if it is absent."""
+    (file_system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(origin, destination) and not file_system.exists(destination):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
 def copy(spark: SparkSession, source: str, target: str) -> None:
     """Copy a file, also from one file system to another."""
     hadoop = spark._jvm.org.apache.hadoop

@@ -22,13 +22,22 @@ _LEFTOVERS = "{_temporary,.spark-staging-*}"
 
 @contextmanager
 def replacing(spark: SparkSession, folder: str) -> Iterator[None]:
-    """Guard a block that overwrites a folder, which must be absent, empty or an earlier output."""
-    is_output = files.matching(spark, folder, _MARKER)
-    if not is_output and files.matching(spark, folder, "*") != files.matching(spark, folder, _LEFTOVERS):
-        raise FileExistsError(f"{folder} holds files that aren't an earlier output")
-    yield
-    if not files.matching(spark, folder, _MARKER):
-        files.touch(spark, f"{folder}/{_MARKER}")
+    """Guard a block that overwrites a folder, which must be absent, empty or an earlier output.
+
+    The marker waits beside the folder meanwhile, so that a run which is stopped at any point can be repeated.
+    """
+    parent, _, name = files.qualified(spark, folder).rpartition("/")
+    inside, beside = f"{folder}/{_MARKER}", f"{parent}/.{name}{_MARKER}"
+    if files.exists(spark, inside):
+        files.move(spark, inside, beside)
+    elif not files.exists(spark, beside):
+        if files.matching(spark, folder, "*") != files.matching(spark, folder, _LEFTOVERS):
+            raise FileExistsError(f"{folder} holds files that aren't an earlier output")
+        files.touch(spark, beside)
+    try:
+        yield
+    finally:
+        files.move(spark, beside, inside)
 
 
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

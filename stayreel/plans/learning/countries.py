@@ -68,16 +68,19 @@ class TagModel:
 
 
 def missing_place_countries(photos: DataFrame, places: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """A ``predicted_country`` for photographed places that have none in the gazetteer, from all tags used there.
+    """A ``predicted_country`` for each photographed place that has none in the gazetteer, from all tags used there.
 
-    One tag that is used in a single country gives a ``score`` of nearly 1. Below ``min_score`` nothing is proposed.
+    One tag that is used in a single country gives a ``score`` of nearly 1, and from ``min_score`` on the answer is
+    ``confident``. A place without a telling tag gets the commonest country and a score of 0.
     """
     model = TagModel.fit(labelled_photos(photos, places))
     tagged = photos.where(is_filled("place_id")).select("place_id", "tags")
-    unlisted = spread_join(tagged, known_countries(places), "place_id", "left_anti")
+    unlisted = materialize(spread_join(tagged, known_countries(places), "place_id", "left_anti"))
     winners = model.winners(unlisted.select("place_id", _each_tag()).distinct(), "place_id")
-    proposed = winners.select("place_id", F.col("country").alias("predicted_country"), F.col("score").cast("double"))
-    return proposed.where(F.col("score") >= min_score)
+    answers = unlisted.select("place_id").distinct().join(winners, "place_id", "left")
+    predicted = F.coalesce("country", F.lit(model.fallback)).alias("predicted_country")
+    score = F.coalesce(F.col("score").cast("double"), F.lit(0.0))
+    return answers.select("place_id", predicted, score.alias("score"), (score >= min_score).alias("confident"))
 
 
 def next_countries(visits: DataFrame, travellers: DataFrame) -> DataFrame:

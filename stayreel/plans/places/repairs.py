@@ -2,26 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayreel.functions.geography import country_from_name, country_from_url
 from stayreel.operators.joins import spread_join
 from stayreel.operators.ranking import top_k
+from stayreel.sources.workspace import materialize
 
 
 def canonical_countries(places: DataFrame) -> DataFrame:
     """Each ``place_id`` once for each ``country`` that it lies in, with one spelling per country.
 
-    Names may differ in case and padding, and lose their first part if they hold a comma. URLs spell a country
-    evenly, but now and then name the wrong one. So the name decides the country, and it is spelled as most URLs
-    beside that name spell it. A row without a name goes by its own URL.
+    Names may differ in case and padding. URLs spell a country evenly, but now and then name the wrong one. So the
+    name decides the country: it is the longest tail of its comma-separated pieces that some URL spells, as in
+    "Moldova, Republic of", or else its last piece. A URL of the same letters gives the spelling, or else most URLs
+    beside that name do. A row without a name goes by its own URL.
     """
-    name = F.nullif(country_from_name(F.translate("place_name", "\N{NO-BREAK SPACE}", " ")), F.lit(""))
+    full_name = F.translate("place_name", "\N{NO-BREAK SPACE}", " ")
+    name = F.nullif(country_from_name(full_name), F.lit(""))
     url = F.nullif(F.trim(F.try_url_decode(country_from_url("place_url", raw=True))), F.lit(""))
-    spelled = places.select("place_id", F.lower(name).alias("folded"), name.alias("name"), url.alias("url"))
+    rows = places.select("place_id", _folded(full_name).alias("full_name"), name.alias("name"), url.alias("url"))
+
+    pieces = F.explode(F.sequence(F.lit(1), F.size(F.split("full_name", ","))))
+    tails = rows.select("full_name", pieces.alias("n")).withColumn("tail", F.expr("substring_index(full_name, ',', -n)"))
+    known = spread_join(tails, rows.select(_folded(F.col("url")).alias("tail")).distinct(), "tail", "left_semi")
+    longest = known.groupBy("full_name").agg(F.max_by("tail", "n").alias("tail"))
+    spelled = spread_join(rows, longest, "full_name", "left").withColumn("folded", F.coalesce("tail", F.lower("name")))
+    spelled = materialize(spelled)
 
     offers = spelled.groupBy("folded", F.coalesce("url", "name").alias("spelling")).agg(F.count("url").alias("urls"))
-    spellings = top_k(offers, ["folded"], [F.desc("urls"), "spelling"], 1).select("folded", "spelling")
+    agrees = (F.col("urls") > 0) & (_folded(F.col("spelling")) == F.col("folded"))
+    spellings = top_k(offers, ["folded"], [agrees.desc(), F.desc("urls"), "spelling"], 1).select("folded", "spelling")
     respelled = spread_join(spelled, spellings, "folded", "left")
     return respelled.select("place_id", F.coalesce("spelling", "url").alias("country")).dropna().distinct()
+
+
+def _folded(name: Column) -> Column:
+    return F.lower(F.trim(F.regexp_replace(name, " *, *", ",")))

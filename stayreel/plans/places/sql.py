@@ -64,15 +64,24 @@ PLACE_TRAILS = f"""
 WITH {DATED} SELECT list(place_id ORDER BY taken_at, place_id) FROM dated WHERE place_id <> '' GROUP BY owner"""
 
 CANONICAL_COUNTRY_VISITS = f"""
-WITH spelled AS (
+WITH parsed AS (
     SELECT place_id, nullif(trim(replace({NAME_COUNTRY}, chr(160), ' '), ' '), '') AS name,
-        nullif(trim(try(url_decode({URL_COUNTRY})), ' '), '') AS url
+        nullif(trim(try(url_decode({URL_COUNTRY})), ' '), '') AS url,
+        lower(trim(regexp_replace(replace(place_name, chr(160), ' '), ' *, *', ',', 'g'), ' ')) AS full_name,
+        lower(regexp_replace(url, ' *, *', ',', 'g')) AS folded_url
     FROM places
+), spelled AS (
+    SELECT *, coalesce(
+        (SELECT arg_max(folded_url, length(folded_url)) FROM (SELECT DISTINCT folded_url FROM parsed)
+         WHERE ends_with(',' || this.full_name, ',' || folded_url)),
+        lower(name)
+    ) AS folded
+    FROM parsed AS this
 ), canonical AS (
     SELECT place_id, coalesce(
-        (SELECT url FROM spelled WHERE lower(name) = lower(this.name) AND url IS NOT NULL
-         GROUP BY url ORDER BY count(*) DESC, url LIMIT 1),
-        (SELECT min(name) FROM spelled WHERE lower(name) = lower(this.name)),
+        (SELECT url FROM spelled WHERE folded = this.folded AND url IS NOT NULL
+         GROUP BY url ORDER BY bool_or(folded_url = folded) DESC, count(*) DESC, url LIMIT 1),
+        (SELECT min(name) FROM spelled WHERE folded = this.folded),
         url
     ) AS spelling
     FROM spelled AS this

@@ -16,6 +16,10 @@ def test_the_name_decides_the_country_and_the_urls_spell_it(spark):
         ("Cusco, PERU ", "/Peru/Cusco", "Peru"),
         ("Tacna, Peru", "/Chile/Tacna", "Peru"),
         ("Seoul, Korea, South", "/Korea%2C+South/Seoul", "Korea, South"),
+        ("Busan, Korea, Republic of", "/Korea%2C+Republic+of/Busan", "Korea, Republic of"),
+        ("Daegu, KOREA,REPUBLIC OF", "/Korea%2C+Republic+of/Daegu", "Korea, Republic of"),
+        ("Chisinau, Moldova, Republic of", "/Moldova%2C+Republic+of/Chisinau", "Moldova, Republic of"),
+        ("Balti, Moldova, Republic of", None, "Moldova, Republic of"),
         (None, "/C%C3%B4te", "Côte"),
         ("Atlantis", "/%zz", "Atlantis"),
         ("Nowhere, ", None, None),
@@ -29,7 +33,8 @@ def test_countries_that_are_hidden_from_the_gazetteer_are_recovered(spark, sampl
     photos, places = photos_and_places(spark, sample)
     is_hidden = F.pmod(F.xxhash64("place_id"), F.lit(5)) == 0
     truth = set(rows_of(known_countries(places.where(is_hidden)).drop("entries")))
-    inferred = dict(rows_of(missing_place_countries(photos, places.where(~is_hidden)).drop("score")))
+    proposed = missing_place_countries(photos, places.where(~is_hidden))
+    inferred = dict(rows_of(proposed.where("confident").select("place_id", "predicted_country")))
     answers = {(place, inferred[place]) for place, _ in truth if place in inferred}
     assert len(answers) > len(truth) / 25
     assert len(answers & truth) >= 0.85 * len(answers)
@@ -38,3 +43,13 @@ def test_countries_that_are_hidden_from_the_gazetteer_are_recovered(spark, sampl
 def test_only_places_without_a_country_get_a_proposal(spark, awkward):
     proposed = missing_place_countries(*photos_and_places(spark, awkward), min_score=0)
     assert_rows(proposed.select("place_id"), [("bare",), ("gap",), ("unknown",), ("void",)])
+
+
+def test_every_unlisted_place_gets_an_answer_however_weak(spark):
+    places = spark.createDataFrame([("p", "Peru"), ("c", "Chile")], "place_id string, place_name string")
+    known = [("ann", "p", "llama sun"), ("bo", "p", "llama"), ("cy", "p", "llama"), ("ann", "c", "wine")]
+    asked = [("di", "sure", "llama"), ("di", "weak", "wine"), ("di", "strange", "zzz"), ("di", "untagged", None)]
+    photos = spark.createDataFrame(known + asked, "owner string, place_id string, tags string")
+    voted = [("sure", "Peru", (3 / 4) ** 2, True), ("weak", "Chile", (1 / 2) ** 2, False)]
+    fallen_back = [("strange", "Peru", 0.0, False), ("untagged", "Peru", 0.0, False)]
+    assert_rows(missing_place_countries(photos, places), voted + fallen_back)

@@ -38,5 +38,5 @@ def unwrap(wrapped: DataFrame, changes: Mapping[str, Column]) -> DataFrame:
     Operators that join keep a caller's columns in that struct meanwhile, so that no name can clash with their own.
     """
     held = unique_name("changes")
-    opened = wrapped.select("row.*", F.struct(*[value.alias(name) for name, value in changes.items()]).alias(held))
-    return opened.withColumns({name: F.col(held)[name] for name in changes}).drop(held)
+    computed = wrapped.withColumn(held, F.struct(*[value.alias(name) for name, value in changes.items()]))
+    return computed.select("row.*", held).withColumns({name: F.col(held)[name] for name in changes}).drop(held)

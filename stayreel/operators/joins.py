@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayreel.session import broadcast_threshold, estimated_bytes, shuffle_partitions
@@ -99,10 +99,24 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     if rows.isStreaming or _is_small(rows):
         # The hint keeps Spark from broadcasting the rows, whose estimate doesn't allow for exploded lists.
         return rows.join(lookup.hint("merge"), on, how)
+    return salted_join(rows, lookup, on, how)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`spread_join` for a lookup that grows with the rows, and so is never worth a broadcast at scale."""
     hot = HotKeys(rows, on)
     return hot.scatter(rows).join(hot.replicate(lookup), hot.join_columns, how).drop(SHARD)
 
 
+def sparse_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`salted_join` where few rows have a match. Those that miss a bit filter of fixed size aren't shuffled."""
+    key_filter, is_hit = _key_filter(rows, lookup.select(*on), _FILTER_WORDS)
+    joined = salted_join(rows.join(key_filter, is_hit, "left_semi"), lookup, on, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(rows.join(key_filter, is_hit, "left_anti"), allowMissingColumns=True)
+
+
 def rows_with_keys(rows: DataFrame, keys: DataFrame, filter_words: int = _FILTER_WORDS) -> DataFrame:
     """The rows of a long history that match a row of ``keys`` in all its columns, without shuffling the others.
 
@@ -111,10 +125,14 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, filter_words: int = _FILTER
     """
     on = keys.columns
     if not _is_small(keys):
-        typed = [F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in on]
-        position = F.pmod(F.xxhash64(*typed), 64 * filter_words)
-        word, bit = F.shiftright(position, 6), F.call_function("shiftleft", F.lit(1).cast("long"), position % 64)
-        key_filter = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-        is_hit = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-        rows = rows.join(F.broadcast(key_filter), is_hit, "left_semi")
+        rows = rows.join(*_key_filter(rows, keys, filter_words), "left_semi")
     return spread_join(rows, keys.distinct(), on, "left_semi").select(*rows.columns)
+
+
+def _key_filter(rows: DataFrame, keys: DataFrame, filter_words: int) -> tuple[DataFrame, Column]:
+    """A broadcast table with one bit set for each key, and the condition on which a row hits such a bit."""
+    typed = [F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in keys.columns]
+    position = F.pmod(F.xxhash64(*typed), 64 * filter_words)
+    word, bit = F.shiftright(position, 6), F.call_function("shiftleft", F.lit(1).cast("long"), position % 64)
+    key_filter = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return F.broadcast(key_filter), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)

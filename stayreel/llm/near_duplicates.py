@@ -16,7 +16,7 @@ from stayreel.llm.chosen_path import ChosenPath, candidate_links
 from stayreel.llm.documents import document_key, whole_text
 from stayreel.llm.shingles import min_hashes, overlaps
 from stayreel.operators.graphs import connected_components, merge_trees
-from stayreel.operators.joins import rows_with_keys, spread_join
+from stayreel.operators.joins import rows_with_keys, sparse_join, spread_join
 from stayreel.sources.workspace import materialize
 
 _BYTES_PER_TILE = 2**21
@@ -48,7 +48,7 @@ def drop_near_duplicates(
     surplus = materialize(counted.where("NOT is_first OR count > 1").drop("count"))
 
     keyed = docs.select(F.struct("*").alias("row"), document_key().alias("document"))
-    kept = spread_join(keyed, surplus, "document", "left_anti").select("row")
+    kept = sparse_join(keyed, surplus, ["document"], "left_anti").select("row")
     repeated_firsts = surplus.where("is_first").select("document")
     if not repeated_firsts.isEmpty():
         kept = kept.union(rows_with_keys(keyed, repeated_firsts).dropDuplicates(["document"]).select("row"))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel, IndexToString
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,58 +18,75 @@ from stayreel.sources.workspace import materialize
 
 _COLUMNS = "country string, topic int, share double, visitors bigint, top_tags array<string>"
 
-# Training takes mini-batches of at least this many documents, which together pass over all of them twice or more.
-_UPDATES = 40
-_LEAST_BATCH = 2_000
+# Each update draws as many documents as there are, whatever their number.
+_UPDATES = 25
+
+# What is left of the weight of a tag that is used in one country only.
+_LEAST_SPREAD = 0.02
+
+# Tags are hashed to this many codes first, which bounds the length of a document.
+_CODES = 2**20
 
 
 def country_themes(
-    photos: DataFrame, places: DataFrame, topics: int = 12, vocabulary_size: int = 2_000, seed: int = 1
+    photos: DataFrame, places: DataFrame, topics: int = 12, width: int = 2**15, seed: int = 1
 ) -> DataFrame:
     """Per country and ``topic``: its mean ``share`` over the country's ``visitors``, and its ten ``top_tags``.
 
     The topics come from online latent Dirichlet allocation. A document is the set of tags that one owner used in
-    one country, so every visitor weighs the same and no document is longer than the vocabulary. A country's
-    shares sum to 1.
+    one country, so every visitor weighs the same, and a country's shares sum to 1. Every tag and every document takes
+    part: tags are hashed into ``width`` features, so the model doesn't grow with the vocabulary, and get their
+    names back by a join.
     """
     owned = photos.where(is_filled("owner")).select("owner", "place_id", F.lower("tags").alias("tags"))
     placed = spread_join(owned, known_countries(places), "place_id")
     uses = materialize(placed.select("owner", "country", F.explode(distinct_words("tags")).alias("tag")).distinct())
-    theme_tags = materialize(_theme_tags(uses, vocabulary_size))
-    vocabulary = sorted(row.tag for row in theme_tags.take(vocabulary_size))
-    if not vocabulary:
+    if uses.isEmpty():
         return photos.sparkSession.createDataFrame([], _COLUMNS)
 
-    known = uses.join(F.broadcast(theme_tags), "tag")
-    bags = known.repartition(tasks_for(uses), "owner", "country").groupBy("owner", "country")
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tags", outputCol="features")
-    documents = materialize(counter.transform(bags.agg(F.collect_list("tag").alias("tags"))).drop("owner", "tags"))
-
-    batch_share = min(1.0, max(2 / _UPDATES, _LEAST_BATCH / documents.count()))
-    model = LDA(k=topics, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0, seed=seed).fit(documents)
+    code = F.pmod(F.xxhash64("tag"), _CODES)
+    # This is where HashingTF puts a number.
+    tags = materialize(_weighted_tags(uses).withColumn("feature", F.pmod(F.hash(code), width)))
+    bags = uses.repartition(tasks_for(uses), "owner", "country").groupBy("owner", "country")
+    counter = HashingTF(numFeatures=width, inputCol="codes", outputCol="counts")
+    weigher = ElementwiseProduct(scalingVec=_feature_weights(tags, width), inputCol="counts", outputCol="features")
+    counted = counter.transform(bags.agg(F.collect_set(code).alias("codes")))
+    documents = materialize(weigher.transform(counted).select("country", "features"))
+    model = LDA(k=topics, maxIter=_UPDATES, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(documents)
 
     mix = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
     mixes = model.transform(documents).select("country", mix).groupBy("country", "topic")
     shares = mixes.agg(F.avg("share").alias("share"), F.count("*").alias("visitors"))
-    described = shares.join(F.broadcast(_top_tags(model, vocabulary)), "topic")
+    described = shares.join(F.broadcast(_top_tags(model, tags)), "topic")
     return described.select("country", "topic", "share", "visitors", "top_tags")
 
 
-def _theme_tags(uses: DataFrame, count: int) -> DataFrame:
-    """The most used tags, without names of places and personal tags.
+def _weighted_tags(uses: DataFrame) -> DataFrame:
+    """Each tag's ``uses`` and their ``weight`` together, which is low for names of places and personal tags.
 
     A place's name is used mostly in one country, and a personal tag by no two owners in any country.
     """
     per_country = uses.groupBy("tag", "country").agg(F.count("*").alias("n"))
-    spread = per_country.groupBy("tag").agg(F.sum("n").alias("total"), F.max("n").alias("peak"))
-    return spread.where("peak >= 2 AND 2 * peak <= total").orderBy(F.desc("total"), "tag").limit(count).select("tag")
-
-
-def _top_tags(model: LDAModel, vocabulary: list[str]) -> DataFrame:
-    """One row per topic with the tags that are both likely in it and peculiar to it."""
-    terms = model.describeTopics(len(vocabulary)).select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")))
-    peculiarity = F.col("termWeights") / F.sum("termWeights").over(Window.partitionBy("termIndices"))
-    scored = terms.withColumn("relevance", F.col("termWeights") * peculiarity**3)
-    best = top_k(scored, ["topic"], [F.desc("relevance"), "termIndices"], 10)
-    named = IndexToString(inputCol="termIndices", outputCol="tag", labels=vocabulary).transform(best)
-    return ranked_lists(named, ["topic"], F.col("tag"), "top_tags")
+    total, peak = F.sum("n"), F.max("n")
+    spread = _LEAST_SPREAD + (1 - peak / total) ** 2 * (1 - 1 / peak)
+    return per_country.groupBy("tag").agg(total.alias("uses"), (total * spread).alias("weight"))
+
+
+def _feature_weights(tags: DataFrame, width: int) -> np.ndarray:
+    """The weight of one use of each feature. It is 1 on average, so that it matters only beside the others."""
+    totals = tags.groupBy("feature").agg(F.sum("weight"), F.sum("uses")).toArrow()
+    feature, weight, uses = (column.to_numpy() for column in totals.columns)
+    return np.bincount(feature, weight / uses * uses.sum() / weight.sum(), width)
+
+
+def _top_tags(model: LDAModel, tags: DataFrame) -> DataFrame:
+    """One row per topic with the tags that are both likely in it and peculiar to it.
+
+    A feature is named after its heaviest tag.
+    """
+    entries = F.inline(F.arrays_zip("termIndices", "termWeights")).alias("feature", "likelihood")
+    names = tags.groupBy("feature").agg(F.max(F.struct("weight", "tag"))["tag"].alias("tag"))
+    terms = model.describeTopics(model.vocabSize()).select("topic", entries).join(names, "feature")
+    peculiarity = F.col("likelihood") / F.sum("likelihood").over(Window.partitionBy("feature"))
+    scored = terms.withColumn("relevance", F.col("likelihood") * peculiarity**3)
+    return ranked_lists(top_k(scored, ["topic"], [F.desc("relevance"), "tag"], 10), ["topic"], F.col("tag"), "top_tags")

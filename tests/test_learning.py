@@ -172,3 +172,14 @@ def test_planted_themes_are_recovered_without_the_place_names(spark):
 def test_every_country_gets_a_whole_mix_of_themes(spark, awkward):
     mixes = rows_of(queries.tag_topics(spark, awkward).groupBy("country").agg(F.count("*"), F.sum("share")))
     assert [row[1:] for row in mixes] == [(12, pytest.approx(1))] * 7
+
+
+@pytest.mark.parametrize("countries", [1, 5])
+def test_every_tagged_visitor_counts_however_rare_their_tags(spark, countries):
+    common = " ".join(f"tag{n}" for n in range(2_500))
+    rows = [(f"owner{n}", f"land{n % min(2, countries)}", common) for n in range(6)]
+    rows += [(f"guest{n}", f"land{n % countries}", f"own{n}") for n in range(20)]
+    photos = spark.createDataFrame(rows, ["owner", "place_id", "tags"])
+    places = photos.select("place_id", F.col("place_id").alias("place_name")).distinct()
+    mixes = country_themes(photos, places, topics=2, width=512).groupBy("country", "visitors").sum("share")
+    assert_rows(mixes, [(*counted, 1.0) for counted in Counter(row[1] for row in rows).items()])

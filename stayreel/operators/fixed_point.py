@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayreel.operators.joins import HotKeys
-from stayreel.session import shuffle_partitions, temporary_settings
+from stayreel.session import shuffle_partitions, side_session
 from stayreel.sources.workspace import checkpoint, materialize
 
 _ROWS_PER_TASK = 50_000
@@ -34,27 +34,29 @@ def solve_fixed_point(
     ``tolerance`` of the largest constant.
     """
     spark = constants.sparkSession
-    state = materialize(constants.select("node", F.lit(0.0).alias("value"), F.col("constant").alias("error_0")))
+    # With a fixed number of partitions the values land where the cached links lie.
+    solver = side_session(spark, {"spark.sql.adaptive.enabled": "false"})
+    start = constants.select("node", F.lit(0.0).alias("value"), F.col("constant").alias("error_0"))
+    state = materialize(start, solver)
     nodes, largest = state.agg(F.count("*"), F.max(F.abs("error_0"))).first()
     if not largest:
-        return state.select("node", "value")
+        return start.select("node", "value")
 
-    stored = [materialize(links) for links in hops]
+    stored = [materialize(links, solver) for links in hops]
     most_rows = max(nodes, *(links.count() for links in stored))
     # With a single partition Spark would shuffle the cached links anew for every join.
     tasks = max(2, min(shuffle_partitions(spark), most_rows // _ROWS_PER_TASK))
+    solver.conf.set("spark.sql.shuffle.partitions", str(tasks))
     passes = max(2, _HOPS_PER_CYCLE // len(hops))
-    # With a fixed number of partitions the values land where the cached links lie.
-    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.enabled": "false"}):
-        route = [_Hop(links, tasks) for links in stored]
-        try:
-            for _ in range(max_cycles):
-                state, error = _best_mix(_with_echoes(state, route, passes), passes)
-                if error <= tolerance * largest:
-                    return state.select("node", (F.col("value") + F.col("error_0")).alias("value"))
-        finally:
-            for hop in route:
-                hop.links.unpersist()
+    route = [_Hop(links, tasks) for links in stored]
+    try:
+        for _ in range(max_cycles):
+            state, error = _best_mix(_with_echoes(state, route, passes), passes)
+            if error <= tolerance * largest:
+                return materialize(state.select("node", (F.col("value") + F.col("error_0")).alias("value")), spark)
+    finally:
+        for hop in route:
+            hop.links.unpersist()
     raise ArithmeticError(f"the values did not settle in {max_cycles} cycles")
 
 

@@ -40,14 +40,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(purpose)}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute rows once into a table in the shared folder, so that a lost executor loses none of them.
 
     Spark then knows their true size, which it needs to decide on a broadcast, and reads only the columns used.
+    The table is returned in the session ``reader``, if one is given.
     """
     folder = new_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 def checkpoint(rows: DataFrame, *, eager: bool = True) -> DataFrame:

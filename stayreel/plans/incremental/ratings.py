@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayreel.plans.movies.catalogue import finite_ratings, movie_genres
-from stayreel.sources.batch_tables import KeyedTable, SnapshotTable
+from stayreel.sources.batch_tables import KeyedTable, Parts, SnapshotTable
 from stayreel.streaming.jobs import IncrementalJob
 
 _PAIR = ["user_id", "movie_id"]
@@ -24,7 +24,7 @@ class RevisedGenreMeans(IncrementalJob):
     def __init__(self, movies: DataFrame, folder: str):
         spark, columns = movies.sparkSession, "genre string, ratings bigint, avg_rating double"
         super().__init__(folder, SnapshotTable(spark, f"{folder}/means", columns))
-        self.current = KeyedTable(spark, f"{folder}/current_ratings", _CURRENT, key=_PAIR)
+        self.current = KeyedTable(spark, f"{folder}/current_ratings", _CURRENT, _PAIR, parts=Parts.hashed("user_id"))
         self.counts = SnapshotTable(spark, f"{folder}/counts", "genre string, rating double, n bigint")
         self.genres = movie_genres(movies)
 

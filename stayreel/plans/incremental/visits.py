@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayreel.operators.stays import turning_points
 from stayreel.plans.travel.locating import located_photos
 from stayreel.plans.travel.visits import DAY_COLUMNS, find_visits, time_slice, visit_stats
-from stayreel.sources.batch_tables import AppendTable, KeyedTable
+from stayreel.sources.batch_tables import AppendTable, KeyedTable, Parts
 from stayreel.streaming.jobs import IncrementalJob
 
 SIGHTING = "owner string, taken_at timestamp_ntz, country string"
 
+# A part holds 1,024 slices of time, which is about four months.
+_BY_SEASON = Parts("slice", lambda number: F.shiftright(number, 10))
+
 
 class VisitLedger:
     """What has to be remembered to revise visits: every sighting, and apart from them those that decide the visits.
@@ -22,9 +26,9 @@ class VisitLedger:
     """
 
     def __init__(self, places: DataFrame, folder: str):
-        self.places = places
-        self.sightings = AppendTable(places.sparkSession, f"{folder}/sightings", f"{SIGHTING}, slice bigint")
-        self.turning_points = AppendTable(places.sparkSession, f"{folder}/turning_points", SIGHTING)
+        spark, self.places = places.sparkSession, places
+        self.sightings = AppendTable(spark, f"{folder}/sightings", f"{SIGHTING}, slice bigint", parts=_BY_SEASON)
+        self.turning_points = AppendTable(spark, f"{folder}/turning_points", SIGHTING, parts=Parts.hashed("owner"))
 
     def add(self, photos: DataFrame, batch: int) -> DataFrame:
         """Record a batch, unless it is already in, and return all visits of the owners in it."""

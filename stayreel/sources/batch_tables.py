@@ -7,9 +7,10 @@ is never applied twice. A table has one writer at a time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -18,6 +19,22 @@ from stayreel.sources import files
 
 _MARKER = "_FINISHED"
 _BATCH = "_batch"
+_PART = "part"
+
+
+class Parts(NamedTuple):
+    """How the rows of a batch are divided into subfolders: by a ``number`` that follows from one ``column``.
+
+    A read for some values of that column opens only their subfolders. There must be few different numbers.
+    """
+
+    column: str
+    number: Callable[[Column], Column]
+
+    @classmethod
+    def hashed(cls, column: str, count: int = 16) -> Parts:
+        """Parts for keys that come in no order. A table keeps its count for life."""
+        return cls(column, lambda value: F.pmod(F.xxhash64(value), count))
 
 
 class _Folder(NamedTuple):
@@ -35,11 +52,14 @@ class BatchTable:
     folders are merged in the same way, so a row is rewritten only a few times however long the table lives.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, columns: str, merge_after: int = 16):
+    def __init__(
+        self, spark: SparkSession, folder: str, columns: str, merge_after: int = 16, parts: Parts | None = None
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(columns)
         self.merge_after = merge_after
+        self.parts = parts
 
     def latest_batch(self) -> int | None:
         """The number of the last finished batch, if any."""
@@ -54,10 +74,10 @@ class BatchTable:
         """The current rows, or those that the batch ``before`` found.
 
         ``only`` holds values of some columns and narrows the rows to those, before any shuffle. In a keyed table
-        they must be key columns.
+        they must be key columns, and in a table with parts they must include the column of those.
         """
         live = self._live(before)
-        rows = self._scan(live) if only is None else rows_with_keys(self._scan(live), only)
+        rows = self._scan(live) if only is None else rows_with_keys(self._scan(live, only), only)
         return (self._current(rows) if len(live) > 1 else rows).drop(_BATCH)
 
     def written_by(self, batch: int) -> DataFrame:
@@ -91,12 +111,19 @@ class BatchTable:
             live = [*(earlier for earlier in live if earlier.merges >= folder.merges), folder]
         return live
 
-    def _scan(self, folders: list[_Folder]) -> DataFrame:
+    def _part(self) -> Column:
+        return self.parts.number(F.col(self.parts.column).cast(self.schema[self.parts.column].dataType))
+
+    def _scan(self, folders: list[_Folder], only: DataFrame | None = None) -> DataFrame:
+        paths = [folder.path for folder in folders]
+        if paths and self.parts and only is not None:
+            touched = ",".join(str(number) for (number,) in only.select(self._part()).distinct().collect())
+            paths = [part for path in paths for part in files.matching(self.spark, path, f"{_PART}={{{touched}}}")]
         stored = StructType([*self.schema, StructField(_BATCH, LongType())])
-        if not folders:
+        if not paths:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in stored]
             return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.schema(stored).parquet(*[folder.path for folder in folders])
+        return self.spark.read.schema(stored).parquet(*paths, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, batch: int) -> None:
         if self.has_batch(batch):
@@ -110,7 +137,11 @@ class BatchTable:
         if merges:
             taken_in = self._scan([folder for folder in live if folder.merges < merges])
             rows, path = self._current(rows.unionByName(taken_in)), f"{path}_merged_{merges}"
-        rows.write.mode("overwrite").parquet(path)
+        if self.parts:
+            dealt = rows.withColumn(_PART, self._part()).hint("rebalance", _PART)
+            dealt.sortWithinPartitions(_PART, self.parts.column).write.parquet(path, "overwrite", partitionBy=_PART)
+        else:
+            rows.write.parquet(path, "overwrite")
         files.touch(self.spark, f"{path}/{_MARKER}")
 
 
@@ -143,8 +174,8 @@ class KeyedTable(BatchTable):
     key's latest batch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, columns: str, key: list[str], merge_after: int = 16):
-        super().__init__(spark, folder, columns, merge_after)
+    def __init__(self, spark: SparkSession, folder: str, columns: str, key: list[str], **layout):
+        super().__init__(spark, folder, columns, **layout)
         self.key = key
 
     def upsert(self, rows: DataFrame, batch: int) -> None:

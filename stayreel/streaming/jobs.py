@@ -13,6 +13,7 @@ from stayreel.sources import files
 from stayreel.sources.batch_tables import BatchTable
 
 _PROGRESS = "progress"
+_BEGUN = "deliveries_begun"
 
 # State with an entry per photo, owner or movie outgrows the executors' memory, so it is kept on their disks
 # and logged to the checkpoint.
@@ -81,11 +82,20 @@ class IncrementalJob(StreamJob, ABC):
     """
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Take in one delivery. A delivery that is already in changes nothing."""
+        """Take in one delivery. One that is already in changes nothing, and one that is out of order is refused."""
         if self._has_followed():
             raise ValueError(f"{self.folder} is kept by a stream, which numbers its batches in its own way")
-        if not self.table.has_batch(batch):
-            self._update(rows, batch)
+        spark, latest = self.table.spark, self.table.latest_batch()
+        begun = {int(path.rpartition("/")[2]) for path in files.matching(spark, self.folder, f"{_BEGUN}/[0-9]*")}
+        if self.table.has_batch(batch):
+            if batch not in begun:
+                raise ValueError(f"delivery {batch} is new, but delivery {latest} is already in; give it a higher number")
+            return
+        if unfinished := {number for number in begun - {batch} if latest is None or number > latest}:
+            raise ValueError(f"delivery {min(unfinished)} was interrupted and has to be finished first")
+        if batch not in begun:
+            files.touch(spark, f"{self.folder}/{_BEGUN}/{batch}")
+        self._update(rows, batch)
 
     def catch_up(self, deliveries: DataFrame) -> DataFrame:
         """Take in, by rising ``batch_no``, the deliveries that aren't in yet, and return the result."""

@@ -9,7 +9,7 @@ from stayreel.sources.dataset import load, movies_and_ratings, photos_and_places
 from stayreel.sources.workspace import new_folder
 from stayreel.streaming.photos import CurrentCountries, DailyPhotos, PhotoIntake
 from stayreel.streaming.ratings import GenreLeaders, GenreMeans, RatingSessions, TrendingMovies
-from stayreel.streaming.replay import in_waves, replay
+from stayreel.streaming.replay import each_delivery, replay
 from stayreel.streaming.visits import ClosedVisits, RevisedVisits
 
 
@@ -22,8 +22,8 @@ def _untagged_photos_and_places(spark: SparkSession, data_dir: str) -> tuple[Dat
 def stream_photo_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load photo files as they land, setting malformed lines aside, and tally each delivery folder."""
     inbox, intake = new_folder(spark, "inbox"), PhotoIntake(spark, new_folder(spark, "photo_intake"))
-    for wave in in_waves(load(spark, data_dir, "photo_lines"), "folder", waves=3):
-        add_text_files(wave, inbox, by=["folder"])
+    for delivery in each_delivery(load(spark, data_dir, "photo_lines"), "folder"):
+        add_text_files(delivery, inbox, by=["folder"])
         for query in intake.follow(inbox, availableNow=True):
             query.awaitTermination()
     return intake.tally()

@@ -8,13 +8,18 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayreel.functions.times import is_plausible_epoch
+from stayreel.functions.times import DAY, is_plausible_epoch
 from stayreel.operators.intervals import activity_spans, merge_spans
 from stayreel.operators.ranking import top_k
 from stayreel.plans.movies.catalogue import genre_totals, most_rated_first, movie_genres, rating_counts
-from stayreel.sources.batch_tables import KeyedTable, SnapshotTable
+from stayreel.sources.batch_tables import KeyedTable, Parts, SnapshotTable
+from stayreel.sources.workspace import cached
 from stayreel.streaming.jobs import IncrementalJob, StreamJob
 
+# Sessions are stored by the season in which they start, but those longer than a day apart from all others.
+_SEASON = 120 * DAY
+_LONG_SESSIONS = -1
+
 
 class GenreMeans(IncrementalJob):
     """The number and mean of each genre's ratings.
@@ -91,17 +96,30 @@ class RatingSessions(IncrementalJob):
     """Each user's sessions: stretches of ratings without a gap longer than ``max_gap``.
 
     A late rating may join two stored sessions. Spark's own session windows can't revise their output, short of
-    writing all sessions anew each time, so a batch is merged here with the stored sessions of its own users.
+    writing all sessions anew each time. So a batch is merged here with those stored sessions of its own users that
+    lie in its own seasons, and only the sessions that changed are written. One that has been outgrown gets 0 ratings.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_gap: timedelta = timedelta(minutes=30)):
-        columns = "user_id bigint, first_rated_at bigint, last_rated_at bigint, ratings bigint"
-        super().__init__(folder, KeyedTable(spark, f"{folder}/sessions", columns, key=["user_id"]))
+        columns = "user_id bigint, first bigint, last bigint, events bigint, season bigint"
+        key, parts = ["user_id", "season", "first", "last"], Parts("season", lambda season: season)
+        super().__init__(folder, KeyedTable(spark, f"{folder}/sessions", columns, key, parts=parts))
         self.max_gap = int(max_gap.total_seconds())
 
+    def result(self) -> DataFrame:
+        """The sessions as of the last finished batch."""
+        current = self.table.read().where("events > 0").drop("season")
+        return current.toDF("user_id", "first_rated_at", "last_rated_at", "ratings")
+
     def _update(self, rows: DataFrame, batch: int) -> None:
+        first, last = F.col("first"), F.col("last")
+        in_reach = F.sequence(F.floor((first - self.max_gap - DAY) / _SEASON), F.floor((last + self.max_gap) / _SEASON))
+        season = F.when(last - first > DAY, _LONG_SESSIONS).otherwise(F.floor(first / _SEASON))
         dated = rows.where(is_plausible_epoch("rated_at"))
-        spans = activity_spans(dated, "user_id", "rated_at", self.max_gap)
-        stored = self.table.read(only=dated.select("user_id")).toDF(*spans.columns)
-        sessions = merge_spans(stored.unionByName(spans), "user_id", self.max_gap)
-        self.table.upsert(sessions.toDF(*self.table.schema.names), batch)
+        with cached(activity_spans(dated, "user_id", "rated_at", self.max_gap)) as spans:
+            touched = spans.select("user_id", F.explode(F.array_append(in_reach, _LONG_SESSIONS)).alias("season"))
+            with cached(self.table.read(only=touched).where("events > 0").drop("season")) as stored:
+                merged = merge_spans(stored.unionByName(spans), "user_id", self.max_gap)
+                both = merged.join(stored.withColumnRenamed("events", "before"), ["user_id", "first", "last"], "full")
+                changed = both.fillna(0, ["events", "before"]).where("events != before")
+                self.table.upsert(changed.withColumn("season", season), batch)

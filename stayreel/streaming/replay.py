@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -13,23 +12,19 @@ from stayreel.sources.workspace import new_folder
 from stayreel.streaming.jobs import StreamJob, delivery_names
 
 
-def in_waves(deliveries: DataFrame, by: str, waves: int) -> Iterator[DataFrame]:
-    """All rows, unchanged, in at most ``waves`` parts of successive whole deliveries."""
-    names = delivery_names(deliveries, by)
-    size = max(1, math.ceil(len(names) / waves))
-    for start in range(0, len(names), size):
-        wave = names[start : start + size]
-        yield deliveries.where(F.col(by).between(wave[0], wave[-1]))
+def each_delivery(deliveries: DataFrame, by: str) -> Iterator[DataFrame]:
+    """All rows, unchanged, one delivery after the other."""
+    return (deliveries.where(F.col(by) == name) for name in delivery_names(deliveries, by))
 
 
-def replay(job: StreamJob, deliveries: DataFrame, waves: int = 3) -> DataFrame:
-    """Land the deliveries in an inbox wave by wave, resume the job after each, and return its result."""
+def replay(job: StreamJob, deliveries: DataFrame) -> DataFrame:
+    """Land the deliveries in an inbox one by one, resume the job after each, and return its result."""
     spark = deliveries.sparkSession
     inbox = new_folder(spark, "inbox")
     # A stream's state keeps the number of partitions that it started with, and Spark never coalesces them.
     state_layout = {"spark.sql.shuffle.partitions": str(tasks_for(deliveries))}
-    for wave in in_waves(deliveries, "batch_no", waves):
-        wave.write.mode("append").parquet(inbox)
+    for delivery in each_delivery(deliveries, "batch_no"):
+        delivery.write.mode("append").parquet(inbox)
         with temporary_settings(spark, state_layout):
             query = job.follow(spark.readStream.schema(deliveries.schema).parquet(inbox), availableNow=True)
         query.awaitTermination()

@@ -11,7 +11,7 @@ from stayreel.functions.times import DAY, epoch_seconds
 from stayreel.plans.incremental.visits import SIGHTING, VisitLedger
 from stayreel.plans.travel.locating import located_photos
 from stayreel.plans.travel.visits import find_visits
-from stayreel.sources.batch_tables import AppendTable, KeyedTable, SnapshotTable
+from stayreel.sources.batch_tables import AppendTable, KeyedTable, Parts, SnapshotTable
 from stayreel.sources.workspace import cached
 from stayreel.streaming.jobs import IncrementalJob
 
@@ -22,36 +22,50 @@ class RevisedVisits(IncrementalJob):
     """Every owner's numbered visits, always as a batch run over all photos so far would give them."""
 
     def __init__(self, places: DataFrame, folder: str):
-        columns = f"owner string, visit_no bigint, {_VISIT}"
-        super().__init__(folder, KeyedTable(places.sparkSession, f"{folder}/visits", columns, ["owner", "visit_no"]))
+        columns, key = f"owner string, visit_no bigint, {_VISIT}", ["owner", "visit_no"]
+        visits = KeyedTable(places.sparkSession, f"{folder}/visits", columns, key, parts=Parts.hashed("owner"))
+        super().__init__(folder, visits)
         self.ledger = VisitLedger(places, folder)
 
     def _update(self, rows: DataFrame, batch: int) -> None:
+        visits = self.ledger.add(rows, batch)
+        stored = self.table.read(only=self.ledger.sightings.written_by(batch).select("owner"))
         # A photo can add visits but never remove one, so each outdated row is replaced under its number.
-        self.table.upsert(self.ledger.add(rows, batch), batch)
+        self.table.upsert(visits.join(stored, stored.columns, "left_anti"), batch)
 
 
 class ClosedVisits(IncrementalJob):
     """Appends each visit once, when no photo that is still admitted could change it.
 
-    The horizon trails the stream's time by ``lateness`` and never goes back. Photos from before it, or from the
-    future, are set aside. A visit is final once the owner's next one has started before the horizon. All that is
-    held is one row per owner for the open visit, and the photos since the horizon. Both lie in tables, so no
-    executor keeps anything between batches.
+    The horizon trails the stream's time by ``lateness`` and never goes back. Photos from before it are set aside, as
+    are those more than ``lead`` ahead of most owners. A visit is final once the owner's next one has started before
+    the horizon. All that is held is one row per owner for the open visit, and the photos since the horizon. Both lie
+    in tables, so no executor keeps anything between batches.
 
-    The stream's time is the median of the owners' days in a batch. Spark's watermark follows the greatest time
+    The stream's time moves only when ``quorum`` different owners have been heard since it last did, in however many
+    batches, and then to the median of their days; each owner has one vote. Spark's watermark follows the greatest time
     instead, so one camera with a wrong clock would make every later photo too late, and it drops such rows.
     """
 
-    def __init__(self, places: DataFrame, folder: str, lateness: timedelta = timedelta(days=30)):
+    def __init__(
+        self,
+        places: DataFrame,
+        folder: str,
+        lateness: timedelta = timedelta(days=30),
+        lead: timedelta = timedelta(days=730),
+        quorum: int = 15,
+    ):
         spark = places.sparkSession
         super().__init__(folder, SnapshotTable(spark, f"{folder}/held", SIGHTING))
         self.open = KeyedTable(spark, f"{folder}/open", SIGHTING, key=["owner"])
         self.closed = AppendTable(spark, f"{folder}/closed", f"owner string, {_VISIT}, seconds bigint")
         self.set_aside = AppendTable(spark, f"{folder}/set_aside", f"photo_id string, {SIGHTING}, reason string")
         self.clock = SnapshotTable(spark, f"{folder}/clock", "earliest bigint, horizon bigint, latest bigint")
+        self.votes = SnapshotTable(spark, f"{folder}/votes", "owner string, day bigint, last_day bigint")
         self.places = places
-        self.lateness = lateness
+        self.lateness = int(lateness.total_seconds())
+        self.lead = int(lead.total_seconds())
+        self.quorum = quorum
 
     def result(self) -> DataFrame:
         """The visits that have been closed so far."""
@@ -79,12 +93,17 @@ class ClosedVisits(IncrementalJob):
 
     def _advance_clock(self, arrivals: DataFrame, batch: int) -> Row:
         """The times that this batch admits and the horizon after it. They are stored, so a retry gets the same."""
-        before = self.clock.read(before=batch).first()
-        earliest = F.lit(before.horizon if before else None).cast("long")
-        # Times have no zone, so one up to a day ahead may be real.
-        latest = F.unix_seconds(F.current_timestamp()) + DAY
+        before = self.clock.read(before=batch).first() or Row(horizon=None, latest=None)
+        earliest, latest = F.lit(before.horizon).cast("long"), F.lit(before.latest).cast("long")
+
         days = arrivals.select("owner", (F.floor(epoch_seconds("taken_at") / DAY) * DAY).alias("day")).distinct()
-        horizon = F.greatest(earliest, F.percentile_approx("day", 0.5) - int(self.lateness.total_seconds()))
-        bounds = days.where(F.col("day") <= latest).agg(horizon.alias("horizon"))
-        self.clock.replace(bounds.withColumns({"earliest": earliest, "latest": latest}), batch)
+        heard = days.withColumn("last_day", F.col("day")).unionByName(self.votes.read(before=batch)).groupBy("owner")
+        with cached(heard.agg(F.percentile_approx("day", 0.5).alias("day"), F.max("last_day").alias("last_day"))) as votes:
+            has_quorum = F.lit(votes.count() >= self.quorum)
+            bounds = votes.where(has_quorum).agg(
+                F.greatest(earliest, F.percentile_approx("day", 0.5) - self.lateness).alias("horizon"),
+                F.greatest(latest, F.percentile_approx("last_day", 0.75) + self.lead).alias("latest"),
+            )
+            self.clock.replace(bounds.withColumn("earliest", earliest), batch)
+            self.votes.replace(votes.where(~has_quorum), batch)
         return self.clock.read().first()

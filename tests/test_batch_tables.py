@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from stayreel.sources.batch_tables import AppendTable, KeyedTable, SnapshotTable
+from stayreel.sources.batch_tables import AppendTable, KeyedTable, Parts, SnapshotTable
 from stayreel.sources.workspace import CHECKPOINT_SETTING, materialize, shared_folder
 from tests.support import assert_rows
 
@@ -33,6 +33,16 @@ def test_a_batch_replaces_all_rows_of_its_keys_also_across_a_merge(spark, rows,
     assert [Path(folder).name for folder in table.superseded_folders()] == ["batch_1", "batch_2"]
 
 
+def test_a_read_for_one_key_opens_a_small_share_of_the_files(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COLUMNS, key=["key"], merge_after=2, parts=Parts.hashed("key"))
+    for batch in range(4):
+        table.upsert(rows(*[(str(key), batch) for key in range(300)]), batch)
+    narrowed = table.read(only=rows(("7", 0)).select("key"))
+    assert_rows(narrowed, [("7", 3)])
+    assert 16 * len(narrowed.inputFiles()) == len(table.read().inputFiles())
+    assert_rows(table.read(only=rows().select("key")), [])
+
+
 def test_merged_folders_are_left_alone_until_there_are_enough_of_them(spark, rows, tmp_path):
     table = AppendTable(spark, str(tmp_path), COLUMNS, merge_after=1)
     for batch in range(1, 8):

@@ -15,7 +15,7 @@ from stayreel.sources import files
 from stayreel.sources.dataset import load, photos_and_places
 from stayreel.streaming import sql as streaming_sql
 from stayreel.streaming.photos import CurrentCountries, DailyPhotos, PhotoIntake
-from stayreel.streaming.ratings import GenreLeaders, GenreMeans, RatingSessions
+from stayreel.streaming.ratings import GenreLeaders, GenreMeans, RatingSessions, TrendingMovies
 from stayreel.streaming.replay import replay
 from stayreel.streaming.visits import ClosedVisits, RevisedVisits
 from tests.support import assert_matches_sql, assert_rows, rows_of
@@ -87,8 +87,10 @@ def test_deliveries_resume_with_the_first_unfinished_one(spark, awkward, tmp_pat
         (GenreLeaders, "movies", "ratings", "batch_1", streaming_sql.GENRE_LEADERS),
         (GenreMeans, "movies", "ratings", "batch_1", streaming_sql.GENRE_MEANS),
         (RatingSessions, None, "ratings", "batch_1", streaming_sql.RATING_SESSIONS),
+        (TrendingMovies, None, "ratings", "batch_1", streaming_sql.TRENDING_MOVIES),
+        (RevisedVisits, "places", "photos", "visits/batch_1", streaming_sql.REVISED_VISITS),
     ],
-    ids=["daily_photos", "current_countries", "genre_leaders", "genre_means", "sessions"],
+    ids=["daily_photos", "current_countries", "genre_leaders", "genre_means", "sessions", "trending", "visits"],
 )
 def test_a_stream_resumes_on_either_side_of_a_commit(spark, awkward, tmp_path, job, static, table, stop, sql):
     deliveries, inbox = load(spark, awkward, table), str(tmp_path / "inbox")
@@ -131,15 +133,56 @@ def test_a_late_photo_splits_a_visit_and_leaves_other_owners_alone(spark, tmp_pa
     job.apply(photos_of(spark, {"ann": "C@4.02"}), 2)
     earlier = [(1, "A", day(0), day(2)), (2, "B", day(2), day(4))]
     revised = [(3, "A", day(4), day(4.02)), (4, "C", day(4.02), day(4.03)), (5, "A", day(4.03), day(4.04))]
-    assert_rows(job.table.written_by(2).drop("owner"), earlier + revised)
-    assert job.result().count() == 6
+    assert_rows(job.table.written_by(2).drop("owner"), revised)
+
+    job.apply(photos_of(spark, {"ann": "B@2"}), 3)
+    assert_rows(job.table.written_by(3), [])
+    assert_rows(job.result().drop("owner"), [*earlier, *revised, (1, "A", day(0), day(0))])
+
+
+def test_a_late_rating_rewrites_only_the_sessions_that_it_joins(spark, tmp_path):
+    def ratings(*times):
+        return spark.createDataFrame([(1, time) for time in times], "user_id bigint, rated_at bigint")
+
+    season = 120 * 86_400
+    marathon = range(3 * season - 900, 5 * season, 1_800)
+    job = RatingSessions(spark, str(tmp_path))
+    job.apply(ratings(5, season - 1_000, season + 2_000, *marathon), 1)
+    job.apply(ratings(season + 500, marathon[-1] + 1), 2)
+    joined = [(1, season - 1_000, season + 2_000, 3), (1, marathon[0], marathon[-1] + 1, len(marathon) + 1)]
+    assert_rows(job.table.written_by(2).where("events > 0").drop("season"), joined)
+    assert_rows(job.result(), [(1, 5, 5, 1), *joined])
+
+
+def test_a_delivery_out_of_order_is_refused_and_not_dropped(spark, awkward, tmp_path):
+    job, deliveries = CurrentPhotos(spark, str(tmp_path)), load(spark, awkward, "photos")
+    job.catch_up(deliveries.where("batch_no != 2"))
+    with pytest.raises(ValueError, match="delivery 2 is new"):
+        job.catch_up(deliveries)
+    with stopped_at("photos/batch_6"):
+        job.apply(deliveries, 6)
+    with pytest.raises(ValueError, match="delivery 6 was interrupted"):
+        job.apply(deliveries, 7)
+
+
+def test_a_batch_of_one_wrong_clock_costs_no_other_owner_a_photo(spark, tmp_path):
+    job = ClosedVisits(spark.createDataFrame([("A", "A")], "place_id string, place_name string"), str(tmp_path))
+    owners = [f"owner{number}" for number in range(20)]
+    job.apply(photos_of(spark, dict.fromkeys(owners, "A@0")), 1)
+    job.apply(photos_of(spark, {"wrong_clock": "A@700 A@3300"}), 2)
+    job.apply(photos_of(spark, dict.fromkeys(owners[:10], "A@1")), 3)
+    waiting = job.clock.read().first().horizon
+    job.apply(photos_of(spark, dict.fromkeys(owners[10:], "A@1")), 4)
+    assert job.clock.read().first().horizon == waiting + 86_400
+    assert_rows(job.set_aside.read().select("photo_id", "reason"), [("A@3300", "in_future")])
 
 
 def test_a_visit_is_closed_once_no_admitted_photo_can_change_it(spark, tmp_path):
     places = spark.createDataFrame([(name, name) for name in "ABC"], "place_id string, place_name string")
-    job = ClosedVisits(places, str(tmp_path), lateness=timedelta(days=10))
+    job = ClosedVisits(places, str(tmp_path), lateness=timedelta(days=10), quorum=1)
 
-    job.apply(photos_of(spark, {"ann": "A@0 B@20 B@21", "wrong_clock": "A@3000", "prophet": "A@99000"}), 1)
+    others = {"bo": "A@20", "wrong_clock": "A@3000", "prophet": "A@99000"}
+    job.apply(photos_of(spark, {"ann": "A@0 B@20 B@21", **others}), 1)
     assert_rows(job.result(), [])
 
     late = photos_of(spark, {"ann": "C@5 C@15 B@40 B@41 A@42"})
@@ -150,7 +193,7 @@ def test_a_visit_is_closed_once_no_admitted_photo_can_change_it(spark, tmp_path)
     job.apply(late.limit(0), 3)
     assert_rows(job.result().drop("seconds"), [("ann", "A", day(0), day(15)), ("ann", "C", day(15), day(20))])
     assert_rows(job.set_aside.read().select("photo_id", "reason"), [("C@5", "too_late"), ("A@99000", "in_future")])
-    assert_rows(job.open.read(), [("ann", day(20), "B")])
+    assert_rows(job.open.read(), [("ann", day(20), "B"), ("bo", day(20), "A")])
     held = job.table.read().where("owner = 'ann'").select("taken_at")
     assert_rows(held, [(day(number),) for number in (40, 41, 42)])
 

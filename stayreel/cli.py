@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayreel import upkeep
 from stayreel.plans.custom import queries as custom
+from stayreel.plans.custom.file_jobs import write_scripted_visits
 from stayreel.plans.incremental import queries as incremental
+from stayreel.plans.incremental.editions import update_gazetteer
 from stayreel.plans.ingest import loading, quarantine
 from stayreel.plans.ingest import queries as ingest
 from stayreel.plans.learning import queries as learning
@@ -22,6 +24,7 @@ from stayreel.plans.travel import catalog_jobs
 from stayreel.plans.travel import file_jobs as travel_files
 from stayreel.plans.travel import queries as travel
 from stayreel.plans.travel.locating import COUNTRY_SOURCES
+from stayreel.plans.travel.timeline_text import write_timeline_text
 from stayreel.session import build_session
 from stayreel.sources.catalog import Database
 from stayreel.sources.sinks import write_table
@@ -90,6 +93,9 @@ _OPTIONS = {
     "photo_folders": ("--photos", dict(nargs="+", required=True, help="photo folders, each an input of its own")),
     "photo_folder": ("--photos", dict(required=True, help="a folder of photo files")),
     "photo_root": ("--photos", dict(required=True, help="a folder with photo files at any depth")),
+    "photo_data": ("--photos", dict(required=True, help="a Parquet table of photos")),
+    "script": ("--script", dict(required=True, help="reads owner, country and epoch seconds, and prints days instead")),
+    "cut_seconds": ("--cut-every", dict(type=int, help="seconds at whose multiples the script's input may be cut")),
     "place_path": ("--places", dict(required=True, help="the gazetteer file")),
     "movie_paths": ("--movies", dict(nargs="+", required=True, help="movie files or folders")),
     "rating_paths": ("--ratings", dict(nargs="+", required=True, help="rating files or folders")),
@@ -117,6 +123,9 @@ _COMMANDS = {
     "country-visits": travel_files.write_country_visits,
     "country-visits-per-folder": travel_files.write_country_visits_per_folder,
     "timelines": travel_files.write_timelines,
+    "timelines-as-text": write_timeline_text,
+    "scripted-visits": write_scripted_visits,
+    "update-gazetteer": update_gazetteer,
     "visit-report": _visit_report,
     "first-visits": _first_visits,
     "genre-means": movie_files.write_genre_means,

@@ -16,6 +16,7 @@ from stayreel.session import tasks_for
 from stayreel.sources.workspace import checkpoint
 
 SLICE = "_slice"
+CUT = "_cut"
 
 # Spark numbers its output files with five digits, so with more tasks their names would no longer sort.
 _MOST_SORTED_FILES = 100_000
@@ -31,6 +32,16 @@ def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return ranged.drop("_origin").sortWithinPartitions(*order)
 
 
+def clustered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cut_by: Column | None = None) -> DataFrame:
+    """Each key's rows together and in order, with the value of ``cut_by`` in the column ``CUT``.
+
+    ``cut_by`` is a value that never falls as a key's rows advance, such as the month. Where it changes, the rows
+    may go on in another task, so that a hot key is spread over many.
+    """
+    marked = rows.withColumn(CUT, F.lit(0) if cut_by is None else cut_by)
+    return marked.repartition(*keys, CUT).sortWithinPartitions(*keys, *order)
+
+
 def with_short_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort rows and cut them into numbered slices that are short enough to become a list.
 

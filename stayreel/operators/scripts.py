@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from stayreel.functions.text import split_at
+from stayreel.operators.ordering import CUT, clustered
 from stayreel.sources import files
 from stayreel.sources.catalog import sql_literal
 from stayreel.sources.workspace import new_folder
@@ -27,6 +28,7 @@ def transform_with_script(
     script: str,
     columns: str,
     interpreter: str | None = None,
+    cut_by: Column | None = None,
 ) -> DataFrame:
     r"""Feed rows to a script, each key's rows together and in order, and type the lines that it prints.
 
@@ -35,7 +37,8 @@ def transform_with_script(
     command; any other file is run directly.
 
     Each task starts the script once and streams its share through it, so nothing is gathered in memory. A key's
-    rows do pass through one task, since an unknown script can't be split.
+    rows do pass through one task, unless the caller declares with ``cut_by`` where they may be cut; see
+    :func:`stayreel.operators.ordering.clustered`.
     """
     spark = rows.sparkSession
     suffix = PurePosixPath(script).suffix
@@ -47,7 +50,7 @@ def transform_with_script(
         interpreter = shlex.quote(spark.sparkContext.pythonExec) if suffix == ".py" else ""
     command = f"{interpreter} ./{shlex.quote(PurePosixPath(shipped).name)}"
 
-    fed = _change_texts(rows.repartition(*keys).sortWithinPartitions(*keys, *order), _escaped)
+    fed = _change_texts(clustered(rows, keys, order, cut_by).drop(CUT), _escaped)
     transform = f"TRANSFORM (*) {_TAB_SEPARATED} USING {sql_literal(command)} AS ({columns}) {_TAB_SEPARATED}"
     query = "SELECT " + transform.replace("{", "{{").replace("}", "}}") + " FROM {fed}"
     return _change_texts(spark.sql(query, fed=fed), _unescaped)

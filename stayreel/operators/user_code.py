@@ -15,11 +15,13 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stayreel.operators.ordering import CUT, clustered
+
 Record = dict[str, Any]
 
 _ROWS_PER_BATCH = 10_000
@@ -127,21 +129,21 @@ def map_histories(
     order: Sequence[str],
     function: Callable[[Iterator[Record]], Iterable[tuple]],
     columns: str,
+    cut_by: Column | None = None,
 ) -> DataFrame:
     """Call the function once per key with all its rows in order; return the keys and the values it yields.
 
     Spark does the sorting and spills as needed, and the function gets an iterator, so a history needn't fit in
-    memory. But an arbitrary function can only read a history from start to end in one task: thin out a hot
-    key's rows first, or use the operators in ``stays`` and ``ordering``, which split it.
+    memory. But an arbitrary function can only read a history from start to end in one task. If it carries nothing
+    over from one day or month to the next, give that as ``cut_by``: it is then called once for each such piece.
     """
 
     def work(records: Iterator[Record]) -> Iterator[tuple]:
-        for key, history in itertools.groupby(records, lambda record: _key_of(record, keys)):
+        for (key, _), history in itertools.groupby(records, lambda record: (_key_of(record, keys), record.pop(CUT))):
             for values in function(history):
                 yield (*key, *values)
 
-    clustered = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return _stream_through(clustered, work, _output_schema(rows, keys, columns))
+    return _stream_through(clustered(rows, keys, order, cut_by), work, _output_schema(rows, keys, columns))
 
 
 @dataclass(frozen=True)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayreel.functions.times import epoch_seconds
-from stayreel.operators.scripts import transform_with_script
 from stayreel.operators.user_code import aggregate_by_key, expand_rows, map_histories, map_rows
+from stayreel.plans.custom.file_jobs import scripted_durations, write_scripted_visits
 from stayreel.plans.custom.functions import RATING_SUMMARY, cut_albums, list_tags, split_title
 from stayreel.plans.movies.catalogue import finite_ratings
-from stayreel.plans.travel.locating import dated_photos, located_photos, once_per_entry
+from stayreel.plans.travel.locating import dated_photos
+from stayreel.sources.archive import restore
 from stayreel.sources.dataset import load, photos_and_places
+from stayreel.sources.workspace import new_folder
 
 
 def custom_row_function(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +48,18 @@ def custom_history_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def script_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of every visit in days, from a stand-alone script that is fed each owner's sorted photos."""
-    located = once_per_entry(located_photos(*photos_and_places(spark, data_dir), source="url"))
-    rows = located.select("owner", "country", epoch_seconds("taken_at").alias("second"))
-    columns = "owner string, country string, duration double"
-    with resources.as_file(resources.files(__package__) / "visit_lengths.py") as script:
-        return transform_with_script(rows, ["owner"], ["second", "country"], f"file://{script.resolve()}", columns)
+    with _example_script("visit_lengths.py") as script:
+        return scripted_durations(*photos_and_places(spark, data_dir), script)
+
+
+def script_visit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the text files to a report: the visit statistics by a script for which a visit ends at its last photo."""
+    inputs = restore(spark, data_dir, "photo_lines"), restore(spark, data_dir, "place_lines")
+    with _example_script("run_lengths.py") as script:
+        return write_scripted_visits(spark, *inputs, script, new_folder(spark, "scripted_visits"))
+
+
+@contextmanager
+def _example_script(name: str) -> Iterator[str]:
+    with resources.as_file(resources.files(__package__) / name) as script:
+        yield f"file://{script.resolve()}"

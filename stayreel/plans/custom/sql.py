@@ -32,3 +32,14 @@ FROM dated ASOF JOIN albums ON dated.owner = albums.owner AND taken_at >= opened
 
 VISIT_LENGTHS = f"""
 WITH {located(country=URL_COUNTRY)}, {visits()} SELECT owner, country, seconds / 86400 AS duration FROM visits"""
+
+RUN_LENGTH_STATS = f"""
+WITH photo_fields AS (
+    SELECT f[2] AS owner, f[4] AS date_taken, nullif(f[5], '') AS place_id
+    FROM (SELECT string_split(line, chr(9)) AS f FROM photo_lines)
+), place_fields AS (
+    SELECT f[1] AS place_id, f[7] AS place_url FROM (SELECT string_split(line, chr(9)) AS f FROM place_lines)
+), {located("photo_fields", "place_fields", URL_COUNTRY)}, {visits()}
+SELECT owner, country, count(*) AS visits,
+    max(days) AS max_days, min(days) AS min_days, avg(days) AS avg_days, sum(days) AS total_days
+FROM (SELECT *, date_diff('second', started_at, last_at) / 86400 AS days FROM runs) GROUP BY owner, country"""

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayreel.plans.incremental.editions import EditionVisitStats
 from stayreel.plans.incremental.photos import CurrentPhotos
 from stayreel.plans.incremental.ratings import RevisedGenreMeans
 from stayreel.plans.incremental.visits import CurrentVisitStats
+from stayreel.sources.archive import restore
 from stayreel.sources.dataset import load, movies_and_ratings, photos_and_places
+from stayreel.sources.formats import parse_places
+from stayreel.sources.text_files import read_lines
 from stayreel.sources.workspace import new_folder
 
 
@@ -26,3 +30,11 @@ def genre_avg_with_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre means over each user's latest rating of each movie, kept current delivery by delivery."""
     movies, ratings = movies_and_ratings(spark, data_dir)
     return RevisedGenreMeans(movies, new_folder(spark, "revised_genre_means")).catch_up(ratings)
+
+
+def apply_gazetteer_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the visit statistics, bring them up to the gazetteer's text edition, and list what that changes."""
+    photos, places = photos_and_places(spark, data_dir)
+    statistics = EditionVisitStats(photos, new_folder(spark, "edition_visit_stats"))
+    statistics.apply_edition(places)
+    return statistics.apply_edition(parse_places(read_lines(spark, restore(spark, data_dir, "place_lines"))))

@@ -1,6 +1,6 @@
 """What the incremental jobs hold after the last delivery, in DuckDB SQL over the dataset's tables."""
 
-from stayreel.plans.shared_sql import GENRES, VISITS, visit_stats
+from stayreel.plans.shared_sql import FILE_PLACES, GENRES, VISITS, located, visit_stats, visits
 
 CURRENT_PHOTOS = """
 SELECT photo_id, owner, tags, date_taken, place_id, accuracy, batch_no FROM photos
@@ -20,3 +20,14 @@ WITH {GENRES}, latest AS (
 )
 SELECT genre, count(*) AS ratings, avg(rating) AS avg_rating
 FROM latest JOIN movie_genres USING (movie_id) GROUP BY genre"""
+
+_VISIT_TOTALS = "SELECT owner, country, count(*) AS visits, sum(seconds)::BIGINT AS seconds FROM visits GROUP BY ALL"
+
+EDITION_CHANGES = f"""
+SELECT owner, country,
+    CASE WHEN earlier.visits IS NULL THEN 'added' WHEN later.visits IS NULL THEN 'removed' ELSE 'changed' END AS change,
+    coalesce(earlier.visits, 0) AS old_visits, coalesce(later.visits, 0) AS new_visits,
+    coalesce(earlier.seconds, 0) AS old_seconds, coalesce(later.seconds, 0) AS new_seconds
+FROM (WITH {VISITS} {_VISIT_TOTALS}) AS earlier
+FULL JOIN (WITH {FILE_PLACES}, {located(places="file_places")}, {visits()} {_VISIT_TOTALS}) AS later
+USING (owner, country) WHERE old_visits <> new_visits OR old_seconds <> new_seconds"""

@@ -41,12 +41,13 @@ def stay_quantiles(visits: DataFrame, percents: tuple[int, ...] = (50, 90, 99),
 
 
 def survival_curves(visits: DataFrame) -> DataFrame:
-    """Per country and length in whole ``days``, the estimated share of visits that last longer (Kaplan-Meier).
+    """Per country, the estimated share of visits that last longer than so many ``days`` (Kaplan-Meier).
 
     An owner's last visit ends where their photos end and not when they left, so a plain mean understates the
     stays. Here such a visit counts as ``at_risk`` for as long as it was seen, but never among the ``departures``.
+    A row covers the 24 hours that end at ``days``, and there is one wherever a visit ends.
     """
-    lengths = visits.groupBy("country", F.floor(F.col("seconds") / DAY).alias("days"))
+    lengths = visits.groupBy("country", F.ceil(F.col("seconds") / DAY).alias("days"))
     counted = lengths.agg(F.count("*").alias("visits"), F.count("next_country").alias("departures"))
     country = Window.partitionBy("country")
     exposed = counted.withColumn("at_risk", F.sum("visits").over(country.orderBy(F.desc("days"))))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stayreel.operators.stays import state_durations
 from stayreel.plans.travel import catalog_jobs, companions, countries, exports, file_jobs, locating, owners, visits
+from stayreel.plans.travel.timeline_text import tally_timeline_text, write_timeline_text
 from stayreel.sources import files
 from stayreel.sources.archive import restore
 from stayreel.sources.catalog import new_database
@@ -43,6 +44,13 @@ def user_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_jobs.write_timelines(spark, *inputs, new_folder(spark, "timelines"))
 
 
+def export_timeline_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the six stages of the timeline job as text, and count every line as read back."""
+    output = new_folder(spark, "timeline_text")
+    write_timeline_text(spark, restore(spark, data_dir, "photo_lines"), restore(spark, data_dir, "place_lines"), output)
+    return tally_timeline_text(spark, output)
+
+
 def visit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Through catalog tables and views: one text line of visit statistics per owner."""
     photo_folder, places = restore(spark, data_dir, "photo_lines"), load(spark, data_dir, "places")

@@ -29,6 +29,20 @@ WITH {FILE_PHOTOS}, {FILE_PLACES}
 SELECT owner, row_number() OVER (PARTITION BY owner ORDER BY date_taken, country) AS seq, date_taken, country
 FROM (SELECT owner, date_taken, {NAME_COUNTRY} AS country FROM file_photos JOIN file_places USING (place_id))"""
 
+TIMELINE_STAGE_LINES = f"""
+WITH {FILE_PHOTOS}, {FILE_PLACES}, timelines AS ({USER_TIMELINES}), lines AS (
+    SELECT 'raw' AS stage, line, NULL::BIGINT AS line_no FROM photo_lines
+    UNION ALL SELECT 'lookup', concat_ws(chr(9), place_id, {NAME_COUNTRY}), NULL FROM file_places
+    UNION ALL SELECT 'parsed', concat_ws(chr(9), place_id, owner, date_taken), NULL FROM file_photos
+    UNION ALL SELECT 'by_date', concat_ws(chr(9), date_taken, owner, country),
+        row_number() OVER (ORDER BY date_taken, owner, country) FROM timelines
+    UNION ALL SELECT 'by_owner', concat_ws(chr(9), owner, date_taken, country),
+        row_number() OVER (ORDER BY owner, seq) FROM timelines
+    UNION ALL SELECT 'timelines', concat_ws(chr(9), owner, date_taken, country, seq),
+        row_number() OVER (ORDER BY owner, seq) FROM timelines
+)
+SELECT stage, line, count(*) AS n, min(line_no) AS first_line_no FROM lines GROUP BY stage, line"""
+
 VISIT_REPORT = f"""
 WITH by_position AS (
     SELECT f[2] AS owner, f[4] AS date_taken, nullif(f[5], '') AS place_id
@@ -93,8 +107,8 @@ FROM (SELECT *, count(*) OVER (PARTITION BY owner, country) AS own_visits FROM v
 
 STAY_SURVIVAL_CURVES = f"""
 WITH {VISITS}, lengths AS (
-    SELECT country, seconds // 86400 AS days, visit_no < max(visit_no) OVER (PARTITION BY owner) AS departed,
-        count(*) OVER (PARTITION BY country ORDER BY seconds // 86400 DESC) AS at_risk
+    SELECT country, (seconds + 86399) // 86400 AS days, visit_no < max(visit_no) OVER (PARTITION BY owner) AS departed,
+        count(*) OVER (PARTITION BY country ORDER BY (seconds + 86399) // 86400 DESC) AS at_risk
     FROM visits
 )
 SELECT *, product(1 - departures / at_risk) OVER (PARTITION BY country ORDER BY days) AS still_there

@@ -21,6 +21,7 @@ from stayreel.plans.travel.locating import known_countries, place_lookup, with_t
 
 DAY_COLUMNS = ("max_days", "min_days", "avg_days", "total_days")
 STAT_COLUMNS = ("country", "visits", *DAY_COLUMNS)
+_FIRST_VISIT_ORDER = ("first_visit_at", "country")
 
 # Times are whole seconds, so however many photos an owner has, a slice holds at most 10,800 per country.
 SLICE_SECONDS = 3 * HOUR
@@ -67,10 +68,10 @@ def visit_totals(visits: DataFrame) -> DataFrame:
     return visits.groupBy("owner", "country").agg(F.count("*").alias("visits"), F.sum("seconds").alias("total_seconds"))
 
 
-def visit_stats(visits: DataFrame, keys: Sequence[str] = ("owner",)) -> DataFrame:
+def visit_stats(visits: DataFrame, keys: Sequence[str] = ("owner",), more: Sequence[Column] = ()) -> DataFrame:
     """Per key and country: when it was first visited, how often, and the longest, shortest, mean and total stay.
 
-    Lengths are added in whole seconds and turned into days, with one decimal, last.
+    Lengths are added in whole seconds and turned into days, with one decimal, last. ``more`` are further aggregates.
     """
     return visits.groupBy(*keys, "country").agg(
         F.min("started_at").alias("first_visit_at"),
@@ -79,11 +80,12 @@ def visit_stats(visits: DataFrame, keys: Sequence[str] = ("owner",)) -> DataFram
         rounded_days(F.min("seconds")).alias("min_days"),
         rounded_days(F.sum("seconds"), F.count("*")).alias("avg_days"),
         rounded_days(F.sum("seconds")).alias("total_days"),
+        *more,
     )
 
 
 def _in_first_visit_order(entry: Column) -> Column:
-    return ordered_list(entry, ["first_visit_at", "country"])
+    return ordered_list(entry, _FIRST_VISIT_ORDER)
 
 
 def nest_stats(stats: DataFrame, keys: Sequence[str] = ("owner",)) -> DataFrame:
@@ -91,10 +93,10 @@ def nest_stats(stats: DataFrame, keys: Sequence[str] = ("owner",)) -> DataFrame:
     return stats.groupBy(*keys).agg(_in_first_visit_order(F.struct(*STAT_COLUMNS)).alias("countries"))
 
 
-def report_lines(stats: DataFrame) -> DataFrame:
+def report_lines(stats: DataFrame, order: Sequence[str] = _FIRST_VISIT_ORDER) -> DataFrame:
     """One ``answer`` per owner, such as ``ann Peru(2,4.0,1.0,2.5,5.0), Chile(1,2.0,2.0,2.0,2.0)``."""
     figures = F.concat_ws(",", "visits", *[F.col(name).cast("decimal(12, 1)") for name in DAY_COLUMNS])
-    entries = _in_first_visit_order(F.concat("country", F.lit("("), figures, F.lit(")")))
+    entries = ordered_list(F.concat("country", F.lit("("), figures, F.lit(")")), order)
     line = F.concat_ws(" ", "owner", F.array_join(entries, ", "))
     return stats.groupBy("owner").agg(line.alias("answer")).select("answer")
 

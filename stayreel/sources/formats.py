@@ -32,10 +32,17 @@ class LineFormat:
 
     def split(self, lines: DataFrame) -> DataFrame:
         """Replace ``line`` by one text column per field, dropping lines with too few or too many."""
+        return self._fields(lines, F.size("pieces") == len(self.fields))
+
+    def by_position(self, lines: DataFrame) -> DataFrame:
+        """Replace ``line`` by one text column per field. Missing fields are null and extra ones are ignored."""
+        return self._fields(lines, F.lit(True))
+
+    def _fields(self, lines: DataFrame, keep: Column) -> DataFrame:
         others = [name for name in lines.columns if name != "line"]
         pieces = lines.select(*others, evaluated_once(split_at("line", self.separator)).alias("pieces"))
         fields = [F.get("pieces", position).alias(name) for position, name in enumerate(self.fields)]
-        return pieces.where(F.size("pieces") == len(self.fields)).select(*others, *fields)
+        return pieces.where(keep).select(*others, *fields)
 
 
 PHOTO_FORMAT = LineFormat("\t", ("photo_id", "owner", "tags", "date_taken", "place_id", "accuracy"))

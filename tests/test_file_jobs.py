@@ -1,6 +1,7 @@
 """What the file and catalog jobs leave on disk. All lines, the broken ones too, are made up for the tests."""
 
 import json
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,9 +11,13 @@ from stayreel.plans.ingest.loading import compact_photos
 from stayreel.plans.travel import catalog_jobs, exports
 from stayreel.plans.travel.file_jobs import write_country_visits_per_folder
 from stayreel.plans.travel.locating import located_photos
+from stayreel.plans.travel.visits import find_visits
 from stayreel.session import temporary_settings
-from stayreel.sources.catalog import Database, new_database
+from stayreel.sources import files
+from stayreel.sources.catalog import NULL_MARKER, Database, new_database
 from stayreel.sources.dataset import load, photos_and_places, register
+from stayreel.sources.formats import parse_photos
+from stayreel.sources.sinks import write_table
 from stayreel.sources.text_files import read_lines
 from tests.support import as_tuples, assert_rows, rows_of, run, write
 
@@ -216,3 +221,66 @@ def test_queries_run_from_the_command_line(spark, awkward, out, capsys):
     assert "place_lookup_table" in capsys.readouterr().out
     run("query", "place_lookup_table", "--data", awkward, "--output", out)
     assert len(sum(rows_by_file(out), [])) == len(rows_of(load(spark, awkward, "places")))
+
+
+def test_a_stop_before_the_marker_is_back_does_not_block_the_rerun(spark, out, monkeypatch):
+    move = files.move
+    write_table(spark.range(1), str(out))
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "move", lambda _, source, target: target.startswith(f"{out}/") or move(spark, source, target))
+        write_table(spark.range(2), str(out))
+    assert not list(out.glob("*OUTPUT"))
+    assert write_table(spark.range(3), str(out)).count() == 3
+    assert list(out.parent.iterdir()) == [out]
+
+
+def test_the_lookup_table_returns_every_id_or_refuses_it(spark):
+    def publish(place_id: str):
+        places = spark.createDataFrame([(place_id, None)], "place_id string, place_url string")
+        return catalog_jobs.publish_place_lookup(new_database(spark, "lookup"), places)
+
+    assert_rows(publish("<null/>"), [("<null/>", None)])
+    with pytest.raises(ValueError, match="as null"):
+        publish(NULL_MARKER)
+
+
+def test_the_views_count_repeated_places_and_find_the_visits_of_the_operator(spark, tmp_path):
+    chance = random.Random(1)
+    # From one photo in many slices of time to many photos in each, also at equal times.
+    lines = [
+        f"1\towner{photos}\t\t2020-1-{chance.randint(1, 3)} {chance.randrange(24)}:{chance.choice((0, 59))}:0\t{place}\t1"
+        for photos in range(1, 200, 7)
+        for place in chance.choices("aaabc", k=photos)
+    ]
+    folder, database = str(Path(write(tmp_path / "in" / "0.txt", *lines)).parent), new_database(spark, "report")
+    places = spark.createDataFrame([(name, f"/{name}") for name in "aabc"], "place_id string, place_url string")
+    catalog_jobs.publish_visit_report(database, folder, places)
+
+    located = located_photos(parse_photos(read_lines(spark, folder)), places, source="url")
+    for name, expected in (("located_photos", located), ("visit_durations", find_visits(located))):
+        view = spark.table(database.full_name(name))
+        assert_rows(view, rows_of(expected.select(*view.columns)))
+    entries = spark.table(database.full_name("located_photos")).select("country", "entries").distinct()
+    assert_rows(entries, [("a", 2), ("b", 1), ("c", 1)])
+
+
+def test_timeline_stages_are_saved_as_text_and_replaced(places, tmp_path, out):
+    lines = photo("bo", 2, "p"), photo("ann", 9, "c"), photo("ann", 1, "p"), "", "broken"
+    for given in (lines[:1], lines):
+        run("timelines-as-text", "--photos", write(tmp_path / "photos.txt", *given), "--places", places, "--output", out)
+    assert text_in(out / "raw") == list(lines)
+    assert text_in(out / "lookup") == ["p\tPeru", "c\tChile"]
+    assert [line.split("\t")[1] for line in text_in(out / "by_date")] == ["ann", "bo", "ann"]
+    timelines = [("ann", 1, "Peru", 1), ("ann", 9, "Chile", 2), ("bo", 2, "Peru", 1)]
+    assert text_in(out / "timelines") == ["{}\t2020-01-0{} 00:00:00\t{}\t{}".format(*row) for row in timelines]
+
+
+def test_a_script_decides_the_durations_and_its_failure_fails_the_job(places, tmp_path, out):
+    photos = write(tmp_path / "photos.txt", photo("ann", 1, "p"), photo("ann", 2, "p") + "\textra", photo("ann", 3, "c"))
+    command = "scripted-visits", "--photos", photos, "--places", places, "--output", out, "--script"
+    quarter_day_each = "import sys", r"for line in sys.stdin: print(*line.split('\t')[:2], 0.25, sep='\t')"
+    for _ in range(2):
+        run(*command, write(tmp_path / "rule.py", *quarter_day_each))
+    with pytest.raises(Exception, match="status 3"):
+        run(*command, write(tmp_path / "rule.py", *quarter_day_each, "sys.exit(3)"))
+    assert text_in(out) == ["ann Chile Proper(1,0.3,0.3,0.3,0.3), Peru(2,0.3,0.3,0.3,0.5)"]

@@ -24,6 +24,7 @@ EXPECTED = {
     travel.country_visits: travel_sql.COUNTRY_VISITS,
     travel.country_visits_per_folder: travel_sql.COUNTRY_VISITS_PER_FOLDER,
     travel.user_timelines: travel_sql.USER_TIMELINES,
+    travel.export_timeline_stages: travel_sql.TIMELINE_STAGE_LINES,
     travel.visit_report: travel_sql.VISIT_REPORT,
     travel.visited_countries: travel_sql.VISITED_COUNTRIES,
     travel.place_lookup_table: travel_sql.PLACE_LOOKUP_TABLE,
@@ -79,6 +80,8 @@ EXPECTED = {
     custom.custom_aggregate: custom_sql.RATING_SUMMARIES,
     custom.custom_history_function: custom_sql.ALBUMS,
     custom.script_transform: custom_sql.VISIT_LENGTHS,
+    custom.script_visit_job: custom_sql.RUN_LENGTH_STATS,
+    incremental.apply_gazetteer_update: incremental_sql.EDITION_CHANGES,
     incremental.photo_upsert: incremental_sql.CURRENT_PHOTOS,
     incremental.visit_stats_incremental: incremental_sql.CURRENT_VISIT_STATS,
     incremental.genre_avg_with_revisions: incremental_sql.REVISED_GENRE_MEANS,

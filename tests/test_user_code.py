@@ -1,3 +1,4 @@
+import itertools
 import math
 from datetime import datetime
 
@@ -82,3 +83,18 @@ def test_a_script_that_fails_stops_the_job(spark, tmp_path):
     script.write_text("import sys\nsys.stdin.read()\nsys.exit(3)\n")
     with pytest.raises(Exception, match="status 3"):
         transform_with_script(spark.range(5), ["id"], [], str(script), "id long").collect()
+
+
+def test_a_declared_cut_spreads_one_key_and_keeps_the_result(spark, as_if_large, tmp_path):
+    def count_per_day(history):
+        for day, rows in itertools.groupby(history, lambda row: row["day"]):
+            yield day, sum(1 for _ in rows)
+
+    rows = spark.range(400).selectExpr("'ann' AS owner", "id div 10 AS day")
+    script = write(tmp_path / "count.sh", "uniq -c | while read n owner day; do printf '%s\\t%s\\t%s\\n' $owner $day $n; done")
+    for cut_by, tasks in ((None, 1), (F.col("day"), 8)):
+        by_function = map_histories(rows, ["owner"], ["day"], count_per_day, "day long, n long", cut_by)
+        by_script = transform_with_script(rows, ["owner"], ["day"], script, "owner string, day long, n long", "sh", cut_by)
+        for counted in (by_function, by_script):
+            assert_rows(counted, [("ann", day, 10) for day in range(40)])
+            assert counted.select(F.spark_partition_id()).distinct().count() == tasks

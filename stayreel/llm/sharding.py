@@ -7,6 +7,7 @@ in which a boundary has to fall are divided further, until each boundary is near
 from __future__ import annotations
 
 import itertools
+import math
 import os
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -41,6 +42,35 @@ class _Piece(NamedTuple):
     first_slot: int
 
 
+class _Goal(NamedTuple):
+    shards: int
+    tasks_per_shard: int
+    tolerance: float
+
+    def coarse(self, cells: Sequence[_Cell]) -> list[_Cell]:
+        """The cells of several rows that have a boundary too far from both their edges, or half a task's bytes."""
+        below = _bytes_below(cells)
+        edges = itertools.pairwise(edge * self.shards / max(1, below[-1]) for edge in below)
+        return [
+            cell
+            for cell, (start, end) in zip(cells, edges)
+            if int(start + self.tolerance) + 1 < end - self.tolerance or (end - start) * self.tasks_per_shard > 0.5
+            if cell.rows > 1
+        ]
+
+    def pieces(self, cells: Sequence[_Cell]) -> list[_Piece]:
+        """Give each cell to the task in whose share of the bytes its middle lies."""
+        below, tasks = _bytes_below(cells), self.shards * self.tasks_per_shard
+        pieces: dict[int, _Piece] = {}
+        filled = [0] * self.shards
+        for cell, start in zip(cells, below):
+            task = min(tasks - 1, (2 * start + cell.bytes) * tasks // max(1, 2 * below[-1]))
+            shard = task // self.tasks_per_shard
+            pieces.setdefault(task, _Piece(cell.least, shard, filled[shard]))
+            filled[shard] += cell.rows
+        return list(pieces.values()) or [_Piece("", 0, 0)]
+
+
 def document_size() -> Column:
     """The bytes that a document takes: those of its text in UTF-8, none if it is null, and the overhead."""
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + RECORD_OVERHEAD
@@ -61,41 +91,38 @@ def histogram_sort(rows: DataFrame, key: Column, size: Column, shards: int, tole
     """Add each row's ``shard``, from 0, and its ``slot`` there, gapless from 0, in the order of a text or binary key.
 
     Each boundary lies within ``tolerance`` of a shard's size from its ideal place, or as near as whole rows allow.
-    A null key sorts as an empty one, and a null size counts as 0. Rows with equal keys are in no set order, and are
-    parted between shards only if they come from different partitions; so even a key with most of the rows is spread.
-    Few rows leave some shards empty. A large shard is sorted by many tasks, as the counts also give their first slots.
+    A null key sorts as an empty one, and a null size counts as 0. Rows with equal keys are in no set order and may
+    be parted, so even a key with most of the rows is spread. Few rows leave some shards empty. A large shard is
+    sorted by many tasks, as the counts also give their first slots.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    # In hexadecimal, a digit divides a cell into no more than 16. The dash sorts before all digits.
-    digits = F.concat(F.hex(F.coalesce(key.cast("binary"), F.lit(b""))), F.format_string("-%08X", F.spark_partition_id()))
-    keyed = rows.select(F.struct("*").alias("row"), digits.alias("key"))
-    weights = materialize(rows.select(digits.alias("key"), F.coalesce(size.cast("long"), F.lit(0)).alias("size")))
-
-    tasks_per_shard = -(-shuffle_partitions(rows.sparkSession) // shards)
-    pieces = _pieces(_refined_cells(weights, shards, tasks_per_shard, tolerance), shards, tasks_per_shard)
-    least, shard, first_slot = zip(*pieces)
-    dealt = keyed.withColumn("piece", _last_at_most(least, F.col("key"))).repartitionById(len(pieces), "piece")
-    in_piece = F.row_number().over(Window.partitionBy("piece").orderBy("key")) - 1
-    piece = F.col("piece")
-    return unwrap(dealt, {"shard": _constants(shard, "int")[piece], "slot": _constants(first_slot, "long")[piece] + in_piece})
-
-
-def _refined_cells(weights: DataFrame, shards: int, tasks_per_shard: int, tolerance: float) -> list[_Cell]:
-    """Ascending cells that cover all keys, with an edge near each boundary, and none too large for a task."""
+    goal = _Goal(shards, math.ceil(shuffle_partitions(rows.sparkSession) / shards), tolerance)
+    # In hexadecimal, a digit divides a cell into no more than 16.
+    digits = F.hex(F.coalesce(key.cast("binary"), F.lit(b"")))
+    keyed = rows.select(F.struct("*"), digits, F.coalesce(size.cast("long"), F.lit(0))).toDF("row", "key", "size")
+    cells = _refined_cells(materialize(keyed.drop("row")), goal)
+    if goal.coarse(cells):
+        # Equal keys are in the way. Numbers tell them apart, and are stored since another read might give others.
+        number = F.format_string("-%016X", F.monotonically_increasing_id())
+        keyed = materialize(keyed.withColumn("key", F.concat("key", number)))
+        cells = _refined_cells(keyed, goal)
+
+    least, shard, first_slot = zip(*goal.pieces(cells))
+    piece, in_piece = F.col("piece"), F.row_number().over(Window.partitionBy("piece").orderBy("key")) - 1
+    dealt = keyed.withColumn("piece", _last_at_most(least, F.col("key"))).repartitionById(len(least), piece)
+    place = {"shard": _constants(shard, "int")[piece], "slot": _constants(first_slot, "long")[piece] + in_piece}
+    return unwrap(dealt, place)
+
+
+def _refined_cells(weights: DataFrame, goal: _Goal) -> list[_Cell]:
+    """Ascending cells that cover all keys, of which only those of a single key are still too coarse."""
     cells, depth = _histogram(weights, 0), 0
-    total = sum(cell.bytes for cell in cells)
-
-    def is_coarse(cell: _Cell, below: int) -> bool:
-        start, end = below * shards / total, (below + cell.bytes) * shards / total
-        hides_boundary = int(start + tolerance) + 1 < end - tolerance
-        return cell.least != cell.greatest and (hides_boundary or (end - start) * tasks_per_shard > 0.5)
-
-    while total and (coarse := {cell for cell, below in zip(cells, _bytes_below(cells)) if is_coarse(cell, below)}):
+    wanted = min(_CELLS_PER_ROUND, 256 * goal.shards * goal.tasks_per_shard)
+    while coarse := {cell for cell in goal.coarse(cells) if cell.least != cell.greatest}:
         prefixes = weights.sparkSession.range(1).select(F.explode(_constants([cell.least[:depth] for cell in coarse])))
         within = weights.join(F.broadcast(prefixes), F.substring("key", 1, depth) == F.col("col"), "left_semi")
         shared_digits = min(len(os.path.commonprefix([cell.least, cell.greatest])) for cell in coarse)
-        wanted = min(_CELLS_PER_ROUND, 256 * shards * tasks_per_shard)
         depth = shared_digits + max(1, ((wanted // len(coarse)).bit_length() - 1) // 4)
         cells = sorted([*set(cells) - coarse, *_histogram(within, depth)])
     return cells
@@ -110,19 +137,6 @@ def _bytes_below(cells: Sequence[_Cell]) -> list[int]:
     return list(itertools.accumulate((cell.bytes for cell in cells), initial=0))
 
 
-def _pieces(cells: Sequence[_Cell], shards: int, tasks_per_shard: int) -> list[_Piece]:
-    """Give each cell to the task in whose share of the bytes its middle lies."""
-    below, tasks = _bytes_below(cells), shards * tasks_per_shard
-    pieces: dict[int, _Piece] = {}
-    filled = [0] * shards
-    for cell, start in zip(cells, below):
-        task = min(tasks - 1, (2 * start + cell.bytes) * tasks // max(1, 2 * below[-1]))
-        shard = task // tasks_per_shard
-        pieces.setdefault(task, _Piece(cell.least, shard, filled[shard]))
-        filled[shard] += cell.rows
-    return list(pieces.values()) or [_Piece("", 0, 0)]
-
-
 def _constants(values: Sequence[str | int], kind: str = "string") -> Column:
     """A constant list, passed as one text. Spark would otherwise take an expression for every element."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
@@ -131,4 +145,6 @@ def _constants(values: Sequence[str | int], kind: str = "string") -> Column:
 def _last_at_most(ascending: Sequence[str], key: Column) -> Column:
     """The position of the last value that is at most the key, by binary search."""
     values, steps = _constants(ascending), [2**bit for bit in reversed(range(len(ascending).bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), lambda at, step: F.when(F.get(values, at + step) <= key, at + step).otherwise(at))
+    return F.aggregate(
+        F.lit(steps), F.lit(0), lambda at, step: F.when(F.get(values, at + step) <= key, at + step).otherwise(at)
+    )

@@ -35,16 +35,16 @@ def test_shards_are_sorted_and_meet_the_tolerance(spark, shards, tolerance):
     assert all(abs(sum(sizes[:count]) - count * ideal) <= max(tolerance * ideal, 29 / 2) for count in range(shards))
 
 
-def test_a_row_that_is_repeated_in_every_partition_is_spread(spark):
-    rows = spark.range(12_000, numPartitions=40).selectExpr("if(id % 2 = 0, 0, id) AS doc_id", "'same' AS text")
+def test_a_row_that_makes_up_half_the_table_is_spread(spark):
+    rows = spark.range(12_000, numPartitions=2).selectExpr("if(id % 2 = 0, 0, id) AS doc_id", "'same' AS text")
     sizes = shard_sizes(shard_documents(rows, 8).withColumn("size", F.lit(1)).collect())
-    assert max(sizes) <= 1_500 + 150
+    assert max(sizes) <= 1_500 * 1.01
 
 
 def test_the_sample_is_sharded_evenly(spark, sample):
     placed = sharding(spark, sample)
-    texts = {doc_id: text.encode() for doc_id, text in rows_of(load(spark, sample, "documents").select("doc_id", "text"))}
-    expected = [(doc_id, len(text) + 16, zlib.crc32(text), "bytes", None) for doc_id, text in texts.items()]
+    texts = rows_of(load(spark, sample, "documents").select("doc_id", F.col("text").cast("binary")))
+    expected = [(doc_id, len(text) + 16, zlib.crc32(text), "bytes", None) for doc_id, text in texts]
     assert_rows(placed.drop("shard", "slot"), expected)
     sizes = shard_sizes(placed.collect())
     assert len(sizes) == 40 and max(sizes) - sum(sizes) / 40 <= max(row[1] for row in expected)

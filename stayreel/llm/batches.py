@@ -15,6 +15,8 @@ from pyspark.sql.types import DataType, StructType
 
 from stayreel.llm.documents import with_fields
 
+TextFunction = Callable[[pa.Array], pa.Array | list]
+
 # Working arrays take some tens of bytes per byte of text, so this keeps a Python worker small.
 _TEXT_BYTES_PER_SLICE = 2**21
 
@@ -49,20 +51,20 @@ def map_batches(
     return rows.mapInArrow(run, columns)
 
 
-def from_texts(compute: Callable[[pa.Array], pa.Array | list], result_type: str, text: Column) -> Column:
+def from_texts(compute: TextFunction, result_type: str, text: Column) -> Column:
     """The column that ``compute`` makes of a text column, as one Arrow or Python value per text, slice by slice."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def run(texts: pa.Array) -> pa.Array:
         results = (compute(texts[part]) for part in text_slices(texts))
-        typed = [made.cast(arrow_type) if isinstance(made, pa.Array) else pa.array(made, arrow_type) for made in results]
+        typed = [one.cast(arrow_type) if isinstance(one, pa.Array) else pa.array(one, arrow_type) for one in results]
         release_memory()
         return pa.chunked_array(typed, arrow_type).combine_chunks()
 
     return F.arrow_udf(run, result_type)(text)
 
 
-def with_computed(rows: DataFrame, compute: Callable[[pa.Array], pa.Array | list], columns: str, text: Column) -> DataFrame:
+def with_computed(rows: DataFrame, compute: TextFunction, columns: str, text: Column) -> DataFrame:
     """Add ``columns``, given as ``"name type, ..."``, from the struct that ``compute`` makes of each text."""
     schema = StructType.fromDDL(columns)
     return with_fields(rows, from_texts(compute, schema.simpleString(), text), schema.names)

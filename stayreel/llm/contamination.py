@@ -22,7 +22,7 @@ _LETTERS_MARKS_AND_DIGITS = "LMN"
 
 @dataclass(frozen=True)
 class Matching:
-    """What counts as a quote. Texts are compared by their letters and digits in lower case, with one space between words.
+    """What counts as a quote. Texts are compared by their words of letters and digits, in lower case.
 
     An item is cut into equal passages of at most ``passage_chars``, and a passage matches with up to ``error_rate``
     edits per character. So a quote of a whole item is found, as one of its passages has no more than its share of the

@@ -31,6 +31,9 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
+# Such a number is no character, and Python refuses to read one of thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -64,7 +67,7 @@ class _Open:
 def parse_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """The block elements of a page, parents first, and its visible blocks of text in page order."""
     parser = _BlockParser()
-    parser.feed(html)
+    parser.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     parser.close()
     return parser.elements, parser.blocks
 

@@ -63,7 +63,8 @@ def learn_profiles(docs: DataFrame, size: int = 1_000) -> LanguageProfiles:
         for batch in batches:
             for part in (batch[rows] for rows in text_slices(batch["text"])):
                 for lang in part["lang"].unique():
-                    grams, counts = _count_grams(" ".join(strings(part["text"].filter(pc.equal(part["lang"], lang)))), table)
+                    texts = strings(part["text"].filter(pc.equal(part["lang"], lang)))
+                    grams, counts = _count_grams(" ".join(texts), table)
                     yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts})
 
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))

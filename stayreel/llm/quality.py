@@ -55,14 +55,13 @@ class LineRules:
         """The name of the rule that a line of ``chars`` characters breaks. Null for a sound or blank line."""
         is_menu = let(_count(line, _MENU_SEPARATOR), lambda n: (n >= 2) & (chars <= (n + 1) * self.menu_item_chars))
         is_link = line.rlike(rf"(?iu)^\W*+(?:{'|'.join(map(re.escape, self.navigation_phrases)) or '(?!)'})\W*+$")
-        is_notice = (chars <= self.notice_chars) & let(
-            F.lower(line), lambda lower: F.exists(F.lit(list(self.boilerplate_phrases)), lambda one: lower.contains(one))
-        )
+        notices = F.lit([phrase.lower() for phrase in self.boilerplate_phrases])
+        has_notice = let(F.lower(line), lambda lower: F.exists(notices, lambda phrase: lower.contains(phrase)))
         is_noise = _count(line, _NOISE) > F.greatest(self.max_noise * chars, F.lit(2))
         return (
             F.when(~line.rlike(_WORD), None)
             .when(is_menu | is_link, "navigation")
-            .when(is_notice, "boilerplate")
+            .when((chars <= self.notice_chars) & has_notice, "boilerplate")
             .when(~line.rlike(_SENTENCE_END) | is_noise, "punctuation")
         )
 
@@ -77,8 +76,8 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
 
     def judged(line: Column) -> Column:
         return let(
-            F.length(line),
-            lambda chars: F.struct(line.alias("text"), chars.alias("chars"), rules.broken_by(line, chars).alias("rule")),
+            F.struct(line.alias("text"), F.length(line).alias("chars")),
+            lambda measured: measured.withField("rule", rules.broken_by(line, measured["chars"])),
         )
 
     def chars_in(lines: Column) -> Column:

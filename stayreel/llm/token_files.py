@@ -68,8 +68,8 @@ def write_token_files(
                 release_memory()
                 place = {"part": [part], "file": [name], "offset": [file.tell()]}
                 place["bytes"] = [file.write(direct_codes.encode(ids))]
-                one = np.array([len(segment)])
-                yield pa.record_batch({**place, "doc_ids": as_lists(segment["doc_id"], one), "lengths": as_lists(lengths, one)})
+                place["doc_ids"] = as_lists(segment["doc_id"], np.array([len(segment)]))
+                yield pa.record_batch({**place, "lengths": [lengths]})
 
     texts = docs.select("doc_id", whole_text().alias("text")).withColumn("text_hash", F.xxhash64("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -79,11 +79,12 @@ def write_token_files(
     tokens = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, length: total + length)
     counted = materialize(written.withColumn("tokens", tokens))
     placed = running_sum(counted, [], ["offset"], F.col("tokens"), "end", slice_by=F.col("part"))
-    placed.withColumn("start", F.col("end") - F.col("tokens")).drop("part", "tokens").write.parquet(f"{folder}/manifest")
+    manifest = placed.withColumn("start", F.col("end") - F.col("tokens")).drop("part", "tokens")
+    manifest.write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's ``doc_id``, its ``start`` in the corpus, ``n_tokens``, ``ids`` and ``id_bytes``, with the end id."""
+    """Each document's ``doc_id``, ``start``, ``n_tokens``, ``ids`` and ``id_bytes``, its end id included."""
     root, manifest = files.as_uri(spark, folder), spark.read.parquet(f"{folder}/manifest")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

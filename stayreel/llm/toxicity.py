@@ -99,7 +99,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: fl
         edges = offsets(pc.utf8_length(flat).to_numpy())
         blamed = np.flatnonzero(scores >= sentence_threshold)
         origin = edges[sentences.offsets.to_numpy()[text_of[blamed]]]
-        found = pa.record_batch({"start": edges[blamed] - origin, "end": edges[blamed + 1] - origin, "score": scores[blamed]})
+        start, end = edges[blamed] - origin, edges[blamed + 1] - origin
+        found = pa.record_batch({"start": start, "end": end, "score": scores[blamed]})
         columns = {
             "score": noisy_or.probability(model.scorer.bag_hazards(hazards, text_of, len(texts))),
             "offending": as_lists(found.to_struct_array(), np.bincount(text_of[blamed], minlength=len(texts))),
@@ -117,7 +118,8 @@ def _strongest_cues(labelled: DataFrame, max_cues: int) -> list[str]:
             for part in (batch[rows] for rows in text_slices(batch["text"])):
                 text_of, token_of, features = _features(part["text"])
                 coded = features.flatten().dictionary_encode()
-                text_of, cue_of = _expand(*_distinct(text_of, token_of), as_lists(coded.indices, list_lengths(features)))
+                numbers = as_lists(coded.indices, list_lengths(features))
+                text_of, cue_of = _expand(*_distinct(text_of, token_of), numbers)
                 is_toxic, cues = part["toxic"].to_numpy(zero_copy_only=False)[text_of], coded.dictionary
                 toxic, every = (np.bincount(found, minlength=len(cues)) for found in (cue_of[is_toxic], cue_of))
                 yield pa.record_batch({"cue": cues, "toxic": toxic, "all": every})
@@ -147,7 +149,8 @@ def _sample_bags(labelled: DataFrame, cues: list[str], sample_size: int) -> pa.T
         marked_in_each = np.bincount(pc.list_parent_indices(sentences).to_numpy()[marked], minlength=len(texts))
         return as_lists(as_lists(cue_of, cues_in_each), marked_in_each)
 
-    bags = materialize(labelled.select("toxic", from_texts(reduce, "array<array<int>>", F.col("text")).alias("sentences")))
+    reduced = from_texts(reduce, "array<array<int>>", F.col("text"))
+    bags = materialize(labelled.select("toxic", reduced.alias("sentences")))
     size = bags.agg(F.sum(1 + F.size(F.flatten("sentences")))).first()[0] or 1
     return bags.sample(min(1.0, sample_size / size), seed=1).toArrow()
 
@@ -179,7 +182,8 @@ def _find_cues(sentences: pa.Array, cues: Iterable[str]) -> tuple[np.ndarray, np
     """The different pairs of a sentence's number and the number of a cue in it, ascending."""
     sentence_of, token_of, features = _features(sentences)
     numbers = pc.index_in(features.flatten(), pa.array(cues, pa.string()))
-    in_each = np.bincount(pc.list_parent_indices(features).filter(numbers.is_valid()).to_numpy(), minlength=len(features))
+    token_of_cue = pc.list_parent_indices(features).filter(numbers.is_valid()).to_numpy()
+    in_each = np.bincount(token_of_cue, minlength=len(features))
     has_cue = in_each[token_of] > 0
     return _expand(sentence_of[has_cue], token_of[has_cue], as_lists(numbers.drop_null(), in_each))
 

@@ -29,7 +29,7 @@ PAGES = {
         <div><h1>Flood</h1><div>{BODY}<p>Short.</p></div></div><div><div>Most read</div><div>Contact us</div></div>""",
         ["Flood", FIRST, SECOND, "Short."],
     ),
-    "a form around the whole page": (f"<form><h1>Flood</h1>{BODY}<button>Send</button></form>", ["Flood", FIRST, SECOND]),
+    "a form around it all": (f"<form><h1>Flood</h1>{BODY}<button>Send</button></form>", ["Flood", FIRST, SECOND]),
     "references and white space": (
         "<p> Fish &amp;\n\tchips&nbsp;&lt;b&gt; caf&eacute; &#x1F41F; <b>bo</b>ld<br>next <!-- no --></p>",
         ["Fish & chips <b> café 🐟 bold next"],
@@ -39,6 +39,7 @@ PAGES = {
         [FIRST, SECOND],
     ),
     "deep and long": ("<div>" * 5_000 + BODY * 5_000, [FIRST, SECOND] * 5_000),
+    "an endless reference": (f"a&#{'9' * 5_000};b", ["a\ufffdb"]),
     "no markup": ("Just text", ["Just text"]),
     "no article": (f"<nav>{MENU}</nav><div class='ad'>{FIRST}</div><article></article>", []),
     "only links": (MENU, []),

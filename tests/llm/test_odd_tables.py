@@ -25,6 +25,10 @@ def toxicity(docs):
     return score_toxicity(docs, train_toxicity(label_documents(docs, labels)))
 
 
+def contamination(docs):
+    return find_contamination(docs, docs.selectExpr("doc_id AS item_id", "left(text, 60) AS text"))
+
+
 def token_files(docs):
     folder = new_folder(docs.sparkSession, "tokens")
     write_token_files(docs, tokenizer_path(WORD_TOKENIZER), folder, end_id=1)
@@ -37,7 +41,7 @@ ADDING_COLUMNS = {
     "repeated_lines": remove_repeated_lines,
     "sharding": lambda docs: shard_documents(docs, 3),
     "main_text": lambda docs: extract_main_text(docs.withColumn("html", F.col("text"))),
-    "contamination": lambda docs: find_contamination(docs, docs.selectExpr("doc_id AS item_id", "left(text, 60) AS text")),
+    "contamination": contamination,
     "quality": judge_quality,
 }
 MAKING_A_TABLE = {

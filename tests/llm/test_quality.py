@@ -34,7 +34,7 @@ def test_the_counts_are_exact(spark):
 
 def test_lines_go_first_and_then_the_documents_that_lost_too_much(spark):
     # Made-up litter of web pages.
-    litter = ["Home | News | Sport | About us.", "» Read more", "© 2020. All Rights Reserved.", "no stop", "WOW!!! $$$!"]
+    litter = ["Home | News | About us.", "» Read more", "© 2020. All Rights Reserved.", "no stop", "WOW!!! $$$!"]
     texts = ["\n".join([SOUND, *litter, "", SOUND, SOUND]), "\n".join([SOUND, *litter]), "他说。", " \n", None]
     lost = sum(map(len, litter))
     expected = [

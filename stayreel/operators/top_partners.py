@@ -43,7 +43,8 @@ def top_partners(
     sets = materialize(sets.where(F.col("size") >= min_shared))
 
     # A set can share no more hubs than it has, so the threshold of the others stays as it is.
-    credits = materialize(sets.select("set", F.size("hubs")).toDF("a", "credit").where("credit > 0")) if hub_count else None
+    with_hubs = sets.select("set", F.size("hubs")).toDF("a", "credit").where("credit > 0")
+    credits = materialize(with_hubs) if hub_count else None
     ordinary = frequent_pairs(marked.where(~is_hub), "set", "element", min_shared, credits=credits)
     pairs = ordinary.select("a", "b", F.col("occasions").alias("shared"))
     if hub_count >= min_shared:

@@ -39,7 +39,8 @@ def write_scripted_visits(
     """
     photos = PHOTO_FORMAT.by_position(read_lines(spark, photo_paths)).where(is_filled("place_id"))
     places = PLACE_FORMAT.by_position(read_lines(spark, place_path))
-    durations = scripted_durations(photos, places, script, F.floor(F.col("second") / cut_seconds) if cut_seconds else None)
+    cut_by = F.floor(F.col("second") / cut_seconds) if cut_seconds else None
+    durations = scripted_durations(photos, places, script, cut_by)
 
     figures = [figure("duration").alias(name) for figure, name in zip((F.max, F.min, F.avg, F.sum), DAY_COLUMNS)]
     stats = materialize(durations.groupBy("owner", "country").agg(F.count("*").alias("visits"), *figures))

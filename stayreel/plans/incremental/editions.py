@@ -27,7 +27,7 @@ _CHANGES = (
 
 
 class EditionVisitStats(IncrementalJob):
-    """The visit statistics of fixed ``photos``. Each batch is a whole edition of the gazetteer, which replaces the last.
+    """The visit statistics of fixed ``photos``. Each batch is a whole new edition of the gazetteer.
 
     Only the owners with a photo at a place whose countries changed are worked out again, and only their rows that
     differ are written. A country that an owner no longer visits stays in the table with 0 visits.
@@ -63,7 +63,8 @@ class EditionVisitStats(IncrementalJob):
             photos, stored = rows_with_keys(photos, owners), self.table.read(only=owners)
 
         fresh = visit_stats(find_visits(located_photos(photos, rows)), more=[F.sum("seconds").alias("seconds")])
-        old, new = (side.select(*_KEY, F.struct(*_FIGURES).alias(name)) for side, name in ((stored, "old"), (fresh, "new")))
+        figures = F.struct(*_FIGURES)
+        old, new = stored.select(*_KEY, figures.alias("old")), fresh.select(*_KEY, figures.alias("new"))
         differing = materialize(old.join(new, _KEY, "full").where("NOT old <=> new"))
         self.changes.append(_listed(differing), batch)
         self.table.upsert(differing.select(*_KEY, "new.*").fillna(0, "visits"), batch)
@@ -80,6 +81,6 @@ def update_gazetteer(spark: SparkSession, photo_data: str, place_path: str, stat
 
 def _listed(differing: DataFrame) -> DataFrame:
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
-    totals = {f"{side}_{name}": F.coalesce(f"{side}.{name}", F.lit(0)) for side in ("old", "new") for name in _FIGURES[:2]}
-    listed = differing.withColumns({"change": change, **totals})
+    totals = {f"{side}_{name}": F.col(side)[name] for side in ("old", "new") for name in ("visits", "seconds")}
+    listed = differing.withColumns({"change": change, **totals}).fillna(0, list(totals))
     return listed.where("old_visits != new_visits OR old_seconds != new_seconds")

@@ -25,7 +25,7 @@ def canonical_countries(places: DataFrame) -> DataFrame:
     rows = places.select("place_id", _folded(full_name).alias("full_name"), name.alias("name"), url.alias("url"))
 
     pieces = F.explode(F.sequence(F.lit(1), F.size(F.split("full_name", ","))))
-    tails = rows.select("full_name", pieces.alias("n")).withColumn("tail", F.expr("substring_index(full_name, ',', -n)"))
+    tails = rows.withColumn("n", pieces).selectExpr("full_name", "n", "substring_index(full_name, ',', -n) AS tail")
     known = spread_join(tails, rows.select(_folded(F.col("url")).alias("tail")).distinct(), "tail", "left_semi")
     longest = known.groupBy("full_name").agg(F.max_by("tail", "n").alias("tail"))
     spelled = spread_join(rows, longest, "full_name", "left").withColumn("folded", F.coalesce("tail", F.lower("name")))

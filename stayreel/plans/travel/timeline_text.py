@@ -42,7 +42,7 @@ def write_timeline_text(spark: SparkSession, photo_paths: Paths, place_path: str
 
 
 def tally_timeline_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the stages back: each different ``line`` of a ``stage``, its number ``n``, and its ``first_line_no`` if sorted."""
+    """Each different ``line`` of each stored ``stage``, its number ``n``, and its ``first_line_no`` if sorted."""
     stages = {stage: read_lines(spark, f"{folder}/{stage}").select("line") for stage in UNSORTED_STAGES}
     stages |= {stage: _numbered_lines(spark, f"{folder}/{stage}") for stage in SORTED_STAGES}
     named = (lines.withColumn("stage", F.lit(stage)) for stage, lines in stages.items())

@@ -89,7 +89,7 @@ class IncrementalJob(StreamJob, ABC):
         begun = {int(path.rpartition("/")[2]) for path in files.matching(spark, self.folder, f"{_BEGUN}/[0-9]*")}
         if self.table.has_batch(batch):
             if batch not in begun:
-                raise ValueError(f"delivery {batch} is new, but delivery {latest} is already in; give it a higher number")
+                raise ValueError(f"delivery {batch} is new, but delivery {latest} is already in; renumber it")
             return
         if unfinished := {number for number in begun - {batch} if latest is None or number > latest}:
             raise ValueError(f"delivery {min(unfinished)} was interrupted and has to be finished first")

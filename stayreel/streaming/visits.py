@@ -98,7 +98,8 @@ class ClosedVisits(IncrementalJob):
 
         days = arrivals.select("owner", (F.floor(epoch_seconds("taken_at") / DAY) * DAY).alias("day")).distinct()
         heard = days.withColumn("last_day", F.col("day")).unionByName(self.votes.read(before=batch)).groupBy("owner")
-        with cached(heard.agg(F.percentile_approx("day", 0.5).alias("day"), F.max("last_day").alias("last_day"))) as votes:
+        votes = heard.agg(F.percentile_approx("day", 0.5).alias("day"), F.max("last_day").alias("last_day"))
+        with cached(votes):
             has_quorum = F.lit(votes.count() >= self.quorum)
             bounds = votes.where(has_quorum).agg(
                 F.greatest(earliest, F.percentile_approx("day", 0.5) - self.lateness).alias("horizon"),

@@ -227,7 +227,7 @@ def test_a_stop_before_the_marker_is_back_does_not_block_the_rerun(spark, out, m
     move = files.move
     write_table(spark.range(1), str(out))
     with monkeypatch.context() as patch:
-        patch.setattr(files, "move", lambda _, source, target: target.startswith(f"{out}/") or move(spark, source, target))
+        patch.setattr(files, "move", lambda _, source, to: to.startswith(f"{out}/") or move(spark, source, to))
         write_table(spark.range(2), str(out))
     assert not list(out.glob("*OUTPUT"))
     assert write_table(spark.range(3), str(out)).count() == 3
@@ -248,7 +248,7 @@ def test_the_views_count_repeated_places_and_find_the_visits_of_the_operator(spa
     chance = random.Random(1)
     # From one photo in many slices of time to many photos in each, also at equal times.
     lines = [
-        f"1\towner{photos}\t\t2020-1-{chance.randint(1, 3)} {chance.randrange(24)}:{chance.choice((0, 59))}:0\t{place}\t1"
+        f"1\t{photos}\t\t2020-1-{chance.randint(1, 3)} {chance.randrange(24)}:{chance.choice((0, 59))}:0\t{place}\t1"
         for photos in range(1, 200, 7)
         for place in chance.choices("aaabc", k=photos)
     ]
@@ -267,7 +267,8 @@ def test_the_views_count_repeated_places_and_find_the_visits_of_the_operator(spa
 def test_timeline_stages_are_saved_as_text_and_replaced(places, tmp_path, out):
     lines = photo("bo", 2, "p"), photo("ann", 9, "c"), photo("ann", 1, "p"), "", "broken"
     for given in (lines[:1], lines):
-        run("timelines-as-text", "--photos", write(tmp_path / "photos.txt", *given), "--places", places, "--output", out)
+        photos = write(tmp_path / "photos.txt", *given)
+        run("timelines-as-text", "--photos", photos, "--places", places, "--output", out)
     assert text_in(out / "raw") == list(lines)
     assert text_in(out / "lookup") == ["p\tPeru", "c\tChile"]
     assert [line.split("\t")[1] for line in text_in(out / "by_date")] == ["ann", "bo", "ann"]
@@ -276,7 +277,7 @@ def test_timeline_stages_are_saved_as_text_and_replaced(places, tmp_path, out):
 
 
 def test_a_script_decides_the_durations_and_its_failure_fails_the_job(places, tmp_path, out):
-    photos = write(tmp_path / "photos.txt", photo("ann", 1, "p"), photo("ann", 2, "p") + "\textra", photo("ann", 3, "c"))
+    photos = write(tmp_path / "in.txt", photo("ann", 1, "p"), photo("ann", 2, "p") + "\textra", photo("ann", 3, "c"))
     command = "scripted-visits", "--photos", photos, "--places", places, "--output", out, "--script"
     quarter_day_each = "import sys", r"for line in sys.stdin: print(*line.split('\t')[:2], 0.25, sep='\t')"
     for _ in range(2):

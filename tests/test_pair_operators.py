@@ -130,7 +130,7 @@ def test_a_crowd_that_just_misses_the_threshold_is_not_paired(spark):
 
 
 def test_the_work_in_recurring_crowds_follows_the_result(spark, work):
-    """Everyone is in a crowd of 900 on five days. Routes are parabolas modulo 31, so no two meet thrice but one twin."""
+    """Everyone is in a crowd of 900 on five days. Routes are parabolas modulo 31, so only twins meet thrice."""
     route = "(id % 31 * day * day + id div 31 % 31 * day + id div 961) % 31 AS place"
     guests = spark.range(31**3 + 1).withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(5)))).selectExpr("*", route)
     assert_rows(recurring_pairs(guests, "id", "day", 3, ["place"]), [(0, 31**3, 5, 1, 5)])

@@ -91,10 +91,11 @@ def test_a_declared_cut_spreads_one_key_and_keeps_the_result(spark, as_if_large,
             yield day, sum(1 for _ in rows)
 
     rows = spark.range(400).selectExpr("'ann' AS owner", "id div 10 AS day")
-    script = write(tmp_path / "count.sh", "uniq -c | while read n owner day; do printf '%s\\t%s\\t%s\\n' $owner $day $n; done")
+    count_equal_lines = r"uniq -c | while read n owner day; do printf '%s\t%s\t%s\n' $owner $day $n; done"
+    script, columns = write(tmp_path / "count.sh", count_equal_lines), "owner string, day long, n long"
     for cut_by, tasks in ((None, 1), (F.col("day"), 8)):
         by_function = map_histories(rows, ["owner"], ["day"], count_per_day, "day long, n long", cut_by)
-        by_script = transform_with_script(rows, ["owner"], ["day"], script, "owner string, day long, n long", "sh", cut_by)
+        by_script = transform_with_script(rows, ["owner"], ["day"], script, columns, "sh", cut_by)
         for counted in (by_function, by_script):
             assert_rows(counted, [("ann", day, 10) for day in range(40)])
             assert counted.select(F.spark_partition_id()).distinct().count() == tasks

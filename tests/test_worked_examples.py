@@ -45,7 +45,11 @@ def test_a_new_gazetteer_rewrites_only_what_it_changes(spark, tmp_path):
         return spark.read.parquet(out).drop("owner")
 
     update(a="A", b="B")
-    changes = [("A", "changed", 2, 1, DAY, 4 * DAY), ("B", "removed", 1, 0, 2 * DAY, 0), ("C", "added", 0, 1, 0, 5 * DAY)]
+    changes = [
+        ("A", "changed", 2, 1, DAY, 4 * DAY),
+        ("B", "removed", 1, 0, 2 * DAY, 0),
+        ("C", "added", 0, 1, 0, 5 * DAY),
+    ]
     assert_rows(update(a="A", b="A", c="C"), changes)
     assert_rows(update(a="A", b="A", c="C"), [])
 

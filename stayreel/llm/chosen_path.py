@@ -36,12 +36,12 @@ _MEMBERS_SAMPLED = 64
 class ChosenPath:
     """``recall`` is the least probability of finding a pair whose similarity is just ``threshold``.
 
-    A bucket of more than ``bucket_limit`` sets is split further; that changes the work but not the recall.
+    A bucket of more than about ``bucket_limit`` sets is split further; that changes the work but not the recall.
     """
 
     threshold: float = 0.8
     recall: float = 0.9999
-    bucket_limit: int = 250
+    bucket_limit: int = 1_000
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.bucket_limit > 1):
@@ -87,15 +87,15 @@ def candidate_links(sets: DataFrame, search: ChosenPath) -> DataFrame:
         planned = search.runs_missing(list(depths.values()), spare=search.runs_missing(list(depths.values())) // 3)
         runs = range(len(depths), len(depths) + planned)
         roots = F.array(*[F.struct(F.lit(run).alias("run"), F.xxhash64(F.lit(run)).alias("path")) for run in runs])
-        members = sets.withColumn("paths", roots)
+        unsettled = sets.withColumn("paths", roots)
         while runs:
             depths |= {run: depths.get(run, 0) + _LEVELS_PER_SHUFFLE for run in runs}
-            found, members, runs = _settle(materialize(_split(members, search.threshold)), sets, search)
+            found, unsettled, runs = _settle(materialize(_split(unsettled, search.threshold)), unsettled, search)
             links += found
     return functools.reduce(DataFrame.union, links)
 
 
-def _split(members: DataFrame, threshold: float) -> DataFrame:
+def _split(sets: DataFrame, threshold: float) -> DataFrame:
     """The ``run``, ``path`` and ``node`` of the buckets that each set reaches from its ``paths``, some levels down."""
 
     def descend(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -109,35 +109,34 @@ def _split(members: DataFrame, threshold: float) -> DataFrame:
             path = mix(choice + tokens[row, choice % SKETCH_SIZE])
         return pa.record_batch({"run": run, "path": path.view(np.int64), "node": batch["node"].take(row)})
 
-    return map_batches(members, lambda batches: map(descend, batches), "run int, path bigint, node bigint")
+    return map_batches(sets, lambda batches: map(descend, batches), "run int, path bigint, node bigint")
 
 
 def _settle(members: DataFrame, sets: DataFrame, search: ChosenPath) -> tuple[list[DataFrame], DataFrame, list[int]]:
-    """The links of the buckets that end here, the members of those to be split again, and the runs that have such.
+    """The links of the buckets that end here, the sets in those to be split again, and the runs that have such.
 
-    Splitting can't shrink a large bucket whose sets are similar on average. All its sets become candidates.
+    Splitting can't shrink a crowded bucket whose sets are similar on average. All its sets become candidates.
+    Size and similarity are judged on samples, which decide how a bucket is searched but never whether.
     """
-    sizes = members.groupBy("run", "path").agg(F.count("*").alias("size"), F.min("node").alias("hub"))
-    buckets = materialize(sizes.where("size > 1"))
-    is_small = F.col("size") <= search.bucket_limit
-
-    def members_of(chosen: DataFrame) -> DataFrame:
-        return spread_join(members, chosen, ["run", "path"])
-
-    links = [_brute_force(members_of(buckets.where(is_small)).join(sets, "node"), search.least_agreement)]
-    if buckets.where(~is_small).isEmpty():
-        return links, members, []
-
-    crowded = materialize(members_of(buckets.where(~is_small)))
-    sampled = crowded.where(F.pmod(F.xxhash64("path", "node"), "size") < _MEMBERS_SAMPLED).join(sets, "node")
-    samples = sampled.groupBy("run", "path").agg(F.collect_list("sketch").alias("sketches"))
-    agreement = F.arrow_udf(_mean_agreement, "double")("sketches")
-    verdicts = materialize(samples.select("run", "path", (agreement >= search.least_agreement).alias("is_dense")))
-
-    judged = spread_join(crowded, verdicts, ["run", "path"])
-    unsettled = judged.where("NOT is_dense").groupBy("node").agg(F.collect_list(F.struct("run", "path")).alias("paths"))
-    runs = [row.run for row in verdicts.where("NOT is_dense").select("run").distinct().collect()]
-    return [*links, judged.where("is_dense").select("node", "hub")], unsettled.join(sets, "node"), runs
+    sets, lot = sets.select("node", "sketch"), F.xxhash64("path", "node")
+    every = max(1, search.bucket_limit // _MEMBERS_SAMPLED)
+    polled = members.where(F.pmod(lot, every) == 0).groupBy("run", "path")
+    sizes = polled.agg((F.count("*") * every).alias("size"), F.min("node").alias("hub"))
+    crowded = materialize(sizes.where(F.col("size") > search.bucket_limit))
+    if crowded.isEmpty():
+        return [_brute_force(members, sets, search.least_agreement)], sets, []
+    links = _brute_force(spread_join(members, crowded, ["run", "path"], "left_anti"), sets, search.least_agreement)
+
+    in_crowds = materialize(spread_join(members, crowded, ["run", "path"]).join(sets, "node"))
+    samples = in_crowds.where(F.pmod(lot, "size") < _MEMBERS_SAMPLED).groupBy("run", "path")
+    agreement = F.arrow_udf(_mean_agreement, "double")(F.collect_list("sketch"))
+    verdicts = materialize(samples.agg((agreement >= search.least_agreement).alias("is_dense")))
+
+    judged = spread_join(in_crowds, verdicts, ["run", "path"])
+    paths = F.collect_list(F.struct("run", "path")).alias("paths")
+    unsettled = judged.where("NOT is_dense").groupBy("node", "sketch").agg(paths)
+    runs = verdicts.where("NOT is_dense").agg(F.collect_set("run")).first()[0]
+    return [links, judged.where("is_dense").select("node", "hub")], materialize(unsettled) if runs else sets, runs
 
 
 def _mean_agreement(samples: pa.Array) -> pa.Array:
@@ -147,8 +146,8 @@ def _mean_agreement(samples: pa.Array) -> pa.Array:
     return pa.array([among(sketch_matrix(sample.values)) for sample in samples], pa.float64())
 
 
-def _brute_force(members: DataFrame, least_agreement: int) -> DataFrame:
-    """Compare the sketches within each bucket, but for the pairs that are connected already."""
+def _brute_force(members: DataFrame, sets: DataFrame, least_agreement: int) -> DataFrame:
+    """Compare the sketches within each small bucket, but for the pairs that are connected already."""
 
     def connect(buckets: pa.ListArray) -> pa.RecordBatch:
         flat, bucket = buckets.flatten(), np.append(pc.list_parent_indices(buckets).to_numpy(), -1)
@@ -166,5 +165,9 @@ def _brute_force(members: DataFrame, least_agreement: int) -> DataFrame:
         for buckets in (batch["members"] for batch in batches):
             yield from (connect(buckets[part]) for part in slices_by_weight(list_lengths(buckets), _MEMBERS_AT_ONCE))
 
-    buckets = members.repartition("path").groupBy("path").agg(F.collect_list(F.struct("node", "sketch")).alias("members"))
+    # Nearly all buckets hold one set, and many runs arrive at the same others. Sketches travel only to the rest.
+    nodes = members.repartition("path").groupBy("path").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    shared = nodes.where(F.size("nodes") > 1).select(F.xxhash64("nodes").alias("bucket"), "nodes")
+    different = shared.select("bucket", F.explode("nodes").alias("node")).repartition("node").distinct()
+    buckets = different.join(sets, "node").groupBy("bucket").agg(F.collect_list(F.struct(*sets.columns)).alias("members"))
     return map_batches(buckets.select("members"), search, "a bigint, b bigint")

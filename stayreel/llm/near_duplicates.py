@@ -17,13 +17,14 @@ from stayreel.llm.documents import document_key, whole_text
 from stayreel.llm.shingles import min_hashes, overlaps
 from stayreel.operators.graphs import connected_components, merge_trees
 from stayreel.operators.joins import rows_with_keys, sparse_join, spread_join
+from stayreel.session import shuffle_partitions
 from stayreel.sources.workspace import materialize
 
 _BYTES_PER_TILE = 2**21
 
 
 def similarity_classes(
-    docs: DataFrame, width: int = 5, search: ChosenPath = ChosenPath(), texts_per_tile: int = 800
+    docs: DataFrame, width: int = 5, search: ChosenPath = ChosenPath(), texts_per_tile: int = 256
 ) -> DataFrame:
     """One row per row of ``docs``: its ``doc_id``, ``class_id``, ``class_size`` and ``n_links``.
 
@@ -40,7 +41,7 @@ def similarity_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, width: int = 5, search: ChosenPath = ChosenPath(), texts_per_tile: int = 800
+    docs: DataFrame, width: int = 5, search: ChosenPath = ChosenPath(), texts_per_tile: int = 256
 ) -> DataFrame:
     """The first document of each of the :func:`similarity_classes`, unchanged. Of rows equal in id and text, any one."""
     classes = _classify(docs, width, search, texts_per_tile).where("class_size > 1")
@@ -68,20 +69,24 @@ def _classify(docs: DataFrame, width: int, search: ChosenPath, texts_per_tile: i
     distinct = materialize(merged.withColumn("node", F.xxhash64("digest")))
     candidates = distinct.drop("sketch").join(connected_components(candidate_links(distinct, search)), "node")
     compared = materialize(_compare(texts, materialize(candidates), width, search.threshold, texts_per_tile))
-
-    linked = compared.groupBy("digest").agg(F.sum("links").alias("links"))
     grouped = connected_components(compared.select("digest", "root").toDF("a", "b")).toDF("digest", "group")
-    labelled = distinct.join(linked.join(grouped, "digest"), "digest", "left").select(
-        *["digest", "document", "least_id", "copies"],
-        F.coalesce("group", "digest").alias("group"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+
+    # From here on, only the texts that have a copy or a link take part.
+    facts = distinct.select("digest", "document", "least_id", "copies")
+    for more in (compared.drop("root"), grouped):
+        facts = facts.unionByName(more, allowMissingColumns=True)
+    per_text = facts.groupBy("digest").agg(
+        *[F.min(name).alias(name) for name in ("document", "least_id", "copies")],
+        F.coalesce(F.min("group"), "digest").alias("group"),
+        (F.sum(F.coalesce("links", "copies")) - 1).alias("n_links"),
     )
-    labelled = materialize(labelled)
-    classes = labelled.groupBy("group").agg(
+    related = materialize(per_text.where("n_links > 0"))
+    classes = related.groupBy("group").agg(
         F.min("least_id").alias("class_id"), F.sum("copies").alias("class_size"), F.min("document").alias("first")
     )
-    by_text = spread_join(labelled.select("digest", "group", "n_links"), classes, "group").drop("group")
-    return spread_join(rows.select("document", "digest"), by_text, "digest")
+    by_text = spread_join(related.select("digest", "group", "n_links"), classes, "group").drop("group")
+    placed = spread_join(rows.select("document", "digest"), materialize(by_text), "digest", "left")
+    return placed.fillna({"n_links": 0, "class_size": 1}).withColumn("class_id", F.coalesce("class_id", "document.doc_id"))
 
 
 def _compare(texts: DataFrame, candidates: DataFrame, width: int, threshold: float, texts_per_tile: int) -> DataFrame:
@@ -105,6 +110,10 @@ def _compare(texts: DataFrame, candidates: DataFrame, width: int, threshold: flo
     with_text = rows_with_keys(texts, candidates.select("document")).dropDuplicates(["document"]).join(tiled, "document")
 
     paired = with_text.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    cell = ["component", F.least("tile", "other").alias("lower"), F.greatest("tile", "other").alias("upper")]
-    cells = paired.select(*cell, "tile", "digest", "copies", "text").groupBy("component", "lower", "upper")
-    return cells.applyInArrow(link, "digest binary, links bigint, root binary")
+    lower, upper = F.least("tile", "other"), F.greatest("tile", "other")
+    # The cells of a large neighbourhood are dealt to the tasks in turn.
+    tasks = shuffle_partitions(texts.sparkSession)
+    task = F.pmod(F.hash("component") + upper * (upper + 1) / 2 + lower, tasks).cast("int")
+    cell = {"task": task, "component": F.col("component"), "lower": lower, "upper": upper}
+    cells = paired.withColumns(cell).select(*cell, "tile", "digest", "copies", "text").repartitionById(tasks, "task")
+    return cells.groupBy(*cell).applyInArrow(link, "digest binary, links bigint, root binary")

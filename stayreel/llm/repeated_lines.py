@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayreel.llm.documents import document_key, let, unwrap, whole_text
-from stayreel.operators.joins import spread_join
+from stayreel.operators.joins import salted_join, sparse_join
 from stayreel.sources.workspace import materialize
 
 _PADDING = " \t\r\n"
@@ -49,11 +49,11 @@ def remove_repeated_lines(docs: DataFrame, least: RunLength = RunLength()) -> Da
     """
     positions = materialize(_fingerprints(docs, least))
     repeated = materialize(positions.groupBy("fingerprint").count().where("count > 1").drop("count"))
-    runs = materialize(_extend(spread_join(positions, repeated, "fingerprint", "left_semi"), least))
+    runs = materialize(_extend(sparse_join(positions, repeated, ["fingerprint"], "left_semi"), least))
 
     place = F.struct("document", "first_line")
     origins = runs.groupBy("run").agg(F.min(place).alias("origin"), F.count("*").alias("count")).where("count > 1")
-    later = spread_join(runs, materialize(origins.drop("count")), "run").where(place > F.col("origin"))
+    later = salted_join(runs, materialize(origins.drop("count")), ["run"]).where(place > F.col("origin"))
     numbers = later.select("document", F.explode(F.sequence("first_line", "last_line")).alias("number"))
     deletions = materialize(numbers.groupBy("document").agg(F.collect_set("number").alias("deleted")))
 
@@ -61,7 +61,7 @@ def remove_repeated_lines(docs: DataFrame, least: RunLength = RunLength()) -> Da
     deleted = F.col("deleted")
     shortened = F.when(deleted.isNull(), F.col("row.text")).otherwise(_without_lines(whole_text("row.text"), deleted))
     changes = {"text": shortened, "n_removed_lines": F.coalesce(F.array_size(deleted), F.lit(0)).cast("long")}
-    return unwrap(spread_join(keyed, deletions, "document", "left"), changes)
+    return unwrap(sparse_join(keyed, deletions, ["document"], "left"), changes)
 
 
 def _fingerprints(docs: DataFrame, least: RunLength) -> DataFrame:

@@ -36,8 +36,8 @@ def unique_name(purpose: str) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{unique_name(purpose)}"
+    """An unused path inside the shared folder. An application's paths lie together, so they can expire together."""
+    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{unique_name(purpose)}"
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:

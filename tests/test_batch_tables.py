@@ -74,7 +74,8 @@ def test_an_unfinished_batch_is_invisible_and_is_written_over(spark, rows, tmp_p
 def test_steps_are_stored_in_the_folder_that_the_session_names(spark, rows):
     named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     stored = materialize(rows(("a", 1)))
-    assert [Path(urlparse(file).path).parents[1] for file in stored.inputFiles()] == [Path(urlparse(named).path)]
+    own_folder = Path(urlparse(named).path, spark.sparkContext.applicationId)
+    assert [Path(urlparse(file).path).parents[1] for file in stored.inputFiles()] == [own_folder]
     assert_rows(stored, [("a", 1)])
 
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stayreel.operators.joins import rows_with_keys, spread_join
+from stayreel.operators.joins import rows_with_keys, salted_join, sparse_join, spread_join
 from stayreel.session import temporary_settings
 from tests.support import assert_rows, plan_of, rows_of
 
@@ -19,8 +19,9 @@ def lookup(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_spreading_changes_no_result(facts, lookup, how, as_if_large):
-    assert_rows(spread_join(facts, lookup, "key", how), rows_of(facts.join(lookup, "key", how)))
+@pytest.mark.parametrize("join", [spread_join, salted_join, sparse_join])
+def test_spreading_changes_no_result(facts, lookup, join, how, as_if_large):
+    assert_rows(join(facts, lookup, ["key"], how), rows_of(facts.join(lookup, "key", how)))
 
 
 def test_a_hot_key_is_joined_by_many_tasks(facts, lookup, as_if_large):

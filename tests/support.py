@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stayreel.cli import main
@@ -87,3 +87,24 @@ def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain()
     return printed.getvalue()
+
+
+def lose_executors_after_every_step(spark, monkeypatch) -> list[int]:
+    """From now on every write is followed by the loss of all shuffle files and caches, whose blocks are noted."""
+    executor, lost_blocks = spark._jvm.org.apache.spark.SparkEnv.get(), []
+
+    def then_lose_the_executor(store):
+        def stored(*arguments, **options):
+            result = store(*arguments, **options)
+            executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+            caches = list(spark._jsc.sc().getRDDStorageInfo())
+            lost_blocks.append(sum(cache.numCachedPartitions() for cache in caches))
+            for cache in caches:
+                executor.blockManager().master().removeRdd(cache.id(), True)
+            return result
+
+        return stored
+
+    for owner, name in ((DataFrameWriter, "parquet"), (type(spark.range(1)), "checkpoint")):
+        monkeypatch.setattr(owner, name, then_lose_the_executor(getattr(owner, name)))
+    return lost_blocks

@@ -1,12 +1,11 @@
 """Jobs of many steps keep nothing on the executors that they can't compute again."""
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from stayreel.plans.movies.queries import debiased_movie_scores
 from stayreel.plans.travel.queries import companion_groups, photos_by_date
 from stayreel.streaming.queries import stream_closed_visits
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, lose_executors_after_every_step, rows_of
 
 
 @pytest.mark.parametrize(
@@ -17,21 +16,6 @@ def test_losing_all_shuffle_files_and_caches_after_every_step_changes_nothing(
     spark, awkward, monkeypatch, query, uses_cache
 ):
     undisturbed = rows_of(query(spark, awkward))
-    executor, lost_blocks = spark._jvm.org.apache.spark.SparkEnv.get(), []
-
-    def then_lose_the_executor(store):
-        def stored(*arguments):
-            result = store(*arguments)
-            executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
-            caches = list(spark._jsc.sc().getRDDStorageInfo())
-            lost_blocks.append(sum(cache.numCachedPartitions() for cache in caches))
-            for cache in caches:
-                executor.blockManager().master().removeRdd(cache.id(), True)
-            return result
-
-        return stored
-
-    for owner, name in ((DataFrameWriter, "parquet"), (type(spark.range(1)), "checkpoint")):
-        monkeypatch.setattr(owner, name, then_lose_the_executor(getattr(owner, name)))
+    lost_blocks = lose_executors_after_every_step(spark, monkeypatch)
     assert_rows(query(spark, awkward), undisturbed)
     assert sum(lost_blocks) > 0 if uses_cache else lost_blocks

@@ -6,22 +6,18 @@ and within these the similarities are computed exactly. Links are counted where
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayreel.llm.batches import from_texts
 from stayreel.llm.chosen_path import ChosenPath, candidate_links
 from stayreel.llm.documents import document_key, whole_text
-from stayreel.llm.shingles import min_hashes, overlaps
-from stayreel.operators.graphs import connected_components, merge_trees
+from stayreel.llm.neighbourhoods import count_links
+from stayreel.llm.shingles import min_hashes
+from stayreel.operators.graphs import connected_components
 from stayreel.operators.joins import rows_with_keys, sparse_join, spread_join
-from stayreel.session import shuffle_partitions
 from stayreel.sources.workspace import materialize
 
-_BYTES_PER_TILE = 2**21
-
 
 def similarity_classes(
     docs: DataFrame, width: int = 5, search: ChosenPath = ChosenPath(), texts_per_tile: int = 256
@@ -43,7 +39,7 @@ def similarity_classes(
 def drop_near_duplicates(
     docs: DataFrame, width: int = 5, search: ChosenPath = ChosenPath(), texts_per_tile: int = 256
 ) -> DataFrame:
-    """The first document of each of the :func:`similarity_classes`, unchanged. Of rows equal in id and text, any one."""
+    """The first document of each of the :func:`similarity_classes`, unchanged, and once even if it is repeated."""
     classes = _classify(docs, width, search, texts_per_tile).where("class_size > 1")
     counted = classes.groupBy("document", (F.col("document") == F.col("first")).alias("is_first")).count()
     surplus = materialize(counted.where("NOT is_first OR count > 1").drop("count"))
@@ -57,7 +53,7 @@ def drop_near_duplicates(
 
 
 def _classify(docs: DataFrame, width: int, search: ChosenPath, texts_per_tile: int) -> DataFrame:
-    """Each row's ``document`` key and ``n_links``, and the ``class_id``, ``class_size`` and ``first`` key of its class."""
+    """Each row's ``document`` key and ``n_links``, and its ``class_id``, ``class_size`` and ``first`` key."""
     texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
     sketch = from_texts(lambda some: min_hashes(some, width), "binary", F.col("text"))
     described = {"digest": F.unhex(F.md5("text")), "bytes": F.octet_length("text"), "sketch": sketch}
@@ -68,12 +64,19 @@ def _classify(docs: DataFrame, width: int, search: ChosenPath, texts_per_tile: i
     )
     distinct = materialize(merged.withColumn("node", F.xxhash64("digest")))
     candidates = distinct.drop("sketch").join(connected_components(candidate_links(distinct, search)), "node")
-    compared = materialize(_compare(texts, materialize(candidates), width, search.threshold, texts_per_tile))
-    grouped = connected_components(compared.select("digest", "root").toDF("a", "b")).toDF("digest", "group")
+    members = sparse_join(texts, materialize(candidates), ["document"]).dropDuplicates(["document"])
+    classes = _classes_by_text(distinct, materialize(count_links(members, width, search.threshold, texts_per_tile)))
+
+    placed = spread_join(rows.select("document", "digest"), materialize(classes), "digest", "left")
+    named = placed.withColumn("class_id", F.coalesce("class_id", "document.doc_id"))
+    return named.fillna({"n_links": 0, "class_size": 1})
+
 
-    # From here on, only the texts that have a copy or a link take part.
+def _classes_by_text(distinct: DataFrame, links: DataFrame) -> DataFrame:
+    """The number of links and the class of each ``digest`` that has a copy or a link."""
+    groups = connected_components(links.select("digest", "root").toDF("a", "b")).toDF("digest", "group")
     facts = distinct.select("digest", "document", "least_id", "copies")
-    for more in (compared.drop("root"), grouped):
+    for more in (links.drop("root"), groups):
         facts = facts.unionByName(more, allowMissingColumns=True)
     per_text = facts.groupBy("digest").agg(
         *[F.min(name).alias(name) for name in ("document", "least_id", "copies")],
@@ -84,36 +87,4 @@ def _classify(docs: DataFrame, width: int, search: ChosenPath, texts_per_tile: i
     classes = related.groupBy("group").agg(
         F.min("least_id").alias("class_id"), F.sum("copies").alias("class_size"), F.min("document").alias("first")
     )
-    by_text = spread_join(related.select("digest", "group", "n_links"), classes, "group").drop("group")
-    placed = spread_join(rows.select("document", "digest"), materialize(by_text), "digest", "left")
-    return placed.fillna({"n_links": 0, "class_size": 1}).withColumn("class_id", F.coalesce("class_id", "document.doc_id"))
-
-
-def _compare(texts: DataFrame, candidates: DataFrame, width: int, threshold: float, texts_per_tile: int) -> DataFrame:
-    """For each pair of tiles, each linked text's ``digest``, its ``links`` there, and the ``root`` that it reaches."""
-
-    def link(cell: pa.Table) -> pa.Table:
-        shared = overlaps(cell["text"].combine_chunks(), width)
-        sizes, tile = shared.diagonal(), cell["tile"].to_numpy()
-        is_link = shared / (sizes[:, None] + sizes - shared) >= threshold
-        # Pairs within one tile are counted in that tile's own cell.
-        if cell["lower"][0] != cell["upper"][0]:
-            is_link &= tile[:, None] != tile
-        np.fill_diagonal(is_link, False)
-        root = merge_trees(np.arange(len(cell)), *np.nonzero(np.triu(is_link)))
-        links = is_link @ cell["copies"].to_numpy()
-        return pa.table({"digest": cell["digest"], "links": links, "root": cell["digest"].take(root)}).filter(links > 0)
-
-    needed = F.ceil(F.greatest(F.count("*") / texts_per_tile, F.sum("bytes") / _BYTES_PER_TILE))
-    tilings = candidates.groupBy("component").agg(F.least(needed, F.count("*")).alias("tiles"))
-    tiled = spread_join(candidates, tilings, "component").withColumn("tile", F.pmod("node", "tiles"))
-    with_text = rows_with_keys(texts, candidates.select("document")).dropDuplicates(["document"]).join(tiled, "document")
-
-    paired = with_text.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    lower, upper = F.least("tile", "other"), F.greatest("tile", "other")
-    # The cells of a large neighbourhood are dealt to the tasks in turn.
-    tasks = shuffle_partitions(texts.sparkSession)
-    task = F.pmod(F.hash("component") + upper * (upper + 1) / 2 + lower, tasks).cast("int")
-    cell = {"task": task, "component": F.col("component"), "lower": lower, "upper": upper}
-    cells = paired.withColumns(cell).select(*cell, "tile", "digest", "copies", "text").repartitionById(tasks, "task")
-    return cells.groupBy(*cell).applyInArrow(link, "digest binary, links bigint, root binary")
+    return spread_join(related.select("digest", "group", "n_links"), materialize(classes), "group").drop("group")

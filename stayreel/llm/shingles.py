@@ -35,6 +35,12 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     return mix(rolled[spans(starts[:-1], counts)]), counts
 
 
+def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """The different shingle hashes of each text."""
+    hashes, counts = shingle_hashes(texts, width)
+    return [np.unique(own) for own in np.split(hashes, counts.cumsum()[:-1])]
+
+
 def min_hashes(texts: pa.Array, width: int) -> list[bytes]:
     """Each text's sketch: 16 bits of its least shingle in each of ``SKETCH_SIZE`` random orders."""
     hashes, counts = shingle_hashes(texts, width)

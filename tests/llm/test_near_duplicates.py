@@ -101,3 +101,13 @@ def test_the_first_document_of_each_class_stays_once(spark, as_if_large):
     copies = [(number, text) for number in range(10, 60)]
     rows = [*copies, (3, f"{text} more"), (3, f"{text} more"), (3, "other"), (None, ""), (8, None)]
     assert_rows(drop_near_duplicates(documents(spark, rows)), [(3, f"{text} more"), (3, "other"), (None, "")])
+
+
+def test_the_core_of_a_crowd_is_linked_without_comparing_its_pairs(spark):
+    """Comparing the 800 million pairs of these near copies would take far too long."""
+    template = prose(random.Random(11), 60)
+    crowd = spark.range(40_000).select("id", F.concat_ws(" ", F.lit(template), "id")).toDF("doc_id", "text")
+    # This text shares 57 of 71 shingles with the first near copy, and 56 of 72 with the others.
+    fringe = documents(spark, [(-1, f"{template} 0 {prose(random.Random(12), 14)}")])
+    counts = similarity_classes(crowd.union(fringe)).groupBy("class_id", "class_size", "n_links").count()
+    assert_rows(counts, [(-1, 40_001, 1, 1), (-1, 40_001, 39_999, 39_999), (-1, 40_001, 40_000, 1)])

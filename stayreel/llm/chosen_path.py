@@ -105,7 +105,8 @@ def _split(sets: DataFrame, threshold: float) -> DataFrame:
         for _ in range(_LEVELS_PER_SHUFFLE):
             branches = (1 / threshold + mix(path) / 2.0**64).astype(np.int64)
             branch = spans(np.ones_like(branches), branches).astype(np.uint64)
-            row, run, choice = np.repeat(row, branches), np.repeat(run, branches), mix(np.repeat(path, branches) ^ branch)
+            row, run, path = (np.repeat(values, branches) for values in (row, run, path))
+            choice = mix(path ^ branch)
             path = mix(choice + tokens[row, choice % SKETCH_SIZE])
         return pa.record_batch({"run": run, "path": path.view(np.int64), "node": batch["node"].take(row)})
 
@@ -169,5 +170,6 @@ def _brute_force(members: DataFrame, sets: DataFrame, least_agreement: int) -> D
     nodes = members.repartition("path").groupBy("path").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     shared = nodes.where(F.size("nodes") > 1).select(F.xxhash64("nodes").alias("bucket"), "nodes")
     different = shared.select("bucket", F.explode("nodes").alias("node")).repartition("node").distinct()
-    buckets = different.join(sets, "node").groupBy("bucket").agg(F.collect_list(F.struct(*sets.columns)).alias("members"))
+    sketches = F.collect_list(F.struct("node", "sketch")).alias("members")
+    buckets = different.join(sets, "node").groupBy("bucket").agg(sketches)
     return map_batches(buckets.select("members"), search, "a bigint, b bigint")

@@ -100,7 +100,7 @@ def _extend(positions: DataFrame, least: RunLength) -> DataFrame:
     """
     around, centre = F.col("around"), F.col("centre")
     extents = [
-        F.when((back <= centre) & (centre + ahead < F.size(around)), F.slice(around, centre - back + 1, back + ahead + 1))
+        F.when(centre.between(back, F.size(around) - ahead - 1), F.slice(around, centre - back + 1, back + ahead + 1))
         for back in range(least.lines)
         for ahead in range(least.lines - back)
     ]

@@ -99,13 +99,14 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     if rows.isStreaming or _is_small(rows):
         # The hint keeps Spark from broadcasting the rows, whose estimate doesn't allow for exploded lists.
         return rows.join(lookup.hint("merge"), on, how)
-    return salted_join(rows, lookup, on, how)
+    hot = HotKeys(rows, on)
+    return hot.scatter(rows).join(hot.replicate(lookup), hot.join_columns, how).drop(SHARD)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """:func:`spread_join` for a lookup that grows with the rows, and so is never worth a broadcast at scale."""
+    """:func:`spread_join` for a lookup that grows with the rows. It is never broadcast, so all sizes get one plan."""
     hot = HotKeys(rows, on)
-    return hot.scatter(rows).join(hot.replicate(lookup), hot.join_columns, how).drop(SHARD)
+    return hot.scatter(rows).join(hot.replicate(lookup).hint("merge"), hot.join_columns, how).drop(SHARD)
 
 
 def sparse_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -99,7 +99,8 @@ def _byte_level(tokenizer_file: str) -> Vocabulary:
     vocabulary = Vocabulary(tokenizer_file)
     definition = json.loads(vocabulary.definition)
     splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
+    is_byte_level = splitter.get("type") == "ByteLevel"
+    is_plain = is_byte_level and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     spans_words = any(token["lstrip"] or token["rstrip"] or len(token["content"].split()) != 1 for token in added)
     if definition["normalizer"] or not is_plain or spans_words or len(definition["model"]["vocab"]) > _MOST_PIECES:
         raise ValueError(f"{tokenizer_file} isn't a plain byte-level tokenizer of at most {_MOST_PIECES} pieces")
@@ -109,7 +110,8 @@ def _byte_level(tokenizer_file: str) -> Vocabulary:
 def _form_blocks(batches: Iterable[pa.RecordBatch], words_per_block: int, buckets: int) -> Iterator[pa.RecordBatch]:
     gathered, number = [], 0
     for batch in batches:
-        gathered.append(batch)
+        coded = as_lists(batch["words"].flatten().dictionary_encode(), list_lengths(batch["words"]))
+        gathered.append(batch.drop_columns("words").append_column("words", coded))
         if sum(len(some["words"].values) for some in gathered) >= words_per_block:
             yield _block(pa.Table.from_batches(gathered), number, buckets)
             gathered, number = [], number + 1
@@ -123,7 +125,8 @@ def _block(docs: pa.Table, number: int, buckets: int) -> pa.RecordBatch:
     Frequent words get the low slots, which then compress to under two bytes a position.
     """
     block = docs["part"][0].as_py() << 32 | number
-    coded = pc.list_flatten(docs["words"]).dictionary_encode().combine_chunks()
+    coded = pc.list_flatten(docs["words"]).combine_chunks()
+    release_memory()
     words, word_at = coded.dictionary.cast(pa.binary()), coded.indices.to_numpy()
     bucket_of = np.fromiter(map(zlib.crc32, strings(words)), np.int64) % buckets
     entries = pa.table({"bucket": bucket_of, "word": words, "number": np.arange(len(words))})
@@ -133,8 +136,9 @@ def _block(docs: pa.Table, number: int, buckets: int) -> pa.RecordBatch:
     joined = pc.binary_join(as_lists(entries["word"].combine_chunks(), sizes), _BETWEEN_WORDS)
     bundles = {"block": [block] * len(used), "bucket": used, "words": list(map(zstandard.compress, strings(joined)))}
 
-    word_of_entry = entries["number"].to_numpy()
-    entry_of_slot = np.argsort(-np.bincount(word_at)[word_of_entry], kind="stable")
+    word_of_entry, counts = entries["number"].to_numpy(), np.zeros(len(words), np.int64)
+    np.add.at(counts, word_at, 1)
+    entry_of_slot = np.argsort(-counts[word_of_entry], kind="stable")
     slot_of_word = np.argsort(word_of_entry[entry_of_slot]).astype(np.uint32)
     all_docs = np.array([len(docs)])
     columns = {
@@ -153,7 +157,7 @@ def _list_bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _answer(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    """One partition of the table of distinct words. A bundle's answer lists its words' ids plus 1, with 0 after each."""
+    """One partition of the table of distinct words. An answer lists each word's ids plus 1, and then a 0."""
     table = WordTable(vocabulary, _MOST_TABLE_BYTES_PER_TASK)
     for batch in batches:
         for part in slices_by_weight(pc.binary_length(batch["words"]).to_numpy(), _BUNDLE_BYTES_AT_ONCE):
@@ -207,7 +211,8 @@ def _join_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     open_row, open_text = None, []
 
     def finished(rows: pa.Array, texts: list[bytes]) -> pa.RecordBatch:
-        return pa.record_batch({"row": rows, "text": pa.array([text.decode(errors="replace") for text in texts], pa.string())})
+        decoded = [text.decode(errors="replace") for text in texts]
+        return pa.record_batch({"row": rows, "text": pa.array(decoded, pa.string())})
 
     for batch in batches:
         firsts = pc.indices_nonzero(batch["row"].is_valid()).to_numpy().astype(np.int64)

@@ -17,9 +17,13 @@ from stayreel.llm.near_duplicates import drop_near_duplicates
 from stayreel.llm.queries import BYTE_TOKENIZER
 from stayreel.llm.repeated_lines import remove_repeated_lines
 from stayreel.llm.vocabulary import tokenizer_path
+from stayreel.session import temporary_settings
 from stayreel.sources.dataset import load
 from stayreel.sources.workspace import materialize
 
+# A batch on its way to Python is held several times over, and outside the executor's heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in none of the languages that ``lang`` names: all without a letter, and all if it is null."""
@@ -48,8 +52,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``doc_id``, ``token_ids``, ``n_tokens`` and the ``text`` that they decode to; empty for null."""
     tokenizer = tokenizer_path(BYTE_TOKENIZER)
-    kept = F.col("ids").alias("token_ids"), F.size("ids").cast("long").alias("n_tokens")
-    return bpe.decode(bpe.encode(docs, tokenizer).select("doc_id", "ids", *kept), tokenizer)
+    # The ids are stored before they are decoded, so that a task needs one Python worker and not two.
+    with temporary_settings(spark, _SMALL_BATCHES):
+        encoded = materialize(bpe.encode(docs, tokenizer).select("doc_id", "ids"))
+    kept = {"token_ids": F.col("ids"), "n_tokens": F.size("ids").cast("long")}
+    return bpe.decode(encoded.withColumns(kept), tokenizer)
 
 
 STAGES = [

@@ -29,6 +29,8 @@ from stayreel.sources.workspace import materialize
 # anything across these places, whichever version of Unicode it has, so words can be encoded apart.
 _WORD = r"(?U)\s*+(?:\p{L}++(?:(?![.,;:!?])\S++)?+|\S*+)"
 
+_BUNDLE = "block bigint, bucket bigint"
+
 # No UTF-8 text holds this byte.
 _BETWEEN_WORDS = b"\xff"
 
@@ -52,7 +54,13 @@ def encode(docs: DataFrame, tokenizer_file: str, words_per_block: int = 4_000_00
     Even the commonest word is sent only once per block, so it is no hot key.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(_byte_level(tokenizer_file))
-    id_type, buckets = docs.schema["doc_id"].dataType.simpleString(), tasks_for(docs)
+    id_type, tasks = docs.schema["doc_id"].dataType.simpleString(), tasks_for(docs)
+
+    def dealt_by_block(rows: DataFrame) -> DataFrame:
+        """Blocks are few and large, so they are dealt in turn. A hash would give some tasks several and others none."""
+        part, number = F.shiftright("block", 32), F.col("block") % 2**32
+        task = F.pmod(part + F.hash(number), tasks).cast("int")
+        return rows.withColumn("task", task).repartitionById(tasks, "task")
 
     # Sorted, so that a task that is run again forms the same blocks.
     texts = docs.select("doc_id", whole_text().alias("text")).sortWithinPartitions("doc_id", "text")
@@ -63,12 +71,12 @@ def encode(docs: DataFrame, tokenizer_file: str, words_per_block: int = 4_000_00
         "bundles array<struct<block: bigint, bucket: bigint, words: binary>>"
     )
     # Both uses of the blocks read this one shuffle, so the texts are split only once.
-    blocks = map_batches(split, lambda rows: _form_blocks(rows, words_per_block, buckets), columns).repartition("block")
+    blocks = dealt_by_block(map_batches(split, lambda rows: _form_blocks(rows, words_per_block, tasks), columns))
 
-    bundles = map_batches(blocks, _list_bundles, "block bigint, bucket bigint, words binary")
-    dealt = bundles.repartitionById(buckets, F.col("bucket").cast("int"))
-    answers = map_batches(dealt, lambda rows: _answer(rows, vocabulary.value), "block bigint, bucket bigint, ids binary")
-    joined = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    bundles = map_batches(blocks, _list_bundles, f"{_BUNDLE}, words binary")
+    by_bucket = bundles.repartitionById(tasks, F.col("bucket").cast("int"))
+    answers = map_batches(by_bucket, lambda rows: _answer(rows, vocabulary.value), f"{_BUNDLE}, ids binary")
+    joined = blocks.groupBy("task", "block").cogroup(dealt_by_block(answers).groupBy("task", "block"))
     return joined.applyInArrow(_assemble, f"doc_id {id_type}, {ID_COLUMNS}")
 
 

@@ -25,6 +25,10 @@ _FURNITURE_NAMES = frozenset(
     "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
 
+# Tags and words by which pages declare their article. A header in there holds its title.
+_ARTICLE_NAMES = frozenset({"article", "entry", "post", "story"})
+_ARTICLE_TAGS = frozenset({"article", "main"})
+
 # Elements that lay a page out, unlike the paragraphs, lists and tables within a text.
 _CONTAINERS = _FURNITURE_TAGS | {"article", "body", "div", "html", "main"}
 
@@ -37,9 +41,11 @@ _KERNEL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 def extract_main_text(pages: DataFrame, threshold: float = 0.25) -> DataFrame:
     """Add the article of each page's ``html`` as ``text``, and its length in code points as ``n_chars``.
 
-    A block is content if its smoothed score reaches ``threshold`` times the page's best. Character references are
-    decoded, white space in a block becomes one space, and blocks are joined in page order by an empty line. A page
-    that is null, empty or all menus and notices has an empty text. Pages are independent; nothing is shuffled.
+    A block is content if its smoothed score reaches ``threshold`` times the best. On a page with a title, only the
+    paths that run through the article under it compete, so wordy sidebars and comments lose even if nothing names them.
+
+    Character references are decoded, white space in a block becomes one space, and blocks are joined in page order by
+    an empty line. A page that is null, empty or all menus and notices has an empty text. Nothing is shuffled.
     """
 
     def extract(html: str) -> tuple[str, int]:
@@ -61,10 +67,31 @@ def _content(elements: list[Element], blocks: list[Block], threshold: float) ->
     # A path of links is a menu wherever it stands, unless it is marked up as prose.
     is_prose = is_heading | np.array([elements[block.element].tag == "p" for block in blocks])
     scores = np.where(is_prose | (ratios > 0), _smooth(ratios, container, is_heading), 0)
+    scores[~np.isin(path, path[_in_article(elements, blocks, container, np.where(is_heading, 0, ratios))])] = 0
     is_content = (scores > 0) & (scores >= threshold * scores.max())
     return [block.text for block in itertools.compress(blocks, is_content)]
 
 
+def _in_article(elements: list[Element], blocks: list[Block], container: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """Which blocks lie in the least element around both a title and the container with the most scoring text.
+
+    On a page without a title or without such text, all do.
+    """
+    bulk = np.bincount(container, np.where(ratios > 0, [len(block.text) for block in blocks], 0))
+    titled = {block.element for block in blocks if elements[block.element].tag == "h1"}
+    if not titled or not bulk.any():
+        return np.ones(len(blocks), bool)
+    for number in range(max(titled), 0, -1):
+        if number in titled:
+            titled.add(elements[number].parent)
+    root = int(bulk.argmax())
+    while root not in titled:
+        root = elements[root].parent
+    # Parents come first, so an element's descendants follow it without a gap.
+    end = next((number for number in range(root + 1, len(elements)) if elements[number].parent < root), len(elements))
+    return np.array([root <= block.element < end for block in blocks])
+
+
 def _fused_ratios(blocks: list[Block], path: np.ndarray) -> np.ndarray:
     """Each block's score from its path: 0 if that is mostly links, else the geometric mean of four features.
 
@@ -105,8 +132,9 @@ def _places(elements: list[Element], blocks: list[Block]) -> list[tuple[int, int
         outer = places[element.parent]
         in_article = outer is not None and elements[outer[1]].tag == "article"
         declared = (element.names & _FURNITURE_NAMES) | ({element.tag} & _FURNITURE_TAGS)
-        # An article's own header holds its title.
-        if outer is None or (declared - {"header"} if in_article else declared) and number not in wrappers:
+        if outer is not None and (_declares_article(element) or _declares_article(elements[outer[1]])):
+            declared -= {"header"}
+        if outer is None or declared and number not in wrappers:
             places.append(None)
             continue
         path = paths.setdefault((outer[0], element.tag, element.names), len(paths) + 1)
@@ -115,8 +143,12 @@ def _places(elements: list[Element], blocks: list[Block]) -> list[tuple[int, int
     return places
 
 
+def _declares_article(element: Element) -> bool:
+    return element.tag in _ARTICLE_TAGS or element.tag != "body" and not element.names.isdisjoint(_ARTICLE_NAMES)
+
+
 def _wrappers(elements: list[Element], blocks: list[Block]) -> set[int]:
-    """The elements around the article, whatever they are called: they hold its title and most of the page's text."""
+    """The elements around the article, whatever their classes: they hold its title, and are it or hold most text."""
     chars = [0] * len(elements)
     for block in blocks:
         chars[block.element] += len(block.text)
@@ -127,5 +159,6 @@ def _wrappers(elements: list[Element], blocks: list[Block]) -> set[int]:
     return {
         number
         for number, element in enumerate(elements)
-        if element.tag in ("html", "body", "main") or has_title[number] and 2 * chars[number] > chars[0]
+        if element.tag in ("html", "body", "main")
+        or has_title[number] and (element.tag == "article" or 2 * chars[number] > chars[0])
     }

@@ -29,6 +29,25 @@ PAGES = {
         <div><h1>Flood</h1><div>{BODY}<p>Short.</p></div></div><div><div>Most read</div><div>Contact us</div></div>""",
         ["Flood", FIRST, SECOND, "Short."],
     ),
+    "a wordy sidebar and comments that nothing names": (
+        f"""<div class="a"><p>{SECOND}</p></div><div class="b"><h1>Flood</h1><div class="c">{BODY}</div></div>
+        <div class="d"><h3>Your views</h3>{f'<div class="e"><b>Ann</b><p>{FIRST}</p></div>' * 60}</div>""",
+        ["Flood", FIRST, SECOND],
+    ),
+    "an article that goes on after an advert": (
+        f"<div class='x'><h1>Flood</h1>{BODY}</div><div class='y'>{FIRST}</div><div class='x'><p>{SECOND}</p></div>",
+        ["Flood", FIRST, SECOND, SECOND],
+    ),
+    "a title and a lead apart from the text": (
+        f"""<body class="single-post"><header><h1>The Daily</h1></header><div><div class="entry-header"><h1>Flood</h1>
+        <p>{SECOND}</p></div><div class="text">{BODY}</div></div><div class="z"><p>{FIRST}</p></div>""",
+        ["Flood", SECOND, FIRST, SECOND],
+    ),
+    "a header in the main element": (f"<main><header><h1>Flood</h1></header>{BODY}</main>", ["Flood", FIRST, SECOND]),
+    "an article whose classes sound like furniture": (
+        f"<article class='tag-social has-comments'><h1>Flood</h1>{BODY}</article><aside>{BODY * 3}</aside>",
+        ["Flood", FIRST, SECOND],
+    ),
     "a form around it all": (f"<form><h1>Flood</h1>{BODY}<button>Send</button></form>", ["Flood", FIRST, SECOND]),
     "references and white space": (
         "<p> Fish &amp;\n\tchips&nbsp;&lt;b&gt; caf&eacute; &#x1F41F; <b>bo</b>ld<br>next <!-- no --></p>",

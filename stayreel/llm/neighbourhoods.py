@@ -3,6 +3,8 @@
 A neighbourhood is cut into tiles, and each two tiles are compared in a task of their own. That alone would be
 quadratic in a crowd of near copies. So a large neighbourhood is first measured against its centre, the shingles that
 most of its texts have. Texts close enough to it form the core, in which every pair is linked without a comparison.
+The others are its rim. A long chain of revisions is all rim, and there a text goes only to the tiles that can hold a
+partner of it.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayreel.llm.batches import strings, text_slices
+from stayreel.llm.batches import from_texts, strings, text_slices
 from stayreel.llm.shingles import overlaps, shingle_sets
 from stayreel.operators.graphs import merge_trees
 from stayreel.operators.joins import spread_join
@@ -24,6 +26,12 @@ _BYTES_PER_TILE = 2**21
 # Any centre gives the same links. One from more texts only makes the core larger.
 _TEXTS_PER_CENTRE = 15
 
+# Up to this many rim tiles, meeting them all costs less than finding out which ones matter.
+_FEW_TILES = 32
+
+# Texts that are routed together fill about this part of a tile at most, so that hashing still fills tiles evenly.
+_BUNCH_SHARE = 0.25
+
 
 def count_links(members: DataFrame, width: int, threshold: float, texts_per_tile: int) -> DataFrame:
     """Rows of a linked text's ``digest``, a part of its ``links``, and the ``root`` of a text that it is connected to.
@@ -41,12 +49,13 @@ def count_links(members: DataFrame, width: int, threshold: float, texts_per_tile
     totals = materialize(core.groupBy("component").agg(F.sum("copies").alias("total"), F.min("digest").alias("root")))
     in_core = spread_join(core, totals, "component").selectExpr("digest", "total - copies AS links", "root")
     marked = members.join(core.select("digest", F.lit(True).alias("is_core")), "digest", "left")
-    return in_core.union(_compare(_tiled(marked.fillna(False, "is_core"), texts_per_tile), width, threshold))
+    tiled = _tiled(marked.fillna(False, "is_core"), width, threshold, texts_per_tile)
+    return in_core.union(_compare(tiled, width, threshold))
 
 
-def _tiles_for(chosen: Column, texts_per_tile: int) -> Column:
+def _tiles_for(chosen: Column, texts_per_tile: int, filled: float = 1.0) -> Column:
     texts, size = F.count_if(chosen), F.sum(F.when(chosen, F.col("bytes")))
-    return F.least(texts, F.ceil(F.greatest(texts / texts_per_tile, size / _BYTES_PER_TILE)))
+    return F.least(texts, F.ceil(F.greatest(texts / texts_per_tile, size / _BYTES_PER_TILE) / filled))
 
 
 def _core(members: DataFrame, large: DataFrame, width: int, threshold: float) -> DataFrame:
@@ -76,15 +85,52 @@ def _core(members: DataFrame, large: DataFrame, width: int, threshold: float) ->
     return measured.where(F.arrow_udf(is_close, "boolean")("text", "centre")).select("component", "digest", "copies")
 
 
-def _tiled(members: DataFrame, texts_per_tile: int) -> DataFrame:
+def _tiled(members: DataFrame, width: int, threshold: float, texts_per_tile: int) -> DataFrame:
     """Each text with its ``tile``, once for each ``other`` tile that it meets. Core tiles don't meet each other."""
     is_core, rim, core = F.col("is_core"), F.col("rim_tiles"), F.col("core_tiles")
     counts = _tiles_for(~is_core, texts_per_tile), _tiles_for(is_core, texts_per_tile)
     tilings = materialize(members.groupBy("component").agg(*counts).toDF("component", "rim_tiles", "core_tiles"))
-    tile = F.when(is_core, rim + F.pmod(F.xxhash64("digest"), core)).otherwise(F.pmod(F.xxhash64("digest"), rim))
     others = F.sequence(F.lit(0), F.when(is_core, rim).otherwise(rim + core) - 1)
-    tiled = spread_join(members, tilings.where(rim > 0), "component").withColumn("tile", tile)
-    return tiled.withColumn("other", F.explode(others))
+    compact = spread_join(members, tilings.where(rim.between(1, _FEW_TILES)), "component")
+    tiled = compact.withColumn("tile", _tile_of("digest")).withColumn("other", F.explode(others))
+
+    sprawling = tilings.where(rim > _FEW_TILES)
+    if sprawling.isEmpty():
+        return tiled
+    routed = _routed(spread_join(members, sprawling, "component"), width, threshold, texts_per_tile)
+    return tiled.union(routed.select(*tiled.columns))
+
+
+def _tile_of(key: str) -> Column:
+    """A rim tile for a text of the rim, and for one of the core a core tile. Those are numbered after the rim's."""
+    lot, rim = F.xxhash64(key), F.col("rim_tiles")
+    return F.when(F.col("is_core"), rim + F.pmod(lot, "core_tiles")).otherwise(F.pmod(lot, rim))
+
+
+def _routed(members: DataFrame, width: int, threshold: float, texts_per_tile: int) -> DataFrame:
+    """:func:`_tiled`, but a text meets only the tiles that share a mark with its bunch.
+
+    A text's marks are the shingles of least hash, one more than a partner can lack. So two linked texts have their
+    least common shingle as a mark, and no link is lost. A bunch is texts with the same first mark, which are alike.
+    """
+
+    def marks(texts: pa.Array) -> list[np.ndarray]:
+        return [own[: len(own) - int(threshold * len(own)) + 1].view(np.int64) for own in shingle_sets(texts, width)]
+
+    marked = materialize(members.withColumn("marks", from_texts(marks, "array<bigint>", F.col("text"))))
+    marked = marked.withColumn("kind", F.xxhash64("component", "is_core", F.col("marks")[0]))
+    kinds = marked.groupBy("kind").agg(_tiles_for(F.lit(True), texts_per_tile, _BUNCH_SHARE).alias("bunches"))
+    bunch = F.xxhash64("kind", F.pmod(F.xxhash64("digest"), "bunches"))
+    bunched = spread_join(marked, materialize(kinds), "kind").withColumn("bunch", bunch)
+    tiled = bunched.withColumn("tile", _tile_of("bunch"))
+
+    is_core, tile, place = F.col("is_core"), F.col("tile"), ["component", "mark"]
+    held = materialize(tiled.select("component", "bunch", is_core, tile, F.explode("marks").alias("mark")).distinct())
+    lists = F.collect_set(tile).alias("all"), F.collect_set(F.when(~is_core, tile)).alias("rim")
+    holders = materialize(held.groupBy(*place).agg(*lists))
+    others = F.explode(F.when(is_core, F.col("rim")).otherwise(F.col("all")))
+    routes = spread_join(held, holders, place).select("bunch", others.alias("other")).distinct()
+    return tiled.join(routes.hint("merge"), "bunch")
 
 
 def _compare(tiled: DataFrame, width: int, threshold: float) -> DataFrame:

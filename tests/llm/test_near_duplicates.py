@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from stayreel.llm import neighbourhoods
 from stayreel.llm.chosen_path import ChosenPath, candidate_links
 from stayreel.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from stayreel.llm.queries import jaccard_join
@@ -58,6 +59,12 @@ def test_classes_and_links_are_those_of_comparing_all_pairs(spark, search, texts
     assert_rows(found, classes_by_brute_force(rows))
 
 
+def test_routing_texts_to_tiles_loses_no_link_and_counts_none_twice(spark, monkeypatch):
+    monkeypatch.setattr(neighbourhoods, "_FEW_TILES", 1)
+    rows = [*enumerate(planted_texts(), 1_000), *odd_rows()]
+    assert_rows(similarity_classes(documents(spark, rows), texts_per_tile=1), classes_by_brute_force(rows))
+
+
 def test_the_sample_is_joined_as_by_comparing_all_pairs(spark, sample):
     rows = rows_of(load(spark, sample, "documents").select("doc_id", "text"))
     assert_rows(jaccard_join(spark, sample), classes_by_brute_force(rows))
@@ -111,3 +118,18 @@ def test_the_core_of_a_crowd_is_linked_without_comparing_its_pairs(spark):
     fringe = documents(spark, [(-1, f"{template} 0 {prose(random.Random(12), 14)}")])
     counts = similarity_classes(crowd.union(fringe)).groupBy("class_id", "class_size", "n_links").count()
     assert_rows(counts, [(-1, 40_001, 1, 1), (-1, 40_001, 39_999, 39_999), (-1, 40_001, 40_000, 1)])
+
+
+def test_a_long_chain_of_revisions_is_compared_only_with_its_neighbours(spark, monkeypatch):
+    """Each text moves on by 5 of its 100 shingles, so it links to two on either side. They fill 79 tiles."""
+    compare, sent = neighbourhoods._compare, []
+
+    def counting(tiled, *settings):
+        sent.append(tiled.count())
+        return compare(tiled, *settings)
+
+    monkeypatch.setattr(neighbourhoods, "_compare", counting)
+    chain = spark.range(20_000).selectExpr("id AS doc_id", "array_join(sequence(5 * id, 5 * id + 103), ' ') AS text")
+    counts = similarity_classes(chain).groupBy("class_id", "class_size", "n_links").count()
+    assert_rows(counts, [(0, 20_000, 2, 2), (0, 20_000, 3, 2), (0, 20_000, 4, 19_996)])
+    assert sum(sent) < 10 * 20_000

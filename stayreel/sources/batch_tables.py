@@ -114,11 +114,17 @@ class BatchTable:
     def _part(self) -> Column:
         return self.parts.number(F.col(self.parts.column).cast(self.schema[self.parts.column].dataType))
 
+    def _narrowed(self, path: str, touched: set[str]) -> list[str]:
+        """A folder's touched parts, or the folder if all are. For a long list of paths Spark starts a listing job."""
+        parts = files.matching(self.spark, path, f"{_PART}=*")
+        wanted = [part for part in parts if part.rpartition("/")[2] in touched]
+        return [path] if wanted and wanted == parts else wanted
+
     def _scan(self, folders: list[_Folder], only: DataFrame | None = None) -> DataFrame:
         paths = [folder.path for folder in folders]
         if paths and self.parts and only is not None:
-            touched = ",".join(str(number) for (number,) in only.select(self._part()).distinct().collect())
-            paths = [part for path in paths for part in files.matching(self.spark, path, f"{_PART}={{{touched}}}")]
+            touched = {f"{_PART}={number}" for (number,) in only.select(self._part()).distinct().collect()}
+            paths = [part for path in paths for part in self._narrowed(path, touched)]
         stored = StructType([*self.schema, StructField(_BATCH, LongType())])
         if not paths:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in stored]

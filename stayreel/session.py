@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a skewed join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # By default a task opens a file for each of up to 200 partitions, so a few tasks exhaust a limit of 1,024.
+    "spark.shuffle.sort.bypassMergeThreshold": "16",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Loops and micro-batches run the same stages again, which then needn't be compiled again.

@@ -101,7 +101,12 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles, grams_per_tex
 
 
 def keep_known_languages(docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.25) -> DataFrame:
-    """The documents, unchanged, but for those without a letter or too far from every profile."""
+    """The documents, unchanged, but for those without a letter or too far from every profile.
+
+    If no language was learned there is nothing to be far from, and every document with a letter stays.
+    """
+    if not profiles.languages:
+        return docs.where(whole_text().rlike(r"\p{L}"))
     judged = identify_language(docs.select(F.struct("*").alias("row"), "text"), profiles)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
 

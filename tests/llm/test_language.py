@@ -62,6 +62,12 @@ def test_without_examples_every_text_is_undetermined(spark):
     assert_rows(identify_language(documents(spark, [(1, "words")]), profiles), [(1, "words", "und", 0.0)])
 
 
+def test_a_corpus_without_labels_loses_only_its_texts_without_a_letter(spark):
+    profiles = learn_profiles(spark.createDataFrame(EXAMPLES[4:], LABELLED))
+    docs = documents(spark, enumerate(["words", "язык", "12 + 3", "", None]))
+    assert_rows(keep_known_languages(docs, profiles), [(0, "words"), (1, "язык")])
+
+
 def test_held_out_documents_are_identified_without_their_labels(spark, sample, tmp_path):
     docs, predicted = load(spark, sample, "documents"), language_id(spark, sample)
     held_out = predicted.where("held_out").join(docs, "doc_id")

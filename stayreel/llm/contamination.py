@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import functools
+import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,8 +16,10 @@ from pyspark.sql import functions as F
 
 from stayreel.llm.batches import as_lists, from_texts, offsets, strings
 from stayreel.llm.characters import fold, folding_table
-from stayreel.llm.documents import whole_text, with_fields
+from stayreel.llm.documents import unwrap, whole_text, with_fields
 from stayreel.llm.qgram_filter import BARRIER, Q, QGramIndex
+from stayreel.operators.joins import sparse_join
+from stayreel.sources.workspace import materialize
 
 _LETTERS_MARKS_AND_DIGITS = "LMN"
 
@@ -27,17 +31,23 @@ class Matching:
     An item is cut into equal passages of at most ``passage_chars``, and a passage matches with up to ``error_rate``
     edits per character. So a quote of a whole item is found, as one of its passages has no more than its share of the
     edits, and so is a long enough part. An item of fewer than ``min_chars``, such as "Yes", proves nothing and never
-    matches. ``block_chars`` is how much of the benchmark is indexed together; it doesn't change the result.
+    matches.
+
+    About ``block_chars`` of the benchmark are indexed together, at some 60 bytes a character, and no more than
+    ``blocks_per_pass`` such blocks are broadcast at a time. Both bound memory and don't change the result.
     """
 
     error_rate: float = 0.1
     passage_chars: int = 200
     min_chars: int = 24
     block_chars: int = 1_000_000
+    blocks_per_pass: int = 4
 
     def __post_init__(self) -> None:
         if not (0 <= self.error_rate < 1 / Q and Q <= self.min_chars and 2 * Q <= self.passage_chars <= 10_000):
             raise ValueError(f"the filter needs an error rate under 1/{Q} and passages of {2 * Q} to 10,000 characters")
+        if min(self.block_chars, self.blocks_per_pass) < 1:
+            raise ValueError("block_chars and blocks_per_pass must be at least 1")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -45,18 +55,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
     A quote is the best match of one ``passage`` of an ``item_id``: that with the fewest ``edits``, then the first.
     It covers the document's code points from ``start``, counted from 0, up to but not including ``end``.
-    Null and empty texts and items match nothing. The benchmark is broadcast in blocks of bounded size, and every
-    document is searched where it lies, so nothing is shuffled however many documents share a passage.
+    Null and empty texts and items match nothing. Every document is searched where it lies, however many share a
+    passage. A benchmark that is too large for one pass takes several, and only then is anything shuffled.
     """
     item_type = benchmark.schema["item_id"].dataType.simpleString()
-    quote_list = f"array<struct<start: bigint, end: bigint, item_id: {item_type}, passage: bigint, edits: bigint>>"
-
-    def search(block: Broadcast) -> Column:
-        return from_texts(lambda texts: block.value.quotes_in(texts), quote_list, whole_text())
-
-    blocks = map(docs.sparkSession.sparkContext.broadcast, _blocks(benchmark, matching))
-    quotes = F.sort_array(F.concat(F.array().cast(quote_list), *map(search, blocks)))
-    found = with_fields(docs, F.struct(quotes.alias("quotes")), ["quotes"])
+    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
+    count = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / matching.block_chars)
+    blocks = map(docs.sparkSession.sparkContext.broadcast, _blocks(items, count, matching))
+    if count <= matching.blocks_per_pass:
+        found = with_fields(docs, F.struct(_quotes(blocks, item_type).alias("quotes")), ["quotes"])
+    else:
+        found = _search_in_passes(docs, blocks, item_type, matching.blocks_per_pass)
     return found.withColumn("contaminated", F.size("quotes") > 0)
 
 
@@ -66,6 +75,38 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return found.where(~F.col("contaminated")).select("row.*")
 
 
+def _quote_list(item_type: str) -> str:
+    return f"array<struct<start: bigint, end: bigint, item_id: {item_type}, passage: bigint, edits: bigint>>"
+
+
+def _quotes(blocks: Iterable[Broadcast], item_type: str) -> Column:
+    """The different quotes of these blocks in a row's text, in order."""
+
+    def search(block: Broadcast) -> Column:
+        return from_texts(lambda texts: block.value.quotes_in(texts), _quote_list(item_type), whole_text())
+
+    return F.sort_array(F.array_distinct(F.concat(F.array().cast(_quote_list(item_type)), *map(search, blocks))))
+
+
+def _search_in_passes(docs: DataFrame, blocks: Iterator[Broadcast], item_type: str, blocks_per_pass: int) -> DataFrame:
+    """Add ``quotes``. A pass stores only what it finds, and frees its blocks before the next ones are built."""
+    none, digest = F.array().cast(_quote_list(item_type)), F.unhex(F.md5(whole_text())).alias("digest")
+
+    def listed(quotes: Column) -> DataFrame:
+        return docs.select(digest, F.explode(quotes).alias("quote"))
+
+    passes = [listed(none).limit(0)]
+    while some := list(itertools.islice(blocks, blocks_per_pass)):
+        passes.append(materialize(listed(_quotes(some, item_type))))
+        for block in some:
+            block.destroy()
+
+    by_text = functools.reduce(DataFrame.union, passes).groupBy("digest")
+    found = materialize(by_text.agg(F.sort_array(F.collect_set("quote")).alias("quotes")))
+    keyed = docs.select(F.struct("*").alias("row"), digest)
+    return unwrap(sparse_join(keyed, found, ["digest"], "left"), {"quotes": F.coalesce("quotes", none)})
+
+
 @dataclass(frozen=True)
 class _Block:
     """An index of passages, with the ``item_id`` and number of each in ``labels``."""
@@ -93,10 +134,9 @@ class _Block:
         return as_lists(quotes, np.bincount(text_of[best], minlength=len(texts)))
 
 
-def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator[_Block]:
+def _blocks(items: DataFrame, count: int, matching: Matching) -> Iterator[_Block]:
+    """The items, dealt into ``count`` blocks by a hash. Each is fetched and indexed only when it is asked for."""
     table = folding_table(_LETTERS_MARKS_AND_DIGITS)
-    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
-    count = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / matching.block_chars)
     for number in range(count):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), count) == number).toArrow()
         folded = (fold(f" {text} ", table)[0][1:-1] for text in strings(block["text"]))

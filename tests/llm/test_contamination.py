@@ -2,13 +2,14 @@ import random
 
 import numpy as np
 import pytest
+from pyspark import Broadcast, SparkContext
 
 from stayreel.llm import qgram_filter
 from stayreel.llm.contamination import Matching, drop_contaminated, find_contamination
 from stayreel.llm.qgram_filter import QGramIndex
 from stayreel.llm.queries import decontamination
 from stayreel.sources.dataset import load
-from tests.llm.support import documents, prose
+from tests.llm.support import assert_clashing_columns_survive, documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_rows, plan_of, rows_of
 
 ITEMS = "item_id string, text string"
@@ -67,6 +68,31 @@ def test_quotes_are_located_despite_case_punctuation_and_typos(spark, matching):
     assert_rows(drop_contaminated(docs, benchmark, matching), list(enumerate(texts))[2:])
 
 
+def test_a_large_benchmark_is_held_a_few_blocks_at_a_time_and_gives_the_same_quotes(spark, monkeypatch):
+    chance = random.Random(5)
+    items = [(str(number), prose(chance, 20)) for number in range(12)]
+    everything = " ".join(text for _, text in items)
+    quoting = [(1, everything), (1, everything), (1, items[0][1]), (None, items[7][1])]
+    docs = with_clashing_columns(documents(spark, [*quoting, *odd_rows()]))
+    benchmark = spark.createDataFrame(items, ITEMS).coalesce(1)
+    expected = rows_of(find_contamination(docs, benchmark).select("doc_id", "quotes", "contaminated"))
+    assert sorted(len(quotes) for _, quotes, contaminated in expected if contaminated) == [1, 1, 12, 12]
+
+    held, broadcast, destroy = [0], SparkContext.broadcast, Broadcast.destroy
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *given: held.append(held[-1] + 1) or broadcast(*given))
+    monkeypatch.setattr(Broadcast, "destroy", lambda *given: held.append(held[-1] - 1) or destroy(*given))
+    found = find_contamination(docs, benchmark, Matching(block_chars=350, blocks_per_pass=2))
+    assert max(held) == 2 and held.count(0) > 2
+    assert_rows(found.select("doc_id", "quotes", "contaminated"), expected)
+    assert_clashing_columns_survive(found)
+
+
+def test_a_large_benchmark_of_short_items_leaves_all_documents(spark):
+    benchmark = spark.createDataFrame([("a", "Yes"), ("b", "No")], ITEMS).coalesce(1)
+    kept = drop_contaminated(documents(spark, [(1, "Yes")]), benchmark, Matching(block_chars=3, blocks_per_pass=1))
+    assert_rows(kept, [(1, "Yes")])
+
+
 def test_an_empty_benchmark_leaves_all_documents(spark):
     assert_rows(drop_contaminated(documents(spark, [(1, QUESTION)]), spark.createDataFrame([], ITEMS)), [(1, QUESTION)])
 

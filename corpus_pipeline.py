@@ -26,7 +26,7 @@ _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in none of the languages that ``lang`` names: all without a letter, and all if it is null."""
+    """Drop the documents without a letter, and those in none of the languages that ``lang`` names, if it names any."""
     return keep_known_languages(docs, learn_profiles(docs))
 
 

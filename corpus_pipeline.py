@@ -17,16 +17,26 @@ from stayreel.llm.near_duplicates import drop_near_duplicates
 from stayreel.llm.queries import BYTE_TOKENIZER
 from stayreel.llm.repeated_lines import remove_repeated_lines
 from stayreel.llm.vocabulary import tokenizer_path
-from stayreel.session import temporary_settings
 from stayreel.sources.dataset import load
 from stayreel.sources.workspace import materialize
 
-# A batch on its way to Python is held several times over, and outside the executor's heap.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "4m"
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Keep the batches that go to Python small, unless the session has a limit of its own.
+
+    A batch is held several times over, and outside the executor's heap. The limit stays set, since a stage's rows are
+    computed only after it has returned them. No result depends on it.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a letter, and those in none of the languages that ``lang`` names, if it names any."""
+    _limit_batches(spark)
     return keep_known_languages(docs, learn_profiles(docs))
 
 
@@ -41,20 +51,22 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near duplicates, the first. Null and empty texts are one class."""
+    _limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote the dataset's benchmark. Null and empty texts quote nothing."""
+    _limit_batches(spark)
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``doc_id``, ``token_ids``, ``n_tokens`` and the ``text`` that they decode to; empty for null."""
+    _limit_batches(spark)
     tokenizer = tokenizer_path(BYTE_TOKENIZER)
     # The ids are stored before they are decoded, so that a task needs one Python worker and not two.
-    with temporary_settings(spark, _SMALL_BATCHES):
-        encoded = materialize(bpe.encode(docs, tokenizer).select("doc_id", "ids"))
+    encoded = materialize(bpe.encode(docs, tokenizer).select("doc_id", "ids"))
     kept = {"token_ids": F.col("ids"), "n_tokens": F.size("ids").cast("long")}
     return bpe.decode(encoded.withColumns(kept), tokenizer)
 

@@ -28,10 +28,10 @@ _LETTERS_MARKS_AND_DIGITS = "LMN"
 class Matching:
     """What counts as a quote. Texts are compared by their words of letters and digits, in lower case.
 
-    An item is cut into equal passages of at most ``passage_chars``, and a passage matches with up to ``error_rate``
-    edits per character. So a quote of a whole item is found, as one of its passages has no more than its share of the
-    edits, and so is a long enough part. An item of fewer than ``min_chars``, such as "Yes", proves nothing and never
-    matches.
+    An item matches with up to ``error_rate`` edits per character. So does any part of it, wherever it begins and ends,
+    whose length less its edits is ``quote_chars`` or more. An item of fewer than ``min_chars``, such as "Yes", proves
+    nothing and never matches. To tell where in an item a quote lies, its equal passages of at most ``passage_chars``
+    are numbered from 0. They have no bearing on what matches.
 
     About ``block_chars`` of the benchmark are indexed together, at some 60 bytes a character, and no more than
     ``blocks_per_pass`` such blocks are broadcast at a time. Both bound memory and don't change the result.
@@ -42,10 +42,13 @@ class Matching:
     min_chars: int = 24
     block_chars: int = 1_000_000
     blocks_per_pass: int = 4
+    quote_chars: int = 50
 
     def __post_init__(self) -> None:
         if not (0 <= self.error_rate < 1 / Q and Q <= self.min_chars and 2 * Q <= self.passage_chars <= 10_000):
             raise ValueError(f"the filter needs an error rate under 1/{Q} and passages of {2 * Q} to 10,000 characters")
+        if self.quote_chars < Q:
+            raise ValueError(f"the filter needs quotes of at least {Q} characters")
         if min(self.block_chars, self.blocks_per_pass) < 1:
             raise ValueError("block_chars and blocks_per_pass must be at least 1")
 
@@ -53,7 +56,8 @@ class Matching:
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Add the ``quotes`` of the benchmark's items (``item_id``, ``text``) in each document, and ``contaminated``.
 
-    A quote is the best match of one ``passage`` of an ``item_id``: that with the fewest ``edits``, then the first.
+    A quote is the best of the matches that have their middle in one ``passage`` of an ``item_id``: the longest, less a
+    penalty for its ``edits``, then the first.
     It covers the document's code points from ``start``, counted from 0, up to but not including ``end``.
     Null and empty texts and items match nothing. Every document is searched where it lies, however many share a
     passage. A benchmark that is too large for one pass takes several, and only then is anything shuffled.
@@ -109,10 +113,12 @@ def _search_in_passes(docs: DataFrame, blocks: Iterator[Broadcast], item_type: s
 
 @dataclass(frozen=True)
 class _Block:
-    """An index of passages, with the ``item_id`` and number of each in ``labels``."""
+    """An index of whole items, with the id, the folded length and the number of passages of each."""
 
     index: QGramIndex
-    labels: pa.RecordBatch
+    item_ids: pa.Array
+    lengths: np.ndarray
+    passages: np.ndarray
     table: np.ndarray
 
     def quotes_in(self, texts: pa.Array) -> pa.ListArray:
@@ -123,14 +129,17 @@ class _Block:
         original = np.flatnonzero(kept)
         codes[original.searchsorted(text_starts[1:] - 1)] = BARRIER
 
-        matches = np.sort(self.index.search(codes), order=["edits", "start", "end"])
+        matches = self.index.search(codes)
+        matches = matches[np.lexsort([matches["offset"], matches["end"], matches["start"], -matches["score"]])]
         start, end = original[matches["start"]], original[matches["end"] - 1] + 1
         text_of = text_starts.searchsorted(start, "right") - 1
-        best = np.unique(text_of * len(self.labels) + matches["pattern"], return_index=True)[1]
+        item = matches["pattern"]
+        passage = (matches["offset"] + matches["length"] // 2) * self.passages[item] // self.lengths[item]
+        best = np.unique(text_of * self.passages.sum() + offsets(self.passages)[item] + passage, return_index=True)[1]
 
-        labels, origin = self.labels.take(matches["pattern"][best]), text_starts[text_of[best]]
-        columns = [start[best] - origin, end[best] - origin, *labels.columns, matches["edits"][best]]
-        quotes = pa.StructArray.from_arrays(columns, ["start", "end", *labels.schema.names, "edits"])
+        item_ids, origin = self.item_ids.take(item[best]), text_starts[text_of[best]]
+        columns = [start[best] - origin, end[best] - origin, item_ids, passage[best], matches["edits"][best]]
+        quotes = pa.StructArray.from_arrays(columns, ["start", "end", "item_id", "passage", "edits"])
         return as_lists(quotes, np.bincount(text_of[best], minlength=len(texts)))
 
 
@@ -139,14 +148,10 @@ def _blocks(items: DataFrame, count: int, matching: Matching) -> Iterator[_Block
     table = folding_table(_LETTERS_MARKS_AND_DIGITS)
     for number in range(count):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), count) == number).toArrow()
-        folded = (fold(f" {text} ", table)[0][1:-1] for text in strings(block["text"]))
-        passages = [
-            (item, position, passage)
-            for item, codes in enumerate(folded)
-            if len(codes) >= matching.min_chars
-            for position, passage in enumerate(np.array_split(codes, math.ceil(len(codes) / matching.passage_chars)))
-        ]
-        if passages:
-            item_of, positions, patterns = map(list, zip(*passages))
-            labels = pa.record_batch({"item_id": block["item_id"].take(item_of).combine_chunks(), "passage": positions})
-            yield _Block(QGramIndex(patterns, matching.error_rate), labels, table)
+        folded = [fold(f" {text} ", table)[0][1:-1] for text in strings(block["text"])]
+        lengths = np.array([len(codes) for codes in folded])
+        kept = np.flatnonzero(lengths >= matching.min_chars)
+        if len(kept):
+            index = QGramIndex([folded[item] for item in kept], matching.error_rate, matching.quote_chars)
+            passages = -(-lengths[kept] // matching.passage_chars)
+            yield _Block(index, block["item_id"].take(kept).combine_chunks(), lengths[kept], passages, table)

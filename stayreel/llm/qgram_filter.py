@@ -1,12 +1,14 @@
-"""Finding every place where a pattern occurs with few edits, by the q-gram lemma and banded alignment.
+"""Finding every place where a long enough part of a pattern occurs with few edits, by the q-gram lemma and alignment.
 
-If a pattern of m characters occurs with at most k edits, at least m + 1 - q (k + 1) of its q-grams occur intact
+If m characters of a pattern occur with at most k edits, at least m + 1 - q (k + 1) of their q-grams occur intact
 (Jokinen and Ukkonen, 1991), and they lie on k + 1 neighbouring diagonals. So only the bands of diagonals that hold so
-many shared q-grams need to be aligned (Rasmussen, Stoye and Myers, 2006), and no match is lost.
+many shared q-grams need to be aligned (Rasmussen, Stoye and Myers, 2006), and no match is lost. There, each run of
+equal characters is extended to both sides, one edit at a time (Ukkonen, 1985).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -17,6 +19,7 @@ Q = 8
 
 # No alignment runs over this code, so many texts can be searched as one.
 BARRIER = np.uint32(0xFFFFFFFF)
+_PATTERN_END = np.uint32(0xFFFFFFFE)
 
 _STRETCH_CHARS = 2**17
 _MOST_HITS_AT_ONCE = 2**21
@@ -26,44 +29,66 @@ _BUCKETS_PER_GRAM = 8
 # Odd multipliers for the three doublings from one character to eight, and for spreading the result.
 _MULTIPLIERS = tuple(map(np.uint32, (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F)))
 
-# A cell of the alignment holds its edits above this bit, and below it the diagonal on which its path began.
-_EDIT = 1 << 16
-_UNREACHABLE = 1 << 30
+# An edit has to win more characters than this, so that a match doesn't spend its budget on the text around it.
+_EDIT_PENALTY = 4
 
-MATCH = np.dtype([("pattern", np.int64), ("start", np.int64), ("end", np.int64), ("edits", np.int64)])
+# The text from start to end matches a pattern's characters from offset on. A higher score is a better match.
+MATCH = np.dtype([(name, np.int64) for name in ("pattern", "offset", "length", "start", "end", "edits", "score")])
 
 
 class QGramIndex:
-    """Patterns of at least ``Q`` code points, each with a budget of ``error_rate`` edits per character.
+    """Patterns of at least ``Q`` code points. Each can match as a whole, or by any part of ``least_chars`` or more.
 
-    A short pattern's budget is lowered to where one q-gram must still survive.
+    A match has a budget of ``error_rate`` edits per character. A short one's budget is lowered to where one q-gram must
+    still survive. Edits don't count towards ``least_chars``, or they could pad a part that is too short.
     """
 
-    def __init__(self, patterns: Sequence[np.ndarray], error_rate: float):
-        self._codes = np.concatenate(patterns)
-        self._lengths = np.array([len(pattern) for pattern in patterns])
-        self._starts = offsets(self._lengths)[:-1]
-        self.budgets = np.minimum((error_rate * self._lengths).astype(np.int64), self._lengths // Q - 1)
-        self._needed = self._lengths + 1 - Q * (self.budgets + 1)
+    def __init__(self, patterns: Sequence[np.ndarray], error_rate: float, least_chars: int | None = None):
+        lengths = np.array([len(pattern) for pattern in patterns])
+        self._codes = np.insert(np.concatenate(patterns), offsets(lengths), _PATTERN_END)
+        self._starts = offsets(lengths + 1)[:-1] + 1
+        self._lengths, self._error_rate, self._least = lengths, error_rate, least_chars or lengths.max()
+        self.budgets = self._budget(lengths)
+
+        # One half of a match has no more than its share of the edits. So a longer match than this holds a shorter one.
+        full_budget_from = math.ceil(max(1 / (1 / Q - error_rate), self._least / (1 - error_rate)))
+        longest = int(min(2 * full_budget_from, lengths.max()))
+        self._most_edits = int(self._budget(longest))
+        self._reach = 2 * longest + self._most_edits
+        parts = np.arange(self._least, longest + 1)
+        intact_in_parts = parts + 1 - Q * (np.minimum(self._budget(parts), parts - self._least) + 1)
+        self._needed = np.minimum(lengths + 1 - Q * (self.budgets + 1), intact_in_parts.min(initial=longest))
 
         # A band is two steps wide and one starts at every step, so any k + 1 neighbouring diagonals share a band.
-        self._step = 1 << int(self.budgets.max()).bit_length()
-        self._reach = int((self._lengths + self.budgets).max())
+        self._step_bits = self._most_edits.bit_length()
 
-        grams = self._lengths - Q + 1
+        # A hit is one number: its diagonal, then its place in the stretch. Each pattern has diagonals of its own.
+        self._place_bits = (_STRETCH_CHARS + 4 * self._reach).bit_length()
+        self._first_diagonals = offsets(lengths + (1 << self._place_bits))[:-1]
+
+        grams = lengths - Q + 1
         self._bits = int(grams.sum() * _BUCKETS_PER_GRAM).bit_length()
         buckets = self._buckets(self._codes)[spans(self._starts, grams)]
-        order = np.argsort(buckets)
-        self._pattern_of = np.repeat(np.arange(len(patterns)), grams)[order]
-        self._offset_of = spans(np.zeros_like(grams), grams)[order].astype(np.int32)
+        diagonals = spans(self._first_diagonals + (1 << self._place_bits), grams)
+        self._hit_at_zero = diagonals[np.argsort(buckets)] << self._place_bits
         self._first_in = offsets(np.bincount(buckets, minlength=1 << self._bits)).astype(np.int32)
         self._is_used = np.diff(self._first_in) > 0
 
     def search(self, codes: np.ndarray) -> np.ndarray:
-        """The ``MATCH`` records of a text, the best for each end. Overlapping and repeated ones are all listed."""
+        """The ``MATCH`` records of a text, the best around each run of equal characters.
+
+        Overlapping and repeated ones are all listed. A long match with many edits comes in overlapping pieces.
+        """
+        codes = np.concatenate([[BARRIER], codes, [BARRIER]])
         stretches = range(0, len(codes), _STRETCH_CHARS)
         found = [matches for start in stretches for matches in self._search(codes, start, _STRETCH_CHARS)]
-        return np.concatenate([np.empty(0, MATCH), *found])
+        matches = np.concatenate([np.empty(0, MATCH), *found])
+        matches["start"] -= 1
+        matches["end"] -= 1
+        return matches
+
+    def _budget(self, lengths: np.ndarray | int) -> np.ndarray:
+        return np.minimum(np.int64(self._error_rate * lengths), lengths // Q - 1)
 
     def _buckets(self, codes: np.ndarray) -> np.ndarray:
         """The hash bucket of each q-gram. Q-grams that collide only add hits, which the alignment then refutes."""
@@ -72,57 +97,109 @@ class QGramIndex:
         return codes * _MULTIPLIERS[-1] >> (32 - self._bits)
 
     def _search(self, codes: np.ndarray, start: int, length: int) -> Iterator[np.ndarray]:
-        """The matches that begin in a stretch. One with too many hits to hold, as in repetitive text, is halved."""
-        buckets = self._buckets(codes[start : start + length + self._reach])
-        positions = np.flatnonzero(self._is_used.take(buckets))
-        first = self._first_in.take(buckets[positions])
-        hits = self._first_in.take(buckets[positions] + 1) - first
-        if hits.sum() > _MOST_HITS_AT_ONCE and length > self._reach:
+        """The matches around the runs that begin in a stretch. One with too many hits to hold is halved."""
+        origin = max(start - self._reach, 0)
+        buckets = self._buckets(codes[origin : start + length + self._reach])
+        places = np.flatnonzero(self._is_used.take(buckets))
+        first = self._first_in.take(buckets[places])
+        counts = self._first_in.take(buckets[places] + 1) - first
+        if counts.sum() > _MOST_HITS_AT_ONCE and length > self._reach:
             for half in (start, start + length // 2):
                 yield from self._search(codes, half, length // 2)
             return
 
-        entries = spans(first, hits)
-        diagonals = np.repeat(positions, hits) - self._offset_of[entries]
-        patterns, lowest = self._promising_bands(self._pattern_of[entries], diagonals)
-        for part in slices_by_weight(self._lengths[patterns], _MOST_CELLS_AT_ONCE):
-            yield self._align(codes, patterns[part], start + lowest[part])
-
-    def _promising_bands(self, patterns: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pattern and the lowest diagonal of each band that has as many hits as the lemma asks."""
-        steps, counts = np.unique(patterns << 32 | (diagonals + self._reach) // self._step, return_counts=True)
-        counts[:-1] += np.where(np.diff(steps) == 1, counts[1:], 0)
-        steps = steps[counts >= self._needed[steps >> 32]]
-        return steps >> 32, (steps & 0xFFFFFFFF) * self._step - self._reach
-
-    def _align(self, codes: np.ndarray, patterns: np.ndarray, lowest: np.ndarray) -> np.ndarray:
-        """Edit distances within many bands at once, one character of their patterns at a time.
-
-        Each band is widened by a step on both sides, as far as an alignment can stray from its intact q-grams.
+        span = 1 << self._place_bits
+        hits = self._hit_at_zero.take(spans(first, counts)) - np.repeat(places * (span - 1), counts)
+        hits, in_band = self._in_promising_bands(np.sort(hits))
+        diagonals, places = hits >> self._place_bits, hits & (span - 1)
+        patterns = self._first_diagonals.searchsorted(diagonals, "right") - 1
+        at = self._starts[patterns] + diagonals - self._first_diagonals[patterns] - span + places
+        places, spare = origin + places, in_band - self._needed[patterns]
+
+        begins_run = self._codes.take(at - 1) != codes.take(places - 1)
+        seeds = np.flatnonzero(begins_run & (spare >= 0) & (places >= start) & (places < start + length))
+        for part in slices_by_weight(np.full(len(seeds), 2 * self._most_edits + 1), _MOST_CELLS_AT_ONCE):
+            yield from self._align(codes, *(column[seeds[part]] for column in (patterns, at, places, spare)))
+
+    def _in_promising_bands(self, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of sorted hits, those in a band that has as many as the lemma asks, and how many their fuller band has."""
+        steps = hits >> (self._place_bits + self._step_bits)
+        firsts = np.flatnonzero(np.diff(steps, prepend=-1) != 0)
+        counts = np.diff(firsts, append=len(hits))
+        adjoins, beside = np.diff(steps[firsts]) == 1, np.zeros_like(counts)
+        beside[:-1] = adjoins * counts[1:]
+        np.maximum(beside[1:], adjoins * counts[:-1], out=beside[1:])
+        kept = np.flatnonzero(counts + beside >= self._needed.min())
+        return hits[spans(firsts[kept], counts[kept])], np.repeat(counts[kept] + beside[kept], counts[kept])
+
+    def _align(
+        self, codes: np.ndarray, patterns: np.ndarray, at: np.ndarray, places: np.ndarray, spare: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The best match, if any, around each run that begins ``at`` a pattern's character and a place in the text."""
+        runs = self._equal_chars(codes, at, places, 1)
+        patterns, at, places, spare, runs = (column[runs >= Q] for column in (patterns, at, places, spare, runs))
+        left, text_left = self._extend(codes, at - 1, places - 1, spare, -1)
+        right, text_right = self._extend(codes, at + runs, places + runs, spare, 1)
+
+        whole = self._lengths[patterns]
+        hopeful = np.flatnonzero(left.max(axis=0) + runs + right.max(axis=0) >= np.minimum(whole, self._least))
+        before, after = np.divmod(np.arange(len(left) ** 2), len(left))
+        edits = (before + after)[:, None]
+        for part in slices_by_weight(np.full(len(hopeful), len(edits)), _MOST_CELLS_AT_ONCE):
+            seeds = hopeful[part]
+            lengths = left[:, seeds][before] + runs[seeds] + right[:, seeds][after]
+            is_match = ((lengths - edits >= self._least) | (lengths == whole[seeds])) & (edits <= self._budget(lengths))
+            scores = is_match * (lengths - _EDIT_PENALTY * edits)
+            found = np.flatnonzero(is_match.any(axis=0))
+            seeds, best = seeds[found], scores.argmax(axis=0)[found]
+            offset = at[seeds] - left[before[best], seeds] - self._starts[patterns[seeds]]
+            start = places[seeds] - text_left[before[best], seeds]
+            end = places[seeds] + runs[seeds] + text_right[after[best], seeds]
+            columns = [patterns[seeds], offset, lengths[best, found], start, end, edits[best, 0], scores[best, found]]
+            yield np.rec.fromarrays(columns, MATCH)
+
+    def _extend(
+        self, codes: np.ndarray, at: np.ndarray, places: np.ndarray, spare: np.ndarray, way: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """By number of edits and by run, the most characters of the pattern that align one way, and those of the text.
+
+        The lemma counts on ``Q`` characters for each edit, and every one fewer takes another hit elsewhere. So an
+        extension ends once it lags by more than the hits that its band has to ``spare``; its later entries are 0.
         """
-        lengths, origin, width = self._lengths[patterns], lowest - self._step, 4 * self._step
-        window = origin[:, None] + np.arange(lengths.max() + width)
-        texts = np.where((window >= 0) & (window < len(codes)), codes.take(window, mode="clip"), BARRIER)
-
-        # A skipped character costs an edit, and a barrier more than any budget.
-        tolls = np.cumsum(np.where(texts == BARRIER, _UNREACHABLE, _EDIT), axis=1)
-        limits = (self.budgets[patterns] + 1) * _EDIT
-        alive, cells, found = np.arange(len(patterns)), np.tile(np.arange(width), (len(patterns), 1)), []
-        for row in range(lengths.max()):
-            read, toll = texts[alive, row : row + width], tolls[alive, row : row + width]
-            differs = read != self._codes[self._starts[patterns[alive]] + row, None]
-            stepped = cells + np.where(read == BARRIER, _UNREACHABLE, differs * _EDIT)
-            np.minimum(stepped[:, :-1], cells[:, 1:] + _EDIT, out=stepped[:, :-1])
-            cells = np.minimum.accumulate(stepped - toll, axis=1) + toll
-
-            in_budget, is_done = cells < limits[alive, None], lengths[alive] == row + 1
-            if is_done.any():
-                place, diagonal = np.nonzero(in_budget & is_done[:, None])
-                band, (edits, began) = alive[place], np.divmod(cells[place, diagonal], _EDIT)
-                columns = [patterns[band], origin[band] + began, origin[band] + row + 1 + diagonal, edits]
-                found.append(np.rec.fromarrays(columns, MATCH))
-            goes_on = in_budget.any(axis=1) & ~is_done
-            alive, cells = alive[goes_on], cells[goes_on]
+        of_pattern, of_text = np.zeros((2, self._most_edits + 1, len(at)), np.int32)
+        alive, furthest = np.arange(len(at)), np.zeros((1, len(at)), np.int64)
+        for edits in range(1, self._most_edits + 1):
+            gained = of_pattern[edits - 1, alive]
+            goes_on = (Q * (edits - 1) - gained <= spare[alive]) & (self._codes[at + way * gained] != _PATTERN_END)
+            alive, at, places, furthest = (column.compress(goes_on, -1) for column in (alive, at, places, furthest))
             if not len(alive):
                 break
-        return np.concatenate([np.empty(0, MATCH), *found])
+
+            # A character is dropped, changed or added. A diagonal that a barrier cuts off holds -1.
+            shifts = np.arange(-edits, edits + 1)[:, None]
+            is_open = furthest >= 0
+            can_read = is_open & (codes.take(places + way * (furthest + shifts[1:-1]), mode="clip") != BARRIER)
+            stepped = np.full((len(shifts), len(alive)), -1)
+            stepped[:-2] = furthest + is_open
+            np.maximum(stepped[1:-1], furthest + can_read, out=stepped[1:-1])
+            np.maximum(stepped[2:], np.where(can_read, furthest, -1), out=stepped[2:])
+
+            next_at, next_places = (at + way * stepped) * (stepped >= 0), places + way * (stepped + shifts)
+            equal = self._equal_chars(codes, next_at.ravel(), next_places.ravel(), way)
+            furthest = stepped + equal.reshape(stepped.shape)
+            of_pattern[edits, alive] = furthest.max(axis=0)
+            of_text[edits, alive] = of_pattern[edits, alive] + furthest.argmax(axis=0) - edits
+        return of_pattern, of_text
+
+    def _equal_chars(self, codes: np.ndarray, at: np.ndarray, places: np.ndarray, way: int) -> np.ndarray:
+        """For how many characters pattern and text agree from each pair of places, forwards (1) or backwards (-1)."""
+        equal = (self._codes.take(at) == codes.take(places, mode="clip")).astype(np.int64)
+        alive, done = np.flatnonzero(equal), 1
+        while len(alive):
+            width = max(1, min(3 * done, _MOST_CELLS_AT_ONCE // len(alive)))
+            ahead = way * np.arange(done, done + width)[:, None]
+            agree = self._codes.take(at[alive] + ahead, mode="clip") == codes.take(places[alive] + ahead, mode="clip")
+            goes_on = agree.all(axis=0)
+            equal[alive] += np.where(goes_on, width, agree.argmin(axis=0))
+            alive, done = alive[goes_on], done + width
+        return equal

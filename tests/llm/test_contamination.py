@@ -68,6 +68,61 @@ def test_quotes_are_located_despite_case_punctuation_and_typos(spark, matching):
     assert_rows(drop_contaminated(docs, benchmark, matching), list(enumerate(texts))[2:])
 
 
+def has_matching_part(pattern: np.ndarray, text: np.ndarray, error_rate: float, least: int) -> bool:
+    """Whether the pattern or a long enough part is within its budget, by the full table for every beginning."""
+    steps, rows = np.arange(len(text) + 1), np.zeros((len(pattern) + 1, len(text) + 1), int)
+    for length in range(1, len(pattern) + 1):
+        rows, differs = rows[:-1], text != pattern[length - 1 :, None]
+        rows = np.hstack([rows[:, :1] + 1, np.minimum(rows[:, 1:] + 1, rows[:, :-1] + differs)])
+        rows = np.minimum.accumulate(rows - steps, axis=1) + steps
+        budget = min(int(error_rate * length), length // qgram_filter.Q - 1)
+        if rows.min() <= budget and (length - rows.min() >= least or length == len(pattern)):
+            return True
+    return False
+
+
+@pytest.mark.parametrize("letters, error_rate, least", [(2, 0.1, 50), (4, 0.12, 50), (20, 0.1, 50), (20, 0.05, 24)])
+def test_the_filter_finds_just_the_parts_that_the_full_alignment_finds(monkeypatch, letters, error_rate, least):
+    monkeypatch.setattr(qgram_filter, "_STRETCH_CHARS", 64)
+    chance, outcomes = np.random.default_rng(letters), []
+    for _ in range(150):
+        pattern = chance.integers(letters, size=chance.integers(40, 180), dtype=np.uint32)
+        quote = list(pattern[chance.integers(len(pattern) // 4) : len(pattern) - chance.integers(len(pattern) // 4)])
+        for _ in range(chance.integers(len(quote) // 4)):
+            at = chance.integers(len(quote))
+            quote[at : at + chance.integers(3)] = chance.integers(letters, size=chance.integers(3))
+        text = np.array([*chance.integers(letters, size=9), *quote, *chance.integers(letters, size=9)], np.uint32)
+        cut = chance.integers(len(text))
+
+        barred = np.insert(text, cut, qgram_filter.BARRIER)
+        matches = QGramIndex([pattern], error_rate, least).search(barred)
+        outcomes.append(any(has_matching_part(pattern, side, error_rate, least) for side in np.split(text, [cut])))
+        assert (len(matches) > 0) == outcomes[-1]
+        for match in matches:
+            part, found = pattern[match["offset"] :][: match["length"]], barred[match["start"] : match["end"]]
+            assert qgram_filter.BARRIER not in found
+            assert fewest_edits(part, found, anywhere=False) <= match["edits"] <= error_rate * len(part)
+    assert 20 < sum(outcomes) < 130
+
+
+def test_quotes_of_the_start_middle_or_end_of_an_item_and_of_one_that_lost_a_line_are_found(spark):
+    chance = random.Random(6)
+    lines = [prose(chance, 18) for _ in range(3)]
+    item = "\n".join(lines)
+    words = item.split()
+    parts = [" ".join(some) for some in (words[:12], words[8:46], words[21:33], words[-12:])]
+    # Corrupted on purpose, for the test: the middle line left out, and a typo in every twelfth character of a part.
+    mistyped = "".join("z" if at % 12 == 11 else each for at, each in enumerate(parts[2]))
+    quoted = [*parts, f"{lines[0]}\n{lines[2]}", mistyped, item[100:140]]
+    texts = [f"{prose(chance, 30)} {quote} {prose(chance, 30)}" for quote in quoted]
+
+    found = find_contamination(documents(spark, enumerate(texts)), spark.createDataFrame([("i", item)], ITEMS))
+    rows = found.orderBy("doc_id").collect()
+    assert [row.contaminated for row in rows] == [True] * 6 + [False]
+    for row, part in zip(rows, parts):
+        assert [(row.text[quote.start : quote.end].strip(), quote.edits) for quote in row.quotes] == [(part, 0)]
+
+
 def test_a_large_benchmark_is_held_a_few_blocks_at_a_time_and_gives_the_same_quotes(spark, monkeypatch):
     chance = random.Random(5)
     items = [(str(number), prose(chance, 20)) for number in range(12)]

@@ -5,12 +5,15 @@ from __future__ import annotations
 import functools
 import itertools
 import math
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +22,15 @@ from stayreel.llm.characters import fold, folding_table
 from stayreel.llm.documents import unwrap, whole_text, with_fields
 from stayreel.llm.qgram_filter import BARRIER, Q, QGramIndex
 from stayreel.operators.joins import sparse_join
-from stayreel.sources.workspace import materialize
+from stayreel.sources import files
+from stayreel.sources.workspace import materialize, new_folder
 
 _LETTERS_MARKS_AND_DIGITS = "LMN"
 
+# An index is stored in pieces, so that no row is large.
+_PIECES = "piece bigint, content binary, block bigint"
+_PIECE_BYTES = 2**18
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -34,7 +42,7 @@ class Matching:
     are numbered from 0. They have no bearing on what matches.
 
     About ``block_chars`` of the benchmark are indexed together, at some 60 bytes a character, and no more than
-    ``blocks_per_pass`` such blocks are broadcast at a time. Both bound memory and don't change the result.
+    ``blocks_per_pass`` such blocks are held by a worker at a time. Both bound memory and don't change the result.
     """
 
     error_rate: float = 0.1
@@ -87,7 +95,7 @@ def _quotes(blocks: Iterable[Broadcast], item_type: str) -> Column:
     """The different quotes of these blocks in a row's text, in order."""
 
     def search(block: Broadcast) -> Column:
-        return from_texts(lambda texts: block.value.quotes_in(texts), _quote_list(item_type), whole_text())
+        return from_texts(lambda texts: block.value.loaded.quotes_in(texts), _quote_list(item_type), whole_text())
 
     return F.sort_array(F.array_distinct(F.concat(F.array().cast(_quote_list(item_type)), *map(search, blocks))))
 
@@ -143,15 +151,67 @@ class _Block:
         return as_lists(quotes, np.bincount(text_of[best], minlength=len(texts)))
 
 
-def _blocks(items: DataFrame, count: int, matching: Matching) -> Iterator[_Block]:
-    """The items, dealt into ``count`` blocks by a hash. Each is fetched and indexed only when it is asked for."""
+@dataclass(frozen=True)
+class _StoredBlock:
+    """The URIs of a block's files, or their rows. A worker loads it once and keeps it as long as its broadcast."""
+
+    source: list[str] | pa.Table
+
+    @functools.cached_property
+    def loaded(self) -> _Block:
+        pieces = self.source if isinstance(self.source, pa.Table) else pa.concat_tables(map(_read, self.source))
+        return cloudpickle.loads(b"".join(pieces.sort_by("piece")["content"].to_pylist()))
+
+
+def _blocks(items: DataFrame, count: int, matching: Matching) -> Iterator[_StoredBlock]:
+    """The items, dealt into ``count`` blocks by a hash. Tasks index the blocks and store them in the shared folder.
+
+    The searching tasks read them from there. If only Spark can open that folder, each block is fetched and sent on.
+    """
+    if not count:
+        return
+
+    def index(block: pa.Table) -> pa.Table:
+        indexed = _index(block, matching)
+        stored = cloudpickle.dumps(indexed) if indexed else b""
+        pieces = pa.array([stored[at : at + _PIECE_BYTES] for at in range(0, len(stored), _PIECE_BYTES)], pa.binary())
+        numbers = pa.repeat(block["block"][0], len(pieces))
+        return pa.table({"piece": np.arange(len(pieces)), "content": pieces, "block": numbers})
+
+    spark = items.sparkSession
+    folder, dealt = new_folder(spark, "index"), items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), count))
+    dealt.groupBy("block").applyInArrow(index, _PIECES).write.partitionBy("block").parquet(folder)
+    for block in files.matching(spark, folder, "block=*"):
+        uris = [files.as_uri(spark, file) for file in files.matching(spark, block, "*.parquet")]
+        yield _StoredBlock(uris if _can_open(uris[0]) else spark.read.parquet(block).toArrow())
+
+
+def _index(items: pa.Table, matching: Matching) -> _Block | None:
+    """The block of these items, unless all are too short to match."""
     table = folding_table(_LETTERS_MARKS_AND_DIGITS)
-    for number in range(count):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), count) == number).toArrow()
-        folded = [fold(f" {text} ", table)[0][1:-1] for text in strings(block["text"])]
-        lengths = np.array([len(codes) for codes in folded])
-        kept = np.flatnonzero(lengths >= matching.min_chars)
-        if len(kept):
-            index = QGramIndex([folded[item] for item in kept], matching.error_rate, matching.quote_chars)
-            passages = -(-lengths[kept] // matching.passage_chars)
-            yield _Block(index, block["item_id"].take(kept).combine_chunks(), lengths[kept], passages, table)
+    folded = [fold(f" {text} ", table)[0][1:-1] for text in strings(items["text"])]
+    lengths = np.array([len(codes) for codes in folded])
+    kept = np.flatnonzero(lengths >= matching.min_chars)
+    if not len(kept):
+        return None
+    index = QGramIndex([folded[item] for item in kept], matching.error_rate, matching.quote_chars)
+    passages = -(-lengths[kept] // matching.passage_chars)
+    return _Block(index, items["item_id"].take(kept).combine_chunks(), lengths[kept], passages, table)
+
+
+def _open(uri: str) -> pa.NativeFile:
+    file_system, path = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    return file_system.open_input_file(path)
+
+
+def _can_open(uri: str) -> bool:
+    try:
+        _open(uri).close()
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
+def _read(uri: str) -> pa.Table:
+    with _open(uri) as file:
+        return pq.ParquetFile(file).read(use_threads=False)

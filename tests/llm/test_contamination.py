@@ -2,9 +2,9 @@ import random
 
 import numpy as np
 import pytest
-from pyspark import Broadcast, SparkContext
+from pyspark import Broadcast, SparkContext, TaskContext
 
-from stayreel.llm import qgram_filter
+from stayreel.llm import contamination, qgram_filter
 from stayreel.llm.contamination import Matching, drop_contaminated, find_contamination
 from stayreel.llm.qgram_filter import QGramIndex
 from stayreel.llm.queries import decontamination
@@ -142,6 +142,23 @@ def test_a_large_benchmark_is_held_a_few_blocks_at_a_time_and_gives_the_same_quo
     assert_clashing_columns_survive(found)
 
 
+def test_the_benchmark_is_indexed_and_read_by_tasks_only(spark, monkeypatch):
+    docs, benchmark = documents(spark, [(1, QUESTION), (2, "other")]), spark.createDataFrame([("q", QUESTION)], ITEMS)
+
+    def index_in_a_task(*given):
+        return QGramIndex(*given) if TaskContext.get() else pytest.fail("indexed outside a task")
+
+    monkeypatch.setattr(contamination, "QGramIndex", index_in_a_task)
+    monkeypatch.setattr(type(benchmark), "toArrow", lambda *_: pytest.fail("fetched outside a task"))
+    assert drop_contaminated(docs, benchmark).collect() == [(2, "other")]
+
+
+def test_a_shared_folder_that_only_spark_can_open_gives_the_same_result(spark, monkeypatch):
+    docs, benchmark = documents(spark, [(1, QUESTION), (2, "other")]), spark.createDataFrame([("q", QUESTION)], ITEMS)
+    monkeypatch.setattr(contamination.files, "as_uri", lambda *_: "unknown://store/file")
+    assert_rows(drop_contaminated(docs, benchmark), [(2, "other")])
+
+
 def test_a_large_benchmark_of_short_items_leaves_all_documents(spark):
     benchmark = spark.createDataFrame([("a", "Yes"), ("b", "No")], ITEMS).coalesce(1)
     kept = drop_contaminated(documents(spark, [(1, "Yes")]), benchmark, Matching(block_chars=3, blocks_per_pass=1))

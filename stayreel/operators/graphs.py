@@ -16,17 +16,17 @@ from stayreel.operators.pairs import lesser_first
 from stayreel.sources.workspace import materialize
 
 
-def connected_components(edges: DataFrame, edges_per_block: int = 1_000_000) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_block: int = 1_000_000, last_edges: int = 10_000) -> DataFrame:
     """Each ``node`` of the undirected edges (``a``, ``b``) with its ``component``, the least node it reaches.
 
     By randomised contraction. Tasks read their edges in blocks, and every node merges into the node with the least
     hash that it reaches within a block. A pass removes a constant share of the nodes or more, so even a long chain
-    takes a logarithmic number of shrinking passes, and a hub's edges stay spread over all tasks. It ends when the
-    remaining edges make one block.
+    takes a logarithmic number of shrinking passes, and a hub's edges stay spread over all tasks. One task finishes
+    once no more than ``last_edges`` remain and they make one block.
     """
     edges = materialize(lesser_first(edges.select("a", "b").dropna()).distinct())
     passes: list[DataFrame] = []
-    while edges.count() > edges_per_block:
+    while edges.count() > min(last_edges, edges_per_block):
         offers = _offers(edges, lambda node: F.xxhash64(F.lit(len(passes)), node), edges_per_block)
         merges = materialize(offers.groupBy("node").agg(F.min(F.struct("hash", "merged"))["merged"].alias("merged")))
         passes.append(merges)

@@ -44,6 +44,14 @@ def test_components_of_a_chain_a_star_and_a_loop(spark, edges_per_block):
     assert_rows(found, [(node, min(group)) for group in groups for node in group])
 
 
+def test_a_graph_of_middle_size_is_contracted_before_one_task_finishes_it(spark, as_if_large, monkeypatch):
+    chains = spark.range(30_000).selectExpr("id AS a", "id + 3 AS b")
+    gathered, coalesce = [], type(chains).coalesce
+    monkeypatch.setattr(type(chains), "coalesce", lambda rows, n: gathered.append(rows.count()) or coalesce(rows, n))
+    assert_rows(connected_components(chains), [(node, node % 3) for node in range(30_003)])
+    assert 0 < max(gathered) <= 10_000
+
+
 def test_page_rank_with_a_hub_dead_ends_and_an_island(spark, as_if_large):
     chance = random.Random(5)
     moves = [(0, leaf) for leaf in range(1, 40)] + [(chance.randrange(25), chance.randrange(6)) for _ in range(80)]

@@ -6,14 +6,16 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayreel.operators.joins import HotKeys
 from stayreel.session import shuffle_partitions, side_session
 from stayreel.sources.workspace import checkpoint, materialize
 
-_ROWS_PER_TASK = 50_000
+# Every task of every hop reports its metrics to the application, so tasks are small only to keep all cores busy.
+_LEAST_ROWS_PER_TASK = 50_000
+_ROWS_PER_TASK = 1_000_000
 
 # The state is checkpointed after this many hops, which is the most that a lost executor can cost.
 _HOPS_PER_CYCLE = 12
@@ -44,8 +46,7 @@ def solve_fixed_point(
 
     stored = [materialize(links, solver) for links in hops]
     most_rows = max(nodes, *(links.count() for links in stored))
-    # With a single partition Spark would shuffle the cached links anew for every join.
-    tasks = max(2, min(shuffle_partitions(spark), most_rows // _ROWS_PER_TASK))
+    tasks = _tasks_per_hop(spark, most_rows)
     solver.conf.set("spark.sql.shuffle.partitions", str(tasks))
     passes = max(2, _HOPS_PER_CYCLE // len(hops))
     route = [_Hop(links, tasks) for links in stored]
@@ -60,6 +61,14 @@ def solve_fixed_point(
     raise ArithmeticError(f"the values did not settle in {max_cycles} cycles")
 
 
+def _tasks_per_hop(spark: SparkSession, rows: int) -> int:
+    """As many tasks for each core as keep them within their size, and at most the session's shuffle partitions."""
+    cores = spark.sparkContext.defaultParallelism
+    wanted = min(rows // _LEAST_ROWS_PER_TASK, cores * math.ceil(rows / (cores * _ROWS_PER_TASK)))
+    # With a single partition Spark would shuffle the cached links anew for every join.
+    return max(2, min(shuffle_partitions(spark), wanted))
+
+
 class _Hop:
     """Links that are shuffled once, by source, with those of a hub spread over several tasks."""
 
@@ -83,6 +92,8 @@ def _with_echoes(state: DataFrame, route: Sequence[_Hop], passes: int) -> DataFr
         # This only keeps the plan short. The whole cycle runs as one job, for the checkpoint below.
         echo = checkpoint(echo, eager=False)
         state = state.unionByName(echo.toDF("node", f"error_{number}"), allowMissingColumns=True)
+    # A task of the union reports the metrics of all passes, so the passes share their tasks.
+    state = state.coalesce(shuffle_partitions(state.sparkSession))
     return checkpoint(state.groupBy("node").sum(*state.columns[1:]).toDF(*state.columns).fillna(0.0))
 
 

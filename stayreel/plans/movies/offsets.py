@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayreel.operators.fixed_point import solve_fixed_point
-from stayreel.operators.joins import spread_join
+from stayreel.operators.joins import salted_join
 from stayreel.plans.movies.catalogue import rating_totals
 from stayreel.sources.workspace import materialize
 
@@ -26,7 +26,7 @@ def fair_scores(ratings: DataFrame, penalty: float = 10.0) -> DataFrame:
 
     damped_count = F.col("ratings") + penalty
     weight = (-F.col("n") / damped_count).alias("weight")
-    with_users, with_movies = spread_join(rated, users, "user_id"), spread_join(rated, movies, "movie_id")
+    with_users, with_movies = salted_join(rated, users, ["user_id"]), salted_join(rated, movies, ["movie_id"])
     to_users = with_users.select(F.col("movie_id").alias("source"), F.col("user_id").alias("target"), weight)
     to_movies = with_movies.select(F.col("user_id").alias("source"), F.col("movie_id").alias("target"), weight)
 
@@ -34,7 +34,7 @@ def fair_scores(ratings: DataFrame, penalty: float = 10.0) -> DataFrame:
     by_raters = F.sum(F.col("n") * F.col("excess") / damped_count)
     explained = with_users.groupBy("movie_id").agg(by_raters.alias("explained"))
     constant = ((F.col("excess") - F.col("explained")) / damped_count).alias("constant")
-    constants = movies.join(explained, "movie_id").select(F.col("movie_id").alias("node"), constant)
+    constants = movies.join(explained.hint("merge"), "movie_id").select(F.col("movie_id").alias("node"), constant)
 
-    offsets = solve_fixed_point([to_users, to_movies], constants).toDF("movie_id", "offset")
+    offsets = solve_fixed_point([to_users, to_movies], constants).toDF("movie_id", "offset").hint("merge")
     return movies.join(offsets, "movie_id").select("movie_id", "ratings", (mean + F.col("offset")).alias("score"))

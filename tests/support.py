@@ -89,6 +89,18 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def written_plans(monkeypatch) -> dict[str, str]:
+    """From now on the plan of everything that is written as Parquet is noted under its path."""
+    plans, store = {}, DataFrameWriter.parquet
+
+    def noted(writer, path, *arguments, **options):
+        plans[path] = plan_of(writer._df)
+        store(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return plans
+
+
 def lose_executors_after_every_step(spark, monkeypatch) -> list[int]:
     """From now on every write is followed by the loss of all shuffle files and caches, whose blocks are noted."""
     executor, lost_blocks = spark._jvm.org.apache.spark.SparkEnv.get(), []

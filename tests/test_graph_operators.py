@@ -10,12 +10,13 @@ import pytest
 from stayreel.operators.fixed_point import solve_fixed_point
 from stayreel.operators.graphs import connected_components, page_rank
 from stayreel.operators.proximity import proximity_clusters
+from stayreel.plans.movies.offsets import fair_scores
 from stayreel.plans.movies.queries import debiased_movie_scores
 from stayreel.plans.movies.sql import FINITE_RATINGS
 from stayreel.plans.places.queries import place_rank
 from stayreel.plans.places.sql import PLACE_TRAILS
 from stayreel.session import temporary_settings
-from tests.support import assert_rows, rows_of, sql_rows
+from tests.support import assert_rows, plan_of, rows_of, sql_rows, written_plans
 
 
 def groups_of(nodes, edges) -> set[frozenset]:
@@ -89,6 +90,24 @@ def test_debiased_scores_solve_the_penalised_least_squares(spark, dataset):
     assert [row[2] for row in found] == pytest.approx(mean + offsets[: len(movie_ids)], abs=1e-8)
 
 
+def test_debiased_scores_broadcast_neither_users_nor_movies(spark, monkeypatch):
+    plans = written_plans(monkeypatch)
+    scores = fair_scores(spark.range(6).selectExpr("id % 3 AS user_id", "id % 2 AS movie_id", "id % 2 * 2D AS rating"))
+    assert_rows(scores, [(0, 3, 1 - 3 / 13), (1, 3, 1 + 3 / 13)])
+    assert plans and not any("Broadcast" in plan for plan in [*plans.values(), plan_of(scores)])
+
+
+def test_the_passes_of_a_cycle_do_not_multiply_the_tasks_of_a_stage(spark):
+    nodes, tracker = spark.range(10, numPartitions=1), spark.sparkContext.statusTracker()
+    ring = nodes.selectExpr("id AS source", "(id + 1) % 10 AS target", "0.5D AS weight")
+    earlier = set(tracker.getJobIdsForGroup())
+    values = solve_fixed_point([ring], nodes.selectExpr("id AS node", "1D AS constant"))
+    jobs = [tracker.getJobInfo(job) for job in set(tracker.getJobIdsForGroup()) - earlier]
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 8
+    assert_rows(values, [(node, 2.0) for node in range(10)])
+
+
 def kilometres(a, b) -> float:
     north_a, east_a, north_b, east_b = map(math.radians, (*a, *b))
     cosine = math.sin(north_a) * math.sin(north_b) + math.cos(north_a) * math.cos(north_b) * math.cos(east_a - east_b)

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import ElementwiseProduct, HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayreel.functions.text import distinct_words, is_filled
 from stayreel.operators.joins import spread_join
 from stayreel.operators.ranking import ranked_lists, top_k
+from stayreel.operators.topics import TopicModel
 from stayreel.plans.travel.locating import known_countries
 from stayreel.session import tasks_for
 from stayreel.sources.workspace import materialize
@@ -52,10 +51,10 @@ def country_themes(
     weigher = ElementwiseProduct(scalingVec=_feature_weights(tags, width), inputCol="counts", outputCol="features")
     counted = counter.transform(bags.agg(F.collect_set(code).alias("codes")))
     documents = materialize(weigher.transform(counted).select("country", "features"))
-    model = LDA(k=topics, maxIter=_UPDATES, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(documents)
+    model = TopicModel.fit(documents, topics, _UPDATES, seed)
 
-    mix = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
-    mixes = model.transform(documents).select("country", mix).groupBy("country", "topic")
+    mix = F.posexplode("mix").alias("topic", "share")
+    mixes = model.mixes(documents, "country").select("country", mix).groupBy("country", "topic")
     shares = mixes.agg(F.avg("share").alias("share"), F.count("*").alias("visitors"))
     described = shares.join(F.broadcast(_top_tags(model, tags)), "topic")
     return described.select("country", "topic", "share", "visitors", "top_tags")
@@ -79,14 +78,13 @@ def _feature_weights(tags: DataFrame, width: int) -> np.ndarray:
     return np.bincount(feature, weight / uses * uses.sum() / weight.sum(), width)
 
 
-def _top_tags(model: LDAModel, tags: DataFrame) -> DataFrame:
+def _top_tags(model: TopicModel, tags: DataFrame) -> DataFrame:
     """One row per topic with the tags that are both likely in it and peculiar to it.
 
     A feature is named after its heaviest tag.
     """
-    entries = F.inline(F.arrays_zip("termIndices", "termWeights")).alias("feature", "likelihood")
     names = tags.groupBy("feature").agg(F.max(F.struct("weight", "tag"))["tag"].alias("tag"))
-    terms = model.describeTopics(model.vocabSize()).select("topic", entries).join(names, "feature")
+    terms = model.likelihoods(tags.sparkSession).join(names, "feature")
     peculiarity = F.col("likelihood") / F.sum("likelihood").over(Window.partitionBy("feature"))
     scored = terms.withColumn("relevance", F.col("likelihood") * peculiarity**3)
     return ranked_lists(top_k(scored, ["topic"], [F.desc("relevance"), "tag"], 10), ["topic"], F.col("tag"), "top_tags")

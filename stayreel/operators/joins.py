@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +24,13 @@ _SAMPLED_PER_SHARD = 100
 _BROADCAST_ALLOWANCE = 8
 _MUCH_LARGER = 100
 
-# The rows of a key filter, of 64 bits each. That is all that is broadcast, however many keys there are.
+# The most rows of a key filter, of 64 bits each. That is all that is broadcast, however many keys there are.
 _FILTER_WORDS = 2**21
 
+# A filter that is filled like this lets about one in thirty of the other rows through.
+_KEYS_PER_WORD = 8
+_BITS_PER_KEY = 4
+
 
 class HotKeys:
     """The keys of a table that have too many rows for one task, found on a sample.
@@ -62,6 +67,10 @@ class HotKeys:
         every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
         return self._with_shards(rows).withColumn(SHARD, every_shard).drop("_shards")
 
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        """Join shard by shard, without broadcasting either side."""
+        return self.scatter(rows).join(self.replicate(lookup).hint("merge"), self.join_columns, how).drop(SHARD)
+
     def _with_shards(self, rows: DataFrame) -> DataFrame:
         # Null can be a hot key too: it matches nothing, but an outer join still shuffles its rows.
         is_hot = [F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in self._on]
@@ -105,8 +114,7 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """:func:`spread_join` for a lookup that grows with the rows. It is never broadcast, so all sizes get one plan."""
-    hot = HotKeys(rows, on)
-    return hot.scatter(rows).join(hot.replicate(lookup).hint("merge"), hot.join_columns, how).drop(SHARD)
+    return HotKeys(rows, on).join(rows, lookup, how)
 
 
 def sparse_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -121,19 +129,24 @@ def sparse_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 def rows_with_keys(rows: DataFrame, keys: DataFrame, filter_words: int = _FILTER_WORDS) -> DataFrame:
     """The rows of a long history that match a row of ``keys`` in all its columns, without shuffling the others.
 
-    Keys that are too many to broadcast each set one bit in a filter of fixed size, which is broadcast instead.
-    Only the rows that hit a set bit go on to the exact join.
+    Keys that are too many to broadcast each set a few bits in a filter, which is broadcast instead. It has a byte
+    per key, up to ``filter_words``. Only the rows that find all their bits set go on to the exact join.
     """
     on = keys.columns
-    if not _is_small(keys):
-        rows = rows.join(*_key_filter(rows, keys, filter_words), "left_semi")
-    return spread_join(rows, keys.distinct(), on, "left_semi").select(*rows.columns)
+    if _is_small(keys) or rows.isStreaming or _is_small(rows):
+        return spread_join(rows, keys.distinct(), on, "left_semi").select(*rows.columns)
+    words = min(filter_words, keys.count() // _KEYS_PER_WORD + 1)
+    hits = rows.join(*_key_filter(rows, keys, words, _BITS_PER_KEY), "left_semi")
+    # Looking for hot keys among the hits would build and broadcast the filter a second time.
+    return HotKeys(rows, on).join(hits, keys.distinct(), "left_semi").select(*rows.columns)
 
 
-def _key_filter(rows: DataFrame, keys: DataFrame, filter_words: int) -> tuple[DataFrame, Column]:
-    """A broadcast table with one bit set for each key, and the condition on which a row hits such a bit."""
+def _key_filter(rows: DataFrame, keys: DataFrame, filter_words: int, bits: int = 1) -> tuple[DataFrame, Column]:
+    """A broadcast table with some ``bits`` of one word set for each key, and the condition on which a row hits it."""
     typed = [F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in keys.columns]
-    position = F.pmod(F.xxhash64(*typed), 64 * filter_words)
-    word, bit = F.shiftright(position, 6), F.call_function("shiftleft", F.lit(1).cast("long"), position % 64)
-    key_filter = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return F.broadcast(key_filter), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    code, one = F.xxhash64(*typed), F.lit(1).cast("long")
+    word = F.pmod(F.shiftright(code, 6 * bits), filter_words)
+    chosen = (F.call_function("shiftleft", one, F.shiftright(code, 6 * n).bitwiseAND(63)) for n in range(bits))
+    mask = reduce(lambda left, right: left.bitwiseOR(right), chosen)
+    key_filter = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return F.broadcast(key_filter), (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)

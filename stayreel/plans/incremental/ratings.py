@@ -26,7 +26,8 @@ class RevisedGenreMeans(IncrementalJob):
         super().__init__(folder, SnapshotTable(spark, f"{folder}/means", columns))
         self.current = KeyedTable(spark, f"{folder}/current_ratings", _CURRENT, _PAIR, parts=Parts.hashed("user_id"))
         self.counts = SnapshotTable(spark, f"{folder}/counts", "genre string, rating double, n bigint")
-        self.genres = movie_genres(movies)
+        # The catalogue grows with the ratings, and a broadcast would collect all of it again for every delivery.
+        self.genres = movie_genres(movies).hint("merge")
 
     def _update(self, rows: DataFrame, batch: int) -> None:
         self.current.upsert(self._newer_than_stored(finite_ratings(rows), batch), batch)
@@ -47,5 +48,6 @@ class RevisedGenreMeans(IncrementalJob):
         version = F.struct("rated_at", "batch_no", "rating")
         offered = ratings.groupBy(*_PAIR).agg(F.max(version).alias("new"))
         stored = self.current.read(before=batch, only=ratings.select(*_PAIR)).select(*_PAIR, version.alias("old"))
-        newer = offered.join(stored, _PAIR, "left").where(F.col("old").isNull() | (F.col("new") > F.col("old")))
+        both = offered.join(stored.hint("merge"), _PAIR, "left")
+        newer = both.where(F.col("old").isNull() | (F.col("new") > F.col("old")))
         return newer.select(*_PAIR, "new.*", F.col("old.rating").alias("replaced"))

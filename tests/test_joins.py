@@ -57,6 +57,14 @@ def test_the_key_filter_changes_no_result(spark, facts, filter_words, as_if_larg
     assert_rows(rows_with_keys(facts, keys, filter_words), expected)
 
 
+def test_the_key_filter_has_a_byte_per_key(spark, as_if_large, monkeypatch):
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows.count()) or broadcast(rows))
+    found = rows_with_keys(spark.range(24_000), spark.range(0, 24_000, 3))
+    assert_rows(found, [(key,) for key in range(0, 24_000, 3)])
+    assert 0 < sum(sent) <= 1_001
+
+
 def test_joins_that_keep_unmatched_lookup_rows_are_refused(facts, lookup):
     with pytest.raises(ValueError, match="full"):
         spread_join(facts, lookup, "key", "full")

@@ -51,14 +51,14 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def tasks_for(rows: DataFrame) -> int:
+def tasks_for(rows: DataFrame, bytes_per_task: int = _LEAST_BYTES_PER_TASK) -> int:
     """A number of tasks for a shuffle that Spark must not coalesce: the session's, or one per core for few rows.
 
     It goes by the size of the tables that are read, as Spark's estimate after a join is the product of theirs.
     """
     spark, scans = rows.sparkSession, _optimized_plan(rows).collectLeaves()
     read_bytes = sum(scans.apply(position).stats().sizeInBytes() for position in range(scans.size()))
-    wanted = max(spark.sparkContext.defaultParallelism, read_bytes // _LEAST_BYTES_PER_TASK)
+    wanted = max(spark.sparkContext.defaultParallelism, read_bytes // bytes_per_task)
     return min(shuffle_partitions(spark), wanted)
 
 

@@ -68,7 +68,8 @@ class GenreLeaders(_Leaderboard):
     def __init__(self, movies: DataFrame, folder: str, k: int = 5):
         columns = "genre string, rank bigint, movie_id bigint, title string, n bigint"
         super().__init__(movies.sparkSession, folder, columns, "genre", most_rated_first(), k)
-        self.movies = movies
+        # The catalogue grows with the ratings, and a broadcast would collect all of it again for every micro-batch.
+        self.movies = movies.hint("merge")
 
     def _changes(self, stream: DataFrame) -> DataFrame:
         return rating_counts(stream)

@@ -11,6 +11,9 @@ from stayreel.session import tasks_for, temporary_settings
 from stayreel.sources.workspace import new_folder
 from stayreel.streaming.jobs import StreamJob, delivery_names
 
+# Every micro-batch runs a task per partition in each of its stages, though it brings only a part of the rows.
+_BYTES_PER_PARTITION = 2**24
+
 
 def each_delivery(deliveries: DataFrame, by: str) -> Iterator[DataFrame]:
     """All rows, unchanged, one delivery after the other."""
@@ -22,7 +25,7 @@ def replay(job: StreamJob, deliveries: DataFrame) -> DataFrame:
     spark = deliveries.sparkSession
     inbox = new_folder(spark, "inbox")
     # A stream's state keeps the number of partitions that it started with, and Spark never coalesces them.
-    state_layout = {"spark.sql.shuffle.partitions": str(tasks_for(deliveries))}
+    state_layout = {"spark.sql.shuffle.partitions": str(tasks_for(deliveries, _BYTES_PER_PARTITION))}
     for delivery in each_delivery(deliveries, "batch_no"):
         delivery.write.mode("append").parquet(inbox)
         with temporary_settings(spark, state_layout):

@@ -5,6 +5,8 @@ import pytest
 from stayreel.plans.incremental.ratings import RevisedGenreMeans
 from stayreel.sources.dataset import DELIVERED_RATING
 from stayreel.sources.workspace import materialize
+from stayreel.streaming.ratings import GenreLeaders
+from stayreel.streaming.replay import replay
 from tests.support import assert_rows, written_plans
 
 
@@ -22,3 +24,9 @@ def test_revised_means_do_not_broadcast_the_catalogue(movies, ratings, tmp_path,
     plans = written_plans(monkeypatch)
     assert_rows(RevisedGenreMeans(movies, str(tmp_path)).catch_up(ratings), [("a", 1, 4.0), ("b", 1, 4.0)])
     assert "Broadcast" not in plans[f"{tmp_path}/counts/batch_2"]
+
+
+def test_genre_leaders_do_not_broadcast_the_catalogue(movies, ratings, tmp_path, monkeypatch):
+    plans = written_plans(monkeypatch)
+    assert_rows(replay(GenreLeaders(movies, str(tmp_path)), ratings), [("a", 1, 1, "One", 2), ("b", 1, 1, "One", 2)])
+    assert "Broadcast" not in plans[f"{tmp_path}/ranking/batch_1"]

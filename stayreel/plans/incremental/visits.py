@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stayreel.operators.stays import turning_points
 from stayreel.plans.travel.locating import located_photos
 from stayreel.plans.travel.visits import DAY_COLUMNS, find_visits, time_slice, visit_stats
+from stayreel.session import side_session
 from stayreel.sources.batch_tables import AppendTable, KeyedTable, Parts
 from stayreel.streaming.jobs import IncrementalJob
 
@@ -16,6 +17,9 @@ SIGHTING = "owner string, taken_at timestamp_ntz, country string"
 # A part holds 1,024 slices of time, which is about four months.
 _BY_SEASON = Parts("slice", lambda number: F.shiftright(number, 10))
 
+# Late photos leave many tiny files. Spark counts each as 4 MB by default, and then gives all large ones to one task.
+_READ_BY_SIZE = {"spark.sql.files.openCostInBytes": "32k"}
+
 
 class VisitLedger:
     """What has to be remembered to revise visits: every sighting, and apart from them those that decide the visits.
@@ -26,7 +30,7 @@ class VisitLedger:
     """
 
     def __init__(self, places: DataFrame, folder: str):
-        spark, self.places = places.sparkSession, places
+        spark, self.places = side_session(places.sparkSession, _READ_BY_SIZE), places
         self.sightings = AppendTable(spark, f"{folder}/sightings", f"{SIGHTING}, slice bigint", parts=_BY_SEASON)
         self.turning_points = AppendTable(spark, f"{folder}/turning_points", SIGHTING, parts=Parts.hashed("owner"))
 

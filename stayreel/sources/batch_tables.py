@@ -26,15 +26,17 @@ class Parts(NamedTuple):
     """How the rows of a batch are divided into subfolders: by a ``number`` that follows from one ``column``.
 
     A read for some values of that column opens only their subfolders. There must be few different numbers.
+    Unless the division ``is_even``, a part may get most of a batch, as the current season does.
     """
 
     column: str
     number: Callable[[Column], Column]
+    is_even: bool = False
 
     @classmethod
     def hashed(cls, column: str, count: int = 16) -> Parts:
         """Parts for keys that come in no order. A table keeps its count for life."""
-        return cls(column, lambda value: F.pmod(F.xxhash64(value), count))
+        return cls(column, lambda value: F.pmod(F.xxhash64(value), count), is_even=True)
 
 
 class _Folder(NamedTuple):
@@ -131,6 +133,13 @@ class BatchTable:
             return self.spark.range(0).select(*nulls).limit(0)
         return self.spark.read.schema(stored).parquet(*paths, recursiveFileLookup=True)
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """The rows with their part, in tasks of about equal size that each write few files."""
+        parted = rows.withColumn(_PART, self._part())
+        if self.parts.is_even:
+            return parted.hint("rebalance", _PART)
+        return parted.repartitionByRange(_PART, self.parts.column, F.xxhash64(*rows.columns))
+
     def _write(self, rows: DataFrame, batch: int) -> None:
         if self.has_batch(batch):
             return
@@ -144,7 +153,7 @@ class BatchTable:
             taken_in = self._scan([folder for folder in live if folder.merges < merges])
             rows, path = self._current(rows.unionByName(taken_in)), f"{path}_merged_{merges}"
         if self.parts:
-            dealt = rows.withColumn(_PART, self._part()).hint("rebalance", _PART)
+            dealt = self._dealt(rows)
             dealt.sortWithinPartitions(_PART, self.parts.column).write.parquet(path, "overwrite", partitionBy=_PART)
         else:
             rows.write.parquet(path, "overwrite")

@@ -3,11 +3,13 @@
 import pytest
 
 from stayreel.plans.incremental.ratings import RevisedGenreMeans
+from stayreel.plans.incremental.visits import VisitLedger
 from stayreel.sources.dataset import DELIVERED_RATING
 from stayreel.sources.workspace import materialize
 from stayreel.streaming.ratings import GenreLeaders
 from stayreel.streaming.replay import replay
 from tests.support import assert_rows, written_plans
+from tests.test_scaling import largest_share
 
 
 @pytest.fixture
@@ -30,3 +32,14 @@ def test_genre_leaders_do_not_broadcast_the_catalogue(movies, ratings, tmp_path,
     plans = written_plans(monkeypatch)
     assert_rows(replay(GenreLeaders(movies, str(tmp_path)), ratings), [("a", 1, 1, "One", 2), ("b", 1, 1, "One", 2)])
     assert "Broadcast" not in plans[f"{tmp_path}/ranking/batch_1"]
+
+
+def test_the_current_season_is_spread_over_the_tasks_beside_many_late_photos(spark, tmp_path, as_if_large):
+    second = "1600000000 + IF(id < 40, -id * 12000000, id)"
+    taken = f"string(timestamp_seconds({second})) AS date_taken"
+    photos = spark.range(200_000).selectExpr("md5(string(id % 50000)) AS owner", taken, "'p' AS place_id")
+    ledger = VisitLedger(spark.range(1).selectExpr("'p' AS place_id", "'Peru' AS place_name"), str(tmp_path))
+    ledger.add(photos, 1)
+    ledger.sightings.spark.conf.set("spark.sql.files.minPartitionNum", "8")
+    assert ledger.sightings.read().count() == 200_000
+    assert largest_share(ledger.sightings.read()) < 0.4

@@ -216,7 +216,9 @@ def _digamma(x: np.ndarray) -> np.ndarray:
         result *= step
     result += np.log(far) - 0.5 / far
     result -= (2 * x + 5) * (1 / pair + 1 / (pair + 4) + 1 / (pair + 6))
-    return result
+    # Spark ML takes its series at 49 or beyond and comes out lower by this much, which shows in the sixth digit.
+    there = 1 / (x + np.maximum(0, np.ceil(49 - x))) ** 2
+    return result - there * there * (1 / 60 - there / 126)
 
 
 def _trigamma(x: np.ndarray) -> np.ndarray:
